@@ -73,7 +73,11 @@ def hiring_streaks(posts: DataFrame) -> DataFrame:
     streaks = (
         active.withColumn("run", run)
         .groupBy("company", "run")
-        .agg(F.min("month").alias("first"), F.max("month").alias("last"), F.sum("count").alias("posts"))
+        .agg(
+            F.min("month").alias("first"),
+            F.max("month").alias("last"),
+            F.sum("count").alias("posts"),
+        )
     )
     return streaks.select(
         "company",
@@ -86,7 +90,7 @@ def hiring_streaks(posts: DataFrame) -> DataFrame:
 
 
 def stack_changes(posts: DataFrame) -> DataFrame:
-    """The technologies that an employer added or dropped since the last month in which it posted."""
+    """The technologies that an employer added or dropped since its last month with posts."""
     stacks = (
         named_posts(posts)
         .dropna(subset="run_date")

@@ -108,7 +108,8 @@ def _typo_links(mentions: DataFrame) -> DataFrame:
     clues = mentions.unpivot("key", ["author", "site"], "kind", "value").where(F.col("value") != "")
     clues = materialize(clues.select("key", F.concat("kind", "value").alias("clue")).distinct())
     # Agencies and job boards serve many employers, so sharing one proves nothing.
-    telling = clues.groupBy("clue").count().where(F.col("count").between(2, MAX_EMPLOYERS_PER_AUTHOR))
+    names = clues.groupBy("clue").count()
+    telling = names.where(F.col("count").between(2, MAX_EMPLOYERS_PER_AUTHOR))
     key = F.col("key")
     shortened = F.transform(
         F.sequence(F.lit(1), F.length(key) + 1), lambda at: F.overlay(key, F.lit(""), at, F.lit(1))

@@ -43,7 +43,8 @@ def panels(gold: DataFrame, technologies: int = TOP_TECHNOLOGIES) -> DataFrame:
         [], None, "panel", "label"
     )
     counts = labels.dropna().groupBy("panel", "label").agg(F.count("*").alias("gold_rows"))
-    position = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("gold_rows"), "label"))
+    by_size = Window.partitionBy("panel").orderBy(F.desc("gold_rows"), "label")
+    position = F.row_number().over(by_size)
     return counts.select("panel", position.alias("position"), "label", "gold_rows").where(
         (F.col("panel") == "seniority") | (F.col("position") <= technologies)
     )

@@ -110,7 +110,7 @@ def _parts(title: Column) -> Column:
 
     def standard_words(part: Column) -> Column:
         words = F.regexp_extract_all(part, F.lit(f"{WORD_CHAR}+(?:'s|[+#]+)?"), 0)
-        spelled = F.transform(words, lambda word: F.coalesce(F.try_element_at(synonyms, word), word))
+        spelled = F.transform(words, lambda word: F.coalesce(synonyms[word], word))
         return F.array_distinct(F.split(F.array_join(spelled, " "), " "))
 
     return F.transform(F.split(closed_up, "[,:;]"), standard_words)
@@ -134,8 +134,9 @@ def _core(parts: Column) -> Column:
         )
 
     def best(jobs: Column) -> Column:
-        telling = F.filter(jobs, lambda words: (F.size(words) > 1) & F.arrays_overlap(words, crafts))
-        return F.get(F.concat(telling, jobs), 0)
+        named = F.filter(jobs, lambda words: F.arrays_overlap(words, crafts))
+        qualified = F.filter(named, lambda words: F.size(words) > 1)
+        return F.get(F.concat(qualified, named, jobs), 0)
 
     return let(F.array_compact(F.transform(parts, essentials)), best)
 

@@ -105,7 +105,8 @@ def _monthly_shares(posts: DataFrame) -> DataFrame:
         counts.groupBy("tech")
         .agg(series.alias("series"))
         .select("tech", "series", F.inline(calendar))
-        .select("month", "tech", mentions.alias("posts"), (mentions / F.col("total")).alias("share"))
+        .withColumn("posts", mentions)
+        .select("month", "tech", "posts", (F.col("posts") / F.col("total")).alias("share"))
     )
 
 

@@ -17,12 +17,12 @@ _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+>"""
 _MARKUP_FORMS = (
     rf"(?<raw>script|style)(?=[\s/>]){_REST_OF_TAG}(?<!/>).*?(?:</\k<raw>(?=[\s/>])[^>]*+>|\z)",
     rf"[a-z]{_REST_OF_TAG}",
-    r"!--(?:-?>|.*?(?:--!?>|\z))",
-    r"[/!?][^>]*+>",
-    # A tag that never closes is more likely prose ("a <b ratio"), so its words are kept.
-    r"(?<unclosed>[a-z/!?][^>]*+\z)",
+    r"!--(?:-?>|.*?--!?>)",
+    r"(?!!--)[/!?][^>]*+>",
 )
-_MARKUP = f"<(?is:{'|'.join(_MARKUP_FORMS)})"
+# Text and the markup after it. Each match must start where the last one ended, so markup that
+# never closes ("a <b ratio") ends the search in linear time and stays text.
+_TEXT_THEN_MARKUP = rf"\G((?:[^<]+|<(?![A-Za-z/!?]))*+)<(?is:{'|'.join(_MARKUP_FORMS)})"
 
 # What may follow "&" in a character reference.
 _ENTITY = r"^(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]+);?"
@@ -41,7 +41,7 @@ def html_to_text(body: Column) -> Column:
     and again after it. Every tag and comment ends a line; scripts and styles are dropped.
     """
     markup = decode_entities(F.coalesce(body, F.lit("")))
-    text = decode_entities(F.regexp_replace(markup, _MARKUP, "\n${unclosed}"))
+    text = decode_entities(F.regexp_replace(markup, _TEXT_THEN_MARKUP, "$1\n"))
     lines = F.transform(F.split(text, _LINE_BREAK), strip)
     return F.array_join(F.array_remove(lines, ""), "\n")
 
@@ -84,7 +84,7 @@ def _character(code: Column) -> Column:
     impossible = code.between(0xD800, 0xDFFF) | (code > sys.maxunicode)
     noncharacter = code.between(0xFDD0, 0xFDEF) | (code.bitwiseAND(0xFFFE) == 0xFFFE)
     return F.coalesce(
-        F.when(impossible, "�").when(noncharacter, ""),
+        F.when(impossible, "\ufffd").when(noncharacter, ""),
         _look_up(_CONTROL_CODES, code.cast("string")),
         F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32"),
     )

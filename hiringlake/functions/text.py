@@ -60,7 +60,8 @@ def contains_any(text: Column, needles: Iterable[str]) -> Column:
 
 def fold(text: Column) -> Column:
     """Lower-cased text without the accents of Latin letters, for comparing names."""
-    unaccented = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
+    unaccented = F.translate(F.lower(text), accented, plain)
     return F.regexp_replace(unaccented, r"\p{InCombiningDiacriticalMarks}", "")
 
 

@@ -22,7 +22,10 @@ def with_segment(posts: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> D
     if stacks.isEmpty():
         return tagged.withColumn("segment", F.lit(0))
     vectors = CountVectorizer(inputCol="tech_stack", outputCol="features").fit(stacks)
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment")
+    # Unlike the block solver, the row solver copes with fewer stacks than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, solver="row", weightCol="count", predictionCol="segment"
+    )
     model = k_means.fit(vectors.transform(stacks))
     return model.transform(vectors.transform(tagged)).drop("features")
 

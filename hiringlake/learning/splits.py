@@ -13,7 +13,7 @@ UNLABELLED = "unlabelled"
 
 
 def with_split(posts: DataFrame, target: str, test_from: date) -> DataFrame:
-    """Add ``split``. Posts with a ``target`` train if they landed before ``test_from``, else test."""
+    """Add ``split``. Posts with a ``target`` train if they landed before ``test_from``."""
     split = first_match(
         [(F.col(target).isNull(), UNLABELLED), (F.col("run_date") < F.lit(test_from), TRAIN)], TEST
     )

@@ -100,4 +100,5 @@ def _with_verdict(posts: DataFrame, stored: DataFrame) -> DataFrame:
     )
     lands = F.coalesce(F.col("posted_epoch") > F.col("start"), F.lit(False))
     # A run serves one thread, so this holds at most one date and one number per day of the range.
-    return posts.join(F.broadcast(runs), "run_date", "left").withColumn("lands", lands).drop("start")
+    judged = posts.join(F.broadcast(runs), "run_date", "left")
+    return judged.withColumn("lands", lands).drop("start")

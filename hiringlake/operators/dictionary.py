@@ -8,7 +8,7 @@ spaces is confirmed against the text.
 
 from collections import defaultdict
 from enum import Enum
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,7 @@ def standard_names(matches: Column) -> Column:
     return F.sort_array(F.array_distinct(matches["standard_name"]))
 
 
+@cache
 def confirmed(boundary: Boundary = Boundary.WORD) -> Column:
     """The matches among the ``candidates`` that :meth:`Dictionary.with_candidates` adds."""
     return F.filter("candidates", lambda candidate: _occurs(candidate, boundary))
@@ -93,15 +94,15 @@ class Dictionary:
         if posts.isStreaming and self._by_anchor is None:
             pairs = self._pair_on_anchors(posts, spread_by="id")
         else:
-            pairs = self.with_candidates(posts).withColumn("candidate", F.explode_outer("candidates"))
+            candidates = self.with_candidates(posts)
+            pairs = candidates.withColumn("candidate", F.explode_outer("candidates"))
         return pairs.where(_occurs(F.col("candidate"), boundary)).select(
             *posts.columns, "candidate.alias", "candidate.standard_name", "candidate.category"
         )
 
     def with_candidates(self, posts: DataFrame) -> DataFrame:
         """Add ``candidates``: the aliases whose anchor is a token of the post. Never null."""
-        found = self._join(posts) if self._by_anchor is None else self._probe(posts)
-        return found.withColumn("candidates", F.coalesce("candidates", constant([], _CANDIDATES)))
+        return self._join(posts) if self._by_anchor is None else self._probe(posts)
 
     @cached_property
     def _by_anchor(self) -> dict[str, list[dict]] | None:
@@ -118,9 +119,12 @@ class Dictionary:
 
     def _probe(self, posts: DataFrame) -> DataFrame:
         by_anchor = constant(self._by_anchor, f"map<string, {_CANDIDATES}>")
-        anchors = F.filter(_post_tokens(), lambda token: token.isin(list(self._by_anchor)))
-        lists = F.transform(F.array_distinct(anchors), lambda anchor: by_anchor[anchor])
-        return posts.withColumn("candidates", F.flatten(lists))
+        # Anchors are word characters only, so they need no escaping in SQL.
+        listed = ", ".join(f"'{anchor}'" for anchor in self._by_anchor)
+        anchors = F.array_distinct(F.expr(f"filter(_tokens, token -> token IN ({listed}))"))
+        candidates = F.flatten(F.transform(anchors, lambda anchor: by_anchor[anchor]))
+        tokenized = posts.withColumn("_tokens", _post_tokens())
+        return tokenized.select(*posts.columns, candidates.alias("candidates"))
 
     def _join(self, posts: DataFrame) -> DataFrame:
         # Row numbers are only stable once written. As keys they are unique, so they cannot skew.
@@ -130,7 +134,8 @@ class Dictionary:
             .groupBy("_row")
             .agg(F.collect_list("candidate").alias("candidates"))
         )
-        return numbered.join(per_post, "_row", "left").drop("_row")
+        candidates = F.coalesce("candidates", constant([], _CANDIDATES)).alias("candidates")
+        return numbered.join(per_post, "_row", "left").select(*posts.columns, candidates)
 
     def _pair_on_anchors(self, posts: DataFrame, spread_by: str) -> DataFrame:
         post_tokens = posts.withColumn("anchor", F.explode(F.array_distinct(_post_tokens())))
@@ -143,7 +148,7 @@ def _longest_token(alias: Column) -> Column:
 
 
 def _post_tokens() -> Column:
-    return F.array_append(tokens(F.col("text_clean")), _NO_ANCHOR)
+    return F.array_append(tokens(F.coalesce("text_clean", F.lit(""))), _NO_ANCHOR)
 
 
 def _occurs(candidate: Column, boundary: Boundary) -> Column:

@@ -38,11 +38,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     order = [name for name in order if name not in keys]
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     winner = F.min(F.struct(*nulls_last(*order), *rest)).alias("_row")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_row.*").select(*rows.columns)
+    # Rows are sorted on the first eight bytes of the first key, which ids and texts often share.
+    grouped = rows.groupBy(F.xxhash64(*keys), *keys)
+    return grouped.agg(winner).select(*_unpacked(rows, keys))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``order``. Reduces like :func:`first_per_key`."""
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     winner = F.max(F.struct(*order, *rest)).alias("_row")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_row.*").select(*rows.columns)
+    return rows.groupBy(*keys).agg(winner).select(*_unpacked(rows, keys))
+
+
+def _unpacked(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name if name in keys else f"_row.{name}" for name in rows.columns]

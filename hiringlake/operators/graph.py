@@ -12,9 +12,12 @@ from hiringlake.operators.joins import (
     salted_join,
     size_in_bytes,
 )
-from hiringlake.session import materialize
+from hiringlake.session import materialize, scoped_settings, write_through
 
+# Joins with one broadcast table run in a single stage, so a small graph takes long strides.
+_HOPS_PER_BROADCAST = 7
 _RANK_STEPS_PER_CHECK = 6
+_EDGES_PER_TASK = 250_000
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -34,21 +37,20 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 
     finished = []
     while True:
-        pointers = materialize(pointers)
+        pointers = write_through(pointers)
         finished.append(pointers.where("done"))
         sizes = dict(pointers.groupBy("done").agg(size_in_bytes(pointers)).collect())
         if len(sizes) < 2:
             break
         pending = pointers.where(~F.col("done"))
-        targets = reduce(DataFrame.union, finished, pending).select(
-            F.col("node").alias("target"), F.struct("target", "hops", "done").alias("next")
-        )
+        targets = _as_targets(reduce(DataFrame.union, finished, pending))
         if sizes[False] <= broadcast_limit(pending):
-            joined = targets.join(F.broadcast(pending), "target")
+            among_pending = F.broadcast(_as_targets(pending))
+            for _ in range(_HOPS_PER_BROADCAST):
+                pending = _follow(pending.join(among_pending, "target", "left"))
+            pointers = _follow(targets.join(F.broadcast(pending), "target"))
         else:
-            joined = salted_join(pending, targets, "target", spread_by=["node"])
-        hops = (F.col("hops") + F.col("next.hops")).alias("hops")
-        pointers = joined.select("node", "next.target", hops, "next.done").hint("rebalance")
+            pointers = _follow(salted_join(pending, targets, "target", spread_by=["node"]))
 
     return reduce(DataFrame.union, finished).select(
         "node", F.col("target").alias("root"), F.col("hops").alias("depth")
@@ -63,14 +65,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     never add edges and shorten long chains geometrically.
     """
     high, low = F.col("high"), F.col("low")
-    edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(edges.where(high != low).distinct())
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
+    edges = write_through(edges.where(high != low).distinct())
+    is_small = fits_broadcast(edges)
     while not _are_stars(edges):
-        lifted = look_up(edges, _least_neighbours(edges, "low"), "low", ["high"], "left")
-        edges = materialize(lifted.select("high", F.coalesce("least", "low").alias("low")))
-        gathered = look_up(edges, _least_neighbours(edges, "high"), "high", ["low"])
+        below = _least_neighbours(edges, "low")
+        for _ in range(_HOPS_PER_BROADCAST if is_small else 1):
+            lifted = look_up(edges, below, "low", ["high"], "left", is_small)
+            edges = lifted.select("high", F.coalesce("least", "low").alias("low"))
+        edges = materialize(edges)
+        least = _least_neighbours(edges, "high")
+        gathered = look_up(edges, least, "high", ["low"], is_small=is_small)
         other = F.when(low == F.col("least"), high).otherwise(low)
-        edges = materialize(gathered.select(other, "least").toDF("high", "low").distinct())
+        edges = write_through(gathered.select(other, "least").toDF("high", "low").distinct())
     return edges.toDF("node", "component")
 
 
@@ -88,40 +95,55 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
             F.sum("weight").alias("strength"), F.count("*").alias("neighbours")
         )
     )
-    count, total = nodes.agg(F.count("*"), F.sum("strength")).first()
+    count, total, links = nodes.agg(F.count("*"), F.sum("strength"), F.sum("neighbours")).first()
     is_small = fits_broadcast(nodes)
 
-    def with_node_values(rows: DataFrame, values: DataFrame) -> DataFrame:
-        if is_small:
-            return rows.join(F.broadcast(values), "node")
-        return salted_join(rows, values, "node", spread_by=["target"])
-
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    shares = look_up(both_ways, nodes, "node", ["target"], is_small=is_small)
     # A node's extra row to itself, without a share, carries its score along for the comparison.
-    shares = with_node_values(both_ways, nodes).select(
-        "node", "target", (F.col("weight") / F.col("strength")).alias("share")
-    )
-    shares = materialize(shares.union(nodes.select("node", "node", F.lit(None))).hint("rebalance"))
-
+    shares = shares.select("node", "target", share).union(nodes.select("node", "node", F.lit(None)))
     # Without damping, scores would equal this starting point, so it is already close.
     scores = nodes.select("node", F.try_divide("strength", F.lit(total)).alias("score"))
-    error = 1.0 if count else 0.0
-    while error > tolerance:
-        for _ in range(_RANK_STEPS_PER_CHECK):
-            inflow = F.sum(F.col("share") * F.col("score"))
-            scores = (
-                with_node_values(shares, scores.select("node", "score"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    ((1 - damping) / count + damping * inflow).alias("score"),
-                    F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("before"),
-                )
-            )
-        scores = materialize(scores)
-        change = scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
-        error = change * damping / (1 - damping)
+
+    # With broadcast scores and edges laid out by target, a step needs no shuffle at all. That
+    # layout is only kept, and there is nothing to adapt, with adaptive execution off.
+    settings = {"spark.sql.adaptive.enabled": "false"} if is_small else {}
+    with scoped_settings(edges.sparkSession, settings):
+        tasks = 1 + (links or 0) // _EDGES_PER_TASK
+        shares = materialize(shares.repartition(tasks, "target") if is_small else shares)
+        error = 1.0 if count else 0.0
+        while error > tolerance:
+            for _ in range(_RANK_STEPS_PER_CHECK):
+                flows = look_up(shares, scores, "node", ["target"], is_small=is_small)
+                scores = _next_scores(flows, damping, count)
+            scores = materialize(scores)
+            change = scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+            error = change * damping / (1 - damping)
     return nodes.join(scores, "node").select("node", "neighbours", "score")
 
 
+def _as_targets(pointers: DataFrame) -> DataFrame:
+    return pointers.select("node", F.struct("target", "hops", "done")).toDF("target", "next")
+
+
+def _follow(joined: DataFrame) -> DataFrame:
+    """Move each pointer on to its ``next`` one, if it has found any."""
+    return joined.select(
+        "node",
+        F.coalesce("next.target", "target").alias("target"),
+        (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
+        F.coalesce("next.done", "done").alias("done"),
+    )
+
+
+def _next_scores(flows: DataFrame, damping: float, nodes: int) -> DataFrame:
+    inflow = F.sum(F.col("share") * F.col("score"))
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        ((1 - damping) / nodes + damping * inflow).alias("score"),
+        F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("before"),
+    )
+
+
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
 

@@ -4,6 +4,8 @@ A job post is a direct answer to a hiring thread that is long enough to be an ad
 one-line remarks are not.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,14 @@ def body() -> Column:
     return first_match((F.col(name) != "", F.col(name)) for name in ("text", "comment_text"))
 
 
+@cache
+def _cleaned_body() -> Column:
+    return html_to_text(body())
+
+
 def with_plain_text(hits: DataFrame) -> DataFrame:
     """Replace a hit's two HTML columns by ``text``, its cleaned body."""
-    return compute_once(hits, "text", html_to_text(body())).drop("comment_text")
+    return compute_once(hits, "text", _cleaned_body()).drop("comment_text")
 
 
 def story_number(thread_id: Column) -> Column:
@@ -88,7 +95,7 @@ def with_outcome(hits: DataFrame, threads: DataFrame, min_words: int = MIN_WORDS
             (body().isNull(), "no_body"),
         ]
     )
-    text = F.when(F.col("outcome").isNull(), html_to_text(body()))
+    text = F.when(F.col("outcome").isNull(), _cleaned_body())
     cleaned = compute_once(placed.withColumn("outcome", rejection), "text", text)
     by_length = F.when(has_more_words_than(F.col("text"), min_words), "kept").otherwise("too_short")
     return _with_bronze_fields(cleaned.withColumn("outcome", F.coalesce("outcome", by_length)))
@@ -119,5 +126,6 @@ def _by_story(threads: DataFrame) -> DataFrame:
 
 def _with_bronze_fields(comments: DataFrame) -> DataFrame:
     epoch = F.col("created_at_i")
-    timed = comments.withColumns({"created_at": iso_time(epoch), "posted_epoch": known_epoch(epoch)})
+    times = {"created_at": iso_time(epoch), "posted_epoch": known_epoch(epoch)}
+    timed = comments.withColumns(times)
     return timed.withColumnRenamed("object_id", "id").drop("created_at_i")

@@ -14,14 +14,22 @@ _STREAM_SALTS = 32
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per ``key``.
 
-    The table is measured and broadcast if it is small; otherwise the join is salted. Either side
-    may be read twice, so a costly one should be materialized first.
+    The table is measured and broadcast if it is small; otherwise the join is salted. A loop that
+    has measured a bound on all its tables passes that result as ``is_small``. Either side may be
+    read twice, so a costly one should be materialized first.
     """
-    if fits_broadcast(table):
+    if is_small is None:
+        is_small = fits_broadcast(table)
+    if is_small:
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, spread_by, how)
 

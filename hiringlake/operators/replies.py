@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hiringlake.functions import fields
 from hiringlake.functions.expressions import first_match, or_empty
-from hiringlake.functions.strict_json import MISMATCH, has_no_nulls, parse_object
+from hiringlake.functions.strict_json import parse_object
 from hiringlake.operators.frames import compute_once, last_per_key
 
 INSTRUCTIONS = """\
@@ -20,6 +20,9 @@ Report only what the advert states, in its own words. Where it is silent, give [
 LIST_FIELDS = ("roles", "tech_stack")
 TEXT_FIELDS = ("location", "company")
 
+_JSON_STRING = r'"((?:[^"\\]+|\\.)*+"?)'
+_MARK = "_"
+
 
 def model_requests(posts: DataFrame) -> DataFrame:
     """One chat ``request`` (JSON) per post ``id``: the whole text, at temperature 0."""
@@ -36,26 +39,29 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """Replace ``reply`` and ``error`` by a ``status`` and the four typed fields.
 
     The status is "failed", "not_json", "bad_schema" or "ok". The fields are null unless it is
-    "ok", and then the two lists are never null. Values are read as variants, since a string column
-    would quietly accept a number or an object.
+    "ok", and then the two lists are never null.
     """
-    schema = ", ".join(f"{name} variant" for name in (*LIST_FIELDS, *TEXT_FIELDS))
+    # A string column also accepts numbers and objects, as their JSON text. To tell them apart,
+    # every string of the reply, keys included, is first given a mark.
+    marked = F.regexp_replace("reply", _JSON_STRING, f'"{_MARK}$1')
+    schema = ", ".join(f"{_MARK}{name} string" for name in (*LIST_FIELDS, *TEXT_FIELDS))
     document = F.col("_document")
-    fits = document[MISMATCH].isNull()
-    values = {}
+    fits, values = F.lit(True), {}
     for name in LIST_FIELDS:
-        values[name] = or_empty(F.try_variant_get(document[name], "$", "array<string>"))
-        is_list = _is_null_or(document[name], "ARRAY<STRING>", "ARRAY<VOID>")
-        fits &= is_list & has_no_nulls(values[name])
+        written = F.coalesce(document[_MARK + name], F.lit("[]"))
+        items = F.from_json(written, "array<string>")
+        fits &= written.startswith("[") & F.forall(items, _is_string)
+        values[name] = F.transform(items, _unmarked)
     for name in TEXT_FIELDS:
-        values[name] = F.try_variant_get(document[name], "$", "string")
-        fits &= _is_null_or(document[name], "STRING")
+        written = document[_MARK + name]
+        fits &= written.isNull() | _is_string(written)
+        values[name] = _unmarked(written)
     failed = F.col("error").isNotNull() | F.col("reply").isNull()
     status = first_match(
         [(failed, "failed"), (document.isNull(), "not_json"), (fits, "ok")], "bad_schema"
     )
 
-    parsed = compute_once(replies, "_document", parse_object(F.col("reply"), schema))
+    parsed = compute_once(replies, "_document", parse_object(marked, schema))
     is_ok = F.col("status") == "ok"
     return (
         compute_once(parsed, "status", status)
@@ -109,5 +115,9 @@ def _preferred(rules: tuple[Column, Column], model: tuple[Column, Column]) -> Co
     )
 
 
-def _is_null_or(value: Column, *types: str) -> Column:
-    return value.isNull() | F.schema_of_variant(value).isin("VOID", *types)
+def _is_string(value: Column) -> Column:
+    return value.startswith(_MARK)
+
+
+def _unmarked(value: Column) -> Column:
+    return F.substr(value, F.lit(len(_MARK) + 1))

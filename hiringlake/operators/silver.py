@@ -69,6 +69,11 @@ def enrich(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     return dictionary.tag(with_fields(posts)).select(*schemas.column_names(schemas.SILVER))
 
 
+def first_landings(posts: DataFrame) -> DataFrame:
+    """Silver posts with each id only once, for jobs that pay or learn per post."""
+    return one_per_id(posts, ACROSS_DATES)
+
+
 def named_posts(posts: DataFrame) -> DataFrame:
     """The silver posts whose employer is known."""
     return posts.where(fields.is_named(F.col("company")))

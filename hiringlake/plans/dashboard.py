@@ -25,11 +25,11 @@ class Dashboard:
     explorer: DataFrame
 
     def export(self, folder: Folder) -> "Dashboard":
-        """Write each table as JSON under its name, for whatever draws the page, and read it back."""
+        """Write each table as JSON for whatever draws the page, and return the stored tables."""
         stored = {}
         for name, table in vars(self).items():
             table.write.json((folder / name).path, mode="overwrite", ignoreNullFields=False)
-            stored[name] = (folder / name).load(folder.spark.read.format("json").schema(table.schema))
+            stored[name] = folder.spark.read.json((folder / name).pattern, table.schema)
         return Dashboard(**stored)
 
 
@@ -59,7 +59,5 @@ def hits_to_report(
     nothing landed, and it still picks up batches that a stopped run landed and never refined.
     """
     catch_up(stories, hits, lake.bronze, lake.checkpoints, first, last)
-    refresh_on_arrival(
-        lake.bronze, dictionary, lake.silver, lake.gold, lake.streams / "refresh"
-    ).awaitTermination()
+    refresh_on_arrival(lake.bronze, dictionary, lake.silver, lake.gold, lake.streams / "refresh")
     return dashboard(lake.gold, roles)

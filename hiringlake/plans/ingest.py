@@ -5,6 +5,7 @@ retry from doubling them, a run notes which batch it is about to write. A run th
 same checkpoint finds the note and replaces that batch, whatever its own clock says.
 """
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -37,6 +38,8 @@ log = logging.getLogger(__name__)
 THREAD_KEY = "thread_id string"
 LANDED_COLUMNS = schemas.column_names(f"{THREAD_KEY}, {schemas.BRONZE_RECORD}")
 
+_MIDNIGHT = "00-00-00"
+
 # (threads with their checkpoint_epoch) -> comment hits, of at least those threads and times.
 HitSource = Callable[[DataFrame], DataFrame]
 
@@ -119,17 +122,20 @@ def catch_up(
     stored = checkpoints.read()
     version = checkpoints.version()
     note = f"catch-up-from-version-{version}"
-    if unfinished := _notes(checkpoints).recall(note):
-        first = min(first, date.fromisoformat(unfinished))
+    landed_until = max(filter(None, bronze.dates()), default="")
+    begun = {"first": str(first), "landed_until": str(landed_until)}
+    begun = json.loads(_notes(checkpoints).recall(note) or json.dumps(begun))
+    first = min(first, date.fromisoformat(begun["first"]))
     posts = catchup.landed_posts(hits, hiring_threads(stories), stored, first, last)
     marks = materialize(high_water_marks(posts))
     if marks.isEmpty():
         log.info("The runs from %s to %s land nothing.", first, last)
         return False
 
-    _notes(checkpoints).remember(note, first.isoformat())
-    # The suffix keeps a run over dates that were served before from replacing their batches.
-    bronze.land_by_date(posts, f"00-00-00-v{version}" if version else "00-00-00")
+    _notes(checkpoints).remember(note, json.dumps(begun))
+    # A date that had batches before this run began gets a further one, so that they are kept.
+    is_new_date = F.col("run_date").cast("string") > begun["landed_until"]
+    bronze.land_by_date(posts, F.when(is_new_date, _MIDNIGHT).otherwise(f"{_MIDNIGHT}-{version}"))
     checkpoints.publish(merge_checkpoints(stored, marks))
     log.info("Caught up from %s to %s.", first, last)
     return True

@@ -28,7 +28,8 @@ marked AS (
     SELECT *, lag(day) OVER (PARTITION BY company ORDER BY day)
         IS DISTINCT FROM day - INTERVAL 1 MONTH AS opens
     FROM active),
-numbered AS (SELECT *, count_if(opens) OVER (PARTITION BY company ORDER BY day) AS streak FROM marked)
+numbered AS (
+    SELECT *, count_if(opens) OVER (PARTITION BY company ORDER BY day) AS streak FROM marked)
 SELECT company, strftime(min(day), '%Y-%m') AS first_month,
     strftime(max(day), '%Y-%m') AS last_month, count(*)::INT AS months, sum(size)::BIGINT AS posts,
     max(day) = (SELECT max(day) FROM active) AS ongoing

@@ -35,7 +35,8 @@ def classify_work_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def extract_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The job titles in each record's header."""
-    roles = Inputs(spark, sf_dir).records().select(*_KEY, fields.roles(F.col("text")).alias("roles"))
+    records = Inputs(spark, sf_dir).records()
+    roles = records.select(*_KEY, fields.roles(F.col("text")).alias("roles"))
     return flat(roles.withColumn("role_count", F.size("roles")))
 
 

@@ -216,6 +216,7 @@ GOLD_OF_POSTS = """
 gold AS (
     SELECT run_date, id AS job_id, company, location, seniority, text_clean AS description,
         roles[place] AS role, tech_stack[place] AS tech
-    FROM (SELECT *, unnest(range(1, greatest(len(roles), len(tech_stack)) + 1)) AS place FROM posts))"""
+    FROM (SELECT *, unnest(range(1, greatest(len(roles), len(tech_stack)) + 1)) AS place
+        FROM posts))"""
 
 GOLD = f"{DAILY_POSTS}, {GOLD_OF_POSTS}"

@@ -33,7 +33,10 @@ def predict_salary(spark: SparkSession, sf_dir: str) -> DataFrame:
     posts = Inputs(spark, sf_dir).distinct_posts(tagged=True)
     scored = training.learn_pay(posts, CURRENCY, TEST_FROM, Lake.scratch(spark).models).scored
     return scored.select(
-        "id", "split", F.col("target").alias("stated_pay"), F.col("predicted").alias("predicted_pay")
+        "id",
+        "split",
+        F.col("target").alias("stated_pay"),
+        F.col("predicted").alias("predicted_pay"),
     )
 
 
@@ -46,6 +49,7 @@ def cluster_tech_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _learn(inputs: Inputs, label: str, *compare: Column) -> DataFrame:
     posts = inputs.distinct_posts().select("id", "run_date", "text", *compare)
     models = Lake.scratch(inputs.spark).models
-    scored = training.learn_label(posts, inputs.read("post_labels"), label, TEST_FROM, models).scored
+    labels = inputs.read("post_labels")
+    scored = training.learn_label(posts, labels, label, TEST_FROM, models).scored
     compared = posts.columns[3:]
     return scored.select("id", "split", F.col("target").alias("label"), "predicted", *compared)

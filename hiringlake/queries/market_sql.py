@@ -24,7 +24,8 @@ WITH {sql.DAILY_POSTS}, {_MENTIONS},
 found AS (
     SELECT DISTINCT {sql.MONTH} AS month, run_date, text, category, standard_name
     FROM described JOIN ({sql.matches("described")}) USING (text)),
-counted AS (SELECT *, count(*) OVER (PARTITION BY month, category, standard_name) AS uses FROM found)
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY month, category, standard_name) AS uses FROM found)
 SELECT month, category, count(DISTINCT (run_date, text)) AS posts,
     count(DISTINCT (run_date, text)) / total AS share,
     first(standard_name ORDER BY uses DESC, standard_name) AS top_tech
@@ -131,4 +132,5 @@ FROM mentions WHERE {sql.IS_NAMED} GROUP BY tech, ROLLUP (month)"""
 
 EXACT_ROLE_MENTIONS = f"""
 WITH {sql.DAILY_POSTS}
-SELECT role, count(*) AS mentions FROM (SELECT unnest(roles) AS role FROM described) GROUP BY role"""
+SELECT role, count(*) AS mentions
+FROM (SELECT unnest(roles) AS role FROM described) GROUP BY role"""

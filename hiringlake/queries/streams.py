@@ -18,7 +18,7 @@ def refresh_on_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
     import_records(inputs.bronze().read(), lake.bronze)
     refresh.refresh_on_arrival(
         lake.bronze, inputs.dictionary(), lake.silver, lake.gold, lake.streams
-    ).awaitTermination()
+    )
     return lake.gold.read()
 
 
@@ -26,7 +26,7 @@ def stream_ingest_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze after continuous ingest: each version of every job post once."""
     inputs, lake = Inputs(spark, sf_dir), Lake.scratch(spark)
     hits = inputs.stream("comment_hits", spread=True)
-    ingest_hits(inputs.stories(), hits, lake.bronze, lake.streams).awaitTermination()
+    ingest_hits(inputs.stories(), hits, lake.bronze, lake.streams)
     landed = lake.bronze.read(extra=VERSION_KEYS)
     return landed.select("id", "seen_at", "thread_id", "author", "text", "created_at")
 
@@ -34,14 +34,14 @@ def stream_ingest_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_thread_checkpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each hiring thread's high-water mark and post count."""
     inputs, progress = Inputs(spark, sf_dir), ThreadProgress(Lake.scratch(spark).streams)
-    progress.start(inputs.stories(), inputs.stream("comment_hits", spread=True)).awaitTermination()
+    progress.start(inputs.stories(), inputs.stream("comment_hits", spread=True))
     return progress.read()
 
 
 def stream_dedup_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One entry per distinct text, with its first and latest landing."""
     texts = DistinctTexts(Lake.scratch(spark).streams)
-    texts.start(Inputs(spark, sf_dir).stream("bronze_posts")).awaitTermination()
+    texts.start(Inputs(spark, sf_dir).stream("bronze_posts"))
     return texts.read()
 
 
@@ -49,7 +49,7 @@ def stream_tech_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Posts per technology in rolling seven-day windows of posting time."""
     inputs, windows = Inputs(spark, sf_dir), TechWindows(Lake.scratch(spark).streams)
     hits = inputs.stream("comment_hits", spread=True)
-    windows.start(inputs.stories(), hits, inputs.dictionary()).awaitTermination()
+    windows.start(inputs.stories(), hits, inputs.dictionary())
     return windows.read()
 
 
@@ -57,5 +57,5 @@ def stream_posts_with_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each landing of a post with its timely model replies, or as unanswered."""
     inputs, matches = Inputs(spark, sf_dir), PostsWithReplies(Lake.scratch(spark).streams)
     replies = inputs.stream("model_replies", spread=True)
-    matches.start(inputs.stream("bronze_posts"), replies).awaitTermination()
+    matches.start(inputs.stream("bronze_posts"), replies)
     return matches.read()

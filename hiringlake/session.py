@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Text extraction costs far more per byte than a shuffle, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Loops and streams repeat the same stages; the default of 100 classes cannot hold one cycle.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -70,3 +74,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose true size the planner knows.
+
+    A checkpoint keeps the size that was estimated for its plan. A loop that joins a table with
+    itself squares that estimate in every step, until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

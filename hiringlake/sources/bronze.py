@@ -24,6 +24,13 @@ _BATCH_FOLDER = "file_name="
 _DATED_NAME = re.compile(r"jobs_(\d{4}-\d\d-\d\d).*\.json", re.ASCII | re.DOTALL)
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _COLUMNS = schemas.column_names(schemas.BRONZE)
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "ignoreNullFields": "false",
+    # The default format stops at milliseconds, which would merge versions of a post.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
 
 
 def batch_name(moment: datetime) -> str:
@@ -31,10 +38,10 @@ def batch_name(moment: datetime) -> str:
     return f"jobs_{as_utc(moment):%Y-%m-%d-%H-%M-%S}.json"
 
 
-def dated_batch_name(day: Column, label: str) -> Column:
+def dated_batch_name(day: Column, label: str | Column) -> Column:
     """The name of a date's batch called ``label``. A null date gives a name without one."""
     date_text = F.coalesce(day.cast("string"), F.lit("undated"))
-    return F.concat(F.lit("jobs_"), date_text, F.lit(f"-{label}.json"))
+    return F.concat(F.lit("jobs_"), date_text, F.lit("-"), F.lit(label), F.lit(".json"))
 
 
 def batch_date(name: str) -> date | None:
@@ -82,15 +89,15 @@ class BronzeFolder:
         """Write posts as one batch, in place of an earlier batch of that name."""
         self.land_named(posts.withColumn("file_name", F.lit(name)))
 
-    def land_by_date(self, posts: DataFrame, label: str) -> None:
+    def land_by_date(self, posts: DataFrame, label: str | Column) -> None:
         """Write one batch per ``run_date``, each in place of an earlier one with this label."""
         named = posts.withColumn("file_name", dated_batch_name(F.col("run_date"), label))
         self.land_named(named.drop("run_date").hint("rebalance", "file_name"))
 
     def land_named(self, posts: DataFrame) -> None:
         """Write each post to the batch in its ``file_name``, replacing those batches only."""
-        writer = posts.write.partitionBy("file_name").option("partitionOverwriteMode", "dynamic")
-        writer.json(self.folder.path, mode="overwrite", ignoreNullFields=False)
+        writer = posts.write.partitionBy("file_name").options(**_WRITE_OPTIONS)
+        writer.json(self.folder.path, mode="overwrite")
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the ``run_date`` of every file that lands. No file is opened."""

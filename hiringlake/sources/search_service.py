@@ -25,7 +25,7 @@ def fetch_pages(
     """Fetch the comments past ``checkpoint_epoch`` for every ``thread_id``, all at once.
 
     The first page says how many there are, so the rest are fetched side by side. Further waves
-    follow for pages that failed, up to ``attempts`` times each, and for threads that grew meanwhile.
+    follow for pages that failed, up to ``attempts`` times each, and for threads that have grown.
     """
     fetches = materialize(
         resolved.select(

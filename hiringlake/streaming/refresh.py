@@ -1,5 +1,7 @@
 """Silver and gold kept up to date as bronze files land."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,7 @@ from hiringlake.streaming.runner import start
 
 def refresh_on_arrival(
     bronze: BronzeFolder,
-    dictionary: Dictionary,
+    dictionary: Dictionary | Callable[[], Dictionary],
     silver: DatedTable,
     gold: DatedTable,
     folder: Folder,
@@ -24,11 +26,13 @@ def refresh_on_arrival(
 
     New files only say which dates are stale; those are rebuilt from all their files. So the job
     holds no state, nothing can be late, and a batch that is replayed after a stop does no harm.
+    A job that keeps running can be given a function that fetches the dictionary for each batch.
     """
 
     def rebuild(arrivals: DataFrame, _batch_id: int) -> None:
         if dates := distinct_dates(arrivals.dropna()):
-            build_silver_dates(bronze, dictionary, silver, dates)
+            current = dictionary() if callable(dictionary) else dictionary
+            build_silver_dates(bronze, current, silver, dates)
             build_gold(silver, gold, dates)
 
     silver.folder.create()

@@ -10,7 +10,9 @@ from hiringlake.sources.folder import Folder
 from hiringlake.sources.versioned import MergedTable
 from hiringlake.streaming.runner import start
 
-_ENTRIES = "text string, id string, created_at string, first_date date, last_date date, copies bigint"
+_ENTRIES = (
+    "text string, id string, created_at string, first_date date, last_date date, copies bigint"
+)
 
 
 class DistinctTexts:

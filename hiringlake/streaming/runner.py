@@ -18,11 +18,14 @@ def start(writer: DataStreamWriter, folder: Folder, interval: str | None = None)
     """Start a stream, or resume the one whose progress is kept in ``folder``.
 
     It runs every ``interval`` (such as "1 minute") until it is stopped. Without an interval it
-    works off what has arrived and ends. State settings made in the session take precedence.
+    works off what has arrived before this returns. State settings of the session take precedence.
     """
     spark = folder.spark
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.option("checkpointLocation", (folder / "progress").path)
     state = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
     with scoped_settings(spark, state | listing_settings(spark)):
-        progress = (folder / "progress").path
-        return writer.trigger(**trigger).option("checkpointLocation", progress).start()
+        if interval:
+            return writer.trigger(processingTime=interval).start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query

@@ -24,7 +24,7 @@ class TechWindows:
         self._table = MergedTable(
             folder / "table",
             "window_start date, tech string, posts bigint",
-            lambda counts: counts.groupBy("window_start", "tech").agg(F.max("posts").alias("posts")),
+            lambda rows: rows.groupBy("window_start", "tech").agg(F.max("posts").alias("posts")),
         )
 
     def start(
