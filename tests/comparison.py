@@ -7,7 +7,6 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
 
 from hiringlake import schemas
 from hiringlake.queries.catalog import QUERIES
@@ -35,11 +34,10 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-def assert_matches_sql(result: DataFrame, tables: Path, statement: str) -> None:
-    result = result.drop("comment_key")
+def assert_matches_sql(columns: list[str], rows: list, tables: Path, statement: str) -> None:
     cursor = database(tables).execute(statement)
-    assert result.columns == [column[0] for column in cursor.description]
-    assert_same_rows(result.collect(), cursor.fetchall())
+    assert columns == [column[0] for column in cursor.description]
+    assert_same_rows(rows, cursor.fetchall())
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -19,7 +19,11 @@ NOTHING_FITS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = create_session("hiringlake-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -1,14 +1,60 @@
-"""Every query that SQL can state, against that SQL on the supplied tables."""
+"""Every query against its SQL: on the supplied tables, on odd ones and on empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hiringlake.queries.catalog import QUERIES
+from tests import samples
 from tests.comparison import assert_matches_sql, sql_of
+from tests.conftest import NOTHING_FITS
+
+# The odd tables also go the ways meant for large data, in a time zone far from UTC.
+SETTINGS = {
+    "supplied": {},
+    "odd": {**NOTHING_FITS, "spark.sql.session.timeZone": "Pacific/Auckland"},
+    "empty": {"spark.sql.shuffle.partitions": "1"},
+}
+FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_dir, tmp_path_factory):
+    return {
+        "supplied": data_dir / "sf0.01",
+        "odd": samples.write_tables(tmp_path_factory.mktemp("odd"), samples.odd_tables()),
+        "empty": samples.write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """The selected queries, run a few at a time because each leaves most cores idle."""
+
+    def run(tables, name):
+        session = spark.newSession()
+        for key, value in SETTINGS[tables].items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, str(folders[tables])).drop("comment_key")
+        return result, result.collect()
 
-WITH_SQL = [name for name in QUERIES if sql_of(name)]
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "runs" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    tables = data_dir / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(tables)), tables, sql_of(name))
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query(runs, folders, capsys, tables, name):
+    result, rows = runs[tables, name].result()
+    if sql_of(name):
+        assert_matches_sql(result.columns, rows, folders[tables], sql_of(name))
+    assert bool(rows) == (tables != "empty")
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not [step for step in FORBIDDEN_STEPS if step in plan]
