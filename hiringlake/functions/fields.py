@@ -117,14 +117,10 @@ def pay_range(text: Column) -> Column:
     """
 
     def amounts(found: Column) -> Column:
-        def amount(group: int) -> Column:
-            thousands, units = (
-                F.regexp_extract(found, _PAY_RANGE, index).try_cast("bigint")
-                for index in (group, group + 1)
-            )
-            return thousands * 1000 + F.coalesce(units, F.lit(0))
-
-        first, second = amount(2), amount(4)
+        def number(group: int) -> Column:
+            return F.lpad(F.regexp_extract(found, _PAY_RANGE, group), 3, "0").cast("bigint")
+
+        first, second = number(2) * 1000 + number(3), number(4) * 1000 + number(5)
         return F.when(
             found != "",
             F.struct(

@@ -45,7 +45,7 @@ def word_count(text: Column) -> Column:
 
 def has_more_words_than(text: Column, count: int) -> Column:
     """``word_count(text) > count``, decided without reading past the deciding word."""
-    return text.rlike(f"^(?:{SPACE}*+{NON_SPACE}++){{{count + 1}}}+")
+    return text.rlike(f"^(?>{SPACE}*{NON_SPACE}+){{{count + 1}}}+")
 
 
 def tokens(text: Column) -> Column:

@@ -17,7 +17,7 @@ _ANY_POST = "*"
 def text_terms() -> Column:
     """The words of the whole ``text``, and those of its header line once more as such."""
     header = before(F.col("text"), "\n")
-    return _terms(body=tokens(F.lower("text")), header=tokens(F.lower(header)))
+    return F.concat(_terms(header=tokens(F.lower(header))), or_empty(tokens(F.lower("text"))))
 
 
 def profile_terms() -> Column:

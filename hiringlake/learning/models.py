@@ -92,6 +92,7 @@ class LabelModel(PostModel):
         regression = LogisticRegression(
             labelCol="class", maxIter=12, regParam=0.03, elasticNetParam=0.5
         ).fit(classes.transform(examples))
+        regression.setRawPredictionCol("").setProbabilityCol("")
         names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
         return [regression, names]
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 BROADCAST_BYTES = "spark.hiringlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+STREAM_SALTS = 64
+
 _BYTES_PER_FIELD = 16
-_STREAM_SALTS = 32
 
 
 def look_up(
@@ -43,7 +44,7 @@ def salted_join(
     stream cannot tell that in advance and gets a fixed number of copies.
     """
     if rows.isStreaming:
-        salts = _STREAM_SALTS
+        salts = STREAM_SALTS
     else:
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))

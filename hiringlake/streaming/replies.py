@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hiringlake.functions.times import utc_date
+from hiringlake.operators.joins import STREAM_SALTS
 from hiringlake.operators.replies import parse_replies
 from hiringlake.operators.silver import with_run_date, with_text
 from hiringlake.sources.folder import Folder
@@ -34,12 +35,7 @@ class PostsWithReplies:
     ) -> StreamingQuery:
         """Follow a stream of bronze records and one of replies. The state holds no text."""
         landings = with_text(with_run_date(records)).select("id", "run_date").dropna().distinct()
-        # Naming the landing dates that a reply is timely for makes this a join on equal keys.
-        dates = F.array(*(F.date_sub(utc_date("replied_at"), back) for back in range(REPLY_DAYS)))
-        answers = parse_replies(replies).select(
-            F.col("post_id").alias("id"), F.explode(dates).alias("run_date"), "request_id", "status"
-        )
-        events = landings.join(answers, ["id", "run_date"]).unionByName(
+        events = _matches(landings, replies).unionByName(
             landings.withColumn("status", F.lit(UNANSWERED)), allowMissingColumns=True
         )
         writer = events.writeStream.format("parquet").option("path", self._events.path)
@@ -55,3 +51,23 @@ class PostsWithReplies:
             .withColumn("status", F.lit(UNANSWERED))
         )
         return events.where(F.col("request_id").isNotNull()).unionByName(unanswered)
+
+
+def _matches(landings: DataFrame, replies: DataFrame) -> DataFrame:
+    """Join so that a post with very many replies is shared among tasks and state stores.
+
+    Replies are put into slices by post, day and a salt. Landings meet the distinct slices, of which
+    a post has few, and each slice then meets its own replies.
+    """
+    slice_key = ["id", "replied_on", "salt"]
+    salted = replies.withColumns(
+        {
+            "id": F.col("post_id"),
+            "replied_on": utc_date("replied_at"),
+            "salt": F.pmod(F.hash("request_id"), F.lit(STREAM_SALTS)),
+        }
+    )
+    is_timely = F.date_diff("replied_on", "run_date").between(0, REPLY_DAYS - 1)
+    timely = landings.join(salted.select(*slice_key).distinct(), "id").where(is_timely)
+    matches = timely.join(parse_replies(salted), slice_key)
+    return matches.select("id", "run_date", "request_id", "status")

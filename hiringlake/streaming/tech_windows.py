@@ -1,6 +1,6 @@
 """Rolling counts of technology demand by posting time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,14 +17,22 @@ MAX_DELAY_HOURS = 48
 
 
 class TechWindows:
-    """Distinct posts per technology in windows of several days that start at every midnight."""
+    """Distinct posts per technology in windows of several days that start at every midnight.
 
-    def __init__(self, folder: Folder):
+    A hit is late, and left out, when it was seen more than ``max_delay_hours`` after it was posted.
+    That is a property of the hit; a watermark would make the counts depend on the order of arrival.
+    """
+
+    def __init__(
+        self, folder: Folder, days: int = WINDOW_DAYS, max_delay_hours: int = MAX_DELAY_HOURS
+    ):
         self._folder = folder
+        self._days = days
+        self._max_delay_hours = max_delay_hours
         self._table = MergedTable(
             folder / "table",
             "window_start date, tech string, posts bigint",
-            lambda rows: rows.groupBy("window_start", "tech").agg(F.max("posts").alias("posts")),
+            lambda rows: rows.groupBy("window_start", "tech").agg(F.sum("posts").alias("posts")),
         )
 
     def start(
@@ -34,36 +42,44 @@ class TechWindows:
         dictionary: Dictionary,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Follow a stream of hits. Each batch stores the counts that it raised."""
-        counts = window_counts(job_posts(hits, hiring_threads(stories)), dictionary)
-        writer = counts.writeStream.outputMode("update").foreachBatch(self._table.apply)
+        """Follow a stream of hits. Each batch stores what it adds to the counts."""
+        posts = job_posts(hits, hiring_threads(stories))
+        gains = self._gains(self._new_mentions(posts, dictionary))
+        writer = gains.writeStream.outputMode("update").foreachBatch(self._table.apply)
         return start(writer, self._folder, interval)
 
     def read(self) -> DataFrame:
         """The counts after the last complete batch, those of open windows included."""
         return self._table.read()
 
+    def _new_mentions(self, posts: DataFrame, dictionary: Dictionary) -> DataFrame:
+        """Each ``id``, ``tech`` and ``posted_on`` of the timely posts, the first time it comes."""
+        deadline = F.timestamp_seconds(F.col("posted_epoch") + self._max_delay_hours * 3600)
+        timely = posts.where(F.col("seen_at") <= deadline).select(
+            "id", iso_date("created_at").alias("posted_on"), F.lower("text").alias("text_clean")
+        )
+        mentions = dictionary.mentions(timely).withColumnRenamed("standard_name", "tech")
+        return mentions.select("id", "tech", "posted_on").distinct()
 
-def window_counts(
-    posts: DataFrame,
-    dictionary: Dictionary,
-    days: int = WINDOW_DAYS,
-    max_delay_hours: int = MAX_DELAY_HOURS,
-) -> DataFrame:
-    """The counts for a table or stream of job posts. Repeats and edits count once.
+    def _gains(self, mentions: DataFrame) -> DataFrame:
+        """One row for each window and technology in which a post counts from this batch on.
 
-    A row is late when it was seen more than ``max_delay_hours`` after it was posted. That is a
-    property of the row; a watermark would make the result depend on the order of arrival.
-    """
-    deadline = F.timestamp_seconds(F.col("posted_epoch") + max_delay_hours * 3600)
-    timely = posts.where(F.col("seen_at") <= deadline).select(
-        "id", iso_date("created_at").alias("posted_on"), F.lower("text").alias("text_clean")
-    )
-    starts = F.array(*(F.date_sub("posted_on", back) for back in range(days)))
-    return (
-        dictionary.mentions(timely)
-        .select("id", F.col("standard_name").alias("tech"), F.explode(starts).alias("window_start"))
-        .dropDuplicates(["id", "tech", "window_start"])
-        .groupBy("window_start", "tech")
-        .agg(F.count("*").alias("posts"))
-    )
+        Versions of a post can disagree on its time, so new mentions may fall into windows that
+        have counted it already. A post's state is its mentions, each with the clock of its batch,
+        which is several times smaller than one entry per window.
+        """
+
+        def windows_of(mention: Column) -> Column:
+            starts = (F.date_sub(mention["posted_on"], back) for back in range(self._days))
+            return F.array(*(F.struct(day.alias("day"), mention["tech"]) for day in starts))
+
+        now = F.current_timestamp()
+        stamped = mentions.withColumn("mention", F.struct("tech", "posted_on", now.alias("batch")))
+        history = stamped.groupBy("id").agg(F.collect_list("mention").alias("mentions"))
+        earlier = F.filter("mentions", lambda known: known["batch"] != now)
+        gained = F.array_except(
+            F.flatten(F.transform("mentions", windows_of)),
+            F.flatten(F.transform(earlier, windows_of)),
+        )
+        windows = history.select(F.inline(gained).alias("window_start", "tech"))
+        return windows.withColumn("posts", F.lit(1))

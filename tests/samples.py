@@ -196,11 +196,12 @@ def _comment_hits(chance: random.Random) -> list[tuple]:
         thread = chance.choice([1, 1, 2, 2, 3, 3, 3, 4, 5, 6, 10, None])
         opened = moment(openings.get(thread, "2026-01-01"))
         posted = opened + timedelta(hours=12 * chance.randrange(70))
-        epoch = chance.choice([int(posted.timestamp())] * 30 + _EPOCHS)
         author = chance.choice([None, "", "ann", "Ann", f"user{number}"])
         delays = [timedelta(hours=hours) for hours in (0, 1, 48, 120)] + [timedelta(2, 0, 1)]
         for delay in chance.sample(delays, chance.choice([1, 1, 2, 3])):
             parent = chance.choice([thread] * 12 + [number - 1] * 3 + [number + 1, number, 9, None])
+            shifted = int(posted.timestamp()) + chance.choice([0, 0, 0, 3, 9]) * 86_400
+            epoch = chance.choice([shifted] * 30 + _EPOCHS)
             bodies = chance.choice([None, "", _html(chance)]), _html(chance)
             hits.append((str(number), thread, parent, author, *bodies, epoch, posted + delay))
     return hits + hits[:30]
