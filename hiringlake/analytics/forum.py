@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiringlake.functions.text import digest
-from hiringlake.functions.times import iso_date, iso_time
+from hiringlake.functions.times import iso_date, iso_time, month_number
 from hiringlake.operators.frames import last_per_key
 from hiringlake.operators.graph import connected_components, find_roots
 from hiringlake.operators.joins import look_up
@@ -58,8 +58,8 @@ def repost_families(records: DataFrame) -> DataFrame:
 
     A text links each of its ids to the least of them, so mass copies add one link per copy.
     """
-    usable = records.where(F.col("id").isNotNull() & (F.col("text") != ""))
-    versions = materialize(usable.select("id", digest("text").alias("text")).distinct())
+    versions = _identifiable(records).select("id", digest("text").alias("text"))
+    versions = materialize(versions.distinct())
     shared = (
         versions.groupBy("text")
         .agg(F.min("id").alias("least"), F.count("*").alias("ids"))
@@ -79,3 +79,28 @@ def repost_families(records: DataFrame) -> DataFrame:
     return look_up(ids, materialize(totals), "family_id", spread_by=["id"]).select(
         "id", "family_id", "family_ids", "family_texts"
     )
+
+
+def openings(records: DataFrame) -> DataFrame:
+    """One row per :func:`repost_families` advert, with how long it was kept up.
+
+    ``months`` counts the calendar months in which it landed. An advert that returns for many months
+    is a job that is hard to fill, or no real job.
+    """
+    landings = _identifiable(records).select("id", "run_date").distinct()
+    families = materialize(repost_families(records))
+    first, last = F.min("run_date"), F.max("run_date")
+    return (
+        look_up(landings, families, "id", spread_by=["run_date"])
+        .groupBy("family_id", "family_ids", "family_texts")
+        .agg(
+            first.alias("first_date"),
+            last.alias("last_date"),
+            F.date_diff(last, first).alias("days_open"),
+            F.count_distinct(month_number("run_date")).alias("months"),
+        )
+    )
+
+
+def _identifiable(records: DataFrame) -> DataFrame:
+    return records.where(F.col("id").isNotNull() & (F.col("text") != ""))

@@ -1,6 +1,6 @@
 """Accounts of where rows go between the layers, and of how much the rules find."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiringlake.functions import fields
@@ -76,3 +76,28 @@ def extraction_coverage(posts: DataFrame) -> DataFrame:
         )
         .withColumn("month", month_label(F.col("month")))
     )
+
+
+def rule_confusion(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """What the rules say about the posts with each hand label, for silver posts with distinct ids.
+
+    ``share`` is of the posts with that ``label``, so where ``rule_label`` equals it, it is recall.
+    """
+    ruled = posts.select("id", F.col("location").alias("work_mode"), "seniority")
+    verdicts = (
+        F.struct(
+            F.lit(field).alias("field"),
+            labels[field].alias("label"),
+            ruled[field].alias("rule_label"),
+        )
+        for field in ruled.columns[1:]
+    )
+    counts = (
+        ruled.join(labels, ruled["id"] == labels["post_id"])
+        .select(F.inline(F.array(*verdicts)))
+        .dropna(subset="label")
+        .groupBy("field", "label", "rule_label")
+        .agg(F.count("*").alias("posts"))
+    )
+    labelled = F.sum("posts").over(Window.partitionBy("field", "label"))
+    return counts.withColumn("share", F.col("posts") / labelled)

@@ -14,6 +14,8 @@ from hiringlake.operators.silver import named_posts
 _REGISTER_BITS = 14
 # Quantiles are off by at most one ten-thousandth of the group's rows.
 _QUANTILE_ACCURACY = 10_000
+# Sketches of the whole table are merged in two steps, so no task receives one from every other.
+_MERGE_TASKS = 256
 
 
 def companies_per_tech(posts: DataFrame) -> DataFrame:
@@ -86,13 +88,15 @@ def frequent_roles(posts: DataFrame, min_share: float = 0.005) -> DataFrame:
     threshold = 0.9 * min_share
     # Counts are off by at most 3.5 / tracked of all mentions, which is well inside that margin.
     tracked = int(60 / min_share)
-    leaders = F.call_function(
-        "approx_top_k", F.col("role"), F.lit(int(2 / min_share)), F.lit(tracked)
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("role"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / min_share)))
     return (
         posts.select(F.explode_outer("roles").alias("role"))
         .dropna()
-        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+        .groupBy(F.spark_partition_id() % _MERGE_TASKS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        .agg(leaders.alias("leaders"), F.sum("total").alias("total"))
         .select(F.inline("leaders").alias("role", "mentions"), "total")
         .where(F.col("mentions") >= threshold * F.col("total"))
     )

@@ -202,7 +202,7 @@ def _upsert_posts(run: Run) -> None:
 def _validate(run: Run) -> None:
     """Quarantine faulty bronze records and count the faults per batch."""
     quarantine = run.store.quarantine / f"bronze-{run.date or 'all'}"
-    run.deliver(scans.validate_records(run.store.bronze.read(run.dates), quarantine))
+    run.deliver(scans.validate_bronze(run.store.bronze, quarantine, run.dates))
 
 
 @_command("silver", "--lake", "--date", daily=dict(action="store_true", help="keep later reposts"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from hiringlake.learning import features
 from hiringlake.session import materialize
 
+_MIN_POSTS_PER_TASK = 1_500
+
 
 class PostModel(ABC):
     """Learns ``target`` and adds ``predicted``. Without training posts it predicts null."""
@@ -31,6 +33,8 @@ class PostModel(ABC):
         if not count:
             return cls(None)
         vectors = features.vectorizer(count).fit(examples)
+        # Every step of a solver is a job, which nearly empty tasks would only slow down.
+        examples = examples.coalesce(1 + count // _MIN_POSTS_PER_TASK)
         return cls(PipelineModel([vectors, *cls.fit(vectors.transform(examples))]))
 
     @classmethod

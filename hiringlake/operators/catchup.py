@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hiringlake.functions.expressions import first_match
 from hiringlake.functions.times import checkpoint_epoch, midnight_epoch, utc_date
 from hiringlake.operators.job_posts import as_posts, top_level_comments
-from hiringlake.session import materialize
+from hiringlake.session import materialize, write_through
 
 
 def serving_periods(threads: DataFrame, first: date, last: date) -> DataFrame:
@@ -45,7 +45,7 @@ def landed_posts(
     posts = as_posts(comments.where(F.col("run_date").isNotNull())).select(
         "run_date", "thread_id", "id", "author", "text", "created_at", "posted_epoch"
     )
-    return _with_verdict(materialize(posts), stored).where("lands").drop("lands", "posted_epoch")
+    return _with_verdict(write_through(posts), stored).where("lands").drop("lands", "posted_epoch")
 
 
 def missed_posts(

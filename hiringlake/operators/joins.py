@@ -12,6 +12,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 STREAM_SALTS = 64
 
 _BYTES_PER_FIELD = 16
+_SLICES_PER_TASK = 8
 
 
 def look_up(
@@ -38,21 +39,23 @@ def look_up(
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads each key's rows over all tasks by ``spread_by``.
+    """An inner or left join that spreads a frequent key's rows over tasks by ``spread_by``.
 
-    A table row is copied only to the salts that its key uses, so rare keys cost nothing extra. A
-    stream cannot tell that in advance and gets a fixed number of copies.
+    A key gets salts in proportion to its share of the rows, and its table rows are copied to each,
+    so rare keys cost nothing extra. A stream has no known shares and gives all keys the same.
     """
     if rows.isStreaming:
-        salts = STREAM_SALTS
+        rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
     else:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    if rows.isStreaming:
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    else:
-        copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+        hot = F.broadcast(_hot_keys(rows, key))
+        rows, table = (
+            side.withColumn("_hash", F.xxhash64(key)).join(hot, "_hash", "left").drop("_hash")
+            for side in (rows, table)
+        )
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -71,6 +74,18 @@ def size_in_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row_size), F.lit(0))
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Hash and number of salts of the keys that fill more than one slice of the rows.
+
+    There cannot be more such keys than slices, which is what makes this safe to broadcast.
+    """
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(share * slices).cast("int")
+    return counts.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
+
+
 def _field_size(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         content = F.col(field.name)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from hiringlake import schemas
 from hiringlake.operators.dictionary import Dictionary, build_alias_map
 from hiringlake.operators.gold import pair_by_position, pair_each_role
+from hiringlake.operators.joins import fits_broadcast
 from hiringlake.operators.silver import ACROSS_DATES, WITHIN_DATE, deduplicate, enrich
 from hiringlake.plans.scans import read_delivery
 from hiringlake.session import materialize
 from hiringlake.sources.bronze import Bronze, BronzeFolder
-from hiringlake.sources.dated import DatedTable, Dates, distinct_dates, sorted_dates
+from hiringlake.sources.dated import DatedTable, Dates, by_date, distinct_dates, sorted_dates
 from hiringlake.sources.folder import Folder
 from hiringlake.sources.versioned import VersionedTable
 
@@ -53,8 +54,7 @@ def build_silver_dates(
     Repeats are removed within each date, and undated records are left out.
     """
     dates = sorted(filter(None, bronze.dates() if dates is None else dates))
-    silver.replace(enrich(deduplicate(bronze.read(dates), WITHIN_DATE), dictionary), dates)
-    return _report("silver", dates)
+    return _write_silver(deduplicate(bronze.read(dates), WITHIN_DATE), dictionary, silver, dates)
 
 
 def backfill_silver(
@@ -62,8 +62,7 @@ def backfill_silver(
 ) -> list[date | None]:
     """Rebuild silver from all of bronze, keeping only the first landing of each post."""
     dates = bronze.dates()
-    silver.replace(enrich(deduplicate(bronze.read(), ACROSS_DATES), dictionary), dates)
-    return _report("silver", dates)
+    return _write_silver(deduplicate(bronze.read(), ACROSS_DATES), dictionary, silver, dates)
 
 
 def build_gold(
@@ -108,12 +107,8 @@ def retag(dictionary: Dictionary, silver: DatedTable, gold: DatedTable) -> DataF
     Only dates with an affected post are rewritten. Gold goes first: as long as silver has the old
     tags, a rerun after a stop finds the same work again.
     """
-
-    def retagged(dates: Dates | None) -> DataFrame:
-        return dictionary.tag(silver.read(dates).withColumnRenamed("tech_stack", "old_stack"))
-
     changes = materialize(
-        retagged(None)
+        dictionary.tag(silver.read().withColumnRenamed("tech_stack", "old_stack"))
         .where(~F.col("tech_stack").eqNullSafe(F.col("old_stack")))
         .select(
             "run_date",
@@ -124,13 +119,31 @@ def retag(dictionary: Dictionary, silver: DatedTable, gold: DatedTable) -> DataF
         )
     )
     if dates := distinct_dates(changes):
-        posts = materialize(retagged(dates))
+        posts = _with_new_stacks(silver.read(dates), changes, dictionary)
         gold.replace(pair_by_position(posts), dates)
         silver.replace(posts, dates)
     _report("silver and gold", dates)
     return changes
 
 
+def _write_silver(
+    posts: DataFrame, dictionary: Dictionary, silver: DatedTable, dates: list[date | None]
+) -> list[date | None]:
+    # Grouped before they are enriched, while the rows are half the size.
+    silver.replace(enrich(by_date(posts) if len(dates) > 1 else posts, dictionary), dates)
+    return _report("silver", dates)
+
+
+def _with_new_stacks(posts: DataFrame, changes: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Patch in the changes if they are few. Otherwise searching again costs less than a shuffle."""
+    patches = changes.select(F.struct("run_date", "id"), "tech_stack").toDF("post", "new_stack")
+    if not fits_broadcast(patches):
+        return dictionary.tag(posts)
+    keyed = posts.withColumn("post", F.struct("run_date", "id"))
+    patched = keyed.join(F.broadcast(patches), "post", "left")
+    return patched.withColumn("tech_stack", F.coalesce("new_stack", "tech_stack"))
+
+
 def _report(table: str, dates: list[date | None]) -> list[date | None]:
     log.info("Wrote %d dates of %s: %s", len(dates), table, ", ".join(map(str, dates)))
     return dates

@@ -7,6 +7,8 @@ from hiringlake import schemas
 from hiringlake.operators import search, validation
 from hiringlake.session import materialize
 from hiringlake.sources import array_files
+from hiringlake.sources.bronze import BronzeFolder
+from hiringlake.sources.dated import Dates
 from hiringlake.sources.folder import Folder
 
 
@@ -53,5 +55,11 @@ def validate_records(records: DataFrame, output: Folder) -> DataFrame:
     return validation.faults_per_file(target.load(reader))
 
 
+def validate_bronze(bronze: BronzeFolder, output: Folder, dates: Dates | None = None) -> DataFrame:
+    """:func:`validate_records` for a bronze folder, whose unreadable files are set aside too."""
+    _set_aside(bronze.unreadable(dates), output / "unreadable_files")
+    return validate_records(bronze.read(dates), output)
+
+
 def _set_aside(rows: DataFrame, folder: Folder) -> None:
     rows.write.json(folder.path, mode="overwrite")

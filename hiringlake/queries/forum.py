@@ -22,6 +22,11 @@ def repost_families(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forum.repost_families(Inputs(spark, sf_dir).read("bronze_posts"))
 
 
+def job_openings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each advert once, with how long it was kept up through edits and reposts."""
+    return forum.openings(Inputs(spark, sf_dir).bronze().read())
+
+
 def approx_rolling_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many accounts were active in the 28 days up to each day, from stored summaries."""
     summaries = Lake.scratch(spark).daily_authors

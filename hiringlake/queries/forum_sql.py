@@ -1,6 +1,6 @@
 """The results of the forum queries in DuckDB's SQL."""
 
-from hiringlake.queries.inputs_sql import JOB_POSTS
+from hiringlake.queries.inputs_sql import JOB_POSTS, MONTH, RECORDS
 
 THREAD_POSTING_CURVE = f"""
 WITH {JOB_POSTS},
@@ -41,6 +41,13 @@ totals AS (
     FROM members JOIN versions USING (id) GROUP BY family_id)
 SELECT id, family_id, family_ids, family_texts FROM members JOIN totals USING (family_id)"""
 
+JOB_OPENINGS = f"""
+WITH {RECORDS}
+SELECT family_id, family_ids, family_texts, min(run_date) AS first_date, max(run_date) AS last_date,
+    (last_date - first_date)::INT AS days_open, count(DISTINCT {MONTH}) AS months
+FROM records JOIN ({REPOST_FAMILIES}) USING (id) WHERE text <> ''
+GROUP BY family_id, family_ids, family_texts"""
+
 # The exact figures that the two estimating queries must come close to.
 
 EXACT_ROLLING_AUTHORS = """

@@ -90,7 +90,7 @@ def gold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gold_cross_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored gold table that pairs each role of a post with its whole stack."""
     table = Lake.scratch(spark).gold_pairs
-    table.replace(gold.pair_each_role(Inputs(spark, sf_dir).daily_posts(tagged=True)))
+    table.replace(gold.pair_each_role(Inputs(spark, sf_dir).silver_by_date()))
     return table.read()
 
 

@@ -38,3 +38,9 @@ def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extraction_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Month by month, in how many posts each rule finds something."""
     return quality.extraction_coverage(Inputs(spark, sf_dir).daily_posts(tagged=True))
+
+
+def rule_label_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the work mode and seniority rules agree with the hand labels, and where they err."""
+    inputs = Inputs(spark, sf_dir)
+    return quality.rule_confusion(inputs.distinct_posts(), inputs.read("post_labels"))

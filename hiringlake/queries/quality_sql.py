@@ -65,3 +65,14 @@ SELECT month, count(*) AS posts, count(*) FILTER (has[1]) AS with_company,
     count(*) FILTER (has[4]) AS with_tech, count(*) FILTER (list_bool_and(has)) AS complete,
     count(*) FILTER (NOT list_bool_or(has)) AS nothing_found
 FROM found GROUP BY month"""
+
+RULE_LABEL_CONFUSION = f"""
+WITH {sql.DISTINCT_POSTS},
+verdicts AS (
+    SELECT unnest(['work_mode', 'seniority']) AS field,
+        unnest([work_mode, post_labels.seniority]) AS label,
+        unnest([location, described.seniority]) AS rule_label
+    FROM described JOIN post_labels ON post_id = id)
+SELECT field, label, rule_label, count(*) AS posts,
+    count(*) / sum(count(*)) OVER (PARTITION BY field, label) AS share
+FROM verdicts WHERE label IS NOT NULL GROUP BY field, label, rule_label"""

@@ -55,7 +55,7 @@ def gold_by_recency(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dashboard_for_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The charts of the report page that is exported from stored gold for the selected roles."""
     lake = Lake.scratch(spark)
-    lake.gold.replace(Inputs(spark, sf_dir).gold())
+    lake.gold.replace(pair_by_position(Inputs(spark, sf_dir).silver_by_date()))
     return dashboard(lake.gold, DASHBOARD_ROLES).export(lake.reports).panels
 
 

@@ -51,6 +51,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -59,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hiringlake-"))
     return context.getCheckpointDir()
@@ -77,10 +82,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_through(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table, whose true size the planner knows.
+    """Like :func:`materialize`, but as a Parquet table.
 
-    A checkpoint keeps the size that was estimated for its plan. A loop that joins a table with
-    itself squares that estimate in every step, until planning takes longer than the work.
+    That lets readers skip columns, and it tells the planner the true size. A checkpoint keeps the
+    size estimated for its plan; a loop that joins a table with itself squares that estimate in
+    every step, until planning takes longer than the work.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")

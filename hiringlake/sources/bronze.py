@@ -16,7 +16,7 @@ from hiringlake.functions.times import as_utc, landing_date
 from hiringlake.operators.frames import empty
 from hiringlake.operators.silver import with_run_date
 from hiringlake.sources import array_files
-from hiringlake.sources.dated import Dates, distinct_dates, on_dates, sorted_dates
+from hiringlake.sources.dated import Dates, by_date, distinct_dates, on_dates, sorted_dates
 from hiringlake.sources.folder import Folder
 from hiringlake.sources.tables import file_stream_options
 
@@ -72,13 +72,11 @@ class BronzeFolder:
 
         Other dates' files are not opened. ``extra`` declares further keys that were landed.
         """
-        wanted = None if dates is None else set(dates)
-        entries = [
-            entry
-            for entry, batch in self._batches().items()
-            if wanted is None or batch_date(batch) in wanted
-        ]
-        return self._read_entries(entries, extra)
+        return self._read_entries(self._entries(dates), extra)
+
+    def unreadable(self, dates: Dates | None = None) -> DataFrame:
+        """The dropped array files that :meth:`read` passes over, with their content."""
+        return array_files.unreadable_files(self._parse_dropped(self._entries(dates)))
 
     def read_batch(self, name: str | None, extra: str | None = None) -> DataFrame:
         """The records of one batch, like :meth:`read`. None gives no records."""
@@ -91,8 +89,8 @@ class BronzeFolder:
 
     def land_by_date(self, posts: DataFrame, label: str | Column) -> None:
         """Write one batch per ``run_date``, each in place of an earlier one with this label."""
-        named = posts.withColumn("file_name", dated_batch_name(F.col("run_date"), label))
-        self.land_named(named.drop("run_date").hint("rebalance", "file_name"))
+        named = by_date(posts).withColumn("file_name", dated_batch_name(F.col("run_date"), label))
+        self.land_named(named.drop("run_date"))
 
     def land_named(self, posts: DataFrame) -> None:
         """Write each post to the batch in its ``file_name``, replacing those batches only."""
@@ -102,12 +100,9 @@ class BronzeFolder:
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the ``run_date`` of every file that lands. No file is opened."""
         self.folder.create()
-        files = (
-            self.folder.spark.readStream.format("binaryFile")
-            .schema(_FILE_LISTING)
-            .options(recursiveFileLookup=True, **file_stream_options(files_per_batch))
-            .load(self.folder.pattern)
-        )
+        reader = self.folder.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        options = file_stream_options(files_per_batch)
+        files = self.folder.load(reader.options(recursiveFileLookup=True, **options))
         batch = F.regexp_extract("path", rf"/(?:{_BATCH_FOLDER}([^/]*)/)?[^/]*\z", 1)
         name = F.when(batch != "", batch).otherwise(F.substring_index("path", "/", -1))
         return files.select(landing_date(name).alias("run_date"))
@@ -120,22 +115,32 @@ class BronzeFolder:
             if entry.endswith(".json")
         }
 
+    def _entries(self, dates: Dates | None) -> list[str]:
+        if dates is None:
+            return list(self._batches())
+        wanted = set(dates)
+        return [entry for entry, batch in self._batches().items() if batch_date(batch) in wanted]
+
     def _read_entries(self, entries: list[str], extra: str | None) -> DataFrame:
         spark = self.folder.spark
         schema = f"{extra}, {schemas.BRONZE}" if extra else schemas.BRONZE
-        landed = [entry for entry in entries if entry.startswith(_BATCH_FOLDER)]
-        dropped = [entry for entry in entries if not entry.startswith(_BATCH_FOLDER)]
-        if landed:
+        if landed := [entry for entry in entries if entry.startswith(_BATCH_FOLDER)]:
             reader = spark.read.format("json").schema(schema).option("mode", "FAILFAST")
             records = self.folder.load(reader, landed)
         else:
             records = empty(spark, schema)
-        if dropped:
-            parsed = array_files.parse_files(array_files.read_files(self.folder, dropped))
-            delivered = array_files.file_records(parsed).select(*_COLUMNS)
+        if len(landed) < len(entries):
+            delivered = array_files.file_records(self._parse_dropped(entries)).select(*_COLUMNS)
             records = records.unionByName(delivered, allowMissingColumns=True)
         return with_run_date(records)
 
+    def _parse_dropped(self, entries: list[str]) -> DataFrame:
+        if dropped := [entry for entry in entries if not entry.startswith(_BATCH_FOLDER)]:
+            files = array_files.read_files(self.folder, dropped)
+        else:
+            files = empty(self.folder.spark, schemas.RAW_TABLES["bronze_files"])
+        return array_files.parse_files(files)
+
 
 class BronzeTable:
     """Bronze records kept in a table, each with its ``file_name``. Reads like a folder."""

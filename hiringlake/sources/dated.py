@@ -33,6 +33,11 @@ def on_dates(dates: Dates) -> Column:
     return F.when(F.col("run_date").isNull(), None in dates).otherwise(is_listed)
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Bring each ``run_date`` together for writing. A large date is split over several tasks."""
+    return rows.hint("rebalance", "run_date")
+
+
 class DatedTable:
     """A table in folders by the first column of its schema, which is a date."""
 
@@ -65,20 +70,16 @@ class DatedTable:
     def replace(self, rows: DataFrame, dates: Dates = ()) -> None:
         """Replace the dates that occur in ``rows``, and empty the rest of ``dates``.
 
-        Rebalancing gives few files per date and splits a large date over several tasks.
+        Each task writes one file per date that it holds, so rows that do not come straight from
+        another dated table should pass through :func:`by_date` first.
         """
-        files_before = {day: self._partition(day).names() for day in self._stored(dates)}
+        old_files = {day: self._partition(day).any_entry() for day in self._stored(dates)}
         self.folder.create()
-        (
-            rows.select(*self._columns)
-            .hint("rebalance", self._date_column)
-            .write.partitionBy(self._date_column)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder.path, mode="overwrite")
-        )
-        # Spark leaves a date alone when it has no new rows. New files always get new names.
-        for day, files in files_before.items():
-            if self._partition(day).names() == files:
+        writer = rows.select(*self._columns).write.partitionBy(self._date_column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
+        # Spark leaves a date alone when it has no new rows, which shows in an old file surviving.
+        for day, old_file in old_files.items():
+            if old_file and old_file.exists():
                 nothing = empty(self.folder.spark, self._schema).drop(self._date_column)
                 nothing.write.parquet(self._partition(day).path, mode="overwrite")
 

@@ -1,26 +1,32 @@
 """Folders on any file system that Spark can reach. Nothing here removes a file."""
 
+import copy
 import re
 from collections.abc import Sequence
 from contextlib import closing
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hiringlake.session import scoped_settings
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-@dataclass(frozen=True)
 class Folder:
     """A path with the few file operations that Spark's readers and writers lack."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._to_hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._hadoop_path().getFileSystem(settings)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path.rstrip('/')}/{name}"
+        return child
 
     @property
     def pattern(self) -> str:
@@ -29,54 +35,53 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
-        system, path = self._locate()
-        return system.exists(path)
+        return self._system.exists(self._hadoop_path())
 
     def create(self) -> None:
         """Make the folder unless it is there."""
-        system, path = self._locate()
-        system.mkdirs(path)
+        self._system.mkdirs(self._hadoop_path())
 
     def size(self) -> int:
         """Bytes stored at or under the path."""
-        system, path = self._locate()
-        return system.getContentSummary(path).getLength()
+        return self._system.getContentSummary(self._hadoop_path()).getLength()
 
     def names(self) -> list[str]:
         """The entries, sorted, without those that Spark treats as hidden."""
-        system, path = self._locate()
-        if not system.exists(path):
-            return []
-        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-        names = (entry.getName() for entry in paths)
+        entries = self._system.listStatus(self._hadoop_path()) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def any_entry(self) -> "Folder | None":
+        """One entry of an existing folder; None if it is empty."""
+        entries = self._system.listStatus(self._hadoop_path())
+        return self / entries[0].getPath().getName() if entries else None
+
     def recall(self, name: str) -> str:
         """The text of the small file ``name``; empty if there is no such file."""
-        system, path = (self / name)._locate()
-        if not system.exists(path):
+        file = self / name
+        if not file.exists():
             return ""
-        with closing(system.open(path)) as stream:
+        with closing(self._system.open(file._hadoop_path())) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def remember(self, name: str, text: str) -> str:
         """Put ``text`` in the small file ``name`` unless that holds some. Returns what it holds."""
         if earlier := self.recall(name):
             return earlier
-        system, path = (self / name)._locate()
-        with closing(system.create(path)) as stream:
+        with closing(self._system.create((self / name)._hadoop_path())) as stream:
             stream.write(text.encode())
         return text
 
-    def load(self, reader: DataFrameReader, names: Sequence[str] | None = None) -> DataFrame:
+    def load(
+        self, reader: DataFrameReader | DataStreamReader, names: Sequence[str] | None = None
+    ) -> DataFrame:
         """Read the whole folder, or only its entries ``names`` without listing the others."""
-        paths = [self.pattern] if names is None else [(self / name).pattern for name in names]
+        paths = self.pattern if names is None else [(self / name).pattern for name in names]
         with scoped_settings(self.spark, listing_settings(self.spark)):
             return reader.option("basePath", self.path).load(paths)
 
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+    def _hadoop_path(self):
+        return self._to_hadoop_path(self.path)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

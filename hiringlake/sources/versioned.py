@@ -14,6 +14,7 @@ from hiringlake import schemas
 from hiringlake.operators.frames import empty
 from hiringlake.sources.folder import Folder
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _VERSION_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})")
@@ -60,7 +61,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         target = self.folder / f"{number:010d}-{kind}"
         columns = schemas.column_names(self._schema)
-        rows.select(*columns).write.parquet(target.path, mode="overwrite")
+        writer = rows.select(*columns).write.option(_MARK_SUCCESS, True)
+        writer.parquet(target.path, mode="overwrite")
 
 
 class MergedTable(VersionedTable):

@@ -1,8 +1,9 @@
 """How every stream of the library is started."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hiringlake.session import scoped_settings
+from hiringlake.session import is_single_machine, scoped_settings
 from hiringlake.sources.folder import Folder, listing_settings
 
 # These streams drop nothing for being late, so their state only grows and belongs on disk.
@@ -22,10 +23,17 @@ def start(writer: DataStreamWriter, folder: Folder, interval: str | None = None)
     """
     spark = folder.spark
     writer = writer.option("checkpointLocation", (folder / "progress").path)
-    state = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-    with scoped_settings(spark, state | listing_settings(spark)):
+    with scoped_settings(spark, _state_settings(spark) | listing_settings(spark)):
         if interval:
             return writer.trigger(processingTime=interval).start()
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every partition opens its own stores, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, None) or value for key, value in settings.items()}

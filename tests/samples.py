@@ -111,7 +111,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "bronze_files": _bronze_files(chance, posts),
         "model_replies": _model_replies(chance, posts),
         "post_labels": [
-            (str(number), *chance.choices(["One", "Other", None], k=3))
+            (str(number), *chance.choices(["One", "Other", "", None], k=3))
             for number in range(150)
         ],
     }

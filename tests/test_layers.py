@@ -147,7 +147,7 @@ def test_a_delivery_can_bring_back_an_earlier_loser(spark, lake, folder, tmp_pat
     ]
 
 
-def test_retagging_rewrites_only_affected_dates_and_survives_a_stop(spark, built):
+def test_retagging_rewrites_only_affected_dates_and_survives_a_stop(spark, built, either_size):
     wider = dictionary(spark, ALIASES | {"rust": "Rust"})
     before = files_of(built.silver, MONDAY), files_of(built.gold, MONDAY)
     with stopped_at(built.silver, "replace"):

@@ -64,6 +64,8 @@ def test_bronze_reads_its_own_batches_and_array_files_together(spark, folder, tm
     dropped = json.dumps([{"id": 2, "text": "b"}, {"id": "3"}], indent=4)
     for name in (f"jobs_{DAY}-11-00-00.json", "old.json", "upload.tmp"):
         (tmp_path / "odd [name] 100%" / name).write_text(dropped)
+    (tmp_path / "odd [name] 100%" / f"jobs_{DAY}-cut.json").write_text(dropped[:-1])
+    assert values_of(bronze.unreadable(), "content") == [dropped[:-1]]
     assert bronze.dates() == [DAY, None]
     assert rows_of(bronze.read([DAY]), "id", "text") == [("1", text), ("2", "b"), ("3", None)]
     assert values_of(bronze.read([None]), "file_name") == ["old.json"] * 2
