@@ -5,6 +5,7 @@
 2. Case, accents, punctuation and legal forms are removed to give a key.
 3. Keys that are one typing slip apart are linked, but only when the same account posted both or
    both link to the same site. Similar names alone are often different employers.
+4. A post without any name belongs to the employer of its site or account, if that has only one.
 
 Near keys are found without comparing pairs: two keys one slip apart become equal when at most one
 letter is left out of each, so they meet in a group. Each is linked to the least key of the group.
@@ -14,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.analytics.employers import MAX_EMPLOYERS_PER_AUTHOR
+from hiringlake.analytics.titles import JOB_WORDS
 from hiringlake.functions.expressions import first_match
 from hiringlake.functions.text import NON_WORD_CHAR, SPACE, before, fold, strip
-from hiringlake.operators.frames import compute_once
 from hiringlake.operators.graph import connected_components
 from hiringlake.operators.joins import look_up
 from hiringlake.session import materialize
@@ -25,6 +26,9 @@ LEGAL_FORMS = (
     "ab ag bv co company corp corporation gmbh inc incorporated limited llc llp ltd oy plc pty sa"
 ).split()
 
+# A first segment that ends in a job word, bar a remark, as in "Data Engineer (Maps) | Acme".
+_LEADING_TITLE = rf"(?iu)^[^|,(]*\b(?:{'|'.join(JOB_WORDS)}|intern)(?: ?[,(-][^|]*)? ?\|"
+
 # Anything longer than this is a sentence and not a name.
 _NAME = r"([^|—–(]{1,80}?)"
 _NAME_PATTERNS = (
@@ -38,15 +42,14 @@ def resolve_companies(posts: DataFrame) -> DataFrame:
     """Each ``company`` value of silver posts with the employer it stands for.
 
     A placeholder such as "[UNKNOWN]We are" can stand for many employers and has a row for each.
-    ``match`` says what it took: "exact", "normalized", "typo" or "recovered" from the text. Where
-    no name can be found it is "unresolved", and ``employer_id`` and ``employer`` are null.
+    ``match`` says what it took: "exact", "normalized", "typo", "recovered" from the text or
+    "inferred" from a site or account. An "unresolved" value has no employer.
     """
-    mentions = materialize(
-        _with_name(posts).groupBy("company", "name", "key", "author", "site").count()
-    )
+    mentions = _mentions(_with_name(posts))
     match = first_match(
         [
             (F.col("employer").isNull(), "unresolved"),
+            (F.col("key").isNull(), "inferred"),
             (F.col("company") == F.col("employer"), "exact"),
             (F.col("company") != F.col("name"), "recovered"),
             (F.col("key") == F.col("employer_id"), "normalized"),
@@ -54,7 +57,7 @@ def resolve_companies(posts: DataFrame) -> DataFrame:
         "typo",
     )
     return (
-        look_up(mentions, _employers(mentions), "key", ["company", "author", "site"], "left")
+        _resolve(mentions, mentions, spread_by=["company", "author", "site"])
         .groupBy("company", "employer_id", "employer")
         .agg(F.min(match).alias("match"), F.sum("count").alias("posts"))
     )
@@ -63,19 +66,19 @@ def resolve_companies(posts: DataFrame) -> DataFrame:
 def with_employer(posts: DataFrame) -> DataFrame:
     """Add ``employer_id`` and ``employer`` to each silver post."""
     named = _with_name(posts)
-    mentions = materialize(named.groupBy("name", "key", "author", "site").count())
-    resolved = look_up(named, _employers(mentions), "key", ["id", "run_date"], "left")
+    resolved = _resolve(named, _mentions(named), spread_by=["id", "run_date"])
     return resolved.select(*posts.columns, "employer_id", "employer")
 
 
 def _with_name(posts: DataFrame) -> DataFrame:
-    header = F.regexp_replace(before(strip(F.col("text")), "\n"), f"{SPACE}+", " ")
+    """Add the ``name`` that a post states, its ``key`` and the first ``site`` that it links to."""
+    line = F.regexp_replace(before(strip(F.col("text")), "\n"), f"{SPACE}+", " ")
     found = (F.trim(F.regexp_extract("header", pattern, 1)) for pattern in _NAME_PATTERNS)
     site = F.regexp_extract("text_clean", r"://(?:www\.)?([^/\s]+)", 1)
     return (
-        posts.withColumns({"header": header, "site": site})
+        posts.withColumns({"header": F.regexp_replace(line, _LEADING_TITLE, ""), "site": site})
         .withColumn("name", F.get(F.array_remove(F.array(*found), ""), 0))
-        .transform(compute_once, "key", _key(F.col("name")))
+        .withColumn("key", F.nullif(_key(F.col("name")), F.lit("")))
     )
 
 
@@ -85,11 +88,40 @@ def _key(name: Column) -> Column:
     return F.regexp_replace(spelled, f"^the |{legal_forms}|{NON_WORD_CHAR}", "")
 
 
-def _employers(mentions: DataFrame) -> DataFrame:
+def _clues() -> list[Column]:
+    """A post's site and account, marked so that neither can equal the other or a name key."""
+    return [
+        F.when(F.col(kind) != "", F.concat(F.lit(f"{kind}:"), kind)) for kind in ("site", "author")
+    ]
+
+
+def _mentions(named: DataFrame) -> DataFrame:
+    return materialize(named.groupBy("company", "name", "key", "author", "site").count())
+
+
+def _resolve(rows: DataFrame, mentions: DataFrame, spread_by: list[str]) -> DataFrame:
+    """Add the employer of each row's key or, without a key, of its best clue."""
+    named = mentions.dropna(subset="key")
+    clues = named.select("key", F.explode(F.array(*_clues())).alias("clue")).dropna()
+    clues = materialize(clues.distinct())
+    by_key = _employers(named, _typo_links(clues))
+    employer = F.struct("employer_id", "employer")
+    by_clue = (
+        look_up(clues, by_key, "key", spread_by=["clue"])
+        .groupBy("clue")
+        .agg(F.min(employer).alias("least"), F.max(employer).alias("greatest"))
+        .where(F.col("least") == F.col("greatest"))
+        .select("clue", "least.*")
+    )
+    directory = materialize(by_key.union(by_clue).withColumnRenamed("key", "handle"))
+    handled = rows.withColumn("handle", F.coalesce("key", *_clues()))
+    return look_up(handled, directory, "handle", spread_by, "left")
+
+
+def _employers(named: DataFrame, links: DataFrame) -> DataFrame:
     """Per name ``key``, its employer: the most used spelling in its group, and that one's key."""
-    mentions = mentions.where(F.col("key") != "")
-    linked = connected_components(_typo_links(mentions)).toDF("key", "component")
-    spellings = mentions.groupBy("key", "name").agg(F.sum("count").alias("posts"))
+    linked = connected_components(links).toDF("key", "component")
+    spellings = named.groupBy("key", "name").agg(F.sum("count").alias("posts"))
     spellings = materialize(
         look_up(spellings, linked, "key", ["name"], "left").withColumn(
             "component", F.coalesce("component", "key")
@@ -104,9 +136,7 @@ def _employers(mentions: DataFrame) -> DataFrame:
     return materialize(look_up(keys, chosen, "component", ["key"]).drop("component"))
 
 
-def _typo_links(mentions: DataFrame) -> DataFrame:
-    clues = mentions.unpivot("key", ["author", "site"], "kind", "value").where(F.col("value") != "")
-    clues = materialize(clues.select("key", F.concat("kind", "value").alias("clue")).distinct())
+def _typo_links(clues: DataFrame) -> DataFrame:
     # Agencies and job boards serve many employers, so sharing one proves nothing.
     names = clues.groupBy("clue").count()
     telling = names.where(F.col("count").between(2, MAX_EMPLOYERS_PER_AUTHOR))

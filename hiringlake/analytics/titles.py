@@ -47,6 +47,12 @@ SYNONYMS = {
     "sysadmin": "systems administrator",
 }
 
+# Every single word that names an occupation, in any spelling.
+JOB_WORDS = [
+    *OCCUPATIONS,
+    *(word for word, meaning in SYNONYMS.items() if meaning.split()[-1] in OCCUPATIONS),
+]
+
 ACRONYMS = ("ai", "api", "qa", "ui", "ux")
 
 

@@ -23,6 +23,7 @@ from hiringlake.analytics import (
 from hiringlake.learning.models import LabelModel, PayModel
 from hiringlake.operators.silver import first_landings
 from hiringlake.plans import dashboard, ingest, layers, model_extraction, scans, training
+from hiringlake.plans.activity import summarize_authors
 from hiringlake.plans.current_posts import CurrentPosts
 from hiringlake.queries.catalog import QUERIES
 from hiringlake.queries.inputs import Inputs
@@ -257,28 +258,50 @@ def _refresh(run: Run) -> None:
     ).awaitTermination()
 
 
-@_command(
-    "stream",
-    *("--lake", "--tables", "--every"),
-    name=dict(required=True, choices=("ingest", "threads", "tech-windows", "texts", "replies")),
-)
-def _stream(run: Run) -> None:
-    """Follow the files that are added to the raw tables."""
-    raw, folder = run.raw, run.store.streams / run.name
-    if run.name == "texts":
-        query = DistinctTexts(folder).start(raw.stream("bronze_posts"), run.every)
-    elif run.name == "replies":
-        streams = raw.stream("bronze_posts"), raw.stream("model_replies")
-        query = PostsWithReplies(folder).start(*streams, run.every)
-    else:
-        sources = raw.stories(), raw.stream("comment_hits")
-        if run.name == "ingest":
-            query = ingest_hits(*sources, run.store.bronze, folder, run.every)
-        elif run.name == "threads":
-            query = ThreadProgress(folder).start(*sources, run.every)
-        else:
-            query = TechWindows(folder).start(*sources, run.store.dictionary(), run.every)
-    query.awaitTermination()
+@_command("stream-ingest", "--lake", "--tables", "--every")
+def _stream_ingest(run: Run) -> None:
+    """Land the job posts in arriving files of hits, each version once."""
+    hits, folder = run.raw.stream("comment_hits"), run.store.streams / "ingest"
+    ingest_hits(run.raw.stories(), hits, run.store.bronze, folder, run.every).awaitTermination()
+
+
+@_command("stream-threads", "--lake", "--tables", "--every", "--output")
+def _stream_threads(run: Run) -> None:
+    """Keep each hiring thread's post count and newest time current."""
+    progress = ThreadProgress(run.store.streams / "threads")
+    _follow(run, progress, run.raw.stories(), run.raw.stream("comment_hits"))
+
+
+@_command("stream-demand", "--lake", "--tables", "--every", "--output")
+def _stream_demand(run: Run) -> None:
+    """Keep rolling seven-day counts of posts per technology current."""
+    windows = TechWindows(run.store.streams / "demand")
+    _follow(run, windows, run.raw.stories(), run.raw.stream("comment_hits"), run.store.dictionary())
+
+
+@_command("stream-texts", "--lake", "--tables", "--every", "--output")
+def _stream_texts(run: Run) -> None:
+    """Keep one entry per distinct text of the arriving bronze records."""
+    _follow(run, DistinctTexts(run.store.streams / "texts"), run.raw.stream("bronze_posts"))
+
+
+@_command("stream-replies", "--lake", "--tables", "--every", "--output")
+def _stream_replies(run: Run) -> None:
+    """Match arriving bronze records with arriving model replies."""
+    matches = PostsWithReplies(run.store.streams / "replies")
+    _follow(run, matches, run.raw.stream("bronze_posts"), run.raw.stream("model_replies"))
+
+
+@_command("summarize-authors", "--lake", "--tables", since=OPTIONS["--date"])
+def _summarize_authors(run: Run) -> None:
+    """Store a small summary of each day's active accounts."""
+    summarize_authors(run.raw.read("comment_hits"), run.store.daily_authors, run.since)
+
+
+@_command("authors", "--lake", "--first", "--last", "--output")
+def _authors(run: Run) -> None:
+    """Estimate the accounts active in a range of days, from the summaries alone."""
+    run.deliver(sketches.authors_between(run.store.daily_authors.read(), run.first, run.last))
 
 
 @_command("dashboard", "--lake", "--role")
@@ -378,5 +401,14 @@ def _land_latest(run: Run, stories: DataFrame, hits: DataFrame | ingest.HitSourc
     return 0 if landing else NOTHING_LANDED
 
 
+def _follow(
+    run: Run,
+    table: ThreadProgress | TechWindows | DistinctTexts | PostsWithReplies,
+    *inputs: object,
+) -> None:
+    table.start(*inputs, interval=run.every).awaitTermination()
+    run.deliver(table.read())
+
+
 def _show_page(run: Run, page: dashboard.Dashboard) -> None:
     page.export(run.store.reports).panels.orderBy("panel", "position").show(truncate=False)

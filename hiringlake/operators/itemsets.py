@@ -29,7 +29,11 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int, max_size: int) -> Dat
 
 
 def pair_weights(baskets: DataFrame) -> DataFrame:
-    """``first``, ``second`` and the total ``weight`` of the baskets that hold both."""
+    """``first``, ``second`` and the total ``weight`` of the baskets that hold both.
+
+    A basket is a set of dictionary names and does not grow with the data. Its pairs are formed one
+    item at a time and summed within the task, so only distinct pairs are shuffled.
+    """
     later = F.explode(_later_items()).alias("second")
     firsts = baskets.select("items", "weight", F.posexplode("items").alias("index", "first"))
     pairs = firsts.select("first", later, "weight")

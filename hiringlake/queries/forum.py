@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hiringlake.analytics import forum, sketches
+from hiringlake.plans.activity import summarize_authors
 from hiringlake.queries.inputs import Inputs
 from hiringlake.sources.lake import Lake
 
@@ -30,7 +31,7 @@ def job_openings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_rolling_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many accounts were active in the 28 days up to each day, from stored summaries."""
     summaries = Lake.scratch(spark).daily_authors
-    summaries.publish(sketches.daily_authors(Inputs(spark, sf_dir).read("comment_hits")))
+    summarize_authors(Inputs(spark, sf_dir).read("comment_hits"), summaries)
     return sketches.rolling_authors(summaries.read())
 
 

@@ -6,7 +6,7 @@ from hiringlake.plans.layers import import_records
 from hiringlake.queries.inputs import Inputs
 from hiringlake.sources.lake import Lake
 from hiringlake.streaming import refresh
-from hiringlake.streaming.hits import VERSION_KEYS, ThreadProgress, ingest_hits
+from hiringlake.streaming.hits import VERSION_COLUMNS, VERSION_KEYS, ThreadProgress, ingest_hits
 from hiringlake.streaming.replies import PostsWithReplies
 from hiringlake.streaming.reposts import DistinctTexts
 from hiringlake.streaming.tech_windows import TechWindows
@@ -27,8 +27,7 @@ def stream_ingest_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, sf_dir), Lake.scratch(spark)
     hits = inputs.stream("comment_hits", spread=True)
     ingest_hits(inputs.stories(), hits, lake.bronze, lake.streams)
-    landed = lake.bronze.read(extra=VERSION_KEYS)
-    return landed.select("id", "seen_at", "thread_id", "author", "text", "created_at")
+    return lake.bronze.read(extra=VERSION_KEYS).select(*VERSION_COLUMNS)
 
 
 def stream_thread_checkpoints(spark: SparkSession, sf_dir: str) -> DataFrame:

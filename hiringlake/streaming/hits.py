@@ -11,10 +11,12 @@ from hiringlake.operators.threads import hiring_threads
 from hiringlake.sources.bronze import BronzeFolder
 from hiringlake.sources.folder import Folder
 from hiringlake.sources.versioned import MergedTable
+from hiringlake.streaming.repeats import first_arrivals
 from hiringlake.streaming.runner import start
 
 # What continuous ingest lands beside the bronze fields.
 VERSION_KEYS = "seen_at timestamp, thread_id string"
+VERSION_COLUMNS = ("id", "seen_at", "thread_id", "author", "text", "created_at")
 
 
 def ingest_hits(
@@ -26,7 +28,7 @@ def ingest_hits(
 ) -> StreamingQuery:
     """Land each version of every job post once, however far apart its deliveries are.
 
-    The state holds one id and time per version. A micro-batch keeps its clock and its number when
+    The state holds only ids and sighting times. A micro-batch keeps its clock and its number when
     it is replayed, so a replay replaces the bronze batch that is named after them.
     """
 
@@ -35,12 +37,8 @@ def ingest_hits(
         name = F.concat(F.lit("jobs_"), stamp, F.lit(f"-stream-{batch_id}.json"))
         bronze.land_named(posts.withColumn("file_name", name).drop("landed_at"))
 
-    versions = (
-        job_posts(hits, hiring_threads(stories))
-        .select("id", "seen_at", "thread_id", "author", "text", "created_at")
-        .dropDuplicates(["id", "seen_at"])
-        .withColumn("landed_at", F.current_timestamp())
-    )
+    posts = job_posts(hits, hiring_threads(stories)).select(*VERSION_COLUMNS)
+    versions = first_arrivals(posts, "id", "seen_at").withColumn("landed_at", F.current_timestamp())
     return start(versions.writeStream.foreachBatch(land), folder, interval)
 
 

@@ -1,0 +1,16 @@
+"""Dropping repeats from a stream."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hiringlake.operators.joins import STREAM_SALTS
+
+
+def first_arrivals(rows: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key, however long ago it came.
+
+    Unlike an aggregation, a stream's ``dropDuplicates`` does not reduce before its shuffle, so mass
+    copies would all meet in one task. A first, salted pass thins them to a few.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))

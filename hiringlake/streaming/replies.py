@@ -9,6 +9,7 @@ from hiringlake.operators.joins import STREAM_SALTS
 from hiringlake.operators.replies import parse_replies
 from hiringlake.operators.silver import with_run_date, with_text
 from hiringlake.sources.folder import Folder
+from hiringlake.streaming.repeats import first_arrivals
 from hiringlake.streaming.runner import start
 
 # A reply is timely from midnight on the landing date for this many days.
@@ -34,7 +35,8 @@ class PostsWithReplies:
         self, records: DataFrame, replies: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of bronze records and one of replies. The state holds no text."""
-        landings = with_text(with_run_date(records)).select("id", "run_date").dropna().distinct()
+        landed = with_text(with_run_date(records)).select("id", "run_date").dropna()
+        landings = first_arrivals(landed, "id", "run_date")
         events = _matches(landings, replies).unionByName(
             landings.withColumn("status", F.lit(UNANSWERED)), allowMissingColumns=True
         )

@@ -1,10 +1,10 @@
 """Rolling counts of technology demand by posting time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hiringlake.functions.times import iso_date
+from hiringlake.functions.times import SECONDS_PER_DAY
 from hiringlake.operators.dictionary import Dictionary
 from hiringlake.operators.job_posts import job_posts
 from hiringlake.operators.threads import hiring_threads
@@ -15,6 +15,8 @@ from hiringlake.streaming.runner import start
 WINDOW_DAYS = 7
 MAX_DELAY_HOURS = 48
 
+_WINDOWS_PER_ROW = 16
+
 
 class TechWindows:
     """Distinct posts per technology in windows of several days that start at every midnight.
@@ -44,7 +46,7 @@ class TechWindows:
     ) -> StreamingQuery:
         """Follow a stream of hits. Each batch stores what it adds to the counts."""
         posts = job_posts(hits, hiring_threads(stories))
-        gains = self._gains(self._new_mentions(posts, dictionary))
+        gains = self._gains(self._timely_mentions(posts, dictionary))
         writer = gains.writeStream.outputMode("update").foreachBatch(self._table.apply)
         return start(writer, self._folder, interval)
 
@@ -52,34 +54,37 @@ class TechWindows:
         """The counts after the last complete batch, those of open windows included."""
         return self._table.read()
 
-    def _new_mentions(self, posts: DataFrame, dictionary: Dictionary) -> DataFrame:
-        """Each ``id``, ``tech`` and ``posted_on`` of the timely posts, the first time it comes."""
+    def _timely_mentions(self, posts: DataFrame, dictionary: Dictionary) -> DataFrame:
         deadline = F.timestamp_seconds(F.col("posted_epoch") + self._max_delay_hours * 3600)
+        day = F.floor(F.col("posted_epoch") / SECONDS_PER_DAY).cast("int")
         timely = posts.where(F.col("seen_at") <= deadline).select(
-            "id", iso_date("created_at").alias("posted_on"), F.lower("text").alias("text_clean")
+            "id", day.alias("day"), F.lower("text").alias("text_clean")
         )
-        mentions = dictionary.mentions(timely).withColumnRenamed("standard_name", "tech")
-        return mentions.select("id", "tech", "posted_on").distinct()
+        return dictionary.mentions(timely).select("id", "day", F.col("standard_name").alias("tech"))
 
     def _gains(self, mentions: DataFrame) -> DataFrame:
         """One row for each window and technology in which a post counts from this batch on.
 
-        Versions of a post can disagree on its time, so new mentions may fall into windows that
-        have counted it already. A post's state is its mentions, each with the clock of its batch,
-        which is several times smaller than one entry per window.
+        The state is the clock of the batch that first counted a post in a window, so repeats and
+        edits add nothing. As an aggregation it reduces mass copies before the shuffle, and a row
+        holds a block of neighbouring windows, which takes a fifth as many state rows.
         """
-
-        def windows_of(mention: Column) -> Column:
-            starts = (F.date_sub(mention["posted_on"], back) for back in range(self._days))
-            return F.array(*(F.struct(day.alias("day"), mention["tech"]) for day in starts))
-
-        now = F.current_timestamp()
-        stamped = mentions.withColumn("mention", F.struct("tech", "posted_on", now.alias("batch")))
-        history = stamped.groupBy("id").agg(F.collect_list("mention").alias("mentions"))
-        earlier = F.filter("mentions", lambda known: known["batch"] != now)
-        gained = F.array_except(
-            F.flatten(F.transform("mentions", windows_of)),
-            F.flatten(F.transform(earlier, windows_of)),
+        now, start_day = F.current_timestamp(), F.col("start_day")
+        starts = F.explode(F.sequence(F.col("day") - self._days + 1, F.col("day")))
+        slot = F.pmod(start_day, F.lit(_WINDOWS_PER_ROW))
+        first_clocks = (
+            F.min(F.when(slot == index, F.col("clock"))) for index in range(_WINDOWS_PER_ROW)
+        )
+        return (
+            mentions.select("id", "tech", starts.alias("start_day"))
+            .withColumn("clock", now)
+            .groupBy("id", "tech", (start_day - slot).alias("block"))
+            .agg(F.array(*first_clocks).alias("clocks"))
+            .select("tech", "block", F.posexplode("clocks").alias("slot", "clock"))
+            .where(F.col("clock") == now)
+            .select(
+                F.date_from_unix_date(F.col("block") + F.col("slot")).alias("window_start"),
+                "tech",
+                F.lit(1).alias("posts"),
+            )
         )
-        windows = history.select(F.inline(gained).alias("window_start", "tech"))
-        return windows.withColumn("posts", F.lit(1))

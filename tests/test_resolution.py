@@ -61,6 +61,11 @@ def test_company_names(spark):
         ("dee", "Junkov Café | SWE"),
         ("eve", "No name here"),
         ("eve", ""),
+        ("eve", "Staff SWE (Maps) | Lead Bank | Oslo"),
+        ("eve", "Lead Bank | Oslo | SWE"),
+        ("eve", "Gamma | SWE"),
+        ("ann", "| SWE"),
+        ("dee", "| SWE https://jundov.example/3"),
     ]
     records = table(spark, "author string, text string", posts).withColumn("id", F.lit("1"))
     resolved = resolve_companies(with_fields(records))
@@ -77,6 +82,10 @@ def test_company_names(spark):
         ("Junkov Café", "Junkov Café", "exact", 1),
         ("[UNKNOWN]No name", None, "unresolved", 1),
         ("Unknown", None, "unresolved", 1),
+        ("Staff SWE", "Lead Bank", "recovered", 1),
+        ("Lead Bank", "Lead Bank", "exact", 1),
+        ("Gamma", "Gamma", "exact", 1),
+        ("", "Jundov Café", "inferred", 2),
     }
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiringlake.analytics import sketches
+from hiringlake.plans.activity import summarize_authors
 from hiringlake.queries import forum, forum_sql, market, market_sql
 from tests import samples
 from tests.comparison import sql_rows
@@ -34,13 +35,16 @@ def test_rolling_authors(spark, tables):
     assert_last_column_close(forum.approx_rolling_authors(spark, str(tables)), exact)
 
 
-def test_daily_summaries_stay_small_and_answer_any_range(spark):
+def test_daily_summaries_stay_small_and_answer_any_range(spark, lake):
     start = samples.moment("2026-01-01")
     hits = spark.range(400_000).select(
         (F.col("id") % 150_000).cast("string").alias("author"),
         F.timestamp_seconds(F.col("id") * 0.864 + start.timestamp()).alias("seen_at"),
     )
-    summaries = sketches.daily_authors(hits)
+    summarize_authors(hits.where(F.col("seen_at") < start + timedelta(2.5)), lake.daily_authors)
+    summarize_authors(hits, lake.daily_authors, since=start.date() + timedelta(2))
+    summaries = lake.daily_authors.read()
+    assert summaries.count() == 4
     assert summaries.agg(F.max(F.length("sketch"))).first()[0] < 20_000
     first = start.date() + timedelta(1)
     count, authors = sketches.authors_between(summaries, first, first + timedelta(1)).first()
