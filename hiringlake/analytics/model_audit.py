@@ -79,4 +79,6 @@ def suggested_aliases(
         )
         .where(F.col("posts") >= min_posts)
     )
-    return supported.join(alias_map.select(F.col("alias").alias("term")), "term", "left_anti")
+    # An anti join would be moved before the counting, where a common term is still a hot key.
+    compared = supported.join(alias_map.select("alias"), term == F.col("alias"), "left")
+    return compared.where(F.col("alias").isNull()).drop("alias")

@@ -39,15 +39,12 @@ def seniority_distribution(gold: DataFrame) -> DataFrame:
 
 def panels(gold: DataFrame, technologies: int = TOP_TECHNOLOGIES) -> DataFrame:
     """Both charts from one scan: the top technologies and every seniority, in gold rows."""
-    labels = gold.select(F.col("tech").alias("technologies"), "seniority").unpivot(
-        [], None, "panel", "label"
-    )
-    counts = labels.dropna().groupBy("panel", "label").agg(F.count("*").alias("gold_rows"))
-    by_size = Window.partitionBy("panel").orderBy(F.desc("gold_rows"), "label")
-    position = F.row_number().over(by_size)
-    return counts.select("panel", position.alias("position"), "label", "gold_rows").where(
-        (F.col("panel") == "seniority") | (F.col("position") <= technologies)
-    )
+    return _ranked_panels(_labels(gold), "gold_rows", technologies)
+
+
+def post_panels(pairs: DataFrame, technologies: int = TOP_TECHNOLOGIES) -> DataFrame:
+    """The same charts with each post counted once, for the table that pairs every role."""
+    return _ranked_panels(_labels(pairs).distinct(), "posts", technologies)
 
 
 def job_explorer(gold: DataFrame, count: int = EXPLORER_ROWS) -> DataFrame:
@@ -62,5 +59,18 @@ def by_recency(gold: DataFrame) -> DataFrame:
     return number_rows(gold, _newest_first())
 
 
+def _labels(gold: DataFrame) -> DataFrame:
+    charted = gold.select("run_date", "job_id", F.col("tech").alias("technologies"), "seniority")
+    return charted.unpivot(["run_date", "job_id"], None, "panel", "label").dropna(subset="label")
+
+
+def _ranked_panels(labels: DataFrame, unit: str, technologies: int) -> DataFrame:
+    counts = labels.groupBy("panel", "label").agg(F.count("*").alias(unit))
+    position = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc(unit), "label"))
+    return counts.select("panel", position.alias("position"), "label", unit).where(
+        (F.col("panel") == "seniority") | (F.col("position") <= technologies)
+    )
+
+
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("run_date"), *map(F.asc_nulls_last, ("job_id", "role", "tech"))]

@@ -96,6 +96,8 @@ def frequent_roles(posts: DataFrame, min_share: float = 0.005) -> DataFrame:
         .dropna()
         .groupBy(F.spark_partition_id() % _MERGE_TASKS)
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # An ungrouped merge would fail on a partition without any sketch.
+        .groupBy(F.lit("all"))
         .agg(leaders.alias("leaders"), F.sum("total").alias("total"))
         .select(F.inline("leaders").alias("role", "mentions"), "total")
         .where(F.col("mentions") >= threshold * F.col("total"))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hiringlake.analytics import (
     demand,
@@ -21,6 +21,7 @@ from hiringlake.analytics import (
     trends,
 )
 from hiringlake.learning.models import LabelModel, PayModel
+from hiringlake.operators.dictionary import Boundary, Dictionary
 from hiringlake.operators.silver import first_landings
 from hiringlake.plans import dashboard, ingest, layers, model_extraction, scans, training
 from hiringlake.plans.activity import summarize_authors
@@ -79,6 +80,11 @@ OPTIONS = {
     "--first": dict(type=date.fromisoformat, required=True, help="first date"),
     "--last": dict(type=date.fromisoformat, required=True, help="last date"),
     "--date": dict(type=optional_date, help="default: all dates"),
+    "--boundary": dict(
+        choices=[rule.value for rule in Boundary],
+        default=Boundary.WORD.value,
+        help="what must surround an alias; use the same rule for all jobs of a lake",
+    ),
     "--every": dict(help='keep running at this interval, such as "1 minute"'),
     "--output": dict(help="write the result to this new Parquet folder instead of showing it"),
     "--role": dict(action="append", default=[], help="select a role; may be repeated"),
@@ -92,7 +98,7 @@ class Run(argparse.Namespace):
     """A command's arguments, and the session and stores that they name."""
 
     @cached_property
-    def spark(self):
+    def spark(self) -> SparkSession:
         return create_session()
 
     @cached_property
@@ -111,6 +117,10 @@ class Run(argparse.Namespace):
     def dates(self) -> list[date] | None:
         return [self.date] if self.date else None
 
+    def dictionary(self) -> Dictionary:
+        """The published dictionary under the chosen boundary rule."""
+        return self.store.dictionary(Boundary(self.boundary))
+
     def deliver(self, result: DataFrame) -> None:
         """Write a result where ``--output`` says, or show its first rows."""
         if self.output:
@@ -206,14 +216,18 @@ def _validate(run: Run) -> None:
     run.deliver(scans.validate_bronze(run.store.bronze, quarantine, run.dates))
 
 
-@_command("silver", "--lake", "--date", daily=dict(action="store_true", help="keep later reposts"))
+@_command(
+    "silver",
+    *("--lake", "--date", "--boundary"),
+    daily=dict(action="store_true", help="without a date, keep reposts as the daily jobs do"),
+)
 def _silver(run: Run) -> None:
     """Build silver for a date. Without a date, backfill it from all of bronze."""
     lake = run.store
     if run.daily:
-        layers.build_silver_dates(lake.bronze, lake.dictionary(), lake.silver, run.dates)
+        layers.build_silver_dates(lake.bronze, run.dictionary(), lake.silver, run.dates)
     else:
-        layers.build_silver(lake.bronze, lake.dictionary(), lake.silver, run.date)
+        layers.build_silver(lake.bronze, run.dictionary(), lake.silver, run.date)
 
 
 @_command("gold", "--lake", "--date")
@@ -230,7 +244,7 @@ def _gold_pairs(run: Run) -> None:
 
 @_command(
     "merge-delivery",
-    "--lake",
+    *("--lake", "--boundary"),
     folder=dict(required=True, help="the delivered JSON array files"),
     name=dict(required=True, help="a name that no other delivery has"),
 )
@@ -238,23 +252,23 @@ def _merge_delivery(run: Run) -> None:
     """Add delivered files to bronze and rebuild their dates in silver and gold."""
     lake, files = run.store, array_files.read_files(Folder(run.spark, run.folder))
     touched = layers.merge_delivery(
-        files, run.name, lake.bronze, lake.dictionary(), lake.silver, lake.quarantine
+        files, run.name, lake.bronze, run.dictionary(), lake.silver, lake.quarantine
     )
     layers.build_gold(lake.silver, lake.gold, touched)
 
 
-@_command("retag", "--lake", "--output")
+@_command("retag", "--lake", "--boundary", "--output")
 def _retag(run: Run) -> None:
     """Bring silver and gold in line with the published dictionary."""
-    run.deliver(layers.retag(run.store.dictionary(), run.store.silver, run.store.gold))
+    run.deliver(layers.retag(run.dictionary(), run.store.silver, run.store.gold))
 
 
-@_command("refresh", "--lake", "--every")
+@_command("refresh", "--lake", "--boundary", "--every")
 def _refresh(run: Run) -> None:
     """Rebuild silver and gold for the dates on which bronze files have landed."""
     lake = run.store
     refresh_on_arrival(
-        lake.bronze, lake.dictionary, lake.silver, lake.gold, lake.streams / "refresh", run.every
+        lake.bronze, run.dictionary, lake.silver, lake.gold, lake.streams / "refresh", run.every
     ).awaitTermination()
 
 
@@ -272,11 +286,11 @@ def _stream_threads(run: Run) -> None:
     _follow(run, progress, run.raw.stories(), run.raw.stream("comment_hits"))
 
 
-@_command("stream-demand", "--lake", "--tables", "--every", "--output")
+@_command("stream-demand", "--lake", "--tables", "--boundary", "--every", "--output")
 def _stream_demand(run: Run) -> None:
     """Keep rolling seven-day counts of posts per technology current."""
     windows = TechWindows(run.store.streams / "demand")
-    _follow(run, windows, run.raw.stories(), run.raw.stream("comment_hits"), run.store.dictionary())
+    _follow(run, windows, run.raw.stories(), run.raw.stream("comment_hits"), run.dictionary())
 
 
 @_command("stream-texts", "--lake", "--tables", "--every", "--output")
@@ -310,12 +324,12 @@ def _dashboard(run: Run) -> None:
     _show_page(run, dashboard.dashboard(run.store.gold, run.role))
 
 
-@_command("report", "--lake", "--tables", "--first", "--last", "--role")
+@_command("report", "--lake", "--tables", "--first", "--last", "--boundary", "--role")
 def _report(run: Run) -> None:
     """Run the whole chain from stored hits to the report page."""
     lake, raw = run.store, run.raw
     page = dashboard.hits_to_report(
-        raw.stories(), raw.hits(), lake.dictionary(), lake, run.first, run.last, run.role
+        raw.stories(), raw.hits(), run.dictionary(), lake, run.first, run.last, run.role
     )
     _show_page(run, page)
 

@@ -9,6 +9,7 @@ spaces is confirmed against the text.
 from collections import defaultdict
 from enum import Enum
 from functools import cache, cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from hiringlake.functions.expressions import constant
 from hiringlake.functions.text import NON_WORD_CHAR, WORD_CHAR, quote_regex, tokens
 from hiringlake.operators.frames import compute_once
-from hiringlake.operators.joins import look_up
+from hiringlake.operators.joins import fits_broadcast, look_up
 from hiringlake.session import materialize
 
 INLINE_ALIASES = "spark.hiringlake.inlineAliases"
@@ -54,7 +55,7 @@ def standard_names(matches: Column) -> Column:
 
 
 @cache
-def confirmed(boundary: Boundary = Boundary.WORD) -> Column:
+def confirmed(boundary: Boundary) -> Column:
     """The matches among the ``candidates`` that :meth:`Dictionary.with_candidates` adds."""
     return F.filter("candidates", lambda candidate: _occurs(candidate, boundary))
 
@@ -66,43 +67,53 @@ class Dictionary:
     shuffle. A larger dictionary stays a table and is joined on the anchors, with the same result.
     """
 
-    def __init__(self, alias_map: DataFrame):
+    def __init__(self, alias_map: DataFrame, boundary: Boundary = Boundary.WORD):
         anchor = F.coalesce(_longest_token(F.col("alias")), F.lit(_NO_ANCHOR))
         is_word = (anchor == F.col("alias")).alias("is_word")
         candidate = F.struct("alias", "standard_name", "category", is_word)
         self._anchored = alias_map.select(anchor.alias("anchor"), candidate.alias("candidate"))
+        self._boundary = boundary
 
     @classmethod
-    def from_entries(cls, entries: DataFrame) -> "Dictionary":
+    def from_entries(cls, entries: DataFrame, boundary: Boundary = Boundary.WORD) -> Self:
         """The dictionary of raw entries, resolved by :func:`build_alias_map`."""
-        return cls(build_alias_map(entries))
+        return cls(build_alias_map(entries), boundary)
 
-    def tag(
-        self, posts: DataFrame, name: str = "tech_stack", boundary: Boundary = Boundary.WORD
-    ) -> DataFrame:
+    @property
+    def needs_shuffle(self) -> bool:
+        """Whether the dictionary is too large to be a constant, so that tagging moves rows."""
+        return self._by_anchor is None
+
+    def tag(self, posts: DataFrame, name: str = "tech_stack") -> DataFrame:
         """Add the sorted list of the technologies that each post mentions."""
-        names = standard_names(confirmed(boundary))
+        names = standard_names(confirmed(self._boundary))
         return compute_once(self.with_candidates(posts), name, names).drop("candidates")
 
-    def with_matches(self, posts: DataFrame, boundary: Boundary = Boundary.WORD) -> DataFrame:
+    def with_matches(self, posts: DataFrame) -> DataFrame:
         """Add ``matches``: each alias found, once, with its ``standard_name`` and ``category``."""
-        candidates = self.with_candidates(posts)
-        return compute_once(candidates, "matches", confirmed(boundary)).drop("candidates")
-
-    def mentions(self, posts: DataFrame, boundary: Boundary = Boundary.WORD) -> DataFrame:
-        """One row per post and match. On a stream, too, this takes a dictionary of any size."""
-        if posts.isStreaming and self._by_anchor is None:
+        matches = confirmed(self._boundary)
+        return compute_once(self.with_candidates(posts), "matches", matches).drop("candidates")
+
+    def mentions(self, posts: DataFrame) -> DataFrame:
+        """One row per post (with an ``id``) and match, for a table or a stream."""
+        # Joining directly saves regrouping by post, but puts the text on the row of every token.
+        # That costs nothing under a broadcast, and a stream has no other way.
+        if self.needs_shuffle and (posts.isStreaming or fits_broadcast(self._table)):
             pairs = self._pair_on_anchors(posts, spread_by="id")
         else:
             candidates = self.with_candidates(posts)
             pairs = candidates.withColumn("candidate", F.explode_outer("candidates"))
-        return pairs.where(_occurs(F.col("candidate"), boundary)).select(
+        return pairs.where(_occurs(F.col("candidate"), self._boundary)).select(
             *posts.columns, "candidate.alias", "candidate.standard_name", "candidate.category"
         )
 
     def with_candidates(self, posts: DataFrame) -> DataFrame:
         """Add ``candidates``: the aliases whose anchor is a token of the post. Never null."""
-        return self._join(posts) if self._by_anchor is None else self._probe(posts)
+        return self._join(posts) if self.needs_shuffle else self._probe(posts)
+
+    @cached_property
+    def _table(self) -> DataFrame:
+        return materialize(self._anchored)
 
     @cached_property
     def _by_anchor(self) -> dict[str, list[dict]] | None:
@@ -139,7 +150,7 @@ class Dictionary:
 
     def _pair_on_anchors(self, posts: DataFrame, spread_by: str) -> DataFrame:
         post_tokens = posts.withColumn("anchor", F.explode(F.array_distinct(_post_tokens())))
-        return look_up(post_tokens, materialize(self._anchored), "anchor", [spread_by])
+        return look_up(post_tokens, self._table, "anchor", [spread_by])
 
 
 def _longest_token(alias: Column) -> Column:

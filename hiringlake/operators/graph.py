@@ -31,7 +31,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     pointers = nodes.select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("target"),
-        F.when(is_root, 0).otherwise(1).alias("hops"),
+        F.when(is_root, 0).otherwise(1).cast("bigint").alias("hops"),
         is_root.alias("done"),
     ).where(F.col("target").isNotNull())
 
@@ -53,7 +53,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
             pointers = _follow(salted_join(pending, targets, "target", spread_by=["node"]))
 
     return reduce(DataFrame.union, finished).select(
-        "node", F.col("target").alias("root"), F.col("hops").alias("depth")
+        "node", F.col("target").alias("root"), F.col("hops").cast("int").alias("depth")
     )
 
 

@@ -5,7 +5,6 @@ retry from doubling them, a run notes which batch it is about to write. A run th
 same checkpoint finds the note and replaces that batch, whatever its own clock says.
 """
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -117,24 +116,25 @@ def catch_up(
 ) -> bool:
     """Land what daily runs at midnight from ``first`` to ``last`` would, one batch per date.
 
-    Returns whether anything was landed.
+    If an earlier catch-up stopped halfway, its dates are finished too. Returns whether anything was
+    landed.
     """
-    stored = checkpoints.read()
-    version = checkpoints.version()
+    stored, version = checkpoints.read(), checkpoints.version()
     note = f"catch-up-from-version-{version}"
-    landed_until = max(filter(None, bronze.dates()), default="")
-    begun = {"first": str(first), "landed_until": str(landed_until)}
-    begun = json.loads(_notes(checkpoints).recall(note) or json.dumps(begun))
-    first = min(first, date.fromisoformat(begun["first"]))
+    landed_until = max(filter(None, bronze.dates()), default=date.min)
+    if unfinished := _notes(checkpoints).recall(note):
+        noted_first, noted_last, landed_until = map(date.fromisoformat, unfinished.split())
+        first, last = min(first, noted_first), max(last, noted_last)
+
     posts = catchup.landed_posts(hits, hiring_threads(stories), stored, first, last)
     marks = materialize(high_water_marks(posts))
     if marks.isEmpty():
         log.info("The runs from %s to %s land nothing.", first, last)
         return False
 
-    _notes(checkpoints).remember(note, json.dumps(begun))
+    _notes(checkpoints).remember(note, f"{first} {last} {landed_until}")
     # A date that had batches before this run began gets a further one, so that they are kept.
-    is_new_date = F.col("run_date").cast("string") > begun["landed_until"]
+    is_new_date = F.col("run_date") > landed_until.isoformat()
     bronze.land_by_date(posts, F.when(is_new_date, _MIDNIGHT).otherwise(f"{_MIDNIGHT}-{version}"))
     checkpoints.publish(merge_checkpoints(stored, marks))
     log.info("Caught up from %s to %s.", first, last)

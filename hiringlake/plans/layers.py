@@ -126,11 +126,19 @@ def retag(dictionary: Dictionary, silver: DatedTable, gold: DatedTable) -> DataF
     return changes
 
 
+def enrich_by_date(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Deduplicated posts as silver rows, with each date's rows together for writing."""
+    if dictionary.needs_shuffle:
+        return by_date(enrich(posts, dictionary))
+    # Grouping first moves rows of half the size.
+    return enrich(by_date(posts), dictionary)
+
+
 def _write_silver(
     posts: DataFrame, dictionary: Dictionary, silver: DatedTable, dates: list[date | None]
 ) -> list[date | None]:
-    # Grouped before they are enriched, while the rows are half the size.
-    silver.replace(enrich(by_date(posts) if len(dates) > 1 else posts, dictionary), dates)
+    to_silver = enrich_by_date if len(dates) > 1 else enrich
+    silver.replace(to_silver(posts, dictionary), dates)
     return _report("silver", dates)
 
 
@@ -138,7 +146,8 @@ def _with_new_stacks(posts: DataFrame, changes: DataFrame, dictionary: Dictionar
     """Patch in the changes if they are few. Otherwise searching again costs less than a shuffle."""
     patches = changes.select(F.struct("run_date", "id"), "tech_stack").toDF("post", "new_stack")
     if not fits_broadcast(patches):
-        return dictionary.tag(posts)
+        tagged = dictionary.tag(posts)
+        return by_date(tagged) if dictionary.needs_shuffle else tagged
     keyed = posts.withColumn("post", F.struct("run_date", "id"))
     patched = keyed.join(F.broadcast(patches), "post", "left")
     return patched.withColumn("tech_stack", F.coalesce("new_stack", "tech_stack"))

@@ -13,8 +13,8 @@ from hiringlake.operators.dictionary import Dictionary, build_alias_map
 from hiringlake.operators.gold import pair_by_position
 from hiringlake.operators.job_posts import job_posts
 from hiringlake.operators.threads import hiring_threads
+from hiringlake.plans.layers import enrich_by_date
 from hiringlake.sources.bronze import BronzeTable
-from hiringlake.sources.dated import by_date
 from hiringlake.sources.tables import RawTables
 
 # The clock of the queries, the day on which the history begins and the day of the daily job.
@@ -77,7 +77,7 @@ class Inputs(RawTables):
     def silver_by_date(self) -> DataFrame:
         """Tagged :meth:`daily_posts` with each date's rows together, as stored silver has them."""
         posts = silver.deduplicate(self.dated_records(), silver.WITHIN_DATE)
-        return silver.enrich(by_date(posts), self.dictionary())
+        return enrich_by_date(posts, self.dictionary())
 
     def gold(self) -> DataFrame:
         """Gold as the daily jobs build it."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiringlake.analytics import reports
-from hiringlake.operators.gold import pair_by_position, select_roles
+from hiringlake.operators.gold import pair_by_position, pair_each_role, select_roles
 from hiringlake.plans.dashboard import dashboard, hits_to_report
 from hiringlake.queries.inputs import AS_OF, FIRST_DAY, Inputs
 from hiringlake.session import materialize
@@ -59,6 +59,12 @@ def dashboard_for_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dashboard(lake.gold, DASHBOARD_ROLES).export(lake.reports).panels
 
 
+def dashboard_by_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The charts for the selected roles with each post counted once and with its whole stack."""
+    pairs = pair_each_role(_posts_for(Inputs(spark, sf_dir), DASHBOARD_ROLES))
+    return reports.post_panels(select_roles(pairs, DASHBOARD_ROLES))
+
+
 def hits_to_market_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The charts at the end of the whole chain from raw hits through bronze, silver and gold."""
     inputs, lake = Inputs(spark, sf_dir), Lake.scratch(spark)
@@ -73,7 +79,11 @@ def _tech_mentions(inputs: Inputs) -> DataFrame:
     return inputs.daily_posts(tagged=True).select(F.explode("tech_stack").alias("tech"))
 
 
-def _gold_for(inputs: Inputs, roles: Sequence[str]) -> DataFrame:
-    """The gold rows of some roles. Posts without any of them are not searched for technologies."""
+def _posts_for(inputs: Inputs, roles: Sequence[str]) -> DataFrame:
+    """The tagged posts with any of some roles. The others are not searched for technologies."""
     posts = inputs.daily_posts().where(F.arrays_overlap("roles", F.lit(list(roles))))
-    return select_roles(pair_by_position(inputs.dictionary().tag(posts)), roles)
+    return inputs.dictionary().tag(posts)
+
+
+def _gold_for(inputs: Inputs, roles: Sequence[str]) -> DataFrame:
+    return select_roles(pair_by_position(_posts_for(inputs, roles)), roles)

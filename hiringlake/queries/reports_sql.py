@@ -43,6 +43,12 @@ SELECT {_RECENCY} AS position, * FROM gold WHERE role IN ({sql.quoted(*EXPORT_RO
 
 DASHBOARD_FOR_ROLES = f"WITH shown AS ({FILTER_ROLES_IN}) {_PANELS_OF_SHOWN}"
 
+DASHBOARD_BY_POSTS = f"""
+WITH {sql.DAILY_POSTS},
+selected AS (FROM posts WHERE list_has_any(roles, [{sql.quoted(*DASHBOARD_ROLES)}])),
+shown AS (SELECT unnest(tech_stack) AS tech, unnest([seniority]) AS seniority FROM selected)
+SELECT * RENAME (gold_rows AS posts) FROM ({_PANELS_OF_SHOWN})"""
+
 HITS_TO_MARKET_REPORT = f"""
 WITH {DAILY_RUNS}, {sql.silver("landed", per_date=True)}, {sql.GOLD_OF_POSTS}, shown AS (FROM gold)
 {_PANELS_OF_SHOWN}"""

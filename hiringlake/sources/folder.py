@@ -2,7 +2,7 @@
 
 import copy
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -41,9 +41,11 @@ class Folder:
         """Make the folder unless it is there."""
         self._system.mkdirs(self._hadoop_path())
 
-    def size(self) -> int:
-        """Bytes stored at or under the path."""
-        return self._system.getContentSummary(self._hadoop_path()).getLength()
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of each file at or under the path, listed only as far as they are asked for."""
+        files = self._system.listFiles(self._hadoop_path(), True)
+        while files.hasNext():
+            yield files.next().getLen()
 
     def names(self) -> list[str]:
         """The entries, sorted, without those that Spark treats as hidden."""

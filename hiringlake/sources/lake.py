@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from hiringlake import schemas
-from hiringlake.operators.dictionary import Dictionary
+from hiringlake.operators.dictionary import Boundary, Dictionary
 from hiringlake.session import scratch_path
 from hiringlake.sources.bronze import BronzeFolder
 from hiringlake.sources.dated import DatedTable
@@ -34,11 +34,11 @@ class Lake:
         """A new, empty lake in the session's shared folder."""
         return cls(spark, scratch_path(spark, "lake"))
 
-    def dictionary(self) -> Dictionary:
+    def dictionary(self, boundary: Boundary = Boundary.WORD) -> Dictionary:
         """The published technology dictionary."""
         if not self.alias_map.version():
             raise FileNotFoundError(f"No dictionary is published at {self.alias_map.folder.path}.")
-        return Dictionary(self.alias_map.read())
+        return Dictionary(self.alias_map.read(), boundary)
 
     def register_views(self) -> None:
         """Make the layers that exist available to ``spark.sql`` under their names."""

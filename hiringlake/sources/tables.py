@@ -1,5 +1,7 @@
 """The raw tables, each a Parquet file or folder called ``<name>.parquet``."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hiringlake import schemas
@@ -36,9 +38,11 @@ class RawTables:
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Parquet splits only between row groups, so a table with few of them leaves cores idle."""
-        size, cores = self._table(name).size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+        cores = self.spark.sparkContext.defaultParallelism
+        sizes = list(islice(self._table(name).file_sizes(), cores))
+        is_splittable = len(sizes) == cores or sum(sizes) >= cores * _ROW_GROUP_BYTES
+        tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
+        return rows if is_splittable or tasks < 2 else rows.repartition(tasks)
 
 
 def file_stream_options(files_per_batch: int | None = None) -> dict[str, str]:

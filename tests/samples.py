@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hiringlake import schemas
-from hiringlake.operators.dictionary import Dictionary
+from hiringlake.operators.dictionary import Boundary, Dictionary
 from hiringlake.operators.silver import with_run_date
 from hiringlake.operators.threads import HIRING_ACCOUNT, HIRING_TITLE
 
@@ -63,8 +63,10 @@ def entries(aliases: dict[str, str]) -> list[tuple]:
     return [(place, *pair, "Tools", True) for place, pair in enumerate(aliases.items())]
 
 
-def dictionary(spark: SparkSession, aliases: dict[str, str] = ALIASES) -> Dictionary:
-    return Dictionary.from_entries(table(spark, "tech_aliases", entries(aliases)))
+def dictionary(
+    spark: SparkSession, aliases: dict[str, str] = ALIASES, boundary: Boundary = Boundary.WORD
+) -> Dictionary:
+    return Dictionary.from_entries(table(spark, "tech_aliases", entries(aliases)), boundary)
 
 
 def moment(text: str) -> datetime:

@@ -1,9 +1,10 @@
 import json
+from datetime import date
 
 import pytest
 
 from hiringlake.cli import NOTHING_LANDED, main
-from hiringlake.queries import layers_sql, market_sql, reports_sql
+from hiringlake.queries import layers_sql, market_sql, reports_sql, streams_sql
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -41,9 +42,12 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, run, tables, tmp_path, capsys)
     dictionary.write_text(json.dumps([{"name_stack": "zamtal", "standard_name": "Zamtal"}]))
     run("publish-dictionary", "--file", dictionary)
     run("retag", "--output", tmp_path / "changes")
+    assert set(samples.values_of(lake.gold.read(), "tech")) == {"Zamtal", None}
+    run("dashboard")
+    assert "Zamtal" in capsys.readouterr().out
     run("dashboard", "--role", "Founder's Office Lead", "--role", "Product Manager")
-    page = capsys.readouterr().out
-    assert "Zamtal" in page and "PostgreSQL" not in page
+    explorer = spark.read.json((lake.reports / "explorer").path)
+    assert set(samples.values_of(explorer, "role")) == {"Founder's Office Lead", "Product Manager"}
 
 
 def test_queries_are_listed_and_run(spark, tables, tmp_path, capsys):
@@ -58,3 +62,27 @@ def test_queries_are_listed_and_run(spark, tables, tmp_path, capsys):
 def test_a_missing_input_is_reported_in_one_line(run, capsys):
     assert run("silver", "--date", "") == 1
     assert "error: No dictionary is published" in capsys.readouterr().err
+
+
+def test_history_models_and_summaries(spark, lake, run, tables, tmp_path):
+    run("import", "--tables", tables)
+    run("load-history", "--tables", tables, "--day", "2026-01-19")
+    run("refresh", "--boundary", "token")
+    assert "C#" in samples.values_of(lake.gold.read(), "tech")
+    run("gold-pairs", "--date", "2026-01-19")
+    assert lake.gold_pairs.dates() == [date(2026, 1, 19)]
+
+    assert run("train", "--tables", tables, "--target", "pay", "--test-from", "2020-01-01") == 1
+    assert run("train", "--tables", tables, "--target", "pay", "--test-from", "2026-01-04") == 0
+    run("score", "--target", "pay", "--output", tmp_path / "pay")
+    scored = spark.read.parquet(str(tmp_path / "pay")).dropna(subset="predicted")
+    assert scored.count() == lake.silver.read().count()
+
+    run("stream-threads", "--tables", tables, "--output", tmp_path / "threads")
+    threads = spark.read.parquet(str(tmp_path / "threads"))
+    check(threads, tables, streams_sql.STREAM_THREAD_CHECKPOINTS)
+
+    run("summarize-authors", "--tables", tables)
+    run("authors", "--first", "2020-01-01", "--last", "2030-01-01", "--output", tmp_path / "all")
+    exact = sql_rows(tables, "SELECT count(author), count(DISTINCT author) FROM comment_hits")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "all")).collect(), exact)

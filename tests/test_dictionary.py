@@ -9,9 +9,9 @@ from hiringlake.sources.dictionary_file import read_dictionary_file
 from tests.samples import dictionary, rows_of, table
 
 
-def stacks(spark, tagger, texts, boundary=Boundary.WORD) -> list[list[str]]:
+def stacks(spark, tagger, texts) -> list[list[str]]:
     posts = table(spark, "id int, text_clean string", enumerate(texts))
-    tagged = tagger.tag(posts, boundary=boundary).select("id", "tech_stack")
+    tagged = tagger.tag(posts).select("id", "tech_stack")
     return [stack for _, stack in sorted(tagged.collect())]
 
 
@@ -56,14 +56,17 @@ def test_random_aliases_against_a_search_of_every_position(spark, either_size, b
     aliases = {text(4) for _ in range(300)} | {"a.a", "\\e"}
     texts = [text(25) for _ in range(500)] + ["ba.a.a"]
     expected = [sorted(a for a in aliases if occurs(a, post, boundary)) for post in texts]
-    tagger = dictionary(spark, {alias: alias for alias in aliases})
-    assert stacks(spark, tagger, texts, boundary) == expected
+    tagger = dictionary(spark, {alias: alias for alias in aliases}, boundary)
+    assert stacks(spark, tagger, texts) == expected
 
 
 def test_a_dictionary_too_large_for_a_plan(spark):
     aliases = {f"tool{number} kit": f"Tool {number}" for number in range(20_000)}
     texts = ["tool7 kit, tool19999 kit, tool8 kits", ""]
     assert stacks(spark, dictionary(spark, aliases), texts) == [["Tool 19999", "Tool 7"], []]
+    posts = table(spark, "id int, text_clean string", enumerate(texts))
+    mentions = dictionary(spark, aliases).mentions(posts)
+    assert rows_of(mentions, "id", "alias") == [(0, "tool19999 kit"), (0, "tool7 kit")]
 
 
 def test_the_last_usable_entry_wins(spark):

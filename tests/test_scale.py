@@ -41,6 +41,7 @@ def test_silver_shuffles_only_to_deduplicate_and_reduces_first(inputs, plan_of):
 def test_the_flagship_tokenizes_once_and_extracts_nothing_else(plan_of):
     plan = plan_of("top_technologies")
     assert plan.count("regexp_extract_all") == 1
+    assert "Contains(text_clean#" in plan, "the text must not be lower-cased once per candidate"
     assert "TakeOrderedAndProject" in plan
     assert "hybrid" not in plan and "devrel" not in plan
 
