@@ -1,3 +1 @@
 """Spark jobs that turn a forum's monthly hiring threads into job-market tables."""
-
-__version__ = "0.1.0"

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiringlake.functions import fields
-from hiringlake.functions.times import month_label, month_number
+from hiringlake.functions.times import month_label
 from hiringlake.operators.dictionary import Dictionary
 from hiringlake.operators.frames import compute_once
 from hiringlake.operators.ranking import top_per_group
+from hiringlake.operators.silver import with_month
 
 ALL = "All"
 TECHS_PER_ROLE = 5
@@ -39,7 +40,11 @@ def top_tech_per_role(posts: DataFrame, count: int = TECHS_PER_ROLE) -> DataFram
 
 
 def category_demand(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Per month and dictionary category, the posts that mention it and its leading technology."""
+    """Per month and dictionary category, the posts that mention it and its leading technology.
+
+    One scan counts three kinds of fact, each at most once per post: the post itself, a category,
+    and a technology within a category. The broadest count of a group is always its largest.
+    """
 
     def fact(kind: str, category: Column, tech: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), category.alias("category"), tech.alias("tech"))
@@ -54,8 +59,8 @@ def category_demand(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
     rank = F.struct(-F.col("count"), "tech")
     summary = (
-        dictionary.with_matches(posts.select("run_date", "text_clean"))
-        .select(month_number("run_date").alias("month"), F.inline(F.array_distinct(facts)))
+        dictionary.with_matches(with_month(posts).select("month", "text_clean"))
+        .select("month", F.inline(F.array_distinct(facts)))
         .groupBy("month", "kind", "category", "tech")
         .count()
         .groupBy("month", "kind", "category")
@@ -76,8 +81,8 @@ def market_cube(posts: DataFrame) -> DataFrame:
     """Posts and distinct employers by month, work mode and seniority, with every subtotal."""
     dimensions = ("month", "location", "seniority")
     # Reducing to one row per employer first keeps the cube from copying every post eight times.
-    per_employer = posts.groupBy(
-        month_number("run_date").alias("month"),
+    per_employer = with_month(posts).groupBy(
+        "month",
         "location",
         F.coalesce("seniority", F.lit("None")).alias("seniority"),
         F.when(fields.is_named(F.col("company")), F.col("company")).alias("employer"),

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiringlake.functions.expressions import piped
-from hiringlake.functions.times import month_label, month_number
+from hiringlake.functions.times import month_label
 from hiringlake.operators.graph import connected_components
 from hiringlake.operators.joins import look_up
 from hiringlake.operators.ranking import number_rows, top_per_group
-from hiringlake.operators.silver import named_posts
+from hiringlake.operators.silver import named_posts, with_month
 from hiringlake.session import materialize
 
 # An account that posts for more employers than this is an agency.
 MAX_EMPLOYERS_PER_AUTHOR = 20
 
+_PROFILE = "company posts first_date last_date authors titles latest_location top_techs".split()
+
 
 def company_counts(posts: DataFrame) -> DataFrame:
     """Posts per company value, placeholders included, with a ``position`` from the largest on."""
@@ -55,18 +57,13 @@ def profiles(posts: DataFrame, techs: int = 5) -> DataFrame:
         activity.join(titles, "company", "left")
         .join(stacks, "company", "left")
         .fillna({"titles": 0, "top_techs": ""})
-        .select(*activity.columns[:-1], "titles", "latest_location", "top_techs")
+        .select(*_PROFILE)
     )
 
 
 def hiring_streaks(posts: DataFrame) -> DataFrame:
     """Each employer's unbroken runs of months with posts, and whether a run is still going."""
-    active = materialize(
-        named_posts(posts)
-        .dropna(subset="run_date")
-        .groupBy("company", month_number("run_date").alias("month"))
-        .count()
-    )
+    active = materialize(with_month(named_posts(posts)).groupBy("company", "month").count())
     latest = active.agg(F.max("month")).scalar()
     # Along a run of months, a month and its ordinal grow alike.
     run = F.col("month") - F.row_number().over(Window.partitionBy("company").orderBy("month"))
@@ -92,10 +89,9 @@ def hiring_streaks(posts: DataFrame) -> DataFrame:
 def stack_changes(posts: DataFrame) -> DataFrame:
     """The technologies that an employer added or dropped since its last month with posts."""
     stacks = (
-        named_posts(posts)
-        .dropna(subset="run_date")
+        with_month(named_posts(posts))
         .withColumn("tech", F.explode_outer("tech_stack"))
-        .groupBy("company", month_number("run_date").alias("month"))
+        .groupBy("company", "month")
         .agg(F.collect_set("tech").alias("stack"))
     )
     by_month = Window.partitionBy("company").orderBy("month")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiringlake.functions import fields
-from hiringlake.functions.times import month_label, month_number
+from hiringlake.functions.times import month_label
 from hiringlake.operators.dictionary import Dictionary
 from hiringlake.operators.gold import gold_row_count
 from hiringlake.operators.job_posts import OUTCOMES, with_outcome
-from hiringlake.operators.silver import WITHIN_DATE, deduplicate, enrich
+from hiringlake.operators.silver import WITHIN_DATE, deduplicate, enrich, with_month
 
 
 def ingest_funnel(hits: DataFrame, threads: DataFrame) -> DataFrame:
@@ -66,8 +66,9 @@ def extraction_coverage(posts: DataFrame) -> DataFrame:
         "with_tech": F.size("tech_stack") > 0,
     }
     return (
-        posts.withColumns(findings)
-        .groupBy(month_number("run_date").alias("month"))
+        with_month(posts)
+        .withColumns(findings)
+        .groupBy("month")
         .agg(
             F.count("*").alias("posts"),
             *(F.count_if(name).alias(name) for name in findings),

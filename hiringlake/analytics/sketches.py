@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.analytics.demand import ALL
-from hiringlake.functions.times import month_label, month_number, utc_date
+from hiringlake.functions.times import month_label, utc_date
 from hiringlake.operators.frames import first_per_key
-from hiringlake.operators.silver import named_posts
+from hiringlake.operators.silver import named_posts, with_month
 
 # HyperLogLog with 2^14 registers: at most about 8 KB stored, and a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -21,10 +21,9 @@ _MERGE_TASKS = 256
 def companies_per_tech(posts: DataFrame) -> DataFrame:
     """Posts and estimated distinct employers per technology, by month and over all months."""
     monthly = (
-        named_posts(posts)
-        .dropna(subset="run_date")
+        with_month(named_posts(posts))
         .withColumn("tech", F.explode("tech_stack"))
-        .groupBy("tech", month_number("run_date").alias("month"))
+        .groupBy("tech", "month")
         .agg(F.count("*").alias("posts"), _distinct_sketch("company").alias("sketch"))
     )
     periods = F.explode(F.array(month_label(F.col("month")), F.lit(ALL)))

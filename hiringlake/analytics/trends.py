@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hiringlake.analytics.demand import each_tech_and_total
 from hiringlake.functions.expressions import constant
-from hiringlake.functions.times import month_label, month_number
+from hiringlake.functions.times import month_label
 from hiringlake.operators.ranking import top_per_group
+from hiringlake.operators.silver import with_month
 from hiringlake.session import materialize
 
 _NEGLIGIBLE = 1e-12
@@ -83,8 +84,8 @@ def forecast_demand(posts: DataFrame, months: int = 3) -> DataFrame:
 def _monthly_counts(posts: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """``posts`` per ``month`` and ``tech``, and the number of all posts of each month."""
     counts = materialize(
-        posts.where(F.col("run_date").isNotNull())
-        .select(month_number("run_date").alias("month"), each_tech_and_total())
+        with_month(posts)
+        .select("month", each_tech_and_total())
         .groupBy("month", "tech")
         .agg(F.count("*").alias("posts"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiringlake import schemas
 from hiringlake.functions import fields
-from hiringlake.functions.times import landing_date
+from hiringlake.functions.times import landing_date, month_number
 from hiringlake.operators.dictionary import Dictionary
 from hiringlake.operators.frames import first_per_key
 
@@ -74,6 +74,11 @@ def first_landings(posts: DataFrame) -> DataFrame:
     return one_per_id(posts, ACROSS_DATES)
 
 
+def with_month(posts: DataFrame) -> DataFrame:
+    """The silver posts that have a landing date, with the number of its ``month``."""
+    return posts.dropna(subset="run_date").withColumn("month", month_number("run_date"))
+
+
 def named_posts(posts: DataFrame) -> DataFrame:
     """The silver posts whose employer is known."""
     return posts.where(fields.is_named(F.col("company")))

@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 # Beside the bronze fields, landed records say which thread they came from.
 THREAD_KEY = "thread_id string"
-LANDED_COLUMNS = schemas.column_names(f"{THREAD_KEY}, {schemas.BRONZE_RECORD}")
+LANDED_COLUMNS = ("thread_id", *schemas.BRONZE_FIELDS)
 
 _MIDNIGHT = "00-00-00"
 

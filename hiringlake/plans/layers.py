@@ -32,8 +32,7 @@ def publish_dictionary(entries: DataFrame, alias_map: VersionedTable) -> None:
 
 def import_records(records: DataFrame, bronze: BronzeFolder, label: str = "import") -> None:
     """Land bronze records from elsewhere, unchanged and each on its own ``run_date``."""
-    columns = schemas.column_names(schemas.BRONZE_RECORD)
-    bronze.land_by_date(records.select("run_date", *columns), label)
+    bronze.land_by_date(records.select("run_date", *schemas.BRONZE_FIELDS), label)
 
 
 def build_silver(

@@ -8,14 +8,13 @@ from hiringlake.operators import checkpoints, job_posts, threads
 from hiringlake.plans import ingest
 from hiringlake.plans.current_posts import CurrentPosts
 from hiringlake.queries.inputs import AS_OF, FIRST_DAY, Inputs
+from hiringlake.schemas import BRONZE_FIELDS
 from hiringlake.sources.lake import Lake
 
 SOURCE = "forum"
 THREAD_URL = "https://forum.example/item?id="
 REPLAY_BATCHES = 3
 
-_RECORD = ("id", "author", "text", "created_at")
-
 
 def hiring_threads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The official hiring threads, with a mark on the latest."""
@@ -59,7 +58,7 @@ def clean_html(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def project_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every hit of advert length as a bronze record, whatever its story and parent."""
-    return job_posts.as_posts(Inputs(spark, sf_dir).hits()).select(*_RECORD)
+    return job_posts.as_posts(Inputs(spark, sf_dir).hits()).select(*BRONZE_FIELDS)
 
 
 def batch_high_water_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def ingest_latest_thread(spark: SparkSession, sf_dir: str) -> DataFrame:
     landing = ingest.ingest_latest_thread(
         inputs.stories(), inputs.hits(), lake.bronze, lake.checkpoints, AS_OF
     )
-    return lake.bronze.read_batch(landing.batch).select(*_RECORD)
+    return lake.bronze.read_batch(landing.batch).select(*BRONZE_FIELDS)
 
 
 def ingest_daily_catchup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ CURRENCY = "$"
 
 def learn_work_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct post's learned work mode, beside its hand label and the rule's."""
-    return _learn(Inputs(spark, sf_dir), "work_mode", F.col("location").alias("rule_label"))
+    return _learn(Inputs(spark, sf_dir), "work_mode", rule_label=F.col("location"))
 
 
 def learn_seniority(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct post's learned seniority, beside its hand label and the rule's."""
-    return _learn(Inputs(spark, sf_dir), "seniority", F.col("seniority").alias("rule_label"))
+    return _learn(Inputs(spark, sf_dir), "seniority", rule_label=F.col("seniority"))
 
 
 def learn_role_category(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,10 +46,8 @@ def cluster_tech_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flat(training.segment_market(posts, Lake.scratch(spark).reports))
 
 
-def _learn(inputs: Inputs, label: str, *compare: Column) -> DataFrame:
-    posts = inputs.distinct_posts().select("id", "run_date", "text", *compare)
-    models = Lake.scratch(inputs.spark).models
-    labels = inputs.read("post_labels")
+def _learn(inputs: Inputs, label: str, **beside: Column) -> DataFrame:
+    posts = inputs.distinct_posts().withColumns(beside).select("id", "run_date", "text", *beside)
+    labels, models = inputs.read("post_labels"), Lake.scratch(inputs.spark).models
     scored = training.learn_label(posts, labels, label, TEST_FROM, models).scored
-    compared = posts.columns[3:]
-    return scored.select("id", "split", F.col("target").alias("label"), "predicted", *compared)
+    return scored.select("id", "split", F.col("target").alias("label"), "predicted", *beside)

@@ -6,11 +6,10 @@ from hiringlake.operators.job_posts import archived_posts
 from hiringlake.plans import scans
 from hiringlake.plans.layers import import_records
 from hiringlake.queries.inputs import AS_OF, SILVER_DAY, Inputs
+from hiringlake.schemas import BRONZE_FIELDS
 from hiringlake.sources.bronze import batch_name
 from hiringlake.sources.lake import Lake
 
-_RECORD = ("id", "author", "text", "created_at")
-
 
 def scan_search_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per story or comment in the usable search responses."""
@@ -42,19 +41,19 @@ def scan_bronze_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sink_bronze_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The posts of the archived threads, landed as one JSON batch and read back."""
     bronze = Lake.scratch(spark).bronze
-    bronze.land(scan_thread_children(spark, sf_dir).select(*_RECORD), batch_name(AS_OF))
-    return bronze.read().select("file_name", "run_date", *_RECORD)
+    bronze.land(scan_thread_children(spark, sf_dir).select(*BRONZE_FIELDS), batch_name(AS_OF))
+    return bronze.read().select("file_name", "run_date", *BRONZE_FIELDS)
 
 
 def scan_bronze_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One date's records, picked by name from a bronze folder that holds all dates."""
     bronze = Lake.scratch(spark).bronze
     import_records(Inputs(spark, sf_dir).bronze().read(), bronze)
-    return bronze.read([SILVER_DAY]).select("run_date", *_RECORD)
+    return bronze.read([SILVER_DAY]).select("run_date", *BRONZE_FIELDS)
 
 
 def scan_bronze_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All records of a bronze folder, each dated by the name of its batch."""
     bronze = Lake.scratch(spark).bronze
     import_records(Inputs(spark, sf_dir).bronze().read(), bronze)
-    return bronze.read().select("run_date", *_RECORD)
+    return bronze.read().select("run_date", *BRONZE_FIELDS)

@@ -61,3 +61,6 @@ DAILY_AUTHORS = "seen_on date, hits bigint, sketch binary"
 def column_names(schema: str) -> list[str]:
     """The column names of one of the flat schemas above, in order."""
     return [field.split()[0] for field in schema.split(",")]
+
+
+BRONZE_FIELDS = tuple(column_names(BRONZE_RECORD))

@@ -9,6 +9,9 @@ from pyspark.sql.types import StringType, StructType
 
 from hiringlake.session import materialize
 
+# The most calls that are made again when a task is lost.
+_CALLS_PER_TASK = 10_000
+
 
 def call_per_row(
     requests: DataFrame,
@@ -44,6 +47,7 @@ def call_per_row(
 
     schema = StructType([requests.schema[name] for name in keep])
     schema.add("reply", StringType()).add("error", StringType())
-    tasks = requests.sparkSession.sparkContext.defaultParallelism
-    needed = requests.select(*dict.fromkeys([*keep, *arguments])).repartition(tasks, *keep)
-    return materialize(needed.mapInArrow(call_all, schema))
+    needed = materialize(requests.select(*dict.fromkeys([*keep, *arguments])))
+    calls, cores = needed.count(), requests.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(calls, cores), 1 + calls // _CALLS_PER_TASK)
+    return materialize(needed.repartition(tasks).mapInArrow(call_all, schema))
