@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hiringlake import schemas
 from hiringlake.functions import fields
+from hiringlake.functions.expressions import or_empty
 from hiringlake.functions.times import landing_date, month_number
 from hiringlake.operators.dictionary import Dictionary
 from hiringlake.operators.frames import first_per_key
@@ -69,6 +70,16 @@ def enrich(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     return dictionary.tag(with_fields(posts)).select(*schemas.column_names(schemas.SILVER))
 
 
+def changed_stacks(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """The silver posts that ``dictionary`` tags differently, with what it adds and removes."""
+    old, new = or_empty("old_stack"), F.col("tech_stack")
+    retagged = dictionary.tag(posts.withColumnRenamed("tech_stack", "old_stack"))
+    added, removed = F.array_except(new, old), F.array_except(old, new)
+    return retagged.where(new != old).select(
+        "run_date", "id", "tech_stack", added.alias("added"), removed.alias("removed")
+    )
+
+
 def first_landings(posts: DataFrame) -> DataFrame:
     """Silver posts with each id only once, for jobs that pay or learn per post."""
     return one_per_id(posts, ACROSS_DATES)

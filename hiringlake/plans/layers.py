@@ -14,9 +14,15 @@ from hiringlake import schemas
 from hiringlake.operators.dictionary import Dictionary, build_alias_map
 from hiringlake.operators.gold import pair_by_position, pair_each_role
 from hiringlake.operators.joins import fits_broadcast
-from hiringlake.operators.silver import ACROSS_DATES, WITHIN_DATE, deduplicate, enrich
+from hiringlake.operators.silver import (
+    ACROSS_DATES,
+    WITHIN_DATE,
+    changed_stacks,
+    deduplicate,
+    enrich,
+)
 from hiringlake.plans.scans import read_delivery
-from hiringlake.session import materialize
+from hiringlake.session import EVEN_SCANS, materialize, scoped_settings, unless_set
 from hiringlake.sources.bronze import Bronze, BronzeFolder
 from hiringlake.sources.dated import DatedTable, Dates, by_date, distinct_dates, sorted_dates
 from hiringlake.sources.folder import Folder
@@ -106,21 +112,13 @@ def retag(dictionary: Dictionary, silver: DatedTable, gold: DatedTable) -> DataF
     Only dates with an affected post are rewritten. Gold goes first: as long as silver has the old
     tags, a rerun after a stop finds the same work again.
     """
-    changes = materialize(
-        dictionary.tag(silver.read().withColumnRenamed("tech_stack", "old_stack"))
-        .where(~F.col("tech_stack").eqNullSafe(F.col("old_stack")))
-        .select(
-            "run_date",
-            "id",
-            "tech_stack",
-            F.array_except("tech_stack", "old_stack").alias("added"),
-            F.array_except("old_stack", "tech_stack").alias("removed"),
-        )
-    )
-    if dates := distinct_dates(changes):
-        posts = _with_new_stacks(silver.read(dates), changes, dictionary)
-        gold.replace(pair_by_position(posts), dates)
-        silver.replace(posts, dates)
+    spark = silver.folder.spark
+    with scoped_settings(spark, unless_set(spark, EVEN_SCANS)):
+        changes = materialize(changed_stacks(silver.read(), dictionary))
+        if dates := distinct_dates(changes):
+            posts = _with_new_stacks(silver.read(dates), changes, dictionary)
+            gold.replace(pair_by_position(posts), dates)
+            silver.replace(posts, dates)
     _report("silver and gold", dates)
     return changes
 

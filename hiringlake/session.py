@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
+# Reading text costs far more per byte than opening a file. With Spark's default, a table of many
+# small dates and a few large ones has all its large files packed into one task.
+EVEN_SCANS = {"spark.sql.files.openCostInBytes": "256k"}
+
+_SQL_DEFAULTS = {
+    **EVEN_SCANS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Text extraction costs far more per byte than a shuffle, so small partitions are worth a task.
+    # For the same reason, even small shuffle partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+_START_SETTINGS = {
     # Loops and streams repeat the same stages; the default of 100 classes cannot hold one cycle.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression doubles the time to build a plan.
@@ -33,7 +39,15 @@ def create_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in unless_set(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` that neither the cluster nor the user has chosen a value for."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

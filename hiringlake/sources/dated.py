@@ -33,9 +33,13 @@ def on_dates(dates: Dates) -> Column:
     return F.when(F.col("run_date").isNull(), None in dates).otherwise(is_listed)
 
 
-def by_date(rows: DataFrame) -> DataFrame:
-    """Bring each ``run_date`` together for writing. A large date is split over several tasks."""
-    return rows.hint("rebalance", "run_date")
+def by_date(posts: DataFrame) -> DataFrame:
+    """Cut posts into tasks of equal size along ``run_date``, for writing.
+
+    Small dates share a task and a large date is split, so there are about as many files as dates
+    and tasks together. The source partition is part of the order so that exact copies split too.
+    """
+    return posts.repartitionByRange("run_date", F.spark_partition_id(), "id")
 
 
 class DatedTable:

@@ -8,7 +8,7 @@ from contextlib import closing
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from hiringlake.session import scoped_settings
+from hiringlake.session import scoped_settings, unless_set
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -88,4 +88,4 @@ class Folder:
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List folders with one task per core. By default Spark starts one task per folder."""
-    return {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    return unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})

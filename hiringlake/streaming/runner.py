@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hiringlake.session import is_single_machine, scoped_settings
+from hiringlake.session import is_single_machine, scoped_settings, unless_set
 from hiringlake.sources.folder import Folder, listing_settings
 
 # These streams drop nothing for being late, so their state only grows and belongs on disk.
@@ -36,4 +36,4 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     if is_single_machine(spark):
         # Every partition opens its own stores, and Spark's default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: spark.conf.get(key, None) or value for key, value in settings.items()}
+    return unless_set(spark, settings)

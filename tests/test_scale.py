@@ -11,6 +11,7 @@ from hiringlake.operators.ranking import number_rows
 from hiringlake.queries.catalog import QUERIES
 from hiringlake.queries.inputs import Inputs
 from hiringlake.session import scoped_settings
+from hiringlake.sources.dated import by_date
 from tests.samples import table
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -85,6 +86,18 @@ def test_a_dominant_key_is_spread_over_the_tasks_of_a_join(spark, nothing_fits):
     assert set(joined.collect()) == set(rows.join(values, "key", "left").collect())
 
 
+def test_a_dominant_date_is_written_by_many_tasks_and_a_small_one_by_few(spark):
+    is_copy = F.col("id") % 2 == 0
+    day = F.date_from_unix_date(F.when(is_copy, 50).otherwise(F.col("id") % 100).cast("int"))
+    posts = spark.range(0, 40_000, 1, 16).select(
+        day.alias("run_date"), F.when(is_copy, 0).otherwise(F.col("id")).alias("id")
+    )
+    with scoped_settings(spark, FIXED_PARTITIONS):
+        files = by_date(posts).groupBy(F.spark_partition_id(), "run_date").count().collect()
+    assert len(files) <= 51 + 8
+    assert max(file["count"] for file in files) < 10_000
+
+
 def test_rows_are_numbered_across_many_partitions(spark):
     rows = spark.range(5_000).select((F.col("id") * 7919 % 1000).alias("value"))
     with scoped_settings(spark, FIXED_PARTITIONS):
