@@ -122,4 +122,7 @@ def complete_fetch_hits(parsed: DataFrame, pages: DataFrame, outcomes: DataFrame
 
 
 def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    """A JSON integer, or null for any other value. One too large for 64 bits is cut to fit."""
+    number = F.try_variant_get(value, "$", "bigint")
+    is_huge = F.to_json(value).rlike(r"^\d{19,}\z")
+    return first_match([(F.schema_of_variant(value) == "BIGINT", number), (is_huge, 2**63 - 1)])

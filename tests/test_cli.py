@@ -4,7 +4,10 @@ from datetime import date
 import pytest
 
 from hiringlake.cli import NOTHING_LANDED, main
-from hiringlake.queries import layers_sql, market_sql, reports_sql, streams_sql
+from hiringlake.plans.current_posts import CurrentPosts
+from hiringlake.plans.layers import publish_dictionary
+from hiringlake.queries import ingest_sql, layers_sql, market_sql, reports_sql, streams_sql
+from hiringlake.sources.tables import RawTables
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -86,3 +89,39 @@ def test_history_models_and_summaries(spark, lake, run, tables, tmp_path):
     run("authors", "--first", "2020-01-01", "--last", "2030-01-01", "--output", tmp_path / "all")
     exact = sql_rows(tables, "SELECT count(author), count(DISTINCT author) FROM comment_hits")
     assert_same_rows(spark.read.parquet(str(tmp_path / "all")).collect(), exact)
+
+
+@pytest.mark.parametrize(
+    ("command", "statement"),
+    [
+        ("stream-demand", streams_sql.STREAM_TECH_WINDOWS),
+        ("stream-texts", streams_sql.STREAM_DEDUP_POSTS),
+        ("stream-replies", streams_sql.STREAM_POSTS_WITH_REPLIES),
+    ],
+    ids=["demand", "texts", "replies"],
+)
+def test_streams_deliver_their_table(spark, lake, run, tables, tmp_path, command, statement):
+    publish_dictionary(RawTables(spark, str(tables)).read("tech_aliases"), lake.alias_map)
+    run(command, "--tables", tables, "--output", tmp_path / "table")
+    check(spark.read.parquet(str(tmp_path / "table")), tables, statement)
+
+
+def test_the_other_ways_into_a_lake(spark, lake, run, tables, tmp_path):
+    publish_dictionary(RawTables(spark, str(tables)).read("tech_aliases"), lake.alias_map)
+    november = ("--tables", tables, "--first", "2025-11-01", "--last", "2025-11-30")
+    assert [run("catch-up", *november) for _ in range(2)] == [0, NOTHING_LANDED]
+    caught_up = lake.bronze.read().count()
+    run("stream-ingest", "--tables", tables)
+    streamed = len(sql_rows(tables, streams_sql.STREAM_INGEST_HITS))
+
+    (tmp_path / "sent").mkdir()
+    (tmp_path / "sent" / "jobs_2026-02-01.json").write_text('[{"id": 1, "text": "Acme | SWE"}]')
+    run("merge-delivery", "--folder", tmp_path / "sent", "--name", "late")
+    assert samples.rows_of(lake.gold.read(), "company", "role") == [("Acme", "SWE")]
+
+    run("validate", "--output", tmp_path / "faults")
+    counts = samples.values_of(spark.read.parquet(str(tmp_path / "faults")), "records")
+    assert sum(counts) == caught_up + streamed + 1
+
+    run("upsert-posts", "--tables", tables)
+    check(CurrentPosts(lake.current_posts).read(), tables, ingest_sql.UPSERT_CURRENT_POSTS)

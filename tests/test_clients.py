@@ -126,3 +126,14 @@ def test_unusable_responses_are_reported_and_wrong_types_cost_only_a_field(spark
     reported = spark.read.json((folder / "unusable_responses").path)
     problems = ["no_response", "http_error", "not_json", "bad_hits"]
     assert rows_of(reported, "response_id", "problem") == list(enumerate(problems, 1))
+
+
+def test_only_an_integer_announces_further_pages(spark, folder):
+    counts = {2: 2, 10**25: 2, 1: 1, -5: 1, 2.5: 1, "2": 1, None: 1}
+    pages = [
+        (2 * fetch + page, fetch, "1", page, moment("2026-01-05"), 200, json.dumps(body))
+        for fetch, count in enumerate(counts)
+        for page, body in enumerate([{"hits": [{}], "nbPages": count}, {"hits": [{}]}])
+    ]
+    hits, _ = read_thread_pages(table(spark, "search_pages", pages), folder)
+    assert rows_of(hits.groupBy("fetch_id").count()) == list(enumerate(counts.values()))
