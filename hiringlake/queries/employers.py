@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiringlake.analytics import employers, identities
 from hiringlake.queries.inputs import Inputs
-from hiringlake.session import materialize
+from hiringlake.session import write_through
 
 
 def company_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -14,8 +14,10 @@ def company_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def company_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One profile per employer."""
-    posts = Inputs(spark, sf_dir).daily_posts(tagged=True).drop("text", "text_clean")
-    return employers.profiles(materialize(posts))
+    posts = Inputs(spark, sf_dir).daily_posts(tagged=True)
+    unused = ("text", "text_clean", "original_id", "comment_key", "seniority")
+    # A profile reads the posts three times, as it would read three columns of stored silver.
+    return employers.profiles(write_through(posts.drop(*unused)))
 
 
 def company_hiring_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
