@@ -12,7 +12,7 @@ from hiringlake.operators.joins import (
     salted_join,
     size_in_bytes,
 )
-from hiringlake.session import materialize, scoped_settings, write_through
+from hiringlake.session import Scratch, materialize, scoped_settings, write_through
 
 # Joins with one broadcast table run in a single stage, so a small graph takes long strides.
 _HOPS_PER_BROADCAST = 7
@@ -66,19 +66,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     high, low = F.col("high"), F.col("low")
     edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
-    edges = write_through(edges.where(high != low).distinct())
-    is_small = fits_broadcast(edges)
-    while not _are_stars(edges):
-        below = _least_neighbours(edges, "low")
-        for _ in range(_HOPS_PER_BROADCAST if is_small else 1):
-            lifted = look_up(edges, below, "low", ["high"], "left", is_small)
-            edges = lifted.select("high", F.coalesce("least", "low").alias("low"))
-        edges = materialize(edges)
-        least = _least_neighbours(edges, "high")
-        gathered = look_up(edges, least, "high", ["low"], is_small=is_small)
-        other = F.when(low == F.col("least"), high).otherwise(low)
-        edges = write_through(gathered.select(other, "least").toDF("high", "low").distinct())
-    return edges.toDF("node", "component")
+    with Scratch() as scratch:
+        edges = scratch.write(edges.where(high != low).distinct())
+        is_small = fits_broadcast(edges)
+        while not _are_stars(edges):
+            below, lifted = _least_neighbours(edges, "low"), edges
+            for _ in range(_HOPS_PER_BROADCAST if is_small else 1):
+                lifted = look_up(lifted, below, "low", ["high"], "left", is_small)
+                lifted = lifted.select("high", F.coalesce("least", "low").alias("low"))
+            edges = scratch.replace(edges, lifted)
+            least = _least_neighbours(edges, "high")
+            gathered = look_up(edges, least, "high", ["low"], is_small=is_small)
+            other = F.when(low == F.col("least"), high).otherwise(low)
+            stars = gathered.select(other, "least").toDF("high", "low").distinct()
+            edges = scratch.replace(edges, stars)
+        return scratch.keep(edges).toDF("node", "component")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:

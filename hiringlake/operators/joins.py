@@ -58,6 +58,11 @@ def salted_join(
     return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a join side and mark it for broadcast if it fits. For keys that are not frequent."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and tell whether it is within the session's broadcast limit."""
     return table.agg(size_in_bytes(table)).first()[0] <= broadcast_limit(table)

@@ -20,6 +20,9 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# Once a table is written, nothing reads the shuffles behind it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _START_SETTINGS = {
     # Loops and streams repeat the same stages; the default of 100 classes cannot hold one cycle.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -103,7 +106,50 @@ def write_through(rows: DataFrame) -> DataFrame:
     size estimated for its plan; a loop that joins a table with itself squares that estimate in
     every step, until planning takes longer than the work.
     """
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+class Scratch:
+    """A job's intermediate tables. Each is removed when it is released or the block ends."""
+
+    def __init__(self):
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._paths)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """:func:`write_through` to a new folder that this object owns."""
+        path = scratch_path(rows.sparkSession, "step")
+        table = _store(rows, path)
+        self._paths[table] = path
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Write a loop's next ``rows``, then release the ``table`` of the step before."""
+        written = self.write(rows)
+        self.release(table)
+        return written
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, because the job's result reads it."""
+        del self._paths[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`write` returned and that nothing will read again."""
+        for table in tables:
+            spark = table.sparkSession
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._paths.pop(table))
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            path.getFileSystem(settings).delete(path, True)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    with scoped_settings(spark, unless_set(spark, _FREE_SHUFFLES)):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

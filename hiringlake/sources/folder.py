@@ -33,6 +33,11 @@ class Folder:
         """The path for a Spark reader, which would take characters such as ``[`` for a glob."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, for readers and writers other than Spark's."""
+        return self._system.makeQualified(self._hadoop_path()).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._hadoop_path())

@@ -21,7 +21,7 @@ class RawTables:
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """A table. With ``spread``, one too small to split is shuffled over the cores."""
         rows = self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(self._table(name).pattern)
-        return self._spread(rows, name) if spread else rows
+        return spread_out(rows, self._table(name)) if spread else rows
 
     def stream(
         self, name: str, spread: bool = False, files_per_batch: int | None = None
@@ -31,18 +31,19 @@ class RawTables:
         # A stream accepts a single file only when it is named by a pattern.
         pattern = f"{self._folder.pattern}/{{{name}}}.parquet"
         rows = reader.options(**file_stream_options(files_per_batch)).parquet(pattern)
-        return self._spread(rows, name) if spread else rows
+        return spread_out(rows, self._table(name)) if spread else rows
 
     def _table(self, name: str) -> Folder:
         return self._folder / f"{name}.parquet"
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Parquet splits only between row groups, so a table with few of them leaves cores idle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        sizes = list(islice(self._table(name).file_sizes(), cores))
-        is_splittable = len(sizes) == cores or sum(sizes) >= cores * _ROW_GROUP_BYTES
-        tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
-        return rows if is_splittable or tasks < 2 else rows.repartition(tasks)
+
+def spread_out(rows: DataFrame, table: Folder) -> DataFrame:
+    """The ``rows`` of a Parquet ``table``, shuffled over the cores if it is too small to split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(table.file_sizes(), cores))
+    is_splittable = len(sizes) == cores or sum(sizes) >= cores * _ROW_GROUP_BYTES
+    tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
+    return rows if is_splittable or tasks < 2 else rows.repartition(tasks)
 
 
 def file_stream_options(files_per_batch: int | None = None) -> dict[str, str]:
