@@ -65,7 +65,7 @@ ADDED_PATTERNS = {
     "local_phone": r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "address": rf"[0-9]{{1,5}}+(?: {_CAPITALIZED}){{2,3}}+",
-    "secret": rf"(?=[\w-]{{0,64}}[0-9]|{_KEY_PREFIXES})[\w-]{{12,}}+",
+    "secret": rf"(?<!-)(?=[\w-]{{0,64}}[0-9]|{_KEY_PREFIXES})[\w-]{{12,}}+",
     "name": rf"(?=\p{{Lu}})(?!(?:{_ADDRESSING}) ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}+",
 }
 
