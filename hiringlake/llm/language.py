@@ -89,7 +89,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         begun = scratch.write(begun.withColumn("row", F.monotonically_increasing_id()))
         rare = begun.select("row", F.explode("rare").alias("term"))
         scores = _word_scores(rare.select("term").distinct(), model, scratch)
-        parts = look_up(rare, scores, "term", ["row"]).select("row", "scores")
+        parts = look_up(rare.select("row", _word_key()), scores, "word", ["row"]).select("row", "scores")
         parts = begun.withColumnRenamed("sums", "scores").unionByName(parts, True)
         whole = [F.max(name).alias(name) for name in ("doc_id", "has_letter", "words")]
         summed = write_through(parts.groupBy("row").agg(*whole, _each(F.sum, count)))
@@ -163,19 +163,26 @@ def _frequent_words(model: LanguageModel) -> Broadcast:
     return model.words.sparkSession.sparkContext.broadcast((hashes[order], by_language))
 
 
+def _word_key() -> Column:
+    """Stands in for a word, which may be very long, on the rows of its uses and n-grams."""
+    return F.xxhash64("term").alias("word")
+
+
 def _word_scores(words: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
-    """``term`` and ``scores`` of the words that are known or have a known n-gram."""
+    """``word`` and ``scores`` of the words that are known or have a known n-gram."""
     is_small = fits_broadcast(model.grams)
-    steps = [scratch.write(words.join(model.words, "term", "left").select("term", "scores"))]
+    looked_up = scratch.write(words.join(model.words.select("term", "scores"), "term", "left"))
+    steps = [looked_up.dropna().select(_word_key(), "scores")]
+    unseen = looked_up.where("scores IS NULL").select(_word_key(), "term")
+    means = _each(lambda score: _on_grid(F.avg(score)), len(model.languages))
     for size in range(model.longest_gram, 0, -1):
-        unseen = steps[-1].where(F.col("scores").isNull()).select("term")
         if unseen.isEmpty():
             break
         known = model.grams.where(F.col("size") == size).selectExpr("term AS gram", "scores")
-        grams = look_up(_with_grams(unseen, size), known, "gram", ["term"], "left", is_small)
-        means = _each(lambda score: _on_grid(F.avg(score)), len(model.languages))
-        steps.append(scratch.write(grams.groupBy("term").agg(F.when(F.count("scores") > 0, means).alias("scores"))))
-    return reduce(DataFrame.union, steps).where(F.col("scores").isNotNull())
+        grams = look_up(_with_grams(unseen, size), known, "gram", ["word"], is_small=is_small)
+        steps.append(scratch.write(grams.groupBy("word").agg(means)))
+        unseen = scratch.write(unseen.join(steps[-1], "word", "left_anti"))
+    return reduce(DataFrame.union, steps)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
