@@ -12,7 +12,7 @@ from hiringlake.operators.joins import (
     salted_join,
     size_in_bytes,
 )
-from hiringlake.session import Scratch, materialize, scoped_settings, write_through
+from hiringlake.session import Scratch, materialize, side_session, write_through
 
 # Joins with one broadcast table run in a single stage, so a small graph takes long strides.
 _HOPS_PER_BROADCAST = 7
@@ -35,26 +35,25 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         is_root.alias("done"),
     ).where(F.col("target").isNotNull())
 
-    finished = []
-    while True:
-        pointers = write_through(pointers)
-        finished.append(pointers.where("done"))
-        sizes = dict(pointers.groupBy("done").agg(size_in_bytes(pointers)).collect())
-        if len(sizes) < 2:
-            break
-        pending = pointers.where(~F.col("done"))
-        targets = _as_targets(reduce(DataFrame.union, finished, pending))
-        if sizes[False] <= broadcast_limit(pending):
-            among_pending = F.broadcast(_as_targets(pending))
-            for _ in range(_HOPS_PER_BROADCAST):
-                pending = _follow(pending.join(among_pending, "target", "left"))
-            pointers = _follow(targets.join(F.broadcast(pending), "target"))
-        else:
-            pointers = _follow(salted_join(pending, targets, "target", spread_by=["node"]))
-
-    return reduce(DataFrame.union, finished).select(
-        "node", F.col("target").alias("root"), F.col("hops").cast("int").alias("depth")
-    )
+    with Scratch() as scratch:
+        finished = []
+        while True:
+            pointers = scratch.write(pointers)
+            finished.append(pointers.where("done"))
+            sizes = dict(pointers.groupBy("done").agg(size_in_bytes(pointers)).collect())
+            if len(sizes) < 2:
+                break
+            pending = pointers.where(~F.col("done"))
+            targets = _as_targets(reduce(DataFrame.union, finished, pending))
+            if sizes[False] <= broadcast_limit(pending):
+                among_pending = F.broadcast(_as_targets(pending))
+                for _ in range(_HOPS_PER_BROADCAST):
+                    pending = _follow(pending.join(among_pending, "target", "left"))
+                pointers = _follow(targets.join(F.broadcast(pending), "target"))
+            else:
+                pointers = _follow(salted_join(pending, targets, "target", spread_by=["node"]))
+        rooted = reduce(DataFrame.union, finished)
+        return write_through(rooted.selectExpr("node", "target AS root", "int(hops) AS depth"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -110,17 +109,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     # With broadcast scores and edges laid out by target, a step needs no shuffle at all. That
     # layout is only kept, and there is nothing to adapt, with adaptive execution off.
     settings = {"spark.sql.adaptive.enabled": "false"} if is_small else {}
-    with scoped_settings(edges.sparkSession, settings):
-        tasks = 1 + (links or 0) // _EDGES_PER_TASK
-        shares = materialize(shares.repartition(tasks, "target") if is_small else shares)
-        error = 1.0 if count else 0.0
-        while error > tolerance:
-            for _ in range(_RANK_STEPS_PER_CHECK):
-                flows = look_up(shares, scores, "node", ["target"], is_small=is_small)
-                scores = _next_scores(flows, damping, count)
-            scores = materialize(scores)
-            change = scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
-            error = change * damping / (1 - damping)
+    session = side_session(edges.sparkSession, settings)
+    shares, scores = (write_through(table, session) for table in (shares, scores))
+    if is_small:
+        shares = materialize(shares.repartition(1 + (links or 0) // _EDGES_PER_TASK, "target"))
+    error = 1.0 if count else 0.0
+    while error > tolerance:
+        for _ in range(_RANK_STEPS_PER_CHECK):
+            flows = look_up(shares, scores, "node", ["target"], is_small=is_small)
+            scores = _next_scores(flows, damping, count)
+        scores = materialize(scores)
+        change = scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+        error = change * damping / (1 - damping)
+    scores = write_through(scores, edges.sparkSession)
     return nodes.join(scores, "node").select("node", "neighbours", "score")
 
 

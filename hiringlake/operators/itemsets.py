@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.operators.joins import look_up
-from hiringlake.session import materialize
+from hiringlake.session import Scratch, materialize
 
 
 def frequent_itemsets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFrame:
@@ -16,15 +16,19 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int, max_size: int) -> Dat
     only from frequent sets, so a very long basket never unfolds into all its subsets. FP-growth
     has no limit on the size, and one often repeated long basket would make it list them all.
     """
-    growing = _empty_sets(baskets)
     found = []
-    for size in range(1, max_size + 1):
-        growing = _extend(growing)
-        weights = growing.groupBy("itemset").agg(F.sum("weight").alias("weight"))
-        found.append(materialize(weights.where(F.col("weight") >= min_weight)))
-        if size == max_size or found[-1].isEmpty():
-            break
-        growing = look_up(growing, found[-1].select("itemset"), "itemset", spread_by=["items"])
+    with Scratch() as scratch:
+        frequent = _empty_sets(baskets)
+        for size in range(1, max_size + 1):
+            grown = _extend(frequent)
+            weights = grown.groupBy("itemset").agg(F.sum("weight").alias("weight"))
+            found.append(materialize(weights.where(F.col("weight") >= min_weight)))
+            if size == max_size or found[-1].isEmpty():
+                break
+            frequent = look_up(grown, found[-1].select("itemset"), "itemset", spread_by=["items"])
+            # Only a level that two later ones build on is worth storing.
+            if size + 1 < max_size:
+                frequent = scratch.write(frequent.where(F.size("items") > 0))
     return reduce(DataFrame.union, found)
 
 

@@ -69,6 +69,16 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which so reach no query running beside it."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in one process and not on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -99,14 +109,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table.
+def write_through(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, which another session may be the reader of.
 
     That lets readers skip columns, and it tells the planner the true size. A checkpoint keeps the
     size estimated for its plan; a loop that joins a table with itself squares that estimate in
     every step, until planning takes longer than the work.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "table"))
+    return _store(rows, scratch_path(rows.sparkSession, "table"), reader)
 
 
 class Scratch:
@@ -148,8 +158,8 @@ class Scratch:
             path.getFileSystem(settings).delete(path, True)
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     spark = rows.sparkSession
     with scoped_settings(spark, unless_set(spark, _FREE_SHUFFLES)):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
