@@ -4,20 +4,21 @@
    "At Acme we need ..." that defeat the header rules.
 2. Case, accents, punctuation and legal forms are removed to give a key.
 3. Keys that are one typing slip apart are linked, but only when the same account posted both or
-   both link to the same site. Similar names alone are often different employers.
+   both link to the same site. Similar names alone are often different employers. An account or
+   site whose keys still form many clusters after that is an agency, and links nothing.
 4. A post without any name belongs to the employer of its site or account, if that has only one.
 
 Near keys are found without comparing pairs: two keys one slip apart become equal when at most one
 letter is left out of each, so they meet in a group. Each is linked to the least key of the group.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiringlake.analytics.employers import MAX_EMPLOYERS_PER_AUTHOR
 from hiringlake.analytics.titles import JOB_WORDS
 from hiringlake.functions.expressions import first_match
-from hiringlake.functions.text import NON_WORD_CHAR, SPACE, before, fold, strip
+from hiringlake.functions.text import NON_WORD_CHAR, SPACE, WORD_CHAR, before, fold, strip
 from hiringlake.operators.graph import connected_components
 from hiringlake.operators.joins import look_up
 from hiringlake.session import materialize
@@ -29,8 +30,10 @@ LEGAL_FORMS = (
 # A first segment that ends in a job word, bar a remark, as in "Data Engineer (Maps) | Acme".
 _LEADING_TITLE = rf"(?iu)^[^|,(]*\b(?:{'|'.join(JOB_WORDS)}|intern)(?: ?[,(-][^|]*)? ?\|"
 
-# Anything longer than this is a sentence and not a name.
-_NAME = r"([^|—–(]{1,80}?)"
+# The share of a company value's posts that must be one employer's for the value to stand for it.
+_CLEAR_SHARE = 0.8
+
+_NAME = r"([^|—–(]+?)"
 _NAME_PATTERNS = (
     rf"(?i)^(?:at|join|we are|we['’]re) {_NAME}(?:[,:(]| we\b| and (?:we|are|need|want)\b)",
     rf"(?i)^{_NAME} (?:is|are) (?:hiring|looking|seeking)\b",
@@ -39,11 +42,12 @@ _NAME_PATTERNS = (
 
 
 def resolve_companies(posts: DataFrame) -> DataFrame:
-    """Each ``company`` value of silver posts with the employer it stands for.
+    """Each ``company`` value of silver posts, once, with the employer it stands for.
 
-    A placeholder such as "[UNKNOWN]We are" can stand for many employers and has a row for each.
     ``match`` says what it took: "exact", "normalized", "typo", "recovered" from the text or
-    "inferred" from a site or account. An "unresolved" value has no employer.
+    "inferred" from a site or account; of several, the surest. An "unresolved" value has no
+    employer. Nor has an "ambiguous" one such as "[UNKNOWN]We are", whose posts only
+    :func:`with_employer` tells apart.
     """
     mentions = _mentions(_with_name(posts))
     match = first_match(
@@ -56,10 +60,19 @@ def resolve_companies(posts: DataFrame) -> DataFrame:
         ],
         "typo",
     )
+    doubt = F.array_position(F.lit(["exact", "normalized", "typo", "recovered", "inferred"]), match)
+    main, total = F.max(F.struct("posts", "employer_id", "employer", "match")), F.sum("posts")
+    is_clear = main["posts"] >= _CLEAR_SHARE * total
     return (
         _resolve(mentions, mentions, spread_by=["company", "author", "site"])
         .groupBy("company", "employer_id", "employer")
-        .agg(F.min(match).alias("match"), F.sum("count").alias("posts"))
+        .agg(F.min_by(match, doubt).alias("match"), F.sum("count").alias("posts"))
+        .groupBy("company")
+        .agg(
+            *(F.when(is_clear, main[name]).alias(name) for name in ("employer_id", "employer")),
+            F.when(is_clear, main["match"]).otherwise("ambiguous").alias("match"),
+            total.alias("posts"),
+        )
     )
 
 
@@ -84,7 +97,8 @@ def _with_name(posts: DataFrame) -> DataFrame:
 
 def _key(name: Column) -> Column:
     spelled = F.replace(fold(name), F.lit("&"), F.lit(" and "))
-    legal_forms = rf"(?:{NON_WORD_CHAR}+(?:{'|'.join(LEGAL_FORMS)}))+\.?\z"
+    legal_form = rf"{NON_WORD_CHAR}++(?:{'|'.join(LEGAL_FORMS)})(?!{WORD_CHAR})"
+    legal_forms = rf"(?<!{NON_WORD_CHAR})(?:{legal_form})++\.?\z"
     return F.regexp_replace(spelled, f"^the |{legal_forms}|{NON_WORD_CHAR}", "")
 
 
@@ -137,18 +151,35 @@ def _employers(named: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _typo_links(clues: DataFrame) -> DataFrame:
-    # Agencies and job boards serve many employers, so sharing one proves nothing.
-    names = clues.groupBy("clue").count()
-    telling = names.where(F.col("count").between(2, MAX_EMPLOYERS_PER_AUTHOR))
-    key = F.col("key")
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(key) + 1), lambda at: F.overlay(key, F.lit(""), at, F.lit(1))
+    """Pairs of keys that typing slips connect under one clue, unless that clue is an agency."""
+    sizes = materialize(clues.groupBy("clue").count().where("count > 1"))
+    nodes = look_up(clues, sizes, "clue", ["key"]).withColumn("node", F.xxhash64("clue", "key"))
+    variants = materialize(_variants(nodes))
+    meetings = variants.groupBy("variant").agg(
+        F.min("node").alias("least"), F.max("node").alias("greatest")
     )
-    groups = (
-        look_up(clues, telling, "clue", spread_by=["key"])
-        .select("key", "clue", F.explode(shortened).alias("variant"))
-        .groupBy("clue", "variant")
-        .agg(F.collect_set("key").alias("keys"))
-        .where(F.size("keys") > 1)
-    )
-    return groups.select(F.array_min("keys").alias("least"), F.explode("keys").alias("key"))
+    links = look_up(variants, materialize(meetings.where("least < greatest")), "variant", ["node"])
+    merged = nodes.join(connected_components(links.select("node", "least")), "node")
+    leaders = nodes.select(F.col("node").alias("component"), F.col("key").alias("least"))
+    merged = materialize(look_up(merged, leaders, "component", ["node"]))
+    # Agencies and job boards serve many employers, so sharing one proves nothing.
+    clusters = merged.groupBy("clue", "count").agg(F.count("*").alias("merged"))
+    telling = clusters.where(F.col("count") - F.col("merged") <= MAX_EMPLOYERS_PER_AUTHOR)
+    return look_up(merged, materialize(telling), "clue", ["key"]).select("key", "least")
+
+
+def _variants(nodes: DataFrame) -> DataFrame:
+    """A hash of each node's clue and key, whole and without each letter, in linear time.
+
+    The hash combines every letter with its place. Letters after the one left out move up by one.
+    """
+
+    def hashed(place: Column) -> Column:
+        return F.when(F.col("letter") != " ", F.xxhash64("clue", place, "letter")).otherwise(0)
+
+    kept, moved = hashed(F.col("place")), hashed(F.col("place") - 1)
+    whole = Window.partitionBy("node")
+    so_far = F.bit_xor(kept.bitwiseXOR(moved)).over(whole.orderBy("place"))
+    variant = so_far.bitwiseXOR(kept).bitwiseXOR(F.bit_xor(moved).over(whole)).alias("variant")
+    letters = F.posexplode(F.split(F.concat("key", F.lit(" ")), "")).alias("place", "letter")
+    return nodes.repartition("node").select("node", "clue", letters).select("node", variant)

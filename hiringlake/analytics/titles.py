@@ -2,15 +2,16 @@
 
 A title is first reduced to the words that say what the job is: "Sr. Back-end Developers (Team X)"
 becomes "backend engineer". Titles with the same words in any order are one role. The data then
-decides the rest: a rare role joins the common one that has the same words but one, and every role
+decides the rest: a role joins a far more common one that has the same words but one, and every role
 is named after its most used wording.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiringlake.functions.expressions import constant, first_match, let
+from hiringlake.functions.expressions import constant, first_match, let, or_empty
 from hiringlake.functions.text import WORD_CHAR, fold
+from hiringlake.operators.graph import find_roots
 from hiringlake.operators.joins import look_up
 from hiringlake.session import materialize
 
@@ -21,8 +22,8 @@ OCCUPATIONS = (
     "owner researcher scientist specialist writer"
 ).split()
 
-# Words that give a level and not a job, from the highest level down.
-LEVEL_WORDS = ("principal", "staff", "lead", "senior", "mid", "junior", "intern")
+# From the highest level down. "Manager" is one only beside another occupation.
+LEVELS = ("principal", "staff", "lead", "manager", "senior", "mid", "junior", "intern")
 
 FILLER_WORDS = (
     "a an and contract for founding hybrid i ii iii iv level of onsite or remote the"
@@ -56,10 +57,12 @@ JOB_WORDS = [
 ACRONYMS = ("ai", "api", "qa", "ui", "ux")
 
 
-def canonical_roles(posts: DataFrame, min_posts: int = 5) -> DataFrame:
+def canonical_roles(posts: DataFrame, rare_share: float = 0.2) -> DataFrame:
     """Each distinct ``role`` of silver posts with its ``canonical_role``, ``level`` and ``posts``.
 
-    Header segments that name no occupation, such as links, fall under "Other".
+    A role joins a broader one if it has at most ``rare_share`` of that one's posts, so the mapping
+    does not depend on the amount of data. Header segments that name no occupation, such as links,
+    fall under "Other".
     """
     titles = (
         posts.select(F.explode(F.array_distinct("roles")).alias("role"))
@@ -72,40 +75,42 @@ def canonical_roles(posts: DataFrame, min_posts: int = 5) -> DataFrame:
         titles.select(
             "role",
             "posts",
-            _level(F.flatten("parts")).alias("level"),
+            _level(F.flatten("parts"), F.col("core")).alias("level"),
             F.array_join(F.transform("core", _capitalized), " ").alias("wording"),
             F.sort_array("core").alias("words"),
         )
     )
-    names = _role_names(titles.dropna(subset="words"), min_posts)
+    names = _role_names(titles.dropna(subset="words"), rare_share)
     return look_up(titles, names, "words", ["role"], "left").select(
         "role", F.coalesce("name", F.lit(NOT_A_TITLE)).alias("canonical_role"), "level", "posts"
     )
 
 
-def _role_names(titles: DataFrame, min_posts: int) -> DataFrame:
+def _role_names(titles: DataFrame, rare_share: float) -> DataFrame:
     """The canonical ``name`` for each set of ``words``."""
     roles = materialize(
         titles.groupBy("words", F.col("wording").alias("name"))
         .agg(F.sum("posts").alias("posts"))
         .groupBy("words")
-        .agg(_most_used_name().alias("name"), F.sum("posts").alias("posts"))
+        .agg(_most_used("name").alias("name"), F.sum("posts").alias("posts"))
     )
-    is_common = F.col("posts") >= min_posts
     shorter = F.transform("words", lambda word: F.array_remove("words", word))
     broader = (
-        roles.where(~is_common & (F.size("words") > 2))
-        .select(F.col("words").alias("rare"), F.explode(shorter).alias("words"))
-        .transform(look_up, roles.where(is_common), "words", spread_by=["rare"])
-        .groupBy(F.col("rare").alias("words"))
-        .agg(_most_used_name().alias("broader"))
+        roles.where(F.size("words") > 2)
+        .select(F.struct("words", "posts").alias("rare"), F.explode(shorter).alias("words"))
+        .transform(look_up, roles, "words", spread_by=["rare"])
+        .where(F.col("rare.posts") / F.col("posts") <= rare_share)
+        .groupBy(F.col("rare.words").alias("node"))
+        .agg(_most_used("words").alias("parent"))
     )
-    names = roles.join(broader, "words", "left")
-    return materialize(names.select("words", F.coalesce("broader", "name").alias("name")))
+    nodes = roles.select(F.col("words").alias("node")).join(broader, "node", "left")
+    roots = find_roots(nodes.withColumn("is_root", F.col("parent").isNull()))
+    named = look_up(roots, roles.withColumnRenamed("words", "root"), "root", ["node"])
+    return materialize(named.select(F.col("node").alias("words"), "name"))
 
 
-def _most_used_name() -> Column:
-    return F.min(F.struct(-F.col("posts"), "name"))["name"]
+def _most_used(column: str) -> Column:
+    return F.min(F.struct(-F.col("posts"), column))[column]
 
 
 def _parts(title: Column) -> Column:
@@ -126,15 +131,17 @@ def _core(parts: Column) -> Column:
     """The words of the part that names the job best; null if no part names one.
 
     In "Tech Lead, Mobile Engineer" that is the second part, and in "Product Manager, Maps" the
-    first. "Lead" is a level unless it is the only occupation there is.
+    first. "Lead" and "Manager" are levels unless there is no other occupation.
     """
     crafts = F.lit([word for word in OCCUPATIONS if word != "lead"])
 
     def essentials(words: Column) -> Column:
-        kept = F.array_except(words, F.lit([*LEVEL_WORDS, *FILLER_WORDS]))
+        managed = F.array_except(words, F.array_remove(F.lit([*LEVELS, *FILLER_WORDS]), "manager"))
+        kept = F.array_remove(managed, "manager")
         return first_match(
             [
-                (F.arrays_overlap(words, crafts), kept),
+                (F.arrays_overlap(kept, crafts), kept),
+                (F.array_contains(words, "manager"), managed),
                 (F.array_contains(words, "lead"), F.array_append(kept, "lead")),
             ]
         )
@@ -147,8 +154,14 @@ def _core(parts: Column) -> Column:
     return let(F.array_compact(F.transform(parts, essentials)), best)
 
 
-def _level(words: Column) -> Column:
-    return first_match((F.array_contains(words, level), level.title()) for level in LEVEL_WORDS)
+def _level(words: Column, core: Column) -> Column:
+    """The highest level named. The "Manager" of a "Product Manager" is the job and no level."""
+    managers = F.size(words) - F.size(F.array_remove(words, "manager"))
+    is_manager = managers > F.array_contains(or_empty(core), "manager").cast("int")
+    return first_match(
+        (is_manager if level == "manager" else F.array_contains(words, level), level.title())
+        for level in LEVELS
+    )
 
 
 def _capitalized(word: Column) -> Column:

@@ -1,16 +1,18 @@
 """The terms that describe a post to a model, and their vectors."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.functions.expressions import or_empty
 from hiringlake.functions.text import before, tokens
 
-# Bounds the size of a model, and so of what every training step sends to and from the executors.
-VOCABULARY_SIZE = 2**16
-_MIN_POSTS_PER_TERM = 3
-# Every post has this term, so that even the smallest training set has a vocabulary.
+# Every term is hashed to one of these, which bounds a model's size without dropping any term.
+SLOTS = 2**18
+# Solvers get this as their most steps, so that only their tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1
+# Every post has this term, so that even the smallest training set has a feature.
 _ANY_POST = "*"
 
 
@@ -34,15 +36,16 @@ def profile_terms() -> Column:
     )
 
 
-def vectorizer(posts: int) -> CountVectorizer:
-    """Turns ``terms`` into ``features`` of zeros and ones, for a training set of this size."""
-    return CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        binary=True,
-        vocabSize=VOCABULARY_SIZE,
-        minDF=min(_MIN_POSTS_PER_TERM, posts),
-    )
+def fit_vectorizer(examples: DataFrame) -> PipelineModel:
+    """Turns ``terms`` into ``features`` of zeros and ones.
+
+    A slot that no example uses could not get a weight, so the solver is spared those. Beside one
+    example without terms, they are the only slots that do not vary.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="slots", binary=True, numFeatures=SLOTS)
+    used = VarianceThresholdSelector(featuresCol="slots", outputCol="features")
+    blank = examples.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"))
+    return Pipeline(stages=[hashing, used]).fit(examples.select("terms").union(blank))
 
 
 def _terms(**lists: Column) -> Column:

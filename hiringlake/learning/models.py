@@ -1,5 +1,6 @@
 """Models that learn one value per post: a label from its text, or its pay from its profile."""
 
+import logging
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from hiringlake.learning import features
 from hiringlake.session import materialize
 
+log = logging.getLogger(__name__)
+
 _MIN_POSTS_PER_TASK = 1_500
 
 
@@ -32,10 +35,10 @@ class PostModel(ABC):
         count = examples.count()
         if not count:
             return cls(None)
-        vectors = features.vectorizer(count).fit(examples)
         # Every step of a solver is a job, which nearly empty tasks would only slow down.
         examples = examples.coalesce(1 + count // _MIN_POSTS_PER_TASK)
-        return cls(PipelineModel([vectors, *cls.fit(vectors.transform(examples))]))
+        vectors = features.fit_vectorizer(examples)
+        return cls(PipelineModel([*vectors.stages, *cls.fit(vectors.transform(examples))]))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -94,8 +97,13 @@ class LabelModel(PostModel):
     def fit(examples: DataFrame) -> list[Transformer]:
         classes = StringIndexer(inputCol="target", outputCol="class").fit(examples)
         regression = LogisticRegression(
-            labelCol="class", maxIter=12, regParam=0.03, elasticNetParam=0.5
+            labelCol="class",
+            regParam=0.03,
+            elasticNetParam=0.5,
+            tol=1e-3,
+            maxIter=features.UNTIL_CONVERGED,
         ).fit(classes.transform(examples))
+        log.info("The classifier converged in %d steps.", regression.summary.totalIterations)
         regression.setRawPredictionCol("").setProbabilityCol("")
         names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
         return [regression, names]
@@ -121,9 +129,14 @@ class PayModel(PostModel):
         # Spark divides the penalty by the target's spread; this makes it worth three posts.
         penalty = examples.agg(3 * F.stddev_pop("target") / F.count("*")).first()[0]
         regression = LinearRegression(
-            labelCol="target", predictionCol="predicted", regParam=penalty, standardization=False
-        )
-        return [regression.fit(examples)]
+            labelCol="target",
+            predictionCol="predicted",
+            regParam=penalty,
+            standardization=False,
+            maxIter=features.UNTIL_CONVERGED,
+        ).fit(examples)
+        log.info("The regression converged in %d steps.", regression.summary.totalIterations)
+        return [regression]
 
     @staticmethod
     def constant_guess() -> Column:

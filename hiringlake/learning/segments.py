@@ -1,14 +1,19 @@
 """Segments of the job market: groups of posts with similar technologies."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.analytics.demand import each_tech_and_total
+from hiringlake.learning.features import UNTIL_CONVERGED
 from hiringlake.operators.ranking import top_per_group
 from hiringlake.session import materialize
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 8
 
 
@@ -19,14 +24,17 @@ def with_segment(posts: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> D
     """
     tagged = posts.where(F.size("tech_stack") > 0)
     stacks = materialize(tagged.groupBy("tech_stack").count())
-    if stacks.isEmpty():
+    techs = stacks.select(F.explode("tech_stack")).distinct().count()
+    if not techs:
         return tagged.withColumn("segment", F.lit(0))
-    vectors = CountVectorizer(inputCol="tech_stack", outputCol="features").fit(stacks)
+    counter = CountVectorizer(inputCol="tech_stack", outputCol="features", vocabSize=techs)
+    vectors = counter.fit(stacks)
     # Unlike the block solver, the row solver copes with fewer stacks than segments.
     k_means = KMeans(
         k=segments, seed=seed, solver="row", weightCol="count", predictionCol="segment"
     )
-    model = k_means.fit(vectors.transform(stacks))
+    model = k_means.setMaxIter(UNTIL_CONVERGED).fit(vectors.transform(stacks))
+    log.info("The segments converged in %d steps.", model.summary.numIter)
     return model.transform(vectors.transform(tagged)).drop("features")
 
 

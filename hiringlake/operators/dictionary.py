@@ -11,6 +11,7 @@ from enum import Enum
 from functools import cache, cached_property
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +98,7 @@ class Dictionary:
     def mentions(self, posts: DataFrame) -> DataFrame:
         """One row per post (with an ``id``) and match, for a table or a stream."""
         # Joining directly saves regrouping by post, but puts the text on the row of every token.
-        # That costs nothing under a broadcast, and a stream has no other way.
+        # That costs nothing under a broadcast, and it keeps a stream out of Python.
         if self.needs_shuffle and (posts.isStreaming or fits_broadcast(self._table)):
             pairs = self._pair_on_anchors(posts, spread_by="id")
         else:
@@ -109,7 +110,9 @@ class Dictionary:
 
     def with_candidates(self, posts: DataFrame) -> DataFrame:
         """Add ``candidates``: the aliases whose anchor is a token of the post. Never null."""
-        return self._join(posts) if self.needs_shuffle else self._probe(posts)
+        if not self.needs_shuffle:
+            return self._probe(posts)
+        return self._join_stream(posts) if posts.isStreaming else self._join(posts)
 
     @cached_property
     def _table(self) -> DataFrame:
@@ -148,9 +151,23 @@ class Dictionary:
         candidates = F.coalesce("candidates", constant([], _CANDIDATES)).alias("candidates")
         return numbered.join(per_post, "_row", "left").select(*posts.columns, candidates)
 
-    def _pair_on_anchors(self, posts: DataFrame, spread_by: str) -> DataFrame:
+    def _join_stream(self, posts: DataFrame) -> DataFrame:
+        """Like :meth:`_join`. On a stream an aggregation keeps state; a grouped map does not."""
+
+        def gather(pairs: pa.Table) -> pa.Table:
+            found = pairs["candidate"].combine_chunks().drop_null()
+            candidates = pa.ListArray.from_arrays([0, len(found)], found)
+            return pa.table({"post": pairs["post"].drop_null()[:1], "candidates": candidates})
+
+        pairs = self._pair_on_anchors(posts.withColumn("_row", F.uuid()), "_row", "left")
+        post = F.when(F.col("anchor") == _NO_ANCHOR, F.struct(*posts.columns)).alias("post")
+        pairs = pairs.select("_row", post, "candidate")
+        schema = pairs.select("post", F.array("candidate").alias("candidates")).schema
+        return pairs.groupBy("_row").applyInArrow(gather, schema).select("post.*", "candidates")
+
+    def _pair_on_anchors(self, posts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         post_tokens = posts.withColumn("anchor", F.explode(F.array_distinct(_post_tokens())))
-        return look_up(post_tokens, self._table, "anchor", [spread_by])
+        return look_up(post_tokens, self._table, "anchor", [spread_by], how)
 
 
 def _longest_token(alias: Column) -> Column:

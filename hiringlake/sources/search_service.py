@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiringlake.operators import search
-from hiringlake.operators.threads import HIRING_ACCOUNT
+from hiringlake.operators.threads import HIRING_ACCOUNT, hiring_threads
 from hiringlake.session import materialize
 from hiringlake.sources.remote import call_per_row
 
@@ -64,15 +64,25 @@ def http_pages(url: str, timeout: float = 10) -> PageSource:
 def http_stories(
     spark: SparkSession, url: str, account: str = HIRING_ACCOUNT, timeout: float = 10
 ) -> DataFrame:
-    """The newest stories of one account, in the shape of ``story_hits``. This is a single page."""
-    query = urllib.parse.urlencode({"tags": f"story,author_{account}"})
-    with urllib.request.urlopen(f"{url}?{query}", None, timeout) as got:
-        body = got.read().decode()
-    response = spark.range(1).select(F.lit(200).alias("http_status"), F.lit(body).alias("body"))
-    parsed = materialize(search.parse_responses(response))
-    if problem := parsed.first()["problem"]:
-        raise ValueError(f"The story listing is unusable: {problem}.")
-    return search.flatten_hits(parsed).select("object_id", "author", "title", "created_at")
+    """An account's newest stories in the shape of ``story_hits``, back to a hiring thread.
+
+    The listing is read page by page until one holds such a thread or the listing ends.
+    """
+    pages = []
+    while True:
+        query = urllib.parse.urlencode({"tags": f"story,author_{account}", "page": len(pages)})
+        with urllib.request.urlopen(f"{url}?{query}", None, timeout) as got:
+            body = got.read().decode()
+        response = spark.range(1).select(F.lit(200).alias("http_status"), F.lit(body).alias("body"))
+        parsed = materialize(search.parse_responses(response))
+        problem, page_count = parsed.select("problem", "page_count").first()
+        if problem:
+            raise ValueError(f"Page {len(pages)} of the story listing is unusable: {problem}.")
+        stories = search.flatten_hits(parsed).select("object_id", "author", "title", "created_at")
+        pages.append(stories)
+        is_last = len(pages) >= (page_count or 0) or stories.isEmpty()
+        if is_last or not hiring_threads(stories, account).isEmpty():
+            return reduce(DataFrame.union, pages)
 
 
 def _fetch_wave(wanted: DataFrame, source: PageSource, wave: int, concurrency: int) -> DataFrame:

@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from hiringlake.operators.replies import parse_replies
+from hiringlake.operators.threads import HIRING_ACCOUNT, HIRING_TITLE
 from hiringlake.plans.model_extraction import extract_with_model
 from hiringlake.plans.scans import read_search_hits, read_thread_pages
 from hiringlake.sources.model import LiveModel, chat_endpoint
@@ -89,6 +90,16 @@ def test_search_requests(spark):
         http_stories(spark, "https://search.example")
 
 
+def test_the_story_listing_is_read_until_a_hiring_thread(spark):
+    def page(title):
+        hits = [{"objectID": title[:3], "author": HIRING_ACCOUNT, "title": title}]
+        return io.BytesIO(json.dumps({"hits": hits, "nbPages": 9}).encode())
+
+    with mock.patch("urllib.request.urlopen", side_effect=map(page, ["One", HIRING_TITLE, "Old"])):
+        stories = http_stories(spark, "https://search.example")
+    assert rows_of(stories, "object_id") == [("Ask",), ("One",)]
+
+
 def test_live_paging_retries_follows_growth_and_gives_up(spark, folder, tmp_path):
     def service(thread, checkpoint, page, hits_per_page):
         asked = tmp_path / f"{thread}-{page}"

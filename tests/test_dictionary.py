@@ -91,3 +91,14 @@ def test_a_file_is_published_in_its_order_and_a_broken_one_is_not(lake, folder,
         with pytest.raises(ValueError, match="not one JSON array"):
             publish(broken)
     assert rows_of(lake.alias_map.read(), "alias", "standard_name") == [("go", "A")]
+
+
+def test_a_stream_is_tagged_with_a_dictionary_of_any_size(spark, tmp_path, either_size):
+    rows = [("1", "go and react native"), ("1", "go and react native"), ("2", "none"), (None, None)]
+    source, progress, target = (str(tmp_path / name) for name in ("in", "progress", "out"))
+    posts = table(spark, "id string, text_clean string", rows)
+    posts.write.parquet(source)
+    tagged = dictionary(spark).tag(spark.readStream.schema(posts.schema).parquet(source))
+    writer = tagged.writeStream.trigger(availableNow=True)
+    writer.start(target, checkpointLocation=progress).awaitTermination()
+    assert rows_of(spark.read.parquet(target)) == rows_of(dictionary(spark).tag(posts))
