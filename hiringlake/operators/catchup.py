@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiringlake.functions.expressions import first_match
-from hiringlake.functions.times import checkpoint_epoch, midnight_epoch, utc_date
+from hiringlake.functions.times import checkpoint_epoch, known_epoch, midnight_epoch, utc_date
 from hiringlake.operators.job_posts import as_posts, top_level_comments
 from hiringlake.session import materialize, write_through
 
@@ -40,8 +40,13 @@ def landed_posts(
     hits: DataFrame, threads: DataFrame, stored: DataFrame, first: date, last: date
 ) -> DataFrame:
     """The job posts that the runs land, each with its ``run_date``, from ``stored`` checkpoints."""
-    periods = materialize(serving_periods(threads, first, last))
-    comments = top_level_comments(hits, periods).withColumn("run_date", _first_run_to_see())
+    periods = serving_periods(threads, first, last).join(stored, "thread_id", "left")
+    # No run of a thread starts from an earlier checkpoint than its first run does.
+    periods = periods.withColumn("earliest", _initial_checkpoint("first_run")).drop("checkpoint")
+    seen = hits.where(F.col("seen_at") < F.timestamp_seconds(midnight_epoch(F.lit(last))))
+    comments = top_level_comments(seen, materialize(periods))
+    comments = comments.where(known_epoch(F.col("created_at_i")) > F.col("earliest"))
+    comments = comments.withColumn("run_date", _first_run_to_see())
     posts = as_posts(comments.where(F.col("run_date").isNotNull())).select(
         "run_date", "thread_id", "id", "author", "text", "created_at", "posted_epoch"
     )
@@ -77,6 +82,11 @@ def _first_run_to_see() -> Column:
     return F.when(run_date <= F.col("last_run"), run_date)
 
 
+def _initial_checkpoint(day: str) -> Column:
+    """Where a run on ``day`` starts from, until the first post of its thread has landed."""
+    return F.coalesce(checkpoint_epoch(F.col("checkpoint")), midnight_epoch(F.trunc(day, "month")))
+
+
 def _with_verdict(posts: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``lands``: whether a post is past the checkpoint that its run starts from."""
     earlier_runs = (
@@ -84,10 +94,6 @@ def _with_verdict(posts: DataFrame, stored: DataFrame) -> DataFrame:
         .orderBy("run_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Until a thread's first post lands, its runs start from this value.
-    initial = F.coalesce(
-        checkpoint_epoch(F.col("checkpoint")), midnight_epoch(F.trunc("run_date", "month"))
-    )
     has_landed = F.bool_or(F.col("newest") > F.col("initial")).over(earlier_runs)
     start = F.when(has_landed, F.max("newest").over(earlier_runs)).otherwise(F.col("initial"))
     runs = (
@@ -95,7 +101,7 @@ def _with_verdict(posts: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("thread_id", "run_date")
         .agg(F.max("posted_epoch").alias("newest"))
         .join(stored, "thread_id", "left")
-        .withColumn("initial", initial)
+        .withColumn("initial", _initial_checkpoint("run_date"))
         .select("run_date", start.alias("start"))
     )
     lands = F.coalesce(F.col("posted_epoch") > F.col("start"), F.lit(False))
