@@ -1,8 +1,8 @@
 """Jobs that land job posts in bronze.
 
 Posts are written before the checkpoint that covers them, so a stop cannot lose any. To keep the
-retry from doubling them, a run notes which batch it is about to write. A run that starts from the
-same checkpoint finds the note and replaces that batch, whatever its own clock says.
+retry from doubling them, a run notes what it is about to write, under the version of the
+checkpoints that it started from. The next run, daily or catching up, first finishes that work.
 """
 
 import logging
@@ -77,13 +77,21 @@ def ingest_latest_thread(
     checkpoints: VersionedTable,
     as_of: datetime,
 ) -> Landing:
-    """The daily ingest: land the latest hiring thread's new posts and advance its checkpoint."""
+    """The daily ingest: land the latest hiring thread's new posts and advance its checkpoint.
+
+    With nothing new, it returns what it finished for a stopped run, so later jobs still follow.
+    """
+    finished = _finish_daily_run(bronze, checkpoints)
+    if stopped := _stopped_catch_up(checkpoints):
+        if not isinstance(hits, DataFrame):
+            raise ValueError(f"First finish the catch-up from {stopped[0]} to {stopped[1]}.")
+        finished = catch_up(stories, hits, bronze, checkpoints, *stopped[:2])
     stored = checkpoints.read()
     resolved = resolve_checkpoints(latest_thread(hiring_threads(stories)), stored, as_utc(as_of))
     thread = resolved.withColumn("story_id", story_number(F.col("thread_id"))).first()
     if thread is None or thread["story_id"] is None:
         log.info("There is no hiring thread to ingest.")
-        return Landing()
+        return finished
 
     # As constants, the thread and its checkpoint reach the scan and skip nearly all row groups.
     comments = (hits if isinstance(hits, DataFrame) else hits(resolved)).where(
@@ -96,10 +104,9 @@ def ingest_latest_thread(
     count = posts.count()
     if not count:
         log.info("Thread %s has no new posts.", thread["thread_id"])
-        return Landing()
+        return finished
 
-    start = f"thread-{thread['thread_id']}-after-{thread['checkpoint_epoch']}"
-    batch = _notes(checkpoints).remember(start, _unused_batch_name(bronze, as_of))
+    batch = _note(checkpoints, _unused_batch_name(bronze, as_of))
     bronze.land(posts, batch)
     checkpoints.publish(merge_checkpoints(stored, high_water_marks(posts)))
     log.info("Landed %d posts of thread %s in %s.", count, thread["thread_id"], batch)
@@ -113,32 +120,32 @@ def catch_up(
     checkpoints: VersionedTable,
     first: date,
     last: date,
-) -> bool:
+) -> Landing:
     """Land what daily runs at midnight from ``first`` to ``last`` would, one batch per date.
 
-    If an earlier catch-up stopped halfway, its dates are finished too. Returns whether anything was
-    landed.
+    If an earlier catch-up stopped halfway, its dates are finished too.
     """
+    finished = _finish_daily_run(bronze, checkpoints)
     stored, version = checkpoints.read(), checkpoints.version()
-    note = f"catch-up-from-version-{version}"
     landed_until = max(filter(None, bronze.dates()), default=date.min)
-    if unfinished := _notes(checkpoints).recall(note):
-        noted_first, noted_last, landed_until = map(date.fromisoformat, unfinished.split())
+    if stopped := _stopped_catch_up(checkpoints):
+        noted_first, noted_last, landed_until = stopped
         first, last = min(first, noted_first), max(last, noted_last)
 
     posts = catchup.landed_posts(hits, hiring_threads(stories), stored, first, last)
     marks = materialize(high_water_marks(posts))
-    if marks.isEmpty():
+    (count,) = marks.agg(F.sum("posts")).first()
+    if not count and not stopped:
         log.info("The runs from %s to %s land nothing.", first, last)
-        return False
+        return finished
 
-    _notes(checkpoints).remember(note, f"{first} {last} {landed_until}")
+    _note(checkpoints, f"{first} {last} {landed_until}")
     # A date that had batches before this run began gets a further one, so that they are kept.
     is_new_date = F.col("run_date") > landed_until.isoformat()
     bronze.land_by_date(posts, F.when(is_new_date, _MIDNIGHT).otherwise(f"{_MIDNIGHT}-{version}"))
     checkpoints.publish(merge_checkpoints(stored, marks))
     log.info("Caught up from %s to %s.", first, last)
-    return True
+    return Landing(posts=count or 0)
 
 
 def load_history(stories: DataFrame, hits: DataFrame, bronze: BronzeFolder, day: date) -> str:
@@ -163,8 +170,29 @@ def advance_checkpoints(
     return merged
 
 
-def _notes(checkpoints: VersionedTable) -> Folder:
-    return checkpoints.folder / "_started"
+def _note(checkpoints: VersionedTable, work: str = "") -> str:
+    """The unfinished work: a daily run's batch or a catch-up's dates. Notes ``work`` if given."""
+    notes, name = checkpoints.folder / "_started", f"from-version-{checkpoints.version()}"
+    if work:
+        notes.put(name, work)
+    return notes.recall(name)
+
+
+def _stopped_catch_up(checkpoints: VersionedTable) -> list[date]:
+    """Its first and last date, and the last date that bronze had before it; empty without one."""
+    note = _note(checkpoints)
+    return [] if note.endswith(".json") else [date.fromisoformat(day) for day in note.split()]
+
+
+def _finish_daily_run(bronze: BronzeFolder, checkpoints: VersionedTable) -> Landing:
+    """Move the checkpoint past a batch that landed just before its run stopped."""
+    batch = _note(checkpoints)
+    if not batch.endswith(".json") or not bronze.has_batch(batch):
+        return Landing()
+    posts = bronze.read_batch(batch, THREAD_KEY)
+    checkpoints.publish(merge_checkpoints(checkpoints.read(), high_water_marks(posts)))
+    log.info("Finished the stopped run that landed %s.", batch)
+    return Landing(batch, posts.count())
 
 
 def _unused_batch_name(bronze: BronzeFolder, moment: datetime) -> str:

@@ -136,6 +136,21 @@ def test_catch_up_stopped_and_restarted(lake, catch_up, restart, completes):
     assert rows_of(lake.checkpoints.read()) == FINAL_CHECKPOINTS
 
 
+def test_a_stopped_daily_run_and_a_catch_up_land_each_post_once(lake, daily, catch_up):
+    with stopped_at(lake.checkpoints, "publish"):
+        daily(HITS[:3])
+    catch_up(FIRST, LAST)
+    assert values_of(lake.bronze.read(), "id") == ["11", "12", "21", "22"]
+
+
+def test_a_daily_run_finishes_a_stopped_catch_up(lake, daily, catch_up):
+    with stopped_at(lake.checkpoints, "publish"):
+        catch_up(FIRST, LAST)
+    assert daily(HITS)
+    assert rows_of(lake.bronze.read(), "id", "run_date") == CAUGHT_UP
+    assert rows_of(lake.checkpoints.read()) == FINAL_CHECKPOINTS
+
+
 def test_catching_up_again_keeps_the_earlier_batches(lake, catch_up):
     catch_up(FIRST, LAST)
     assert not catch_up(FIRST, LAST)
