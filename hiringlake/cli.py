@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,10 @@ from hiringlake.analytics import (
     demand,
     employers,
     identities,
+    model_audit,
+    places,
     quality,
+    resolved,
     sketches,
     stacks,
     titles,
@@ -22,8 +26,9 @@ from hiringlake.analytics import (
 )
 from hiringlake.learning.models import LabelModel, PayModel
 from hiringlake.operators.dictionary import Boundary, Dictionary
+from hiringlake.operators.replies import PROMPT, fill_from_model
 from hiringlake.operators.silver import first_landings
-from hiringlake.plans import dashboard, ingest, layers, model_extraction, scans, training
+from hiringlake.plans import dashboard, erasure, ingest, layers, model_extraction, scans, training
 from hiringlake.plans.activity import summarize_authors
 from hiringlake.plans.current_posts import CurrentPosts
 from hiringlake.queries.catalog import QUERIES
@@ -34,11 +39,14 @@ from hiringlake.sources.dictionary_file import read_dictionary_file
 from hiringlake.sources.folder import Folder
 from hiringlake.sources.lake import Lake
 from hiringlake.sources.model import LiveModel, chat_endpoint
+from hiringlake.sources.starter_dictionary import starter_entries
 from hiringlake.streaming.hits import ThreadProgress, ingest_hits
+from hiringlake.streaming.live import threads_to_gold
 from hiringlake.streaming.refresh import refresh_on_arrival
 from hiringlake.streaming.replies import PostsWithReplies
 from hiringlake.streaming.reposts import DistinctTexts
 from hiringlake.streaming.tech_windows import TechWindows
+from hiringlake.streaming.uploads import Uploads
 
 # The exit status of an ingest that found nothing new, so that a scheduler can skip what follows.
 NOTHING_LANDED = 99
@@ -67,6 +75,17 @@ ANALYSES = {
     "coverage": quality.extraction_coverage,
 }
 
+# Questions about posts and the model's replies, and those that also need the alias map.
+REPLY_ANALYSES = {
+    "places": places.hiring_by_place,
+    "filled-fields": fill_from_model,
+    "ungrounded-values": model_audit.ungrounded_values,
+}
+DICTIONARY_AUDITS = {
+    "rule-agreement": model_audit.rule_agreement,
+    "suggested-aliases": model_audit.suggested_aliases,
+}
+
 
 def optional_date(text: str) -> date | None:
     """A date, or None for the empty text that a scheduler passes when it has none."""
@@ -121,6 +140,10 @@ class Run(argparse.Namespace):
         """The published dictionary under the chosen boundary rule."""
         return self.store.dictionary(Boundary(self.boundary))
 
+    def stories_and_hits(self) -> tuple[DataFrame, DataFrame]:
+        """Both as streams of their arriving files."""
+        return self.raw.stream("story_hits"), self.raw.stream("comment_hits")
+
     def deliver(self, result: DataFrame) -> None:
         """Write a result where ``--output`` says, or show its first rows."""
         if self.output:
@@ -165,10 +188,11 @@ def _import(run: Run) -> None:
         run.store.checkpoints.publish(run.raw.read("thread_checkpoints"))
 
 
-@_command("publish-dictionary", "--lake", file=dict(required=True, help="a JSON array of entries"))
+@_command("publish-dictionary", "--lake", file=dict(help="a JSON array of entries"))
 def _publish_dictionary(run: Run) -> None:
-    """Make a dictionary file the version that silver jobs use."""
-    entries = read_dictionary_file(Folder(run.spark, run.file))
+    """Make a dictionary file, or else the starter dictionary, the version that silver jobs use."""
+    spark = run.spark
+    entries = read_dictionary_file(Folder(spark, run.file)) if run.file else starter_entries(spark)
     layers.publish_dictionary(entries, run.store.alias_map)
 
 
@@ -232,8 +256,8 @@ def _silver(run: Run) -> None:
 
 @_command("gold", "--lake", "--date")
 def _gold(run: Run) -> None:
-    """Build gold from silver."""
-    layers.build_gold(run.store.silver, run.store.gold, run.dates)
+    """Build gold from silver, and the pairs too if the lake has them."""
+    layers.build_derived(run.store.silver, run.store.gold, run.store.gold_pairs, run.dates)
 
 
 @_command("gold-pairs", "--lake", "--date")
@@ -254,43 +278,74 @@ def _merge_delivery(run: Run) -> None:
     touched = layers.merge_delivery(
         files, run.name, lake.bronze, run.dictionary(), lake.silver, lake.quarantine
     )
-    layers.build_gold(lake.silver, lake.gold, touched)
+    layers.build_derived(lake.silver, lake.gold, lake.gold_pairs, touched)
 
 
 @_command("retag", "--lake", "--boundary", "--output")
 def _retag(run: Run) -> None:
     """Bring silver and gold in line with the published dictionary."""
-    run.deliver(layers.retag(run.dictionary(), run.store.silver, run.store.gold))
+    lake = run.store
+    run.deliver(layers.retag(run.dictionary(), lake.silver, lake.gold, lake.gold_pairs))
+
+
+@_command(
+    "erase",
+    *("--lake", "--boundary", "--output"),
+    author=dict(action="append", required=True, help="an account; may be repeated"),
+)
+def _erase(run: Run) -> None:
+    """Remove accounts' posts from bronze, all tables built from it and the model's replies."""
+    run.deliver(erasure.erase_accounts(run.author, run.store, run.dictionary()))
+
+
+@_command(
+    "uploads",
+    *("--lake", "--boundary", "--every", "--output"),
+    folder=dict(required=True, help="where JSON array files are uploaded"),
+)
+def _uploads(run: Run) -> None:
+    """Build silver and gold from new and re-uploaded files, and show what became of each."""
+    uploads, inbox = Uploads(run.store, run.dictionary()), Folder(run.spark, run.folder)
+    if run.every:
+        uploads.watch(inbox, run.every).awaitTermination()
+    uploads.poll(inbox)
+    run.deliver(uploads.ledger())
 
 
 @_command("refresh", "--lake", "--boundary", "--every")
 def _refresh(run: Run) -> None:
     """Rebuild silver and gold for the dates on which bronze files have landed."""
-    lake = run.store
-    refresh_on_arrival(
-        lake.bronze, run.dictionary, lake.silver, lake.gold, lake.streams / "refresh", run.every
-    ).awaitTermination()
+    lake, progress = run.store, run.store.streams / "refresh"
+    stores = lake.bronze, run.dictionary, lake.silver, lake.gold, progress
+    refresh_on_arrival(*stores, run.every, gold_pairs=lake.gold_pairs).awaitTermination()
+
+
+@_command("stream-gold", "--lake", "--tables", "--boundary", "--every")
+def _stream_gold(run: Run) -> None:
+    """Carry arriving threads, posts, edits and deletions through to silver and gold."""
+    stories, hits = run.stories_and_hits()
+    threads_to_gold(stories, hits, run.dictionary(), run.store, run.every).awaitTermination()
 
 
 @_command("stream-ingest", "--lake", "--tables", "--every")
 def _stream_ingest(run: Run) -> None:
     """Land the job posts in arriving files of hits, each version once."""
-    hits, folder = run.raw.stream("comment_hits"), run.store.streams / "ingest"
-    ingest_hits(run.raw.stories(), hits, run.store.bronze, folder, run.every).awaitTermination()
+    folder = run.store.streams / "ingest"
+    ingest_hits(*run.stories_and_hits(), run.store.bronze, folder, run.every).awaitTermination()
 
 
 @_command("stream-threads", "--lake", "--tables", "--every", "--output")
 def _stream_threads(run: Run) -> None:
     """Keep each hiring thread's post count and newest time current."""
     progress = ThreadProgress(run.store.streams / "threads")
-    _follow(run, progress, run.raw.stories(), run.raw.stream("comment_hits"))
+    _follow(run, progress, *run.stories_and_hits())
 
 
 @_command("stream-demand", "--lake", "--tables", "--boundary", "--every", "--output")
 def _stream_demand(run: Run) -> None:
     """Keep rolling seven-day counts of posts per technology current."""
     windows = TechWindows(run.store.streams / "demand")
-    _follow(run, windows, run.raw.stories(), run.raw.stream("comment_hits"), run.dictionary())
+    _follow(run, windows, *run.stories_and_hits(), run.dictionary())
 
 
 @_command("stream-texts", "--lake", "--tables", "--every", "--output")
@@ -324,6 +379,14 @@ def _dashboard(run: Run) -> None:
     _show_page(run, dashboard.dashboard(run.store.gold, run.role))
 
 
+@_command("resolved-report", "--lake", "--role", "--output")
+def _resolved_report(run: Run) -> None:
+    """Report on canonical roles in all their spellings, and export the roles to choose from."""
+    report = resolved.market_report(run.store.silver.read(), run.role)
+    report.roles.write.json((run.store.reports / "canonical_roles").path, mode="overwrite")
+    run.deliver(report.panels)
+
+
 @_command("report", "--lake", "--tables", "--first", "--last", "--boundary", "--role")
 def _report(run: Run) -> None:
     """Run the whole chain from stored hits to the report page."""
@@ -346,14 +409,29 @@ def _analyze(run: Run) -> None:
     url=dict(required=True, help=f"a chat-completions address; the key is ${MODEL_KEY_VARIABLE}"),
     model=dict(required=True, help="the model's name at that address"),
     sample=dict(type=int, help="try only this many posts"),
+    prompt=dict(type=Path, help="a text file with other instructions and examples"),
 )
 def _extract(run: Run) -> None:
-    """Ask a language model for the fields of silver posts."""
+    """Ask a language model about the silver posts that lack a reply, and store its replies."""
     posts = first_landings(run.store.silver.read(run.dates))
     if run.sample is not None:
         posts = model_extraction.trial_sample(posts, run.sample)
     client = LiveModel(chat_endpoint(run.url, run.model, os.environ.get(MODEL_KEY_VARIABLE)))
-    run.deliver(model_extraction.extract_with_model(posts, client))
+    prompt = run.prompt.read_text() if run.prompt else PROMPT
+    run.deliver(model_extraction.work_off_backlog(posts, client, run.store.replies, prompt))
+
+
+@_command(
+    "analyze-replies",
+    *("--lake", "--output"),
+    name=dict(required=True, choices=REPLY_ANALYSES | DICTIONARY_AUDITS),
+)
+def _analyze_replies(run: Run) -> None:
+    """Ask one of the standard questions of silver and the stored replies."""
+    inputs = [first_landings(run.store.silver.read()), run.store.replies.read()]
+    if run.name in DICTIONARY_AUDITS:
+        inputs.append(run.store.alias_map.read())
+    run.deliver((REPLY_ANALYSES | DICTIONARY_AUDITS)[run.name](*inputs))
 
 
 @_command(
@@ -389,7 +467,7 @@ def _score(run: Run) -> None:
 
 @_command("sql", "--lake", "--output", statement=dict(required=True, help="a Spark SQL query"))
 def _sql(run: Run) -> None:
-    """Run SQL over the views bronze, silver, gold and gold_pairs."""
+    """Run SQL over the views bronze, silver, gold, gold_pairs and replies."""
     run.store.register_views()
     run.deliver(run.spark.sql(run.statement))
 

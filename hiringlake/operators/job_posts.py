@@ -49,12 +49,17 @@ def story_number(thread_id: Column) -> Column:
     return F.when(number.cast("string") == thread_id, number)
 
 
+def is_top_level() -> Column:
+    """Whether a hit answers its story directly."""
+    return F.col("parent_id") == F.col("story_id")
+
+
 def top_level_comments(hits: DataFrame, threads: DataFrame) -> DataFrame:
     """The hits that answer one of ``threads`` directly, with the thread's ``thread_id``.
 
     Further columns that a caller has put on the threads, such as a checkpoint, come along.
     """
-    answers = hits.where(F.col("parent_id") == F.col("story_id"))
+    answers = hits.where(is_top_level())
     return look_up(answers, _by_story(threads), "story_id", spread_by=["object_id", "seen_at"])
 
 

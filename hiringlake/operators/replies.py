@@ -8,14 +8,22 @@ from hiringlake.functions.expressions import first_match, or_empty
 from hiringlake.functions.strict_json import parse_object
 from hiringlake.operators.frames import compute_once, last_per_key
 
-INSTRUCTIONS = """\
+# The adverts in the two examples are made up.
+PROMPT = """\
 The user's message is a job advert. Answer with one bare JSON object: no prose and no code fence.
 It has exactly these four keys:
   "roles": a list of strings, the job titles on offer
   "tech_stack": a list of strings, the technologies named
   "location": a string, or null
   "company": a string, or null
-Report only what the advert states, in its own words. Where it is silent, give [] or null."""
+Report only what the advert states, in its own words. Where it is silent, give [] or null.
+
+Advert: Tidewell Ferries | Data Engineer, Analyst | Bergen | We plan sailings with dbt and Kafka.
+Answer: {"roles": ["Data Engineer", "Analyst"], "tech_stack": ["dbt", "Kafka"], \
+"location": "Bergen", "company": "Tidewell Ferries"}
+
+Advert: Our small team, still unannounced, needs its first iOS developer. Good pay, no meetings.
+Answer: {"roles": ["iOS developer"], "tech_stack": ["iOS"], "location": null, "company": null}"""
 
 LIST_FIELDS = ("roles", "tech_stack")
 TEXT_FIELDS = ("location", "company")
@@ -24,15 +32,20 @@ _JSON_STRING = r'"((?:[^"\\]+|\\.)*+"?)'
 _MARK = "_"
 
 
-def model_requests(posts: DataFrame) -> DataFrame:
+def model_requests(posts: DataFrame, prompt: str = PROMPT, *keep: str) -> DataFrame:
     """One chat ``request`` (JSON) per post ``id``: the whole text, at temperature 0."""
 
     def message(role: str, content: Column) -> Column:
         return F.struct(F.lit(role).alias("role"), content.alias("content"))
 
-    messages = F.array(message("system", F.lit(INSTRUCTIONS)), message("user", F.col("text")))
+    messages = F.array(message("system", F.lit(prompt)), message("user", F.col("text")))
     request = F.to_json(F.struct(F.lit(0).alias("temperature"), messages.alias("messages")))
-    return posts.where(F.col("id").isNotNull()).select("id", request.alias("request"))
+    return posts.where(F.col("id").isNotNull()).select("id", request.alias("request"), *keep)
+
+
+def has_failed() -> Column:
+    """Whether a request brought an error or no reply at all."""
+    return F.col("error").isNotNull() | F.col("reply").isNull()
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -56,9 +69,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         written = document[_MARK + name]
         fits &= written.isNull() | _is_string(written)
         values[name] = _unmarked(written)
-    failed = F.col("error").isNotNull() | F.col("reply").isNull()
     status = first_match(
-        [(failed, "failed"), (document.isNull(), "not_json"), (fits, "ok")], "bad_schema"
+        [(has_failed(), "failed"), (document.isNull(), "not_json"), (fits, "ok")], "bad_schema"
     )
 
     parsed = compute_once(replies, "_document", parse_object(marked, schema))

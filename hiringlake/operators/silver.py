@@ -81,8 +81,8 @@ def changed_stacks(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 
 def first_landings(posts: DataFrame) -> DataFrame:
-    """Silver posts with each id only once, for jobs that pay or learn per post."""
-    return one_per_id(posts, ACROSS_DATES)
+    """Silver posts with each id and each text only once, for jobs that pay or learn per post."""
+    return one_per_text(one_per_id(posts, ACROSS_DATES), ACROSS_DATES)
 
 
 def with_month(posts: DataFrame) -> DataFrame:

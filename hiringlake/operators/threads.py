@@ -1,6 +1,6 @@
 """The official hiring threads among a forum's stories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The account that opens the monthly thread, and how its title begins.
@@ -8,12 +8,16 @@ HIRING_ACCOUNT = "whoishiring"
 HIRING_TITLE = "Ask HN: Who is hiring?"
 
 
+def is_hiring_thread(account: str = HIRING_ACCOUNT, title_prefix: str = HIRING_TITLE) -> Column:
+    """Whether a story is an official thread. Case matters."""
+    return (F.col("author") == account) & F.col("title").startswith(title_prefix)
+
+
 def hiring_threads(
     stories: DataFrame, account: str = HIRING_ACCOUNT, title_prefix: str = HIRING_TITLE
 ) -> DataFrame:
-    """``thread_id``, ``title`` and ``created_at`` of the official threads. Case matters."""
-    is_official = (F.col("author") == account) & F.col("title").startswith(title_prefix)
-    return stories.where(is_official).select(
+    """``thread_id``, ``title`` and ``created_at`` of the official threads."""
+    return stories.where(is_hiring_thread(account, title_prefix)).select(
         F.col("object_id").alias("thread_id"), "title", "created_at"
     )
 

@@ -59,5 +59,6 @@ def hits_to_report(
     nothing landed, and it still picks up batches that a stopped run landed and never refined.
     """
     catch_up(stories, hits, lake.bronze, lake.checkpoints, first, last)
-    refresh_on_arrival(lake.bronze, dictionary, lake.silver, lake.gold, lake.streams / "refresh")
+    layers, progress = (lake.bronze, dictionary, lake.silver, lake.gold), lake.streams / "refresh"
+    refresh_on_arrival(*layers, progress, gold_pairs=lake.gold_pairs)
     return dashboard(lake.gold, roles)

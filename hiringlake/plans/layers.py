@@ -22,7 +22,7 @@ from hiringlake.operators.silver import (
     enrich,
 )
 from hiringlake.plans.scans import read_delivery
-from hiringlake.session import EVEN_SCANS, materialize, scoped_settings, unless_set
+from hiringlake.session import EVEN_SCANS, Scratch, materialize, scoped_settings, unless_set
 from hiringlake.sources.bronze import Bronze, BronzeFolder
 from hiringlake.sources.dated import DatedTable, Dates, by_date, distinct_dates, sorted_dates
 from hiringlake.sources.folder import Folder
@@ -59,7 +59,14 @@ def build_silver_dates(
     Repeats are removed within each date, and undated records are left out.
     """
     dates = sorted(filter(None, bronze.dates() if dates is None else dates))
-    return _write_silver(deduplicate(bronze.read(dates), WITHIN_DATE), dictionary, silver, dates)
+    return replace_silver_dates(bronze.read(dates), dictionary, silver, dates)
+
+
+def replace_silver_dates(
+    records: DataFrame, dictionary: Dictionary, silver: DatedTable, dates: list[date | None]
+) -> list[date | None]:
+    """Make ``dates`` of silver what the daily job makes of all their ``records``."""
+    return _write_silver(deduplicate(records, WITHIN_DATE), dictionary, silver, dates)
 
 
 def backfill_silver(
@@ -88,6 +95,15 @@ def build_gold_pairs(
     return _report("gold pairs", dates)
 
 
+def build_derived(
+    silver: DatedTable, gold: DatedTable, gold_pairs: DatedTable | None, dates: Dates | None = None
+) -> None:
+    """Rebuild gold after silver has changed, and the pairs too if they have ever been built."""
+    build_gold(silver, gold, dates)
+    if gold_pairs and gold_pairs.folder.exists():
+        build_gold_pairs(silver, gold_pairs, dates)
+
+
 def merge_delivery(
     files: DataFrame,
     name: str,
@@ -106,18 +122,25 @@ def merge_delivery(
     return build_silver_dates(bronze, dictionary, silver, distinct_dates(delivered))
 
 
-def retag(dictionary: Dictionary, silver: DatedTable, gold: DatedTable) -> DataFrame:
-    """Bring silver and gold in line with a changed dictionary and list the posts affected.
+def retag(
+    dictionary: Dictionary,
+    silver: DatedTable,
+    gold: DatedTable,
+    gold_pairs: DatedTable | None = None,
+) -> DataFrame:
+    """Bring the layers in line with a changed dictionary and list the posts affected.
 
-    Only dates with an affected post are rewritten. Gold goes first: as long as silver has the old
-    tags, a rerun after a stop finds the same work again.
+    Each post is searched once, and only dates with an affected post are rewritten. Silver goes
+    last: as long as it has the old tags, a rerun after a stop finds the same work again.
     """
     spark = silver.folder.spark
-    with scoped_settings(spark, unless_set(spark, EVEN_SCANS)):
+    with scoped_settings(spark, unless_set(spark, EVEN_SCANS)), Scratch() as scratch:
         changes = materialize(changed_stacks(silver.read(), dictionary))
         if dates := distinct_dates(changes):
-            posts = _with_new_stacks(silver.read(dates), changes, dictionary)
+            posts = _with_new_stacks(silver.read(dates), changes, scratch)
             gold.replace(pair_by_position(posts), dates)
+            if gold_pairs and gold_pairs.folder.exists():
+                gold_pairs.replace(pair_each_role(posts), dates)
             silver.replace(posts, dates)
     _report("silver and gold", dates)
     return changes
@@ -139,15 +162,14 @@ def _write_silver(
     return _report("silver", dates)
 
 
-def _with_new_stacks(posts: DataFrame, changes: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Patch in the changes if they are few. Otherwise searching again costs less than a shuffle."""
+def _with_new_stacks(posts: DataFrame, changes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Patch in the changes. If that takes a shuffle, it is done once for all the layers."""
     patches = changes.select(F.struct("run_date", "id"), "tech_stack").toDF("post", "new_stack")
-    if not fits_broadcast(patches):
-        tagged = dictionary.tag(posts)
-        return by_date(tagged) if dictionary.needs_shuffle else tagged
+    is_small = fits_broadcast(patches)
     keyed = posts.withColumn("post", F.struct("run_date", "id"))
-    patched = keyed.join(F.broadcast(patches), "post", "left")
-    return patched.withColumn("tech_stack", F.coalesce("new_stack", "tech_stack"))
+    patched = keyed.join(F.broadcast(patches) if is_small else patches, "post", "left")
+    patched = patched.withColumn("tech_stack", F.coalesce("new_stack", "tech_stack"))
+    return patched if is_small else scratch.write(by_date(patched.select(*posts.columns)))
 
 
 def _report(table: str, dates: list[date | None]) -> list[date | None]:

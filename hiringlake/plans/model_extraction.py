@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiringlake.operators.ranking import top
-from hiringlake.operators.replies import model_requests, parse_replies
+from hiringlake.operators.ranking import number_rows, top
+from hiringlake.operators.replies import (
+    LIST_FIELDS,
+    PROMPT,
+    TEXT_FIELDS,
+    has_failed,
+    latest_replies,
+    model_requests,
+    parse_replies,
+)
+from hiringlake.session import Scratch, write_through
+from hiringlake.sources.logs import ReplyStore
 from hiringlake.sources.model import ModelClient
 
 TRIAL_SIZE = 10
+ATTEMPTS = 2
 
 
 def trial_sample(posts: DataFrame, size: int = TRIAL_SIZE) -> DataFrame:
@@ -15,6 +26,62 @@ def trial_sample(posts: DataFrame, size: int = TRIAL_SIZE) -> DataFrame:
     return top(posts.select("id", "text"), [F.asc_nulls_last("id"), F.asc_nulls_last("text")], size)
 
 
-def extract_with_model(posts: DataFrame, client: ModelClient) -> DataFrame:
+def extract_with_model(posts: DataFrame, client: ModelClient, prompt: str = PROMPT) -> DataFrame:
     """Ask once per post with an id. Each gets a ``status``, and typed fields if that is "ok"."""
-    return parse_replies(client.answer(model_requests(posts)))
+    return parse_replies(client.answer(model_requests(posts, prompt)))
+
+
+def work_off_backlog(
+    posts: DataFrame,
+    client: ModelClient,
+    store: ReplyStore,
+    prompt: str = PROMPT,
+    wave_size: int = 1_000_000,
+) -> DataFrame:
+    """Ask about the posts, which have distinct ids, that lack a reply. A failure is retried once.
+
+    Every reply or failure is stored, about ``wave_size`` at a time, so a stop costs at most one
+    wave and a second run asks nothing. Returns each post's number of replies ``stored_before``, how
+    often it was ``asked``, and the ``status`` and fields of its last reply that did not fail.
+    """
+    with Scratch() as scratch:
+        posts = scratch.write(_with_record(posts.select("id", "text").dropna(subset="id"), store))
+        backlog = posts
+        while size := (backlog := _unanswered(backlog, scratch)).count():
+            waves = -(-size // wave_size)
+            for wave in range(waves):
+                asked = backlog.where(F.pmod(F.xxhash64("id"), F.lit(waves)) == wave)
+                _store(client.answer(model_requests(asked, prompt, "attempt")), store)
+            backlog = _with_record(backlog.select("id", "text"), store)
+
+        counts = _with_record(posts.selectExpr("id", "stored AS stored_before"), store)
+        answers = parse_replies(latest_replies(store.read().where(~has_failed())))
+        return write_through(
+            counts.join(answers.withColumnRenamed("post_id", "id"), "id", "left").select(
+                "id",
+                "stored_before",
+                (F.col("stored") - F.col("stored_before")).alias("asked"),
+                F.coalesce("status", F.lit("failed")).alias("status"),
+                *LIST_FIELDS,
+                *TEXT_FIELDS,
+            )
+        )
+
+
+def _with_record(posts: DataFrame, store: ReplyStore) -> DataFrame:
+    """Add how many replies are ``stored`` about each post, and how many of them ``failed``."""
+    replies = store.read().groupBy(F.col("post_id").alias("id"))
+    record = replies.agg(F.count("*").alias("stored"), F.count_if(has_failed()).alias("failed"))
+    return posts.join(record, "id", "left").fillna(0, ["stored", "failed"])
+
+
+def _unanswered(posts: DataFrame, scratch: Scratch) -> DataFrame:
+    is_open = (F.col("failed") == F.col("stored")) & (F.col("stored") < ATTEMPTS)
+    return scratch.write(posts.where(is_open).selectExpr("id", "text", "stored + 1 AS attempt"))
+
+
+def _store(answers: DataFrame, store: ReplyStore) -> None:
+    (last_id,) = store.read().agg(F.max("request_id")).first()
+    numbered = number_rows(answers, [F.asc("id")]).withColumnRenamed("id", "post_id")
+    request_id = F.col("position") + (last_id or 0)
+    store.append(numbered.withColumns({"request_id": request_id, "replied_at": F.now()}))

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiringlake.analytics import employers, identities
+from hiringlake.analytics import employers, identities, resolved
 from hiringlake.queries.inputs import Inputs
 from hiringlake.session import write_through
+from hiringlake.session import write_through
+
+CANONICAL_ROLES = ("Backend Engineer", "Product Manager")
 
 
 def company_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,3 +41,16 @@ def employer_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resolve_company_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every company value with the one employer that it stands for."""
     return identities.resolve_companies(Inputs(spark, sf_dir).daily_posts())
+
+
+def resolved_market_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report for two canonical roles in all their spellings, counting each employer once."""
+    posts = write_through(Inputs(spark, sf_dir).daily_posts(tagged=True))
+    return resolved.market_report(posts, CANONICAL_ROLES).panels
+
+
+def resolution_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision and recall of raw companies, resolved employers and canonical roles."""
+    inputs = Inputs(spark, sf_dir)
+    posts = write_through(inputs.distinct_posts())
+    return resolved.resolution_scores(posts, inputs.read("identity_labels"))

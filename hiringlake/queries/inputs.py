@@ -1,7 +1,7 @@
 """The inputs that queries share, derived from the raw tables without storing a layer."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from hiringlake.sources.tables import RawTables
 AS_OF = datetime(2026, 1, 19)
 FIRST_DAY = date(2024, 8, 1)
 SILVER_DAY = date(2026, 1, 3)
+AROUND_SILVER_DAY = [SILVER_DAY + timedelta(days) for days in (-1, 0, 1)]
 
 
 class Inputs(RawTables):

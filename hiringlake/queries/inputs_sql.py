@@ -120,13 +120,16 @@ def tagged(source: str, entries: str = "tech_aliases", by_token: bool = False) -
     ) USING (text)"""
 
 
-def silver(records: str, per_date: bool) -> str:
-    """The tables ``by_id``, ``by_text``, ``described`` and ``posts`` for dated bronze records."""
+def silver(records: str, per_date: bool, last: str = "author") -> str:
+    """The tables ``by_id``, ``by_text``, ``described`` and ``posts`` for dated bronze records.
+
+    The columns ``last`` break the remaining ties.
+    """
     scope = ", run_date" if per_date else ""
-    order = "ORDER BY run_date, created_at, id, text, author"
+    order = f"ORDER BY run_date, created_at, id, text, {last}"
     return f"""
 by_id AS (
-    SELECT run_date, id, author, text, created_at FROM {records} WHERE text IS NOT NULL
+    SELECT run_date, id, {last}, text, created_at FROM {records} WHERE text IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id{scope} {order}) = 1),
 by_text AS (FROM by_id QUALIFY row_number() OVER (PARTITION BY text{scope} {order}) = 1),
 described AS (

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiringlake.operators import gold, silver
 from hiringlake.operators.dictionary import Dictionary
-from hiringlake.plans import layers
-from hiringlake.queries.inputs import SILVER_DAY, Inputs, flat
+from hiringlake.plans import erasure, layers
+from hiringlake.queries.inputs import AROUND_SILVER_DAY, SILVER_DAY, Inputs, flat
 from hiringlake.sources.dated import on_dates
 from hiringlake.sources.lake import Lake
 
+ERASED_AUTHORS = ("talent_skupimbol", "marsabyel_hq")
+
 
 def run_date_from_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's landing date, from the name of its file."""
@@ -57,11 +59,11 @@ def flatten_roles_tech(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_for_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver as the daily job writes it from one date's JSON batches."""
+    """Silver as the daily job writes it from one date's JSON batches, among those of others."""
     inputs, lake = Inputs(spark, sf_dir), Lake.scratch(spark)
-    layers.import_records(inputs.bronze().read([SILVER_DAY]), lake.bronze)
-    dates = layers.build_silver(lake.bronze, inputs.dictionary(), lake.silver, SILVER_DAY)
-    return flat(lake.silver.read(dates))
+    layers.import_records(inputs.bronze().read(AROUND_SILVER_DAY), lake.bronze)
+    layers.build_silver(lake.bronze, inputs.dictionary(), lake.silver, SILVER_DAY)
+    return flat(lake.silver.read())
 
 
 def silver_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,3 +116,15 @@ def retag_after_dictionary_change(spark: SparkSession, sf_dir: str) -> DataFrame
     layers.build_silver_dates(inputs.bronze(), verified, lake.silver)
     layers.build_gold(lake.silver, lake.gold)
     return flat(layers.retag(inputs.dictionary(), lake.silver, lake.gold))
+
+
+def erase_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of each stored layer and date, before and after two accounts are erased."""
+    inputs, lake = Inputs(spark, sf_dir), Lake.scratch(spark)
+    dictionary = inputs.dictionary()
+    layers.import_records(inputs.bronze().read(), lake.bronze)
+    layers.build_silver_dates(inputs.bronze(), dictionary, lake.silver)
+    layers.build_gold(lake.silver, lake.gold)
+    layers.build_gold_pairs(lake.silver, lake.gold_pairs)
+    lake.replies.append(inputs.read("model_replies"))
+    return erasure.erase_accounts(ERASED_AUTHORS, lake, dictionary)

@@ -4,6 +4,7 @@ DuckDB cannot compute Spark's hash, so the silver tables are stated without ``co
 """
 
 from hiringlake.queries import inputs_sql as sql
+from hiringlake.queries.layers import ERASED_AUTHORS
 from hiringlake.queries.scans_sql import SCAN_BRONZE_FILES
 
 _RECORD = "run_date, created_at, id, text, author"
@@ -69,3 +70,28 @@ SELECT run_date, id, {sql.piped("now")} AS tech_stack,
     {sql.piped("[tech FOR tech IN now IF NOT list_contains(earlier, tech)]")} AS added,
     {sql.piped("[tech FOR tech IN earlier IF NOT list_contains(now, tech)]")} AS removed
 FROM compared WHERE now <> earlier"""
+
+
+def _layer_rows(records: str, replies: str) -> str:
+    return f"""
+WITH {sql.silver(f"(FROM {records} WHERE run_date IS NOT NULL)", per_date=True)}
+SELECT 'bronze' AS layer, run_date, 1 AS n FROM {records}
+UNION ALL SELECT 'silver', run_date, 1 FROM posts
+UNION ALL SELECT 'gold', run_date, greatest(len(roles), len(tech_stack)) FROM posts
+UNION ALL SELECT 'gold_pairs', run_date,
+    greatest(list_unique(roles), 1) * greatest(len(tech_stack), 1) FROM posts
+UNION ALL SELECT 'replies', NULL, 1 FROM {replies}"""
+
+
+ERASE_ACCOUNTS = f"""
+WITH {sql.RECORDS},
+marked AS (SELECT *, (author IN ({sql.quoted(*ERASED_AUTHORS)})) IS TRUE AS is_theirs FROM records),
+ids AS (SELECT id FROM marked WHERE is_theirs),
+remaining AS (FROM marked ANTI JOIN ids USING (id) WHERE NOT is_theirs),
+kept_replies AS (FROM model_replies ANTI JOIN ids ON id = post_id)
+SELECT layer, run_date, sum(earlier)::BIGINT AS rows_before, sum(later)::BIGINT AS rows_after
+FROM (
+    SELECT layer, run_date, n AS earlier, 0 AS later
+    FROM ({_layer_rows("records", "model_replies")})
+    UNION ALL SELECT layer, run_date, 0, n FROM ({_layer_rows("remaining", "kept_replies")}))
+GROUP BY ALL HAVING rows_before + rows_after > 0"""

@@ -1,12 +1,18 @@
 """Extraction by a language model, replayed from its recorded replies."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hiringlake.analytics import model_audit
+from hiringlake.analytics import model_audit, places
 from hiringlake.operators.replies import fill_from_model, parse_replies
 from hiringlake.plans import model_extraction
 from hiringlake.queries.inputs import Inputs, flat
-from hiringlake.sources.model import RecordedModel
+from hiringlake.sources.lake import Lake
+from hiringlake.sources.model import RecordedModel, ReplayedModel
+
+# Replies from before this time are in the store when the backlog is worked off.
+STORED_UNTIL = datetime(2025, 10, 1, tzinfo=UTC)
 
 
 def sample_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,6 +32,20 @@ def extract_with_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flat(model_extraction.extract_with_model(inputs.distinct_posts(), client))
 
 
+def extract_and_store_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct post's answer, after asking about those that the reply store lacked."""
+    inputs, store = Inputs(spark, sf_dir), Lake.scratch(spark).replies
+    replies, posts = inputs.read("model_replies"), inputs.distinct_posts()
+    store.append(replies.where(replies.replied_at < STORED_UNTIL))
+    return flat(model_extraction.work_off_backlog(posts, ReplayedModel(replies), store))
+
+
+def hiring_by_place(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Posts, employers, work modes and main technologies for each place that the model found."""
+    inputs = Inputs(spark, sf_dir)
+    return flat(places.hiring_by_place(inputs.distinct_posts(tagged=True), inputs.replies()))
+
+
 def silver_fill_from_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Company, roles and seniority, from the model where the rules found nothing."""
     inputs = Inputs(spark, sf_dir)

@@ -89,3 +89,36 @@ FROM described JOIN terms ON post_id = id
 WHERE term <> '' AND contains(text_clean, term)
     AND term NOT IN (SELECT alias FROM ({sql.alias_map()}))
 GROUP BY term HAVING count(*) >= 2"""
+
+EXTRACT_AND_STORE_REPLIES = f"""
+WITH {sql.DISTINCT_POSTS}, {PARSED_REPLIES},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY replied_at, request_id) AS place
+    FROM replies),
+counted AS (
+    SELECT id, count(*) FILTER (replied_at < TIMESTAMP '2025-10-01') AS stored_before,
+        greatest(stored_before, if(bool_or(place = 1 AND status <> 'failed'), 1, 2)) AS stored
+    FROM by_text LEFT JOIN numbered ON post_id = id WHERE id IS NOT NULL GROUP BY id)
+SELECT id, stored_before, stored - stored_before AS asked,
+    coalesce(status, 'failed') AS status, {_FIELDS}
+FROM counted LEFT JOIN numbered ON post_id = id AND place <= stored AND status <> 'failed'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY place DESC) = 1"""
+
+HIRING_BY_PLACE = f"""
+WITH {_ANSWERS},
+stated AS (SELECT post_id, {sql.lower(sql.strip("model_location"))} AS text FROM answers),
+placed AS (
+    FROM posts JOIN (
+        SELECT post_id, text AS place FROM stated WHERE {sql.WORK_MODE} = 'Not Mentioned'
+    ) ON post_id = id AND place <> '' AND contains(text_clean, place)),
+techs AS (
+    SELECT place, list(tech ORDER BY n DESC, tech)[:5] AS top
+    FROM (SELECT *, count(*) AS n FROM (SELECT place, unnest(tech_stack) AS tech FROM placed)
+        GROUP BY ALL)
+    GROUP BY place)
+SELECT place, count(*) AS posts, count(DISTINCT company) FILTER ({sql.IS_NAMED}) AS companies,
+    count(*) FILTER (location = 'Onsite') AS onsite,
+    count(*) FILTER (location = 'Hybrid') AS hybrid,
+    count(*) FILTER (location = 'Remote') AS remote,
+    coalesce(array_to_string(top, '|'), '') AS top_techs
+FROM placed LEFT JOIN techs USING (place) GROUP BY place, top"""

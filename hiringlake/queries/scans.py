@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hiringlake.operators.job_posts import archived_posts
 from hiringlake.plans import scans
 from hiringlake.plans.layers import import_records
-from hiringlake.queries.inputs import AS_OF, SILVER_DAY, Inputs
+from hiringlake.queries.inputs import AROUND_SILVER_DAY, AS_OF, SILVER_DAY, Inputs
 from hiringlake.schemas import BRONZE_FIELDS
 from hiringlake.sources.bronze import batch_name
 from hiringlake.sources.lake import Lake
@@ -46,9 +46,9 @@ def sink_bronze_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_bronze_day(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One date's records, picked by name from a bronze folder that holds all dates."""
+    """One date's records, picked by name from a bronze folder that also holds its neighbours."""
     bronze = Lake.scratch(spark).bronze
-    import_records(Inputs(spark, sf_dir).bronze().read(), bronze)
+    import_records(Inputs(spark, sf_dir).bronze().read(AROUND_SILVER_DAY), bronze)
     return bronze.read([SILVER_DAY]).select("run_date", *BRONZE_FIELDS)
 
 

@@ -7,9 +7,11 @@ from hiringlake.queries.inputs import Inputs
 from hiringlake.sources.lake import Lake
 from hiringlake.streaming import refresh
 from hiringlake.streaming.hits import VERSION_COLUMNS, VERSION_KEYS, ThreadProgress, ingest_hits
+from hiringlake.streaming.live import threads_to_gold
 from hiringlake.streaming.replies import PostsWithReplies
 from hiringlake.streaming.reposts import DistinctTexts
 from hiringlake.streaming.tech_windows import TechWindows
+from hiringlake.streaming.uploads import Uploads
 
 
 def refresh_on_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,8 +27,7 @@ def refresh_on_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_ingest_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze after continuous ingest: each version of every job post once."""
     inputs, lake = Inputs(spark, sf_dir), Lake.scratch(spark)
-    hits = inputs.stream("comment_hits", spread=True)
-    ingest_hits(inputs.stories(), hits, lake.bronze, lake.streams)
+    ingest_hits(inputs.stories(), inputs.stream("comment_hits"), lake.bronze, lake.streams)
     return lake.bronze.read(extra=VERSION_KEYS).select(*VERSION_COLUMNS)
 
 
@@ -58,3 +59,20 @@ def stream_posts_with_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     replies = inputs.stream("model_replies", spread=True)
     matches.start(inputs.stream("bronze_posts"), replies)
     return matches.read()
+
+
+def stream_threads_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold of the current version of every post, kept up as stories and hits arrive."""
+    inputs, lake = Inputs(spark, sf_dir), Lake.scratch(spark)
+    hits = inputs.stream("comment_hits", spread=True)
+    threads_to_gold(inputs.stream("story_hits"), hits, inputs.dictionary(), lake)
+    return lake.gold.read()
+
+
+def recover_bronze_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of every uploaded file on its way to gold."""
+    inputs = Inputs(spark, sf_dir)
+    uploads = Uploads(Lake.scratch(spark), inputs.dictionary())
+    files = inputs.stream("bronze_files")
+    uploads.start(files.selectExpr("*", "_metadata.file_modification_time AS uploaded_at"))
+    return uploads.ledger()

@@ -1,8 +1,10 @@
 """The tables that the streams leave, in DuckDB's SQL."""
 
 from hiringlake.queries import inputs_sql as sql
+from hiringlake.queries.ingest_sql import UPSERT_CURRENT_POSTS
 from hiringlake.queries.layers_sql import GOLD_BUILD
 from hiringlake.queries.model_sql import PARSED_REPLIES
+from hiringlake.queries.scans_sql import SCAN_BRONZE_FILES
 
 REFRESH_ON_ARRIVAL = GOLD_BUILD
 
@@ -37,3 +39,26 @@ landings AS (
 SELECT id, run_date, request_id, coalesce(status, 'unanswered') AS status
 FROM landings LEFT JOIN replies
     ON post_id = id AND replied_at >= run_date AND replied_at < run_date + INTERVAL 72 HOUR"""
+
+STREAM_THREADS_TO_GOLD = f"""
+WITH live AS (SELECT *, seen_at::DATE AS run_date FROM ({UPSERT_CURRENT_POSTS})),
+{sql.silver("live", per_date=True)}, {sql.GOLD_OF_POSTS}
+FROM gold"""
+
+RECOVER_BRONZE_UPLOADS = f"""
+WITH delivered AS ({SCAN_BRONZE_FILES}),
+{sql.silver("(FROM delivered WHERE run_date IS NOT NULL)", True, "author, file_path")},
+uploads AS (
+    SELECT file_path, {sql.landing_date("split_part(file_path, '/', -1)")} AS run_date,
+        if(json_valid(content), content, NULL)::JSON AS parsed
+    FROM bronze_files)
+SELECT file_path, run_date,
+    CASE WHEN NOT ends_with(file_path, '.json') THEN 'ignored'
+        WHEN (json_type(parsed) IN ('OBJECT', 'ARRAY')
+            AND list_has_all(['OBJECT'], json_type(parsed, '$[*]'))) IS NOT TRUE THEN 'quarantined'
+        WHEN run_date IS NULL THEN 'undated' ELSE 'loaded' END AS status,
+    (SELECT count(*) FROM delivered WHERE file_path = uploads.file_path) AS records,
+    (SELECT count(*) FROM posts WHERE file_path = uploads.file_path) AS silver_rows,
+    (SELECT coalesce(sum(greatest(len(roles), len(tech_stack))), 0)::BIGINT
+        FROM posts WHERE file_path = uploads.file_path) AS gold_rows
+FROM uploads"""

@@ -25,6 +25,7 @@ RAW_TABLES = {
         "request_id bigint, post_id string, replied_at timestamp, reply string, error string"
     ),
     "post_labels": "post_id string, work_mode string, seniority string, role_category string",
+    "identity_labels": "label_id bigint, post_id string, employer_no bigint, role_code string",
 }
 
 CHECKPOINTS = RAW_TABLES["thread_checkpoints"]

@@ -13,17 +13,32 @@ from hiringlake.operators.frames import compute_once
 from hiringlake.sources.folder import Folder
 
 
-def read_files(folder: Folder, names: Sequence[str] | None = None) -> DataFrame:
-    """``file_path`` and ``content`` of every file under a folder, or of its entries ``names``."""
+def list_files(folder: Folder, names: Sequence[str] | None = None) -> DataFrame:
+    """``file_path``, ``uploaded_at``, ``length`` and ``content`` of every file under a folder.
+
+    With ``names``, only those entries count. Files are opened only if their content is used.
+    """
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = folder.load(reader, names)
-    contents = files.select(F.col("_metadata.file_path"), F.col("content").cast("string"))
+    files = folder.load(reader, names).selectExpr(
+        "path AS file_path", "modificationTime AS uploaded_at", "length", "string(content)"
+    )
     # A scan passes over files of length zero, but they are failed uploads and must be reported.
-    listing = pa.table({"file_path": pa.array(files.inputFiles(), pa.string())})
-    listed = folder.spark.createDataFrame(listing).select(_plain_path())
-    contents = contents.select(_plain_path(), "content")
-    skipped = listed.join(contents, "file_path", "left_anti").withColumn("content", F.lit(""))
-    return contents.unionByName(skipped)
+    entries = [folder] if names is None else [folder / name for name in names]
+    if skipped := [file for entry in entries for file in entry.empty_files()]:
+        listing = pa.table(list(zip(*skipped)), ["path", "millis"])
+        skipped = folder.spark.createDataFrame(listing)
+        return files.union(skipped.selectExpr("path", "timestamp_millis(millis)", "0L", "''"))
+    return files
+
+
+def read_files(folder: Folder, names: Sequence[str] | None = None) -> DataFrame:
+    """``file_path`` and ``content`` of every file under a folder, or of its entries ``names``."""
+    return list_files(folder, names).select("file_path", "content")
+
+
+def file_date() -> Column:
+    """The landing date in the last part of ``file_path``."""
+    return landing_date(F.substring_index("file_path", "/", -1))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -47,18 +62,21 @@ def file_records(parsed: DataFrame) -> DataFrame:
     records = parsed.select(
         "file_path",
         file_name.alias("file_name"),
-        landing_date(file_name).alias("run_date"),
+        file_date().alias("run_date"),
         F.posexplode("records").alias("position", "record"),
     )
     return records.select("file_path", "position", "run_date", "record.*", "file_name")
 
 
+def raw_records(files: DataFrame) -> DataFrame:
+    """``file_name``, ``position`` and unparsed ``json`` of each record of readable files."""
+    as_array = F.regexp_replace("content", r"(?s)^\s*(\{.*)", "[$1]")
+    return files.select(
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        F.posexplode(F.from_json(as_array, "array<string>")).alias("position", "json"),
+    )
+
+
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     """``file_path`` and ``content`` of the files that :func:`parse_files` could not read."""
     return parsed.where(F.col("records").isNull()).select("file_path", "content")
-
-
-def _plain_path() -> Column:
-    """A file's address without percent escapes or an empty authority (``file:///``)."""
-    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, "^([^/]+):///", "$1:/").alias("file_path")

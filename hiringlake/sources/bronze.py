@@ -5,6 +5,7 @@ of tasks can write and read. Collectors may also drop single JSON array files be
 """
 
 import re
+from collections.abc import Callable
 from datetime import date, datetime
 from urllib.parse import unquote
 
@@ -15,6 +16,7 @@ from hiringlake import schemas
 from hiringlake.functions.times import as_utc, landing_date
 from hiringlake.operators.frames import empty
 from hiringlake.operators.silver import with_run_date
+from hiringlake.session import Scratch
 from hiringlake.sources import array_files
 from hiringlake.sources.dated import Dates, by_date, distinct_dates, on_dates, sorted_dates
 from hiringlake.sources.folder import Folder
@@ -74,6 +76,10 @@ class BronzeFolder:
         """
         return self._read_entries(self._entries(dates), extra)
 
+    def has_dropped_files(self, dates: Dates) -> bool:
+        """Whether a collector has dropped an array file for one of ``dates``."""
+        return any(not entry.startswith(_BATCH_FOLDER) for entry in self._entries(dates))
+
     def unreadable(self, dates: Dates | None = None) -> DataFrame:
         """The dropped array files that :meth:`read` passes over, with their content."""
         return array_files.unreadable_files(self._parse_dropped(self._entries(dates)))
@@ -97,6 +103,24 @@ class BronzeFolder:
         writer = posts.write.partitionBy("file_name").options(**_WRITE_OPTIONS)
         writer.json(self.folder.path, mode="overwrite")
 
+    def rewrite(self, records: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Reduce the batches that hold one of ``records`` to what ``keep`` leaves of them.
+
+        ``keep`` gets rows with an ``id`` and an ``author``. They carry each record's own JSON, so
+        keys that this library does not know survive.
+        """
+        names = {name for (name,) in records.select("file_name").distinct().collect()}
+        entries = {entry: name for entry, name in self._batches().items() if name in names}
+        fields = F.from_json("json", "id string, author string")
+        keys = {name: fields[name] for name in ("id", "author")}
+        if landed := {e: name for e, name in entries.items() if e.startswith(_BATCH_FOLDER)}:
+            reader = self.folder.spark.read.format("text").schema("json string, file_name string")
+            lines = self.folder.load(reader, list(landed))
+            self._replace_lines(keep(lines.withColumns(keys)), landed)
+        if dropped := [entry for entry in entries if entry not in landed]:
+            elements = array_files.raw_records(array_files.read_files(self.folder, dropped))
+            self._replace_arrays(keep(elements.withColumns(keys)), dropped)
+
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the ``run_date`` of every file that lands. No file is opened."""
         self.folder.create()
@@ -134,6 +158,28 @@ class BronzeFolder:
             records = records.unionByName(delivered, allowMissingColumns=True)
         return with_run_date(records)
 
+    def _replace_lines(self, lines: DataFrame, batches: dict[str, str]) -> None:
+        with Scratch() as scratch:
+            lines = scratch.write(lines.select("json", "file_name"))
+            writer = lines.write.partitionBy("file_name").mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").text(self.folder.path)
+            written = {name for (name,) in lines.select("file_name").distinct().collect()}
+        for entry in (entry for entry, name in batches.items() if name not in written):
+            nothing = empty(self.folder.spark, schemas.BRONZE_RECORD)
+            nothing.write.json((self.folder / entry).path, mode="overwrite")
+
+    def _replace_arrays(self, elements: DataFrame, names: list[str]) -> None:
+        """Spark cannot write a single named file, so these pass through this process one by one."""
+        in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
+        emptied = set(names)
+        with Scratch() as scratch:
+            files = scratch.write(elements.groupBy("file_name").agg(in_order.alias("records")))
+            for name, records in files.toLocalIterator():
+                self.folder.put(name, f"[{', '.join(records)}]")
+                emptied.remove(name)
+        for name in emptied:
+            self.folder.put(name, "[]")
+
     def _parse_dropped(self, entries: list[str]) -> DataFrame:
         if dropped := [entry for entry in entries if not entry.startswith(_BATCH_FOLDER)]:
             files = array_files.read_files(self.folder, dropped)

@@ -26,6 +26,12 @@ def distinct_dates(rows: DataFrame) -> list[date | None]:
     return sorted_dates(day for (day,) in rows.select("run_date").distinct().collect())
 
 
+def shifted_dates(dates: Iterable[date], offsets: range) -> list[date]:
+    """Every date that lies one of ``offsets`` days from one of ``dates``."""
+    numbers = {day.toordinal() + offset for day in dates for offset in offsets}
+    return [date.fromordinal(n) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
+
+
 def on_dates(dates: Dates) -> Column:
     """Whether ``run_date`` is one of ``dates``. Never null."""
     listed = ", ".join(f"DATE '{day}'" for day in dates if day)
@@ -71,6 +77,11 @@ class DatedTable:
             return empty(self.folder.spark, self._schema)
         return self.folder.load(reader, names).select(*self._columns)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their dates, in one file per date unless that would be large."""
+        gathered = rows.select(*self._columns).hint("rebalance", self._date_column)
+        gathered.write.partitionBy(self._date_column).parquet(self.folder.path, "append")
+
     def replace(self, rows: DataFrame, dates: Dates = ()) -> None:
         """Replace the dates that occur in ``rows``, and empty the rest of ``dates``.
 

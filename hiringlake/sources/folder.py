@@ -48,9 +48,13 @@ class Folder:
 
     def file_sizes(self) -> Iterator[int]:
         """The bytes of each file at or under the path, listed only as far as they are asked for."""
-        files = self._system.listFiles(self._hadoop_path(), True)
-        while files.hasNext():
-            yield files.next().getLen()
+        return (file.getLen() for file in self._files())
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The address and time in milliseconds of each visible file of length zero in the path."""
+        for file in self._files():
+            if not file.getLen() and not file.getPath().getName().startswith(("_", ".")):
+                yield file.getPath().toString(), file.getModificationTime()
 
     def names(self) -> list[str]:
         """The entries, sorted, without those that Spark treats as hidden."""
@@ -75,9 +79,13 @@ class Folder:
         """Put ``text`` in the small file ``name`` unless that holds some. Returns what it holds."""
         if earlier := self.recall(name):
             return earlier
+        self.put(name, text)
+        return text
+
+    def put(self, name: str, text: str) -> None:
+        """Make ``text`` the content of the small file ``name``."""
         with closing(self._system.create((self / name)._hadoop_path())) as stream:
             stream.write(text.encode())
-        return text
 
     def load(
         self, reader: DataFrameReader | DataStreamReader, names: Sequence[str] | None = None
@@ -87,6 +95,11 @@ class Folder:
         with scoped_settings(self.spark, listing_settings(self.spark)):
             return reader.option("basePath", self.path).load(paths)
 
+    def _files(self) -> Iterator:
+        files = self._system.listFiles(self._hadoop_path(), True)
+        while files.hasNext():
+            yield files.next()
+
     def _hadoop_path(self):
         return self._to_hadoop_path(self.path)
 

@@ -8,6 +8,7 @@ from hiringlake.session import scratch_path
 from hiringlake.sources.bronze import BronzeFolder
 from hiringlake.sources.dated import DatedTable
 from hiringlake.sources.folder import Folder
+from hiringlake.sources.logs import ReplyStore
 from hiringlake.sources.versioned import VersionedTable
 
 
@@ -20,6 +21,7 @@ class Lake:
         self.silver = DatedTable(self.root / "silver", schemas.SILVER)
         self.gold = DatedTable(self.root / "gold", schemas.GOLD)
         self.gold_pairs = DatedTable(self.root / "gold_pairs", schemas.GOLD_PAIRS)
+        self.replies = ReplyStore(self.root / "replies")
         self.daily_authors = VersionedTable(self.root / "daily_authors", schemas.DAILY_AUTHORS)
         self.checkpoints = VersionedTable(self.root / "checkpoints", schemas.CHECKPOINTS)
         self.alias_map = VersionedTable(self.root / "alias_map", schemas.ALIAS_MAP)
@@ -47,6 +49,7 @@ class Lake:
             "silver": self.silver,
             "gold": self.gold,
             "gold_pairs": self.gold_pairs,
+            "replies": self.replies,
         }
         for name, layer in layers.items():
             if layer.folder.exists():

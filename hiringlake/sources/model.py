@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiringlake.operators.ranking import top_per_group
 from hiringlake.operators.replies import latest_replies
 from hiringlake.sources.remote import call_per_row
 
@@ -40,9 +41,22 @@ class RecordedModel:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Each post's last recorded reply, good or bad. A post without one fails."""
-        recorded = latest_replies(self.replies).withColumnRenamed("post_id", "id")
-        error = F.when(F.col("request_id").isNull(), "no recorded reply").otherwise(F.col("error"))
-        return requests.join(recorded, "id", "left").select("id", "reply", error.alias("error"))
+        return _replayed(requests, latest_replies(self.replies), ["id"])
+
+
+@dataclass(frozen=True)
+class ReplayedModel:
+    """Goes through each post's recorded replies in order, to rehearse a run with its retries."""
+
+    replies: DataFrame
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The reply with the number of the request's ``attempt``; a failure if there is none."""
+        (most,) = requests.agg(F.max("attempt")).first()
+        order = [F.asc("replied_at"), F.asc("request_id")]
+        numbered = top_per_group(self.replies, ["post_id"], order, most or 0)
+        numbered = numbered.withColumnRenamed("position", "attempt")
+        return _replayed(requests, numbered, ["id", "attempt"])
 
 
 def chat_endpoint(
@@ -60,3 +74,9 @@ def chat_endpoint(
             return json.load(response)["choices"][0]["message"]["content"]
 
     return send
+
+
+def _replayed(requests: DataFrame, replies: DataFrame, keys: list[str]) -> DataFrame:
+    error = F.when(F.col("request_id").isNull(), "no recorded reply").otherwise(F.col("error"))
+    answered = requests.join(replies.withColumnRenamed("post_id", "id"), keys, "left")
+    return answered.select("id", "reply", error.alias("error"))

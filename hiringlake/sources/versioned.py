@@ -96,8 +96,5 @@ class MergedTable(VersionedTable):
             raise ValueError(f"{self.folder.path} is ahead of batch {batch_id} of this stream.")
         if number > current:
             self._write(self._merge(changes), number, _CHANGES)
-        else:
-            # A stream with state saves that state only if the batch is computed.
-            changes.write.format("noop").mode("overwrite").save()
         if len(self._current()) > self._compact_after:
             self._write(self.read(), number, _SNAPSHOT)

@@ -1,23 +1,27 @@
-"""Streams over arriving search hits."""
+"""Streams over arriving search hits. Each takes the stories as a stream or as a table."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hiringlake.functions.times import iso_time
-from hiringlake.operators.frames import last_per_key
-from hiringlake.operators.job_posts import job_posts
-from hiringlake.operators.threads import hiring_threads
-from hiringlake.sources.bronze import BronzeFolder
+from hiringlake.functions.times import utc_date
+from hiringlake.operators.job_posts import as_posts, is_top_level, job_posts, top_level_comments
+from hiringlake.session import Scratch
+from hiringlake.sources.bronze import BronzeFolder, batch_name
+from hiringlake.sources.dated import distinct_dates
 from hiringlake.sources.folder import Folder
+from hiringlake.sources.logs import DatedLog
 from hiringlake.sources.versioned import MergedTable
-from hiringlake.streaming.repeats import first_arrivals
-from hiringlake.streaming.runner import start
+from hiringlake.streaming.threads import follow_threads
 
 # What continuous ingest lands beside the bronze fields.
 VERSION_KEYS = "seen_at timestamp, thread_id string"
 VERSION_COLUMNS = ("id", "seen_at", "thread_id", "author", "text", "created_at")
 
+_LANDED_KEYS = "run_date date, id string, seen_at timestamp, batch bigint"
+
 
 def ingest_hits(
     stories: DataFrame,
@@ -28,18 +32,25 @@ def ingest_hits(
 ) -> StreamingQuery:
     """Land each version of every job post once, however far apart its deliveries are.
 
-    The state holds only ids and sighting times. A micro-batch keeps its clock and its number when
-    it is replayed, so a replay replaces the bronze batch that is named after them.
+    Copies of a version were seen at the same time, so a batch is only checked against the keys
+    landed for the dates on which its hits were seen. A replay replaces its own bronze batch.
     """
+    landed = DatedLog(folder / "landed", _LANDED_KEYS)
 
-    def land(posts: DataFrame, batch_id: int) -> None:
-        stamp = F.translate(iso_time(F.unix_seconds("landed_at")), "T:", "--")
-        name = F.concat(F.lit("jobs_"), stamp, F.lit(f"-stream-{batch_id}.json"))
-        bronze.land_named(posts.withColumn("file_name", name).drop("landed_at"))
+    def land(batch: DataFrame, threads: DataFrame, batch_id: int) -> None:
+        comments = top_level_comments(batch, threads).dropDuplicates(["object_id", "seen_at"])
+        posts = as_posts(comments).select(*VERSION_COLUMNS, utc_date("seen_at").alias("run_date"))
+        with Scratch() as scratch:
+            posts = scratch.write(posts)
+            if dates := distinct_dates(posts):
+                earlier = landed.read(dates).where(F.col("batch") < batch_id)
+                name = batch_name(datetime.now(UTC)).replace(".json", f"-stream-{batch_id}.json")
+                name = (folder / "names").remember(str(batch_id), name)
+                new = posts.join(earlier, ["id", "seen_at"], "left_anti")
+                bronze.land(new.select(*VERSION_COLUMNS), name)
+                landed.append(new.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
-    posts = job_posts(hits, hiring_threads(stories)).select(*VERSION_COLUMNS)
-    versions = first_arrivals(posts, "id", "seen_at").withColumn("landed_at", F.current_timestamp())
-    return start(versions.writeStream.foreachBatch(land), folder, interval)
+    return follow_threads(stories, hits.where(is_top_level()), land, folder, interval)
 
 
 class ThreadProgress:
@@ -50,25 +61,26 @@ class ThreadProgress:
         self._table = MergedTable(
             folder / "table",
             "thread_id string, posts bigint, checkpoint string, last_seen_at timestamp",
-            lambda updates: last_per_key(updates, ["thread_id"], ["posts"]),
+            lambda rows: rows.groupBy("thread_id").agg(
+                F.sum("posts").alias("posts"),
+                F.max("checkpoint").alias("checkpoint"),
+                F.max("last_seen_at").alias("last_seen_at"),
+            ),
         )
 
     def start(
         self, stories: DataFrame, hits: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow a stream of hits. Each batch stores the threads that it changed."""
-        progress = (
-            job_posts(hits, hiring_threads(stories))
-            .groupBy("thread_id")
-            .agg(
-                F.count("*").alias("posts"),
-                iso_time(F.max("posted_epoch")).alias("checkpoint"),
-                F.max("seen_at").alias("last_seen_at"),
-            )
-        )
-        writer = progress.writeStream.outputMode("update").foreachBatch(self._table.apply)
-        return start(writer, self._folder, interval)
+        """Follow a stream of hits. Each batch stores what it adds to its threads."""
+        answers = hits.where(is_top_level())
+        return follow_threads(stories, answers, self._add, self._folder, interval)
 
     def read(self) -> DataFrame:
         """The state after the last complete batch."""
         return self._table.read()
+
+    def _add(self, hits: DataFrame, threads: DataFrame, batch_id: int) -> None:
+        gains = job_posts(hits, threads).selectExpr(
+            "thread_id", "1L AS posts", "created_at AS checkpoint", "seen_at AS last_seen_at"
+        )
+        self._table.apply(gains, batch_id)

@@ -2,17 +2,24 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hiringlake.operators.dictionary import Dictionary
-from hiringlake.plans.layers import build_gold, build_silver_dates
+from hiringlake.plans.layers import build_derived, build_silver_dates
+from hiringlake.session import materialize
+from hiringlake.sources.array_files import file_date
 from hiringlake.sources.bronze import BronzeFolder
-from hiringlake.sources.dated import DatedTable, distinct_dates
+from hiringlake.sources.dated import DatedTable, Dates, distinct_dates
 from hiringlake.sources.folder import Folder
+from hiringlake.sources.versioned import VersionedTable
 from hiringlake.streaming.runner import start
 
 
+def unreadable_files(folder: Folder) -> VersionedTable:
+    """The quarantine of the refresh in ``folder``: the dropped files that it could not read."""
+    return VersionedTable(folder / "quarantine", "file_path string, run_date date")
+
+
 def refresh_on_arrival(
     bronze: BronzeFolder,
     dictionary: Dictionary | Callable[[], Dictionary],
@@ -21,21 +28,40 @@ def refresh_on_arrival(
     folder: Folder,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    gold_pairs: DatedTable | None = None,
 ) -> StreamingQuery:
     """Watch bronze, and rebuild silver and then gold for the dates of the files that arrive.
 
     New files only say which dates are stale; those are rebuilt from all their files. So the job
     holds no state, nothing can be late, and a batch that is replayed after a stop does no harm.
     A job that keeps running can be given a function that fetches the dictionary for each batch.
+
+    A file stream does not notice a file that is uploaded again. So unreadable files are listed in
+    :func:`unreadable_files` and looked at again at every start and with every batch.
     """
+    quarantine = unreadable_files(folder)
 
-    def rebuild(arrivals: DataFrame, _batch_id: int) -> None:
-        if dates := distinct_dates(arrivals.dropna()):
+    def rebuild(dates: Dates) -> None:
+        if dates:
             current = dictionary() if callable(dictionary) else dictionary
             build_silver_dates(bronze, current, silver, dates)
-            build_gold(silver, gold, dates)
+            build_derived(silver, gold, gold_pairs, dates)
+
+    def refresh(arrived: Dates) -> None:
+        listed = quarantine.read()
+        doubtful = distinct_dates(listed) if quarantine.version() else []
+        if not doubtful and not bronze.has_dropped_files(arrived):
+            return rebuild(arrived)
+        broken = bronze.unreadable({*arrived, *doubtful})
+        broken = materialize(broken.select("file_path", file_date().alias("run_date")))
+        stale = {*arrived, *distinct_dates(listed.subtract(broken))}
+        rebuild(stale)
+        if stale:
+            quarantine.publish(broken)
 
     silver.folder.create()
     gold.folder.create()
-    writer = bronze.arrivals(files_per_batch).writeStream.foreachBatch(rebuild)
+    refresh([])
+    arrivals = bronze.arrivals(files_per_batch).dropna()
+    writer = arrivals.writeStream.foreachBatch(lambda batch, _: refresh(distinct_dates(batch)))
     return start(writer, folder, interval)

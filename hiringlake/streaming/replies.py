@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hiringlake.functions.times import utc_date
-from hiringlake.operators.joins import STREAM_SALTS
+from hiringlake.operators.joins import look_up
 from hiringlake.operators.replies import parse_replies
 from hiringlake.operators.silver import with_run_date, with_text
+from hiringlake.session import Scratch
+from hiringlake.sources.dated import distinct_dates, shifted_dates
 from hiringlake.sources.folder import Folder
-from hiringlake.streaming.repeats import first_arrivals
+from hiringlake.sources.logs import DatedLog
+from hiringlake.sources.versioned import MergedTable
 from hiringlake.streaming.runner import start
 
 # A reply is timely from midnight on the landing date for this many days.
 REPLY_DAYS = 3
 UNANSWERED = "unanswered"
 
+# A landing has no request. A reply is dated by its own time, and a match by its landing.
 _EVENTS = "id string, run_date date, request_id bigint, status string"
 
 
@@ -23,29 +27,28 @@ class PostsWithReplies:
     """Each landing of a post with its timely replies, or as unanswered.
 
     A streaming outer join would need a watermark, which drops whatever arrives behind it. Instead
-    the stream appends two kinds of event, a landing and a match, and reading hides the landings
-    that have found a match. Either side may then arrive any time after the other.
+    landings and replies are logged without their texts, and each batch is joined with the log of
+    nearby dates. Either side may so arrive any time after the other.
     """
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._events = folder / "events"
+        self._log = DatedLog(folder / "log", _EVENTS)
+        self._table = MergedTable(folder / "table", _EVENTS, DataFrame.distinct)
 
     def start(
         self, records: DataFrame, replies: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow a stream of bronze records and one of replies. The state holds no text."""
-        landed = with_text(with_run_date(records)).select("id", "run_date").dropna()
-        landings = first_arrivals(landed, "id", "run_date")
-        events = _matches(landings, replies).unionByName(
-            landings.withColumn("status", F.lit(UNANSWERED)), allowMissingColumns=True
-        )
-        writer = events.writeStream.format("parquet").option("path", self._events.path)
-        return start(writer, self._folder, interval)
+        """Follow a stream of bronze records and one of replies."""
+        landings = with_text(with_run_date(records)).select("id", "run_date")
+        keys = F.col("post_id").alias("id"), utc_date("replied_at").alias("run_date")
+        replies = parse_replies(replies).select(*keys, "request_id", "status")
+        events = replies.unionByName(landings, True).dropna(subset=["id", "run_date"])
+        return start(events.writeStream.foreachBatch(self._add), self._folder, interval)
 
     def read(self) -> DataFrame:
         """The matches and the still unanswered landings after the last complete batch."""
-        events = self._folder.spark.read.schema(_EVENTS).parquet(self._events.path)
+        events = self._table.read()
         unanswered = (
             events.groupBy("id", "run_date")
             .agg(F.max("request_id").alias("request_id"))
@@ -54,22 +57,21 @@ class PostsWithReplies:
         )
         return events.where(F.col("request_id").isNotNull()).unionByName(unanswered)
 
+    def _add(self, events: DataFrame, batch_id: int) -> None:
+        with Scratch() as scratch:
+            events = scratch.write(events.distinct())
+            nearby = shifted_dates(distinct_dates(events), range(1 - REPLY_DAYS, REPLY_DAYS))
+            earlier = self._log.read(nearby)
+            found = _matches(events, events.union(earlier)).union(_matches(earlier, events))
+            self._log.append(events)
+            self._table.apply(found.union(events.where("request_id IS NULL")), batch_id)
 
-def _matches(landings: DataFrame, replies: DataFrame) -> DataFrame:
-    """Join so that a post with very many replies is shared among tasks and state stores.
 
-    Replies are put into slices by post, day and a salt. Landings meet the distinct slices, of which
-    a post has few, and each slice then meets its own replies.
-    """
-    slice_key = ["id", "replied_on", "salt"]
-    salted = replies.withColumns(
-        {
-            "id": F.col("post_id"),
-            "replied_on": utc_date("replied_at"),
-            "salt": F.pmod(F.hash("request_id"), F.lit(STREAM_SALTS)),
-        }
-    )
-    is_timely = F.date_diff("replied_on", "run_date").between(0, REPLY_DAYS - 1)
-    timely = landings.join(salted.select(*slice_key).distinct(), "id").where(is_timely)
-    matches = timely.join(parse_replies(salted), slice_key)
+def _matches(with_landings: DataFrame, with_replies: DataFrame) -> DataFrame:
+    """Each reply looks up its post's landings on the few dates for which it is timely."""
+    landing = F.struct("id", "run_date").alias("landing")
+    dates = F.explode(F.sequence(F.date_sub("run_date", REPLY_DAYS - 1), "run_date"))
+    replies = with_replies.where("request_id IS NOT NULL").withColumn("run_date", dates)
+    landings = with_landings.where("request_id IS NULL").select(landing)
+    matches = look_up(replies.select("*", landing), landings, "landing", ["request_id"])
     return matches.select("id", "run_date", "request_id", "status")

@@ -1,39 +1,22 @@
 """How every stream of the library is started."""
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hiringlake.session import is_single_machine, scoped_settings, unless_set
+from hiringlake.session import scoped_settings
 from hiringlake.sources.folder import Folder, listing_settings
 
-# These streams drop nothing for being late, so their state only grows and belongs on disk.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start(writer: DataStreamWriter, folder: Folder, interval: str | None = None) -> StreamingQuery:
     """Start a stream, or resume the one whose progress is kept in ``folder``.
 
     It runs every ``interval`` (such as "1 minute") until it is stopped. Without an interval it
-    works off what has arrived before this returns. State settings of the session take precedence.
+    works off what has arrived before this returns.
     """
     spark = folder.spark
     writer = writer.option("checkpointLocation", (folder / "progress").path)
-    with scoped_settings(spark, _state_settings(spark) | listing_settings(spark)):
+    with scoped_settings(spark, listing_settings(spark)):
         if interval:
             return writer.trigger(processingTime=interval).start()
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = dict(_STATE_SETTINGS)
-    if is_single_machine(spark):
-        # Every partition opens its own stores, and Spark's default of 200 swamps one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return unless_set(spark, settings)

@@ -1,28 +1,33 @@
 """Rolling counts of technology demand by posting time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hiringlake.functions.times import SECONDS_PER_DAY
+from hiringlake.functions.times import known_epoch, utc_date
 from hiringlake.operators.dictionary import Dictionary
-from hiringlake.operators.job_posts import job_posts
-from hiringlake.operators.threads import hiring_threads
+from hiringlake.operators.job_posts import is_top_level, job_posts
+from hiringlake.session import Scratch
+from hiringlake.sources.dated import distinct_dates, shifted_dates
 from hiringlake.sources.folder import Folder
+from hiringlake.sources.logs import DatedLog
 from hiringlake.sources.versioned import MergedTable
-from hiringlake.streaming.runner import start
+from hiringlake.streaming.threads import follow_threads
 
 WINDOW_DAYS = 7
 MAX_DELAY_HOURS = 48
 
-_WINDOWS_PER_ROW = 16
-
 
 class TechWindows:
     """Distinct posts per technology in windows of several days that start at every midnight.
 
     A hit is late, and left out, when it was seen more than ``max_delay_hours`` after it was posted.
     That is a property of the hit; a watermark would make the counts depend on the order of arrival.
+
+    Each distinct post, technology and posting date is logged. A batch counts a post in the windows
+    where the log of nearby dates does not have it yet, so repeats and edits add nothing.
     """
 
     def __init__(
@@ -31,6 +36,7 @@ class TechWindows:
         self._folder = folder
         self._days = days
         self._max_delay_hours = max_delay_hours
+        self._log = DatedLog(folder / "log", "run_date date, id string, tech string, batch bigint")
         self._table = MergedTable(
             folder / "table",
             "window_start date, tech string, posts bigint",
@@ -45,46 +51,30 @@ class TechWindows:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Follow a stream of hits. Each batch stores what it adds to the counts."""
-        posts = job_posts(hits, hiring_threads(stories))
-        gains = self._gains(self._timely_mentions(posts, dictionary))
-        writer = gains.writeStream.outputMode("update").foreachBatch(self._table.apply)
-        return start(writer, self._folder, interval)
+        deadline = known_epoch(F.col("created_at_i")) + self._max_delay_hours * 3600
+        timely = hits.where(is_top_level() & (F.col("seen_at") <= F.timestamp_seconds(deadline)))
+        add = partial(self._add, dictionary)
+        return follow_threads(stories, timely, add, self._folder, interval)
 
     def read(self) -> DataFrame:
         """The counts after the last complete batch, those of open windows included."""
         return self._table.read()
 
-    def _timely_mentions(self, posts: DataFrame, dictionary: Dictionary) -> DataFrame:
-        deadline = F.timestamp_seconds(F.col("posted_epoch") + self._max_delay_hours * 3600)
-        day = F.floor(F.col("posted_epoch") / SECONDS_PER_DAY).cast("int")
-        timely = posts.where(F.col("seen_at") <= deadline).select(
-            "id", day.alias("day"), F.lower("text").alias("text_clean")
+    def _add(self, dictionary: Dictionary, hits: DataFrame, threads: DataFrame, batch: int) -> None:
+        posted_on = utc_date(F.timestamp_seconds("posted_epoch")).alias("run_date")
+        posts = job_posts(hits, threads).select(
+            posted_on, "id", F.lower("text").alias("text_clean")
         )
-        return dictionary.mentions(timely).select("id", "day", F.col("standard_name").alias("tech"))
+        mentions = dictionary.mentions(posts).selectExpr("run_date", "id", "standard_name AS tech")
+        with Scratch() as scratch:
+            mentions = scratch.write(mentions.distinct())
+            nearby = shifted_dates(distinct_dates(mentions), range(1 - self._days, self._days))
+            earlier = self._log.read(nearby).where(F.col("batch") < batch)
+            earlier = earlier.join(mentions, ["id", "tech"], "left_semi")
+            gains = self._windows(mentions).subtract(self._windows(earlier))
+            self._log.append(mentions.withColumn("batch", F.lit(batch).cast("bigint")))
+            self._table.apply(gains.withColumn("posts", F.lit(1)), batch)
 
-    def _gains(self, mentions: DataFrame) -> DataFrame:
-        """One row for each window and technology in which a post counts from this batch on.
-
-        The state is the clock of the batch that first counted a post in a window, so repeats and
-        edits add nothing. As an aggregation it reduces mass copies before the shuffle, and a row
-        holds a block of neighbouring windows, which takes a fifth as many state rows.
-        """
-        now, start_day = F.current_timestamp(), F.col("start_day")
-        starts = F.explode(F.sequence(F.col("day") - self._days + 1, F.col("day")))
-        slot = F.pmod(start_day, F.lit(_WINDOWS_PER_ROW))
-        first_clocks = (
-            F.min(F.when(slot == index, F.col("clock"))) for index in range(_WINDOWS_PER_ROW)
-        )
-        return (
-            mentions.select("id", "tech", starts.alias("start_day"))
-            .withColumn("clock", now)
-            .groupBy("id", "tech", (start_day - slot).alias("block"))
-            .agg(F.array(*first_clocks).alias("clocks"))
-            .select("tech", "block", F.posexplode("clocks").alias("slot", "clock"))
-            .where(F.col("clock") == now)
-            .select(
-                F.date_from_unix_date(F.col("block") + F.col("slot")).alias("window_start"),
-                "tech",
-                F.lit(1).alias("posts"),
-            )
-        )
+    def _windows(self, mentions: DataFrame) -> DataFrame:
+        starts = F.sequence(F.date_sub("run_date", self._days - 1), "run_date")
+        return mentions.select("id", "tech", F.explode(starts).alias("window_start"))

@@ -116,6 +116,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (str(number), *chance.choices(["One", "Other", "", None], k=3))
             for number in range(150)
         ],
+        "identity_labels": [
+            (number, post[0], chance.choice([1, 2, None]), chance.choice(["R1", "R2", None]))
+            for number, post in enumerate(posts[::2])
+        ],
     }
 
 
@@ -186,7 +190,7 @@ def _bronze_posts(chance: random.Random) -> list[tuple]:
     names += "jobs_2025-02-30.json old.json jobs_2026-01-03.json.tmp jobs_2026-01-03.json".split()
     times = ["2026-01-02T10:00:00", "2026-01-02T11:00:00", "2026-02-30T10:00:00", "17", "", None]
     ids = [*map(str, range(300)), *[None] * 20, ""]
-    authors = [None, "", *(f"user{number}" for number in range(150))]
+    authors = [None, "", "marsabyel_hq", *(f"user{number}" for number in range(1, 150))]
     posts = [tuple(map(chance.choice, (ids, authors, texts, times, names))) for _ in range(400)]
     return posts + posts[:20]
 

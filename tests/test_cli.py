@@ -125,3 +125,20 @@ def test_the_other_ways_into_a_lake(spark, lake, run, tables, tmp_path):
 
     run("upsert-posts", "--tables", tables)
     check(CurrentPosts(lake.current_posts).read(), tables, ingest_sql.UPSERT_CURRENT_POSTS)
+
+
+def test_a_first_run_needs_no_dictionary_file(spark, lake, run, tmp_path, capsys):
+    (tmp_path / "sent").mkdir()
+    post = {"id": 1, "author": "ann", "text": "Acme | Sr. SWE | Oslo | Postgres on k8s"}
+    (tmp_path / "sent" / "jobs_2026-02-01.json").write_text(json.dumps([post]))
+    run("publish-dictionary")
+    run("uploads", "--folder", tmp_path / "sent")
+    assert samples.values_of(lake.gold.read(), "tech") == ["Kubernetes", "PostgreSQL"]
+
+    # The reply is made up for the test.
+    reply = (1, "1", samples.moment("2026-02-01"), '{"location": "Oslo"}', None)
+    lake.replies.append(samples.table(spark, "model_replies", [reply]))
+    run("extract", "--url", "https://model.example", "--model", "unused")
+    assert lake.replies.read().count() == 1
+    run("analyze-replies", "--name", "places")
+    assert "oslo" in capsys.readouterr().out

@@ -2,12 +2,13 @@ import json
 import random
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from hiringlake.operators.gold import pair_by_position, pair_each_role
-from hiringlake.operators.silver import ACROSS_DATES, deduplicate, with_fields
+from hiringlake.operators.silver import ACROSS_DATES, deduplicate, first_landings, with_fields
 from hiringlake.plans import layers
 from hiringlake.plans.dashboard import dashboard, hits_to_report
 from hiringlake.plans.scans import validate_records
@@ -150,16 +151,25 @@ def test_a_delivery_can_bring_back_an_earlier_loser(spark, lake, folder, tmp_pat
 def test_retagging_rewrites_only_affected_dates_and_survives_a_stop(spark, built, either_size):
     wider = dictionary(spark, ALIASES | {"rust": "Rust"})
     before = files_of(built.silver, MONDAY), files_of(built.gold, MONDAY)
+    layers.build_gold_pairs(built.silver, built.gold_pairs)
+    stored = built.silver, built.gold, built.gold_pairs
     with stopped_at(built.silver, "replace"):
-        layers.retag(wider, built.silver, built.gold)
-    changes = layers.retag(wider, built.silver, built.gold)
+        layers.retag(wider, *stored)
+    with mock.patch.object(wider, "tag", wraps=wider.tag) as searches:
+        changes = layers.retag(wider, *stored)
+    assert searches.call_count == 1
     assert rows_of(changes) == [(TUESDAY, "2", ["Rust"], ["Rust"], [])]
     assert (files_of(built.silver, MONDAY), files_of(built.gold, MONDAY)) == before
 
-    retagged = rows_of(built.silver.read()), rows_of(built.gold.read())
+    retagged = [rows_of(layer.read()) for layer in stored]
     layers.build_silver_dates(built.bronze, wider, built.silver)
-    layers.build_gold(built.silver, built.gold)
-    assert (rows_of(built.silver.read()), rows_of(built.gold.read())) == retagged
+    layers.build_derived(*stored)
+    assert [rows_of(layer.read()) for layer in stored] == retagged
+
+
+def test_paid_and_learned_jobs_see_each_id_and_each_text_once(spark):
+    posts = [record(1, "a", MONDAY), record(2, "a", TUESDAY), record(1, "b", TUESDAY)]
+    assert rows_of(first_landings(dated_records(spark, *posts)), "id", "text") == [("1", "a")]
 
 
 def test_the_dashboard_takes_any_text_as_a_role(built):

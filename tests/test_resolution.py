@@ -1,18 +1,23 @@
 """Job titles and company names folded into roles and employers."""
 
 from collections import defaultdict
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from hiringlake.analytics.identities import resolve_companies, with_employer
+from hiringlake.analytics.resolved import market_report
 from hiringlake.analytics.titles import canonical_roles
 from hiringlake.operators.silver import with_fields
+from hiringlake.queries.employers import resolution_scores
 from hiringlake.queries.inputs import Inputs
 from hiringlake.queries.market import normalize_role_titles
-from tests.samples import rows_of, table
+from tests.samples import dictionary, rows_of, table, values_of
 
 
-def test_titles(spark):
+@pytest.mark.parametrize("copies", [1, 100])
+def test_titles_fold_alike_at_any_size(spark, copies):
     cases = {
         "Backend Engineer": ("Backend Engineer", None),
         "Sr. Back-end Developers (Team X)": ("Backend Engineer", "Senior"),
@@ -22,7 +27,9 @@ def test_titles(spark):
         "founding software engineer II": ("Software Engineer", None),
         "SRE Engineer Intern": ("Site Reliability Engineer", "Intern"),
         "Tech Lead, Mobile Engineer": ("Mobile Engineer", "Lead"),
-        "Manager, Mobile Engineer": ("Mobile Engineer", None),
+        "Manager, Mobile Engineer": ("Mobile Engineer", "Manager"),
+        "Mobile Engineer Manager": ("Mobile Engineer", "Manager"),
+        "Manager, Product Manager": ("Product Manager", "Manager"),
         "Senior Ingénieur Mobile": ("Mobile Engineer", "Senior"),
         "Tech Lead": ("Tech Lead", "Lead"),
         "Tech Lead, Senior Researcher": ("Researcher", "Lead"),
@@ -34,9 +41,9 @@ def test_titles(spark):
     }
     posts = [([title, title],) for title in cases]
     posts += [(["Backend Engineer"],)] * 5 + [([],), (None,)]
-    roles = canonical_roles(table(spark, "roles array<string>", posts)).collect()
+    roles = canonical_roles(table(spark, "roles array<string>", posts * copies)).collect()
     assert {row[0]: row[1:3] for row in roles} == cases
-    assert sum(row["posts"] for row in roles) == len(cases) + 5
+    assert sum(row["posts"] for row in roles) == (len(cases) + 5) * copies
 
 
 def test_the_supplied_titles_fold_into_a_usable_filter(spark, data_dir):
@@ -76,8 +83,7 @@ def test_company_names(spark):
         ("Jnudov Café", "Jundov Café", "typo", 1),
         ("Jnudov Cafés", "Jundov Café", "typo", 1),
         ("jundov café we need you", "Jundov Café", "recovered", 1),
-        ("[UNKNOWN]We are", "Jundov Café", "recovered", 1),
-        ("[UNKNOWN]We are", "Beta", "recovered", 1),
+        ("[UNKNOWN]We are", None, "ambiguous", 2),
         ("[UNKNOWN]Beta is", "Beta", "recovered", 1),
         ("Junkov Café", "Junkov Café", "exact", 1),
         ("[UNKNOWN]No name", None, "unresolved", 1),
@@ -101,3 +107,49 @@ def test_employers_agree_with_the_links_that_were_hidden_from_them(spark, data_d
             if row["employer_id"]:
                 largest[row[side]] = max(largest[row[side]], row["count"])
         assert sum(largest.values()) >= 0.98 * total
+
+
+def test_many_typos_and_long_names_resolve_while_an_agency_links_nothing(spark):
+    name, long_name = "Brightwaterlogistics", "Verylong " * 5_000 + "Name"
+    typos = {name[:at] + letter + name[at + 1 :] for at in range(1, 20) for letter in "dfjkmnpquxz"}
+    clients = [letter * 5 for letter in "ABCDEFGHIJKLMNOPQRSTUV"] + ["Norda", "Nordo"]
+    posts = [("own", company) for company in (name, name, *typos, *[long_name] * 2, long_name[1:])]
+    posts += [("agency", company) for company in clients]
+    records = table(spark, "author string, text string", [(a, f"{c} | SWE") for a, c in posts])
+    resolved = resolve_companies(with_fields(records.withColumn("id", F.lit("1"))))
+    assert len(typos) > 200 and set(values_of(resolved, "employer")) == {name, long_name, *clients}
+
+
+def test_a_canonical_role_selects_all_its_spellings(spark):
+    texts = [
+        "Acme | Backend Engineer | Sr. Back-end Developer | Go, Postgres",
+        "ACME, Inc. | Backend Engineer | Go",
+        "Beta | Manager, Backend Engineer | Go",
+        "Gamma | Frontend Engineer | React",
+        "Delta | Oslo | R",
+    ]
+    rows = [(date(2026, 1, 5), str(number), "ann", text) for number, text in enumerate(texts)]
+    records = table(spark, "run_date date, id string, author string, text string", rows)
+    posts = dictionary(spark).tag(with_fields(records))
+    report = market_report(posts, ["Backend Engineer"])
+    assert values_of(report.roles, "canonical_role") == ["Backend Engineer", "Frontend Engineer"]
+    assert report.panels.orderBy("panel", "position").collect() == [
+        ("months", "2026-01", 1, 3, 2),
+        ("seniority", "Manager", 1, 1, 1),
+        ("seniority", "Mid", 2, 1, 1),
+        ("seniority", "Senior", 3, 1, 1),
+        ("technologies", "Go", 1, 3, 2),
+        ("technologies", "PostgreSQL", 2, 1, 1),
+        ("titles", "Backend Engineer", 1, 2, 1),
+        ("titles", "Manager, Backend Engineer", 2, 1, 1),
+        ("titles", "Sr. Back-end Developer", 3, 1, 1),
+    ]
+    assert ("months", "2026-01", 1, 5, 4) in market_report(posts).panels.collect()
+
+
+def test_both_mappings_agree_with_the_hand_labels(spark, data_dir):
+    rows = resolution_scores(spark, str(data_dir / "sf0.1")).collect()
+    scores = {row["mapping"]: row for row in rows}
+    for mapping in ("employer_id", "canonical_role"):
+        assert min(scores[mapping]["precision"], scores[mapping]["recall"]) > 0.9
+    assert scores["employer_id"]["recall"] > scores["company"]["recall"]

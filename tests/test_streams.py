@@ -1,4 +1,7 @@
-"""Each stream gets the odd tables in shuffled pieces, with a restart and a replayed batch."""
+"""Each stream gets the odd tables in shuffled pieces, with a restart and a replayed batch.
+
+Stories arrive in pieces too, so many hits come before their thread.
+"""
 
 import json
 import os
@@ -15,6 +18,7 @@ from hiringlake.queries.inputs import Inputs
 from hiringlake.session import scoped_settings
 from hiringlake.sources.versioned import MergedTable
 from hiringlake.streaming.hits import VERSION_KEYS, ThreadProgress, ingest_hits
+from hiringlake.streaming.live import threads_to_gold
 from hiringlake.streaming.refresh import refresh_on_arrival
 from hiringlake.streaming.replies import PostsWithReplies
 from hiringlake.streaming.reposts import DistinctTexts
@@ -22,14 +26,14 @@ from hiringlake.streaming.tech_windows import TechWindows
 from tests import samples
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
-from tests.samples import dated_records, dictionary, record, values_of
+from tests.samples import dated_records, dictionary, hit, record, rows_of, story, values_of
 
 TABLES = samples.odd_tables()
 PIECES = 3
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(spark):
+def few_partitions(spark):
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -64,9 +68,10 @@ def check(result, whole, statement):
     assert_matches_sql(result.columns, result.collect(), whole, statement)
 
 
-def test_ingest_lands_each_version_once(lake, static, arrive, whole):
-    def run(*pieces):
-        ingest_hits(static.stories(), arrive("comment_hits", *pieces), lake.bronze, lake.streams)
+def test_ingest_lands_each_version_once(lake, arrive, whole):
+    def run(piece):
+        stories, hits = arrive("story_hits", piece), arrive("comment_hits", piece)
+        ingest_hits(stories, hits, lake.bronze, lake.streams)
 
     run(0)
     with stopped_at(lake.bronze, "land_named", after=True):
@@ -78,10 +83,10 @@ def test_ingest_lands_each_version_once(lake, static, arrive, whole):
     check(landed.select(*columns), whole, streams_sql.STREAM_INGEST_HITS)
 
 
-def test_thread_progress(lake, static, arrive, whole):
+def test_thread_progress_when_a_table_of_stories_grows(lake, static, arrive, whole):
     progress = ThreadProgress(lake.streams)
-    progress.start(static.stories(), arrive("comment_hits", 0))
-    assert not progress.read().isEmpty()
+    with stopped_at(progress, "_add", after=True):
+        progress.start(static.stories().limit(0), arrive("comment_hits", 0))
     with stopped_at(MergedTable, "apply", after=True):
         progress.start(static.stories(), arrive("comment_hits", 1))
     progress.start(static.stories(), arrive("comment_hits", 2))
@@ -89,14 +94,49 @@ def test_thread_progress(lake, static, arrive, whole):
 
 
 def test_tech_windows(lake, static, arrive, whole):
-    windows = TechWindows(lake.streams)
-    with stopped_at(MergedTable, "apply", after=True):
-        windows.start(static.stories(), arrive("comment_hits", 0), static.dictionary())
-    assert not windows.read().isEmpty()
-    windows.start(static.stories(), arrive("comment_hits", 1, 2), static.dictionary())
+    windows, aliases = TechWindows(lake.streams), static.dictionary()
+    with stopped_at(windows, "_add", after=True):
+        windows.start(arrive("story_hits", 0), arrive("comment_hits", 0), aliases)
+    windows.start(arrive("story_hits", 1, 2), arrive("comment_hits", 1, 2), aliases)
     check(windows.read(), whole, streams_sql.STREAM_TECH_WINDOWS)
 
 
+def test_threads_to_gold(lake, static, arrive, whole):
+    def run(piece):
+        threads_to_gold(arrive("story_hits", piece), arrive("comment_hits", piece), aliases, lake)
+
+    aliases = static.dictionary()
+    run(0)
+    with stopped_at(lake.gold, "replace"):
+        run(1)
+    run(2)
+    check(lake.gold.read(), whole, streams_sql.STREAM_THREADS_TO_GOLD)
+
+
+def test_a_running_chain_takes_up_a_thread_and_moves_an_edited_post(spark, lake, arrive, tmp_path):
+    def send(name, *rows):
+        file = tmp_path / f"sent-{len(list(tmp_path.iterdir()))}"
+        pq.write_table(samples.arrow_table(name, rows), file)
+        (tmp_path / f"{name}.parquet" / file.name).hardlink_to(file)
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return [(job, day.day) for job, day in rows_of(lake.gold.read(), "job_id", "run_date")]
+
+    streams = arrive("story_hits"), arrive("comment_hits")
+    query = threads_to_gold(*streams, dictionary(spark), lake, "100 milliseconds")
+    try:
+        early = [hit(number, 9, f"2026-01-0{number}", body=f"Go {number}") for number in (1, 2, 3)]
+        assert send("comment_hits", *early) == []
+        assert send("story_hits", story(9, None)) == [("1", 1), ("2", 2), ("3", 3)]
+        untouched = lake.gold.read([date(2026, 1, 3)]).inputFiles()
+        edit = hit(1, 9, "2026-01-01", "2026-01-20", "Go")
+        deletion = hit(2, 9, "2026-01-02", "2026-01-21", None)
+        assert send("comment_hits", edit, deletion) == [("1", 20), ("3", 3)]
+    finally:
+        query.stop()
+    assert lake.gold.read([date(2026, 1, 3)]).inputFiles() == untouched
+
+
 def test_distinct_texts(lake, arrive, whole):
     texts = DistinctTexts(lake.streams)
     with stopped_at(MergedTable, "apply", after=True):
