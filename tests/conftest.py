@@ -16,10 +16,26 @@ NOTHING_FITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# The tests read only the plans from the event log.
+UNUSED_EVENTS = (
+    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "JobStart")),
+    *(f"SparkListenerStage{name}" for name in ("Submitted", "Completed")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+@pytest.fixture(scope="session")
+def event_log(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(event_log):
     settings = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": event_log.as_uri(),
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNUSED_EVENTS),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -31,6 +47,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

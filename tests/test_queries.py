@@ -1,6 +1,7 @@
 """Every query against its SQL: on the supplied tables, on odd ones and on empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -8,6 +9,7 @@ from hiringlake.queries.catalog import QUERIES
 from tests import samples
 from tests.comparison import assert_matches_sql, sql_of
 from tests.conftest import NOTHING_FITS
+from tests.plans import executed_plans
 
 # The odd tables also go the ways meant for large data, in a time zone far from UTC.
 SETTINGS = {
@@ -32,6 +34,8 @@ def runs(spark, folders, request):
     """The selected queries, run a few at a time because each leaves most cores idle."""
 
     def run(tables, name):
+        spark.sparkContext.clearJobTags()
+        spark.sparkContext.addJobTag(f"query {name}")
         session = spark.newSession()
         for key, value in SETTINGS[tables].items():
             session.conf.set(key, value)
@@ -41,7 +45,7 @@ def runs(spark, folders, request):
     selected = [
         (item.callspec.params["tables"], item.callspec.params["name"])
         for item in request.session.items
-        if "runs" in item.fixturenames
+        if item.originalname == "test_query"
     ]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in selected}
@@ -50,11 +54,16 @@ def runs(spark, folders, request):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", SETTINGS)
-def test_query(runs, folders, capsys, tables, name):
+def test_query(runs, folders, tables, name):
     result, rows = runs[tables, name].result()
     if sql_of(name):
         assert_matches_sql(result.columns, rows, folders[tables], sql_of(name))
     assert bool(rows) == (tables != "empty")
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+
+
+def test_no_executed_plan_has_a_forbidden_step(spark, runs, event_log):
+    wait(runs.values())
+    steps = defaultdict(set)
+    for tag, plan in executed_plans(spark, event_log, "query "):
+        steps[tag].update(step for step in FORBIDDEN_STEPS if step in plan)
+    assert steps == {f"query {name}": set() for _, name in runs}
