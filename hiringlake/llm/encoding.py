@@ -4,26 +4,29 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hiringlake.llm.arrays import bounds_of, distinct, find, ranges
+from hiringlake.llm.arrays import bounds_of, distinct, find, lists, pack, ranges, unpack
 from hiringlake.llm.documents import SPACES
 from hiringlake.llm.words import Words
 
 _REMEMBERED_TOKENS = 8_000_000
 _TEXTS_PER_CALL = 1024
-_PROBES = ("The", "it", "'s", "ΟΔΟΣ", "́e", "12", "345", "a.", "--", "日本語", "x\x1fy", "end")
+_WORDS_PER_TEXT = 16
+_STOPS = bytes(chr(byte) in ".,;:!?" for byte in range(256))
+_PROBES = ["The", "it", "'s", "ΟΔΟΣ", "\u0301e", "1 23", "--", "日本語", "x\x1fy", "a.b,c;d:e!f?'s"]
 
 
 def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer drops white space and never looks across it, judged by probe texts."""
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    """Whether :class:`WordEncoder` gives the tokenizer's own ids, judged by probe texts.
 
+    That takes a tokenizer that drops white space and never looks across it, or from a letter to a
+    stop such as a comma.
+    """
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    words = [*_PROBES, *chain.from_iterable(map(str.split, added))]
-    apart = list(chain.from_iterable(map(ids, words)))
-    return all(ids(gap.join(["", *words, ""])) == apart for gap in (*SPACES, SPACES))
+    texts = pa.array([gap.join(["", *_PROBES, *added, ""]) for gap in (*SPACES, SPACES)])
+    return all(map(np.array_equal, WordEncoder(tokenizer)(texts), encode_texts(tokenizer, texts)))
 
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,12 +48,16 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, capacity: int = _REMEMBERED_TOKENS):
         self._tokenizer, self._capacity = tokenizer, capacity
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) + len(self._hashes) > self._capacity:
             self._forget()
-        words = Words(texts)
+        words = Words(_with_detached_stops(texts))
         hashes = words.hashes()
         chosen, codes = distinct(hashes)
         order = np.argsort(hashes[chosen])
@@ -67,9 +74,36 @@ class WordEncoder:
         """Where the words with these ordered hashes are remembered, after learning the new ones."""
         places, is_known = find(self._hashes, hashes)
         is_new = ~is_known
-        ids, bounds = encode_texts(self._tokenizer, words.strings(chosen[is_new]))
+        ids, starts, lengths = self._encode(words.strings(chosen[is_new]))
         self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
-        self._starts = np.insert(self._starts, places[is_new], len(self._ids) + bounds[:-1])
-        self._lengths = np.insert(self._lengths, places[is_new], np.diff(bounds))
+        self._starts = np.insert(self._starts, places[is_new], len(self._ids) + starts)
+        self._lengths = np.insert(self._lengths, places[is_new], lengths)
         self._ids = np.concatenate([self._ids, ids])
         return places + np.cumsum(is_new) - is_new
+
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' ids, and where each word's start and how many they are.
+
+        Much of a call's cost is per text. So words of letters alone are sent several to a text and
+        told apart by their end-of-word tokens, if there turns out to be exactly one for each.
+        """
+        is_joined = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        count = np.count_nonzero(is_joined)
+        groups = lists(words.filter(is_joined), [*range(0, count, _WORDS_PER_TEXT), count])
+        ids, _ = encode_texts(self._tokenizer, pc.binary_join(groups, " "))
+        ends = 1 + np.flatnonzero(self._ends_word[ids])
+        if len(ends) != count:
+            is_joined, ids, ends = np.zeros_like(is_joined), ids[:0], ends[:0]
+        more, more_bounds = encode_texts(self._tokenizer, words.filter(~is_joined))
+        bounds = np.concatenate([[0], ends, len(ids) + more_bounds[1:]])
+        places = np.where(is_joined, is_joined.cumsum(), len(ends) + (~is_joined).cumsum()) - 1
+        return np.concatenate([ids, more]), bounds[places], np.diff(bounds)[places]
+
+
+def _with_detached_stops(texts: pa.Array) -> pa.Array:
+    """A space between each ASCII letter and a stop after it, which leaves fewer distinct words."""
+    data, offsets = unpack(texts, np.uint8)
+    stops = np.flatnonzero(np.frombuffer(data.tobytes().translate(_STOPS), bool))
+    lowered = data[stops - 1] | 0x20
+    stops = stops[(lowered >= ord("a")) & (lowered <= ord("z"))]
+    return pack(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))
