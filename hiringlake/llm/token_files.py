@@ -9,9 +9,9 @@ token folder holds:
     The files. Each has the bytes ``SVB1``, its number of documents (uint32), their ids (int64) and
     token counts (uint32), and then the control and data bytes of ``varbyte``, all little-endian.
 ``manifest``
-    A Parquet table with each shard's ``file``, the ``start`` of its tokens in the corpus, its sizes,
-    its range of ids and its ``crc32``. Spark commits it last, and only with the files of successful
-    tasks, so whatever a lost executor left behind is never read.
+    A Parquet table with each shard's ``file``, the ``start`` of its tokens in the corpus, its
+    sizes, its range of ids and its ``crc32``. Spark commits it last, and only with the files of
+    successful tasks, so whatever a lost executor left behind is never read.
 """
 
 import os
@@ -34,13 +34,15 @@ from hiringlake.llm.arrays import bounds_of, chunks, pack, run_bounds, unpack
 from hiringlake.llm.documents import cores, texts, total
 from hiringlake.llm.encoding import WordEncoder, encode_texts, encodes_word_by_word
 from hiringlake.llm.varbyte import decode, encode
+from hiringlake.schemas import column_names
 from hiringlake.session import Scratch
 from hiringlake.sources.folder import Folder
 
 _MAGIC = b"SVB1"
 _TEXT_BYTES_PER_TASK = 160 * 1024 * 1024
 _SHARDS_PER_TASK = 32
-_ENCODED = "doc_id bigint, part int, start bigint, ids binary, counts array<bigint>"
+_ENCODED = "doc_id bigint, part int, start bigint, ids binary, token_id bigint, count bigint"
+_ENCODED_NAMES = column_names(_ENCODED)
 _MANIFEST = (
     "file string, start bigint, n_tokens bigint, n_documents bigint,"
     " first_doc_id bigint, last_doc_id bigint, crc32 bigint"
@@ -69,7 +71,9 @@ def write_tokens(
 
     tasks = max(cores(docs), 1 + total(docs, F.octet_length("text")) // _TEXT_BYTES_PER_TASK)
     ordered = docs.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered = ordered.withColumns({"text": F.make_valid_utf8("text"), "part": F.spark_partition_id()})
+    ordered = ordered.withColumns(
+        {"text": F.make_valid_utf8("text"), "part": F.spark_partition_id()}
+    )
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     by_word = encodes_word_by_word(tokenizer)
 
@@ -81,8 +85,7 @@ def write_tokens(
 
     with Scratch() as scratch:
         encoded = scratch.write(ordered.mapInArrow(encode_part, _ENCODED))
-        counts = encoded.select("part", F.posexplode("counts").alias("token_id", "count"))
-        counts = counts.where("count > 0")
+        counts = encoded.where("token_id IS NOT NULL")
         rank = F.row_number().over(Window.orderBy(F.desc("count"), "token_id")) - 1
         vocabulary = counts.groupBy("token_id").agg(F.sum("count").alias("count"))
         vocabulary.withColumn("rank", rank).write.parquet((folder / "vocabulary").path)
@@ -117,27 +120,21 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def _encoded_rows(
     batches: Iterator[pa.RecordBatch], encoder, end_id: int, greatest: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each document, with its start within the part, and a last one with the counts."""
-    counts, done, rows = np.zeros(greatest + 1, np.int64), 0, None
+    """A row for each document with its start in the part, then one for each id with its count."""
+    counts, done = np.zeros(greatest + 1, np.int64), 0
     for chunk in chunks(batches):
         ids, bounds = encoder(chunk["text"])
         ids = np.insert(ids.astype(np.min_scalar_type(greatest)), bounds[1:], end_id)
         bounds = bounds + np.arange(len(bounds))
-        rows = pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "part": chunk["part"],
-                "start": done + bounds[:-1],
-                "ids": pack(ids, bounds),
-                "counts": pa.nulls(len(chunk), pa.list_(pa.int64())),
-            }
-        )
-        yield rows
+        nulls = pa.nulls(len(chunk), pa.int64())
+        columns = [chunk["doc_id"], chunk["part"], done + bounds[:-1], pack(ids, bounds)]
+        yield pa.record_batch([*columns, nulls, nulls], _ENCODED_NAMES)
         counts += np.bincount(ids, minlength=len(counts))
         done += len(ids)
-    if rows is not None:
-        last = {"part": rows["part"][0].as_py(), "counts": counts}
-        yield pa.RecordBatch.from_pylist([last], rows.schema)
+    if len(used := np.flatnonzero(counts)):
+        nulls, part = pa.nulls(len(used), pa.int64()), pa.repeat(chunk["part"][0], len(used))
+        columns = [nulls, part, nulls, pa.nulls(len(used), pa.binary()), used, counts[used]]
+        yield pa.record_batch(columns, _ENCODED_NAMES)
 
 
 def _ids_by_rank(folder: Folder) -> np.ndarray:
@@ -150,23 +147,26 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def _shard_pieces(
+    batches: Iterator[pa.RecordBatch], id_type: np.dtype, size: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of rows with their shard's number. A shard ends every ``size`` tokens, and at a gap."""
+    number, stretch, end = 0, -1, -1
+    for batch in filter(len, batches):
+        starts = batch["start"].to_numpy()
+        ends = starts + np.diff(unpack(batch["ids"], id_type)[1])
+        is_gap = starts != np.append(end, ends[:-1])
+        numbers = number + np.cumsum(is_gap | (np.diff(starts // size, prepend=stretch) != 0))
+        for first, last in pairwise(run_bounds(numbers)):
+            yield numbers[first], batch.slice(first, last - first)
+        number, stretch, end = numbers[-1], starts[-1] // size, ends[-1]
+
+
 def _write_shards(
     batches: Iterator[pa.RecordBatch], uri: str, ranks: np.ndarray, size: int
 ) -> Iterator[pa.RecordBatch]:
-    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
-        """Runs of rows with their shard's number. A gap between documents also ends a shard."""
-        number, start, end = 0, -1, -1
-        for batch in filter(len, batches):
-            starts = batch["start"].to_numpy()
-            ends = starts + np.diff(unpack(batch["ids"], ranks.dtype)[1])
-            is_gap = starts != np.append(end, ends[:-1])
-            numbers = number + np.cumsum(is_gap | (np.diff(starts // size, prepend=start // size) != 0))
-            for first, last in pairwise(run_bounds(numbers)):
-                yield numbers[first], batch.slice(first, last - first)
-            number, start, end = numbers[-1], starts[-1], ends[-1]
-
     system, folder = _file_system(uri)
-    for _, group in groupby(pieces(), key=lambda piece: piece[0]):
+    for _, group in groupby(_shard_pieces(batches, ranks.dtype, size), key=lambda piece: piece[0]):
         shard = pa.Table.from_batches(rows for _, rows in group)
         (ids, bounds), doc_ids = unpack(shard["ids"], ranks.dtype), shard["doc_id"].to_numpy()
         index = np.array([len(shard)], "<u4"), doc_ids.astype("<i8"), np.diff(bounds).astype("<u4")
