@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiringlake.operators.joins import broadcast_if_small
-from hiringlake.session import write_through
+from hiringlake.session import unless_set, write_through
 from hiringlake.sources.folder import Folder
 from hiringlake.sources.tables import spread_out
 
 SPACES = " \t\n\v\f\r"
 
+# Spark's default batch of 64 MB is held several times over, in the JVM and in the Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
     """The Parquet table ``name``. With ``spread``, a small one is shuffled over the cores."""
@@ -20,6 +23,7 @@ def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id`` and ``text``, neither ever null, and any ``more`` columns."""
+    use_small_batches(docs.sparkSession)
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
@@ -27,6 +31,12 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches that reach Python, unless the session has its own bound."""
+    for key, value in unless_set(spark, _SMALL_BATCHES).items():
+        spark.conf.set(key, value)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with their columns unchanged, whose ``doc_id`` is not in ``unwanted``."""
     ids = broadcast_if_small(write_through(unwanted.select("doc_id")))
