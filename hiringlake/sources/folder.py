@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from hiringlake.session import scoped_settings, unless_set
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_HIDDEN = ("_", ".")
 
 
 class Folder:
@@ -48,19 +49,19 @@ class Folder:
 
     def file_sizes(self) -> Iterator[int]:
         """The bytes of each file at or under the path, listed only as far as they are asked for."""
-        return (file.getLen() for file in self._files())
+        return (file.getLen() for file in self._files(self._hadoop_path()))
 
     def empty_files(self) -> Iterator[tuple[str, int]]:
         """The address and time in milliseconds of each visible file of length zero in the path."""
-        for file in self._files():
-            if not file.getLen() and not file.getPath().getName().startswith(("_", ".")):
+        for file in self._files(self._hadoop_path()):
+            if not file.getLen() and not _is_hidden(file):
                 yield file.getPath().toString(), file.getModificationTime()
 
     def names(self) -> list[str]:
         """The entries, sorted, without those that Spark treats as hidden."""
         entries = self._system.listStatus(self._hadoop_path()) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def any_entry(self) -> "Folder | None":
         """One entry of an existing folder; None if it is empty."""
@@ -95,10 +96,13 @@ class Folder:
         with scoped_settings(self.spark, listing_settings(self.spark)):
             return reader.option("basePath", self.path).load(paths)
 
-    def _files(self) -> Iterator:
-        files = self._system.listFiles(self._hadoop_path(), True)
-        while files.hasNext():
-            yield files.next()
+    def _files(self, path) -> Iterator:
+        entries = self._system.listStatusIterator(path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry
+            elif not _is_hidden(entry):
+                yield from self._files(entry.getPath())
 
     def _hadoop_path(self):
         return self._to_hadoop_path(self.path)
@@ -107,3 +111,7 @@ class Folder:
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List folders with one task per core. By default Spark starts one task per folder."""
     return unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+
+
+def _is_hidden(entry) -> bool:
+    return entry.getPath().getName().startswith(_HIDDEN)

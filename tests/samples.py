@@ -259,7 +259,7 @@ def _model_replies(chance: random.Random, posts: list[tuple]) -> list[tuple]:
         answer = {
             "roles": chance.choice([["Staff SWE", "", "engineer"]] * 6 + [[], None, "SWE", [None]]),
             "tech_stack": [*chance.choices(_MENTIONS, k=5), " NEWTOOL\t"],
-            "location": chance.choice(["Remote"] * 9 + [None, 5]),
+            "location": chance.choice(["Remote", " ACME\t", "zamtal"] * 3 + [None, 5]),
             "company": chance.choice(["Acme", "Acme", "", None]),
         }
         reply = json.dumps(dict(chance.sample(list(answer.items()), chance.choice([3, 4, 4]))))
