@@ -15,21 +15,24 @@ from hiringlake.llm.spans import matches
 Labeler = Callable[[Column], Column]
 
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
+_BRACKETED_HOST = rf" ?[\[(]at[\])] ?{_LABEL}(?:(?: ?[\[(]dot[\])] ?|\.){_LABEL})++"
+_SPOKEN_HOST = f" at {_LABEL}(?: dot {_LABEL})++"
 _CAPITALIZED = r"\p{Lu}\p{Ll}++"
 
 # Gazetteers.
 _GIVEN_NAMES = """
     ahmed alice ana andrea anna anne antonio barbara carlos carmen charles chen claire daniel david
     elena elizabeth emily emma fatima francisco george hans helen isabel ivan james jane javier jean
-    jennifer jessica john jose josé joseph juan julia karen klaus laura linda lucas lucia luis manuel
-    maria marie martin mary michael michel mohammed monika nicolas olga olivia patricia paul peter
-    pierre priya richard robert sarah sophie stefan susan thomas ursula wei william wolfgang yuki
+    jennifer jessica john jose josé joseph juan julia karen klaus laura linda lucas lucia luis
+    manuel maria marie martin mary michael michel mohammed monika nicolas olga olivia patricia paul
+    peter pierre priya richard robert sarah sophie stefan susan thomas ursula wei william wolfgang
+    yuki
 """
 _SURNAMES = """
     anderson becker bernard brown davis doe dubois dupont durand fernandez fischer garcia gonzalez
     hernandez hoffmann ivanov jackson johnson jones khan kim kumar lee lopez martin martinez meyer
-    miller moore moreau müller nguyen patel perez petit rodriguez rossi sanchez sato schmidt schneider
-    silva singh smith suzuki taylor thompson wagner wang weber williams wilson zhang
+    miller moore moreau müller nguyen patel perez petit rodriguez rossi sanchez sato schmidt
+    schneider silva singh smith suzuki taylor thompson wagner wang weber williams wilson zhang
 """
 _IMPERSONAL = """
     agreement bank city college commons company conditions corporation court department foundation
@@ -37,7 +40,9 @@ _IMPERSONAL = """
     public republic school service services society software states united university version
 """
 _STREETS = "Avenue|Boulevard|Court|Drive|Lane|Place|Road|Square|Street|Way"
-_ADDRESSING = "Ask|Call|Contact|Dear|Dr|Email|Frau|Hello|Herr|Hi|Meet|Miss|Mme|Mr|Mrs|Ms|Prof|Thanks"
+_ADDRESSING = (
+    "Ask|Call|Contact|Dear|Dr|Email|Frau|Hello|Herr|Hi|Meet|Miss|Mme|Mr|Mrs|Ms|Prof|Thanks"
+)
 _KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk-|[ps]k_live_|xox[abp]-"
 _CARD_PREFIXES = "^(?:4|5[1-5]|2[2-7]|3[04678]|6011|65)"
 _MAIL_ENDINGS = r"(?i)\b(?:com|org|net|edu|gov|io|de|es|fr|uk)$"
@@ -59,16 +64,20 @@ BASE_PATTERNS = {
 
 # The kinds that the classifier decides on. At each word start, the first that matches is taken.
 ADDED_PATTERNS = {
-    "spelled_email": rf"{_LOCAL}{{1,64}}+ ?[\[(]at[\])] ?{_LABEL}(?:(?: ?[\[(]dot[\])] ?|\.){_LABEL})++",
+    "spelled_email": rf"{_LOCAL}{{1,64}}+(?i:{_BRACKETED_HOST}|{_SPOKEN_HOST})",
     "ipv6": r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}+",
     "short_card": r"[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{4,5}+",
     "local_phone": r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "address": rf"[0-9]{{1,5}}+(?: {_CAPITALIZED}){{2,3}}+",
-    "secret": rf"(?<!-)(?=[\w-]{{0,64}}[0-9]|{_KEY_PREFIXES})[\w-]{{12,}}+",
+    "secret": rf"(?<!-)(?=[\w-]{{0,64}}[0-9]|{_KEY_PREFIXES})[\w-]{{8,}}+",
     "name": rf"(?=\p{{Lu}})(?!(?:{_ADDRESSING}) ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}+",
 }
 
+# A word start. The first two tests are the cheapest and dismiss nearly all of ordinary prose: they
+# skip the inside of a word and a plain lower-case word that no spelled-out "at" follows.
+_WORD_START = r"(?<![a-z])(?![a-z]++[,.]?+\s(?![\[(]|(?i:at) ))(?<![\p{L}\p{N}_])"
+
 KINDS = (*BASE_PATTERNS, *ADDED_PATTERNS)
 
 
@@ -83,9 +92,11 @@ def candidates(text: Column) -> Column:
         return F.when(text.contains(sign), found).otherwise(F.array()) if sign else found
 
     def added_kind(span: Column) -> Column:
-        return first_match((span["value"].rlike(f"^{p}$"), kind) for kind, p in ADDED_PATTERNS.items())
+        return first_match(
+            (span["value"].rlike(f"^{pattern}$"), kind) for kind, pattern in ADDED_PATTERNS.items()
+        )
 
-    added = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(ADDED_PATTERNS.values())})(?![\p{{L}}\p{{N}}])"
+    added = rf"{_WORD_START}(?:{'|'.join(ADDED_PATTERNS.values())})(?![\p{{L}}\p{{N}}])"
     return F.concat(*map(base, BASE_PATTERNS), of_kind(added, added_kind))
 
 
@@ -131,7 +142,8 @@ def _has_word(span: Column, gazetteer: str) -> Column:
 
 def _follows(span: Column, cues: str) -> Column:
     """Whether a cue stands before the span, with at most two words between."""
-    return span["before"].rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*+$")
+    between = r"(?:\P{L}++\p{L}++){0,2}\P{L}*+"
+    return span["before"].rlike(rf"(?i)(?<!\p{{L}})(?:{cues}){between}$")
 
 
 def _form(span: Column) -> Column:
