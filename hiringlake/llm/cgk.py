@@ -10,7 +10,7 @@ A key samples a few coordinates of one walk's output. Words are hashes, and 0 is
 import numpy as np
 
 _COORDINATES_PER_KEY = 3
-_WALKS_PER_ROUND = 16
+_WALKS_AT_ONCE = 16
 _TRIALS = 200
 
 
@@ -53,7 +53,7 @@ def walks_for_recall(items: np.ndarray, edits: int, recall: float, seed: int) ->
     copies = edited(items[missed], edits, random)
     drawn, has_key = [], np.zeros(len(items), bool)
     while len(missed) > (1 - recall) * _TRIALS or not has_key.all():
-        drawn.append(draw_walks(length, _WALKS_PER_ROUND, random))
+        drawn.append(draw_walks(length, _WALKS_AT_ONCE, random))
         item_keys, copy_keys = np.split(drawn[-1].keys(np.vstack([items, copies])), [len(items)])
         has_key |= item_keys.any(axis=1)
         is_found = ((item_keys[missed] == copy_keys) & (copy_keys != 0)).any(axis=1)

@@ -71,7 +71,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """Every document's ``doc_id``, ``contaminated``, ordered ``item_ids`` and fewest ``edits``."""
+    """Every document's ``doc_id``, ``contaminated``, ordered ``item_ids`` and fewest ``edits``.
+
+    Null and empty texts are clean, and so is everything under an empty benchmark. Each repeated row
+    gets its document's result, a row without an id is left out, and other columns are ignored.
+    """
     leaks = find_leaks(docs, benchmark, search).groupBy("doc_id")
     leaks = leaks.agg(
         F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.min("edits").alias("edits")
@@ -109,7 +113,7 @@ class _Pieces:
         return np.unique(ranges(lows, (known_pairs[: len(lows)] - lows + 1).clip(0)))
 
     def match(self, hashes: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Rows of item, start, end and edits for windows at ``starts`` in texts up to ``limits``."""
+        """Item, start, end and edits for windows at ``starts`` in texts that end at ``limits``."""
         places = starts[:, None] + np.arange(self.length + self.edits)
         stretches = hashes.take(places, mode="clip") * (places < limits[:, None])
         keys = self.walks.keys(stretches[:, : self.length])
@@ -125,7 +129,7 @@ class _Pieces:
 
 
 class _Index:
-    """A block of the benchmark. Bit ``n - 1`` of a word pair's cell is set by pieces of length n."""
+    """A block of the benchmark. Pieces of length n set bit n - 1 in the cells of their pairs."""
 
     def __init__(self, items: pa.Table, search: Search):
         words = plain_words(items["text"].combine_chunks(), digits=True)

@@ -75,7 +75,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the language's share, from 0 to 1, of the likelihood of the text's average word.
     Ties, as in an unknown script, go to the language that is first in the model. A text without a
-    letter, and any text if no language was learned, is ``und`` with the score 0.
+    letter, and any text if no language was learned, is ``und`` with the score 0; so is a null one.
+    Each repeated row is scored, a row without an id is left out, and other columns are ignored.
     """
     docs, count = _valid_texts(docs), len(model.languages)
     if not count:
@@ -89,14 +90,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         begun = scratch.write(begun.withColumn("row", F.monotonically_increasing_id()))
         rare = begun.select("row", F.explode("rare").alias("term"))
         scores = _word_scores(rare.select("term").distinct(), model, scratch)
-        parts = look_up(rare.select("row", _word_key()), scores, "word", ["row"]).select("row", "scores")
+        parts = look_up(rare.select("row", _word_key()), scores, "word", ["row"]).drop("word")
         parts = begun.withColumnRenamed("sums", "scores").unionByName(parts, True)
         whole = [F.max(name).alias(name) for name in ("doc_id", "has_letter", "words")]
         summed = write_through(parts.groupBy("row").agg(*whole, _each(F.sum, count)))
 
-    best = F.array_max("scores")
+    best, words = F.array_max("scores"), F.greatest("words", F.lit(1))
     language = F.get(F.lit(list(model.languages)), F.array_position("scores", best).cast("int") - 1)
-    ratios = F.transform("scores", lambda score: F.exp((score - best) / F.greatest("words", F.lit(1))))
+    ratios = F.transform("scores", lambda score: F.exp((score - best) / words))
     share = 1 / F.aggregate(ratios, F.lit(0.0), lambda so_far, ratio: so_far + ratio)
     return summed.select(
         "doc_id",
@@ -205,14 +206,14 @@ def _sum_frequent(
         chosen, codes = distinct(hashes)
         places, is_known = (result[codes] for result in find(known, hashes[chosen]))
         owners, places = words.owners()[is_known], places[is_known]
-        sums = np.column_stack([np.bincount(owners, row[places], len(chunk)) for row in by_language])
+        sums = [np.bincount(owners, scores[places], len(chunk)) for scores in by_language]
         rare = np.flatnonzero(~is_known)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "has_letter": chunk["has_letter"],
                 "words": words.counts,
-                "sums": pa.array(list(sums), pa.list_(pa.float64())),
+                "sums": pa.array(list(np.column_stack(sums)), pa.list_(pa.float64())),
                 "rare": lists(words.strings(rare), np.searchsorted(rare, words.bounds)),
             }
         )

@@ -69,7 +69,8 @@ def remove_repeated_lines(
     """Every document's ``doc_id``, remaining ``text``, ``n_lines`` before and ``n_dropped``.
 
     Lines end at line feeds only, and an empty text is one empty line. The lines of
-    :func:`dropped_lines` go and the others stay unchanged.
+    :func:`dropped_lines` go and the others stay unchanged. A null text is an empty one. Repeated
+    rows count as one document, a row without an id is left out, and other columns are ignored.
     """
     dropped = broadcast_if_small(dropped_lines(docs, min_length, min_documents, keep))
     marked = texts(docs).join(dropped, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
@@ -118,7 +119,7 @@ class _Lines:
         keys, rows = pc.ascii_trim(lines.flatten(), SPACES), pc.list_parent_indices(lines)
         numbers = np.arange(len(keys), dtype=np.int32) - lines.offsets.take(rows).to_numpy()
         table = {"doc_id": chunk["doc_id"].take(rows), "line": numbers, "key": keys}
-        self.rows = pa.record_batch(table).filter(pc.greater_equal(pc.utf8_length(keys), min_length))
+        self.rows = pa.record_batch(table).filter(pc.utf8_length(keys).to_numpy() >= min_length)
         self.doc_ids = self.rows["doc_id"].to_numpy()
         keys = self.rows["key"].cast(pa.binary()).to_numpy(zero_copy_only=False)
         self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))

@@ -22,7 +22,10 @@ _BUCKET_BITS = 12
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of runs of anything but ASCII white space."""
+    """``doc_id``, ``source`` and ``size``, the number of runs of anything but ASCII white space.
+
+    A null text has the size 0, a row without an id is left out, and other columns are ignored.
+    """
     # Counting the first character of each word spares building the words.
     size = F.regexp_count("text", F.lit(f"(?:^|[{SPACES}])[^{SPACES}]")).cast("bigint")
     sized = texts(docs, F.col("source").cast("string")).withColumn("size", size)
@@ -56,12 +59,12 @@ def plan_mix(
     with Scratch() as scratch:
         sources = scratch.write(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
         words, most = total(sources, "source_size"), max_epochs * F.col("source_size")
+        levels = {float(share): _level(sources, most, share * words) for share in shares}
         targets = (
             F.struct(
-                F.lit(float(share)).alias("share"),
-                F.least(most, _level(sources, most, share * words) * sources.weight).alias("target"),
+                F.lit(share).alias("share"), F.least(most, level * F.col("weight")).alias("target")
             )
-            for share in set(shares)
+            for share, level in levels.items()
         )
         epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size"))).cast("int")
         budgets = sources.select("*", F.inline(F.array(*targets))).withColumn("epochs", epochs)
@@ -120,7 +123,9 @@ def _thresholds(draws: DataFrame, budgets: DataFrame, scratch: Scratch) -> DataF
             .where(F.col("draw").between(F.col("low"), F.col("high")))
             .groupBy("key", "share", "left", F.shiftright("draw", shift).alias("bucket"))
             .agg(
-                F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high")
+                F.sum("size").alias("words"),
+                F.min("draw").alias("low"),
+                F.max("draw").alias("high"),
             )
         )
         left = F.col("left") - (F.sum("words").over(in_order) - F.col("words"))
@@ -135,7 +140,7 @@ def _thresholds(draws: DataFrame, budgets: DataFrame, scratch: Scratch) -> DataF
 
 
 def _with_copies(docs: DataFrame, plan: DataFrame, share: float) -> DataFrame:
-    """Each document as one ``row`` struct, so that its column names cannot clash with the plan's."""
+    """Each document as one ``row`` struct, so that no column name can clash with the plan's."""
     rows = docs.where(F.col("doc_id").isNotNull())
     rows = rows.select(F.struct("*").alias("row"), "doc_id", _source_key())
     plan = plan.where(F.col("share") == share).withColumn("key", _source_key())

@@ -72,12 +72,15 @@ def fit(docs: DataFrame, labelers: Mapping[str, Labeler] = LABELERS) -> SpanClas
 
 
 def find(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.6) -> DataFrame:
-    """Every document's ``doc_id``, its ``spans`` in order of their start, and the ``redacted`` text.
+    """Every document's ``doc_id``, its ``spans`` in order of start, and the ``redacted`` text.
 
     A span has a ``start``, an exclusive ``end`` and a ``kind``. Every well-formed email address, IP
     address, card number and international phone number is one, even where they overlap. Spans of
     other kinds are added if their chance reaches ``threshold`` and they overlap none of those.
+    A null text is an empty one. Each repeated row is searched, a row without an id is left out, and
+    other columns are ignored.
     """
+
     def is_base(span: Column) -> Column:
         return span["kind"].isin(*BASE_PATTERNS)
 
@@ -127,7 +130,8 @@ def _features(span: Column, labelers: Mapping[str, Labeler]) -> Column:
 
 
 def _logistic_weights(inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression on soft labels, by Newton steps that are halved if they overshoot."""
+    """Ridge logistic regression on soft labels, by Newton steps, halved if they overshoot."""
+
     def loss(weights: np.ndarray) -> float:
         odds = inputs @ weights
         return counts @ (np.logaddexp(0, odds) - labels * odds) + _RIDGE * weights @ weights / 2

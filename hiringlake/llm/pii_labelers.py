@@ -83,6 +83,7 @@ KINDS = (*BASE_PATTERNS, *ADDED_PATTERNS)
 
 def candidates(text: Column) -> Column:
     """The :func:`~hiringlake.llm.spans.matches` of all patterns, each with its ``kind``."""
+
     def of_kind(pattern: str, kind: Callable[[Column], Column]) -> Column:
         return F.transform(matches(text, pattern), lambda span: span.withField("kind", kind(span)))
 

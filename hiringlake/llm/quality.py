@@ -84,7 +84,11 @@ def fit(
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Every document's ``doc_id`` and ``score``, the chance from 0 to 1 that it is good."""
+    """Every document's ``doc_id`` and ``score``, the chance from 0 to 1 that it is good.
+
+    A null text scores like an empty one, and null metadata is a value of its own. Each repeated row
+    is scored, a row without an id is left out, and other columns are ignored.
+    """
     scored = docs.select(F.col("doc_id").cast("bigint"), _score(docs, model).alias("score"))
     return scored.where(F.col("doc_id").isNotNull())
 
@@ -148,6 +152,7 @@ def _hashed_slots(hashes: np.ndarray) -> np.ndarray:
 
 def _metadata_keys(docs: DataFrame, names: Sequence[str]) -> Column:
     """A hash of each column's name and value. A number counts by its order of magnitude."""
+
     def value(name: str) -> Column:
         if isinstance(docs.schema[name].dataType, NumericType):
             return F.rint(F.asinh(name)).cast("string")

@@ -1,4 +1,4 @@
-"""Each corpus operator wired to a folder of tables, with a result that is compact enough to audit."""
+"""Each corpus operator wired to a folder of tables, with a result compact enough to audit."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     benchmark = read_table(spark, tables, "benchmark")
     found = decontamination.contamination(_documents(spark, tables), benchmark)
     items = F.array_join(F.col("item_ids").cast("array<string>"), "|").alias("items")
-    return found.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), items, "edits")
+    n_items = F.size("item_ids").alias("n_items")
+    return found.select("doc_id", "contaminated", n_items, items, "edits")
 
 
 def languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,7 +82,8 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those of the base kinds."""
+    """Each document's spans of personal data, with counts and a digest of the base kinds."""
+
     def of_kind(kind: str) -> Column:
         return F.filter("spans", lambda span: span["kind"] == kind)
 
@@ -106,7 +108,7 @@ def token_index(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """How many long lines each document loses for being in five or more, and a digest of the rest."""
+    """How many long lines each document loses that five or more share, and a digest of the rest."""
     docs = _documents(spark, tables)
     kept = line_dedup.remove_repeated_lines(docs, min_length=40, min_documents=5, keep="last")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -13,6 +13,7 @@ _BLOCK = 128
 
 def matches(text: Column, pattern: str) -> Column:
     """``start``, ``end`` and ``value`` of each match, and the unmatched text just ``before`` it."""
+
     def placed(found: Column, gaps: Column) -> Column:
         def span(value: Column, gap: Column, offset: Column) -> Column:
             start = offset + F.length(gap)
@@ -43,6 +44,7 @@ def running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Colum
     Appending to a list copies it, so the numbers are scanned in short blocks, each starting from
     the merged totals of the blocks before.
     """
+
     def scan(values: Column, first: Column) -> Column:
         return F.aggregate(
             values,
@@ -73,6 +75,7 @@ def reaches(spans: Column) -> Column:
 
 def replace(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` for each span. The spans are ordered by start and may overlap."""
+
     def rebuilt(wide: Column, spans: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             piece = wide.substr(4 * start + 1, 4 * (end - start))

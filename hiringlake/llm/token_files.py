@@ -59,9 +59,10 @@ def write_tokens(
 ) -> None:
     """Encode every text, append ``end_id``, and write a new token folder at ``path``.
 
-    No other special tokens are added, so an empty text is the end id alone. A repeated row is
-    written each time, because a mix repeats documents on purpose. A shard holds whole documents
-    with about ``shard_tokens`` ids. ``path`` must be on a file system that pyarrow can open too.
+    No other special tokens are added, so a null or empty text is the end id alone. A repeated row
+    is written each time, because a mix repeats documents on purpose. A row without an id is left
+    out, and other columns are ignored. A shard holds whole documents with about ``shard_tokens``
+    ids, and an empty table has none. ``path`` must be on a file system that pyarrow can open too.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()

@@ -33,6 +33,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     vectors so long that their squared length, and so a score, would not fit in 64 bits. Repeated
     rows count once.
     """
+
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
         return F.when(F.abs(scaled) < 2.0**32, F.floor(scaled))
