@@ -1,6 +1,9 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix, encode.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
+All but the last return their input's columns unchanged, whatever those are called. Rows without a
+``doc_id`` go, a null text counts as empty, repeated rows stay or go together, and an empty table
+stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
