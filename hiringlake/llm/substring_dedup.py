@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiringlake.llm.arrays import by_bucket, chunks, lists, ranges, run_bounds, scramble, unpack
+from hiringlake.llm.arrays import by_bucket, chunks, ranges, scramble, unpack
 from hiringlake.llm.documents import cores, texts, total
 from hiringlake.llm.words import Words, rolling_hashes
 from hiringlake.operators.joins import broadcast_if_small
 from hiringlake.session import write_through
 
-# About a million windows. Tasks hash, and buckets receive, this much text at a time.
-_BUCKET_BYTES = 6 * 1024 * 1024
+# Tasks hash this much text at a time, and a bucket receives the windows of this much.
+_BUCKET_BYTES = 4 * 1024 * 1024
 _WINDOWS = "bucket bigint, doc_ids binary, starts binary, hashes binary"
 
 
@@ -38,8 +38,8 @@ def removal_intervals(docs: DataFrame, window: int = 20) -> DataFrame:
     docs = texts(docs)
     buckets = max(cores(docs), total(docs, F.octet_length("text")) // _BUCKET_BYTES)
     windows = docs.mapInArrow(partial(_hash_windows, window=window, buckets=buckets), _WINDOWS)
-    repeats = windows.groupBy("bucket").applyInArrow(_repeats, "doc_id bigint, starts array<int>")
-    starts = F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
+    repeats = windows.groupBy("bucket").applyInArrow(_repeats, "doc_id bigint, start int")
+    starts = F.sort_array(F.collect_list("start")).alias("starts")
     # A document's repeats lie in all buckets, so there is nothing to combine before the shuffle.
     gathered = repeats.repartition("doc_id").groupBy("doc_id").agg(starts)
     merged = _merge(F.col("starts"), window).alias("removed")
@@ -108,21 +108,15 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = {name: np.empty(0, dtype) for name, dtype in types.items()}
     for batch in batches:
         settled = batch.filter(pc.is_null(batch["hashes"]))
-        yield _by_document(*(unpack(settled[n], types[n])[0] for n in ("doc_ids", "starts")))
+        places = [unpack(settled[name], types[name])[0] for name in ("doc_ids", "starts")]
+        yield pa.record_batch(places, ["doc_id", "start"])
         batch = batch.drop_null()
         held = {n: np.concatenate([held[n], unpack(batch[n], types[n])[0]]) for n in types}
         first, later = _earliest(**held)
-        yield _by_document(held["doc_ids"][later], held["starts"][later])
+        yield pa.record_batch({"doc_id": held["doc_ids"][later], "start": held["starts"][later]})
         held = {name: values[first] for name, values in held.items()}
 
 
-def _by_document(doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(doc_ids)
-    bounds = run_bounds(doc_ids[order])
-    columns = [doc_ids[order[bounds[:-1]]], lists(starts[order], bounds)]
-    return pa.record_batch(columns, ["doc_id", "starts"])
-
-
 def _merge(starts: Column, window: int) -> Column:
     """The maximal intervals that windows with the given ordered starts cover."""
     def is_gap(earlier: Column, later: Column) -> Column:
