@@ -2,12 +2,15 @@
 
 1. One hash function maps every shingle to 64 bits, and a sketch retains a document's k least
    values. Documents with equal sets are folded into the one with the least id.
-2. Similar documents share most retained values, so they also share one of their few rarest. Each
-   document joins the inverted lists of just those, which keeps it off the lists of boilerplate.
-   Lists whose values first occur in the same document are merged into one neighbourhood.
-3. Tasks compare the members of a neighbourhood (see ``shingles``) and pass on only enough links to
+2. Similar documents share most retained values. Counting the values of short sketches so clears the
+   great majority of documents, which share too few with all others together.
+3. Similar documents then also share one of their few rarest values. Each remaining document joins
+   the inverted lists of just those, which keeps it off the lists of boilerplate. Lists whose values
+   first occur in the same document are merged into one neighbourhood.
+4. Tasks compare the members of a neighbourhood (see ``shingles``) and pass on only enough links to
    connect them. A large neighbourhood is dealt into blocks, twice, which connects a mass of near
-   copies in linear time. Members that this leaves apart then meet all others, block by block.
+   copies in linear time. Members that this leaves apart meet all others, block by block, unless
+   too many of their shingles are theirs alone for any link, as on pages that share a template.
 """
 
 from dataclasses import dataclass
@@ -17,22 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.llm.documents import texts, without
-from hiringlake.llm.shingles import SAFETY_DEVIATIONS, full_sets, link_tile, sketches
+from hiringlake.llm.shingles import least_shared, link_tile, sketches
 from hiringlake.operators.graph import connected_components
 from hiringlake.operators.joins import broadcast_if_small, look_up
 from hiringlake.session import Scratch, write_through
 
 # In sizing a block, a document counts once more for each so many shingles.
 _SHINGLES_PER_PLACE = 2048
+_SHORT_SKETCH = 32
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of ``shingle_words`` words have this Jaccard ``threshold``.
+    """Links documents whose shingles of ``shingle_words`` words reach a Jaccard ``threshold``.
 
-    No link is false. One at the very threshold is missed with a chance below 1e-6, and none between
-    sets that fit into ``sketch_size`` together. A task compares two blocks of about
-    ``block_documents`` at a time.
+    No link is false. From a threshold of 0.5 up, one that just reaches it is missed with a chance
+    below 1e-6. A task compares two blocks of about ``block_documents`` at a time.
     """
 
     threshold: float = 0.8
@@ -52,18 +55,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     words for a shingle is one shingle. A text without words has none and is linked to nothing.
     """
     docs = texts(docs)
-    sketch = partial(sketches, words=similarity.shingle_words, size=similarity.sketch_size)
-    schema = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
     with Scratch() as scratch:
-        sketched = scratch.write(docs.mapInArrow(sketch, schema))
+        sketched = scratch.write(_sketch(docs, similarity, _SHORT_SKETCH))
         originals = sketched.where("n_shingles > 0").groupBy("digest")
         originals = originals.agg(F.min("doc_id").alias("node"), F.count("*").alias("rows"))
         originals = scratch.write(originals.where("rows > 1").drop("rows"))
         folded = look_up(sketched, originals, "digest", ["doc_id"], "left")
         folded = folded.withColumn("node", F.coalesce("node", "doc_id"))
 
-        members = _neighbourhoods(folded.where("doc_id = node"), similarity, scratch)
-        components = _components(docs, members, similarity, scratch)
+        is_suspect = F.col("shared") >= _least_overlap(similarity.threshold, _SHORT_SKETCH)
+        suspects = _with_shared(folded.where("doc_id = node")).where(is_suspect)
+        suspects = scratch.write(suspects.select("doc_id"))
+        suspects = docs.join(broadcast_if_small(suspects), "doc_id", "left_semi")
+        sets = scratch.write(_sketch(suspects, similarity, size=None))
+        components = _components(sets, similarity, scratch)
         grouped = look_up(folded.drop("sketch"), components, "node", ["doc_id"], "left")
         component = F.coalesce("component", "node").alias("component_id")
         return write_through(grouped.select("doc_id", "n_shingles", component))
@@ -74,33 +79,44 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     return without(docs, near_duplicate_groups(docs, similarity).where("doc_id != component_id"))
 
 
-def _neighbourhoods(sketched: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _sketch(docs: DataFrame, similarity: Similarity, size: int | None) -> DataFrame:
+    """Without a ``size``, the sketch is the whole set."""
+    schema = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
+    return docs.mapInArrow(partial(sketches, words=similarity.shingle_words, size=size), schema)
+
+
+def _holders(sketched: DataFrame) -> DataFrame:
+    """Each retained ``value`` with its number of ``holders`` and the least one, its ``hood``."""
+    values = sketched.select("doc_id", F.explode("sketch").alias("value")).groupBy("value")
+    return values.agg(F.count("*").alias("holders"), F.min("doc_id").alias("hood"))
+
+
+def _with_shared(sketched: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and how many retained values are ``shared`` with any other."""
+    private = _holders(sketched).where("holders = 1").groupBy(F.col("hood").alias("doc_id")).count()
+    sizes = sketched.select("doc_id", "n_shingles", F.size("sketch").alias("retained"))
+    shared = (F.col("retained") - F.zeroifnull("count")).alias("shared")
+    return sizes.join(private, "doc_id", "left").select("doc_id", "n_shingles", shared)
+
+
+def _neighbourhoods(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """``hood``, ``doc_id`` and ``places`` of all members, and their neighbourhood's ``blocks``."""
-    holders = (
-        sketched.select("doc_id", F.explode("sketch").alias("value"))
-        .groupBy("value")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("hood"))
-    )
-    # Most values have one holder. Of those, only their number per document is needed.
-    shared = F.when(F.col("holders") > 1, F.col("value")).alias("value")
-    holders = scratch.write(holders.groupBy(shared, "hood").agg(F.sum("holders").alias("holders")))
-    private = holders.where("value IS NULL").selectExpr("hood AS doc_id", "holders AS private")
-
-    lists = F.size("sketch") - _least_overlap(similarity) + 1 - F.zeroifnull("private")
-    places = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE).cast("bigint")
-    entries = (
-        sketched.join(broadcast_if_small(private), "doc_id", "left")
-        .withColumns({"lists": lists.cast("int"), "places": places})
-        .where("lists > 0")
-        .select("doc_id", "lists", "places", "sketch")
+    sketched = sets.withColumn("sketch", F.slice("sketch", 1, similarity.sketch_size))
+    entries = sketched.select(
+        "doc_id",
+        _least_overlap(similarity.threshold, similarity.sketch_size).alias("needed"),
+        (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE).cast("bigint").alias("places"),
+        F.explode("sketch").alias("value"),
     )
-    entries = scratch.write(entries).withColumn("value", F.explode("sketch")).drop("sketch")
+    shared = scratch.write(_holders(sketched).where("holders > 1"))
     by_rarity = F.sort_array(F.collect_set(F.struct("holders", "value", "hood")))
-    members = scratch.write(
-        look_up(entries, holders.where("value IS NOT NULL"), "value", ["doc_id"])
-        .groupBy("doc_id", "lists", "places")
-        .agg(F.array_distinct(F.slice(by_rarity, 1, F.col("lists"))["hood"]).alias("hoods"))
-        .select(F.explode("hoods").alias("hood"), "doc_id", "places")
+    rarest = F.slice(by_rarity, 1, F.greatest(F.size(by_rarity) - F.col("needed") + 1, F.lit(0)))
+    members = scratch.replace(
+        shared,
+        look_up(entries, shared, "value", ["doc_id"])
+        .groupBy("doc_id", "needed", "places")
+        .agg(F.array_distinct(rarest["hood"]).alias("hoods"))
+        .select(F.explode("hoods").alias("hood"), "doc_id", "places"),
     )
     sizes = members.groupBy("hood").agg(
         F.count("*").alias("members"), _blocks(F.sum("places"), similarity).alias("blocks")
@@ -109,31 +125,27 @@ def _neighbourhoods(sketched: DataFrame, similarity: Similarity, scratch: Scratc
     return scratch.replace(members, look_up(members, sizes, "hood", ["doc_id"]))
 
 
-def _least_overlap(similarity: Similarity) -> Column:
+def _least_overlap(threshold: float, k: int) -> Column:
     """How many retained values a document can be trusted to share with one that is similar to it.
 
     The k least values of two sets' union are a sample of it without replacement, and those of them
     that both sets hold are in both sketches.
     """
-    t, k, shingles = similarity.threshold, similarity.sketch_size, F.col("n_shingles")
-    unsampled = 1 - t * k / F.greatest(shingles, F.lit(t * k))
-    sampled = t * k - SAFETY_DEVIATIONS * F.sqrt(k * t * (1 - t) * unsampled)
-    return F.greatest(F.floor(F.least(t * shingles, sampled)), F.lit(1))
+    shingles = F.col("n_shingles")
+    unsampled = 1 - threshold * k / F.greatest(shingles, F.lit(threshold * k))
+    overlap = F.least(threshold * shingles, least_shared(threshold, k, unsampled))
+    return F.greatest(F.floor(overlap), F.lit(1)).cast("int")
 
 
-def _components(
-    docs: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """``node`` and ``component`` of the members that are linked to a lesser one."""
-    wanted = docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    shingle = partial(full_sets, words=similarity.shingle_words)
-    sets = scratch.write(wanted.mapInArrow(shingle, "doc_id bigint, shingles binary"))
+def _components(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """``node`` and ``component`` of the documents that are linked to a lesser one."""
+    members = _neighbourhoods(sets, similarity, scratch)
 
     def links(seats: DataFrame) -> DataFrame:
         seats = seats.select("doc_id", "component", "hood", "block", "low", "high")
-        tiles = sets.join(seats, "doc_id").groupBy("hood", "low", "high")
+        seated = sets.select("doc_id", "sketch").join(broadcast_if_small(seats), "doc_id")
         threshold, size = similarity.threshold, similarity.sketch_size
-        return tiles.applyInArrow(
+        return seated.groupBy("hood", "low", "high").applyInArrow(
             lambda tile: link_tile(tile, threshold, size), "node bigint, component bigint"
         )
 
@@ -141,13 +153,14 @@ def _components(
     large = members.where("blocks > 1")
     if large.isEmpty():
         return components
+    large = _within_reach(large, sets, similarity.threshold, scratch)
     large = large.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     large = scratch.write(large.withColumn("component", F.coalesce("component", "doc_id")))
     return connected_components(links(_across_blocks(large, similarity, scratch)).union(components))
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
-    """Seats in two independent dealings of each neighbourhood, or in one if it is a single block."""
+    """Seats in two independent dealings of each neighbourhood, or in one if it is one block."""
     blocks, dealing = F.col("blocks"), F.col("dealing")
     dealt = members.withColumn("dealing", F.explode(F.array(F.lit(0), F.lit(1))))
     block = dealing * blocks + F.pmod(F.xxhash64("doc_id", "hood", dealing), blocks)
@@ -155,6 +168,25 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     return dealt.where(dealing < blocks).withColumns(seats)
 
 
+def _within_reach(
+    members: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """The members whose whole sets share enough with all others together to have a link.
+
+    Two linked sets share ``t / (1 + t)`` of the sum of their sizes. A member's best partner is thus
+    the smallest one that shares enough to be the smaller of a pair.
+    """
+    sets = sets.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+    members = scratch.write(members.join(_with_shared(sets).distinct(), "doc_id"))
+
+    def suffices(partner: str) -> Column:
+        return F.col("shared") + 1 > (F.col("n_shingles") + F.col(partner)) / (1 + 1 / threshold)
+
+    smallest = members.where(suffices("n_shingles")).groupBy("hood")
+    smallest = smallest.agg(F.min("n_shingles").alias("smallest"))
+    return look_up(members, smallest, "hood", ["doc_id"]).where(suffices("smallest"))
+
+
 def _across_blocks(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Seats at which each member outside its neighbourhood's main component meets all others.
 

@@ -8,11 +8,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from hiringlake.llm.arrays import bounds_of, chunks, ranges, run_bounds, unpack
+from hiringlake.llm.arrays import bounds_of, chunks, ranges, run_bounds
 from hiringlake.llm.words import Words, rolling_hashes
 
-# How many standard deviations an estimate may fall short of the threshold and still be verified.
-SAFETY_DEVIATIONS = 6
+
+def least_shared(threshold: float, sample, unsampled=1):
+    """How few values of a sample of their union two sets at the threshold can plausibly share.
+
+    That is six standard deviations below the mean, and two more for the skew of small samples.
+    ``unsampled`` is the share of the union outside the sample. Takes arrays or columns.
+    """
+    return threshold * sample - 6 * (sample * threshold * (1 - threshold) * unsampled) ** 0.5 - 2
 
 
 def shingle_sets(text: pa.Array, length: int) -> list[np.ndarray]:
@@ -25,7 +31,9 @@ def shingle_sets(text: pa.Array, length: int) -> list[np.ndarray]:
     return [values[run_bounds(values)[:-1]] for values in ordered]
 
 
-def sketches(batches: Iterator[pa.RecordBatch], words: int, size: int) -> Iterator[pa.RecordBatch]:
+def sketches(
+    batches: Iterator[pa.RecordBatch], words: int, size: int | None
+) -> Iterator[pa.RecordBatch]:
     """Each set's size, a 128-bit digest of it and its ``size`` least values."""
     for chunk in chunks(batches):
         sets = shingle_sets(chunk["text"], words)
@@ -39,13 +47,6 @@ def sketches(batches: Iterator[pa.RecordBatch], words: int, size: int) -> Iterat
         )
 
 
-def full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Each whole set, packed."""
-    for chunk in chunks(batches):
-        packed = [values.tobytes() for values in shingle_sets(chunk["text"], words)]
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": packed})
-
-
 def link_tile(tile: pa.Table, threshold: float, sketch_size: int) -> pa.Table:
     """Compare the documents of block ``low`` with those of ``high``, and merge their components.
 
@@ -53,7 +54,7 @@ def link_tile(tile: pa.Table, threshold: float, sketch_size: int) -> pa.Table:
     estimate from their union's sketch and then the exact Jaccard similarity. The result has a row
     for each component that was merged into a lesser one.
     """
-    sets, exact = _Sets(tile["shingles"], sketch_size), Fraction(threshold).limit_denominator(10**6)
+    sets, exact = _Sets(tile["sketch"], sketch_size), Fraction(threshold).limit_denominator(10**6)
     sizes, before = sets.sizes, tile["component"].to_numpy()
     components, blocks = before.copy(), tile["block"].to_numpy()
     is_waiting = blocks == tile["high"][0].as_py()
@@ -67,8 +68,7 @@ def link_tile(tile: pa.Table, threshold: float, sketch_size: int) -> pa.Table:
         others = np.flatnonzero(is_waiting & fits & (components != components[one]))
         if len(others):
             shared, sample = sets.sampled_overlaps(one, others)
-            margin = SAFETY_DEVIATIONS * np.sqrt(sample * threshold * (1 - threshold))
-            others = others[shared >= threshold * sample - margin]
+            others = others[shared >= least_shared(threshold, sample)]
         if len(others):
             shared = sets.overlaps(one, others)
             others = others[reaches(shared, sizes[one] + sizes[others] - shared)]
@@ -83,9 +83,9 @@ def link_tile(tile: pa.Table, threshold: float, sketch_size: int) -> pa.Table:
 class _Sets:
     """The sets of a tile, with each value replaced by its rank among them all."""
 
-    def __init__(self, packed: pa.ChunkedArray, sketch_size: int):
-        values, self.bounds = unpack(packed, np.int64)
-        uniques, self.ranks = np.unique(values, return_inverse=True)
+    def __init__(self, sets: pa.ChunkedArray, sketch_size: int):
+        uniques, self.ranks = np.unique(pc.list_flatten(sets).to_numpy(), return_inverse=True)
+        self.bounds = bounds_of(pc.list_value_length(sets).to_numpy())
         self.sizes = np.diff(self.bounds)
         self._marks = np.zeros(len(uniques), bool)
         places = self.bounds[:-1, None] + np.arange(sketch_size)
