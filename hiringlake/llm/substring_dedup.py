@@ -13,47 +13,47 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.llm.arrays import by_bucket, chunks, ranges, scramble, unpack
 from hiringlake.llm.documents import cores, texts, total
 from hiringlake.llm.words import Words, rolling_hashes
-from hiringlake.operators.joins import broadcast_if_small
-from hiringlake.session import write_through
+from hiringlake.operators.joins import broadcast_if_small, look_up
+from hiringlake.schemas import column_names
+from hiringlake.session import Scratch, write_through
 
 # Tasks hash this much text at a time, and a bucket receives the windows of this much.
 _BUCKET_BYTES = 4 * 1024 * 1024
-_WINDOWS = "bucket bigint, doc_ids binary, starts binary, hashes binary"
+_WINDOWS = "bucket bigint, doc_id binary, part binary, start binary, hash binary"
+_WINDOW_NAMES = column_names(_WINDOWS)
+_PLACES = "doc_id bigint, part bigint, start int"
 
 
 def removal_intervals(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id`` and ``removed`` for the documents that have a repeated window.
+    """``doc_id``, ``part`` and ``removed`` for the texts that have a repeated window.
 
     A window is repeated if the same words also start in a document with a smaller id, or earlier
     in the same one. ``removed`` lists the maximal runs of words that such windows cover, each with
     its ``start`` and exclusive ``end``. Words are runs of anything but ASCII white space.
+
+    ``part`` is 0 unless different texts share the id. Then it is the text's ``xxhash64``, and the
+    text with the lesser part counts as the earlier one.
     """
-    docs = texts(docs)
-    buckets = max(cores(docs), total(docs, F.octet_length("text")) // _BUCKET_BYTES)
-    windows = docs.mapInArrow(partial(_hash_windows, window=window, buckets=buckets), _WINDOWS)
-    repeats = windows.groupBy("bucket").applyInArrow(_repeats, "doc_id bigint, start int")
-    starts = F.sort_array(F.collect_list("start")).alias("starts")
-    # A document's repeats lie in all buckets, so there is nothing to combine before the shuffle.
-    gathered = repeats.repartition("doc_id").groupBy("doc_id").agg(starts)
-    merged = _merge(F.col("starts"), window).alias("removed")
-    return write_through(gathered.select("doc_id", merged))
+    return _intervals(*_parts(docs), window)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Every document's ``doc_id``, remaining ``text``, ``n_words``, ``n_removed`` and ``removed``.
 
     The runs of :func:`removal_intervals` are cut out with the white space that follows them; the
-    rest of the text is unchanged. A text with fewer words than a window loses none.
+    rest of the text is unchanged. A text with fewer words than a window loses none, and a null text
+    is an empty one. Repeated rows count once and get the same result, different texts under one id
+    are each cut on their own, a row without an id is left out, and other columns are ignored.
     """
-    intervals = broadcast_if_small(removal_intervals(docs, window))
-    marked = texts(docs).join(intervals, "doc_id", "left")
+    parts, size = _parts(docs)
+    intervals = broadcast_if_small(_intervals(parts, size, window))
+    marked = parts.join(intervals, ["doc_id", "part"], "left")
     schema = (
         "doc_id bigint, text string, n_words bigint, n_removed bigint,"
         " removed array<struct<start: int, end: int>>"
@@ -61,42 +61,89 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     return marked.withColumn("removed", F.coalesce("removed", F.array())).mapInArrow(_cut, schema)
 
 
+def _parts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``doc_id``, ``part`` and ``text`` of every document, and the bytes of all texts."""
+    docs, digest = texts(docs), F.xxhash64("text")
+    ids = docs.groupBy("doc_id").agg(
+        F.sum(F.octet_length("text")).alias("size"), (F.min(digest) < F.max(digest)).alias("split")
+    )
+    with Scratch() as scratch:
+        ids = scratch.write(ids)
+        size, split = total(ids, "size"), ids.where("split").drop("size")
+        if split.isEmpty():
+            return docs.withColumn("part", F.lit(0).cast("bigint")), size
+        split = write_through(split)
+    marked = look_up(docs, split, "doc_id", ["text"], "left")
+    part = F.when(F.col("split"), digest).otherwise(0).alias("part")
+    return marked.select("doc_id", "text", part), size
+
+
+def _intervals(parts: DataFrame, size: int, window: int) -> DataFrame:
+    buckets = max(cores(parts), size // _BUCKET_BYTES)
+    windows = parts.mapInArrow(partial(_hash_windows, window=window, buckets=buckets), _WINDOWS)
+    repeats = windows.groupBy("bucket").applyInArrow(_repeats, _PLACES)
+    starts = F.sort_array(F.collect_list("start")).alias("starts")
+    # A document's repeats lie in all buckets, so there is nothing to combine before the shuffle.
+    gathered = repeats.repartition("doc_id", "part").groupBy("doc_id", "part").agg(starts)
+    merged = _merge(F.col("starts"), window).alias("removed")
+    return write_through(gathered.select("doc_id", "part", merged))
+
+
 def _hash_windows(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _BUCKET_BYTES):
-        hashes, homes, doc_ids, starts = _windows(chunk, window)
-        first, later = _earliest(hashes, doc_ids, starts)
-        places = {"doc_ids": doc_ids[first], "starts": starts[first]}
-        yield by_bucket(homes[first] % buckets, **places, hashes=hashes[first])
-        places = {"doc_ids": doc_ids[later], "starts": starts[later]}
-        settled = by_bucket(scramble(doc_ids[later]) % buckets, **places)
-        yield settled.append_column("hashes", pa.nulls(len(settled), pa.binary()))
+        hashes, homes, places = _windows(chunk, window)
+        first, later = _earliest(hashes, places)
+        yield _packed(homes[first] % buckets, places.take(first), hash=hashes[first])
+        settled = places.filter(later)
+        owners = settled["doc_id"].to_numpy() ^ settled["part"].to_numpy()
+        yield _packed(scramble(owners) % buckets, settled)
 
 
-def _windows(chunk: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
-    """Two hashes of every window, its document and its start."""
+def _windows(chunk: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """Two hashes of every window, and its place."""
     words = Words(chunk["text"])
     counts = np.maximum(words.counts - window + 1, 0)
     firsts, word_hashes = ranges(words.bounds[:-1], counts), words.hashes()
-    return (
-        rolling_hashes(word_hashes, firsts, window),
-        rolling_hashes(scramble(word_hashes), firsts, window),
-        np.repeat(chunk["doc_id"].to_numpy(), counts),
-        ranges(np.zeros_like(counts), counts).astype(np.int32),
-    )
-
-
-def _earliest(
-    hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    hashes = rolling_hashes(word_hashes, firsts, window)
+    homes = rolling_hashes(scramble(word_hashes), firsts, window)
+    owners = {name: np.repeat(chunk[name].to_numpy(), counts) for name in ("doc_id", "part")}
+    starts = ranges(np.zeros_like(counts), counts).astype(np.int32)
+    return hashes, homes, pa.record_batch({**owners, "start": starts})
+
+
+def _packed(buckets: np.ndarray, places: pa.RecordBatch, **more: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket. Parts that are all 0, as they nearly always are, do not travel."""
+    columns = {name: places[name].to_numpy() for name in places.column_names}
+    if not columns["part"].any():
+        del columns["part"]
+    rows = by_bucket(buckets, **columns, **more)
+    for absent in {"part", "hash"}.difference(rows.column_names):
+        rows = rows.append_column(absent, pa.nulls(len(rows), pa.binary()))
+    return rows.select(_WINDOW_NAMES)
+
+
+def _unpacked(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The places in rows that :func:`_packed` made."""
+    doc_ids, bounds = unpack(rows["doc_id"], np.int64)
+    has_parts = rows["part"].is_valid().to_numpy(zero_copy_only=False)
+    parts = np.zeros_like(doc_ids)
+    parts[np.repeat(has_parts, np.diff(bounds))] = unpack(rows["part"].drop_null(), np.int64)[0]
+    starts = unpack(rows["start"], np.int32)[0]
+    return pa.record_batch({"doc_id": doc_ids, "part": parts, "start": starts})
+
+
+def _earliest(hashes: np.ndarray, places: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The position of each hash's earliest window, and a mask of the windows that start later."""
     codes, uniques = pd.factorize(hashes)
     leading = np.arange(len(hashes))
-    for place in (doc_ids, starts):
+    for place in (column.to_numpy() for column in places.columns):
         least = np.full(len(uniques), np.iinfo(place.dtype).max, place.dtype)
         np.minimum.at(least, codes[leading], place[leading])
         leading = leading[place[leading] == least[codes[leading]]]
+        if len(leading) == len(uniques):
+            break
     first, later = np.empty(len(uniques), np.int64), np.ones(len(hashes), bool)
     first[codes[leading]], later[leading] = leading, False
     return first, later
@@ -104,21 +151,20 @@ def _earliest(
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated windows of a bucket. Only the earliest place of each hash stays in memory."""
-    types = {"hashes": np.uint64, "doc_ids": np.int64, "starts": np.int32}
-    held = {name: np.empty(0, dtype) for name, dtype in types.items()}
+    hashes, held = np.empty(0, np.uint64), []
     for batch in batches:
-        settled = batch.filter(pc.is_null(batch["hashes"]))
-        places = [unpack(settled[name], types[name])[0] for name in ("doc_ids", "starts")]
-        yield pa.record_batch(places, ["doc_id", "start"])
-        batch = batch.drop_null()
-        held = {n: np.concatenate([held[n], unpack(batch[n], types[n])[0]]) for n in types}
-        first, later = _earliest(**held)
-        yield pa.record_batch({"doc_id": held["doc_ids"][later], "start": held["starts"][later]})
-        held = {name: values[first] for name, values in held.items()}
+        yield _unpacked(batch.filter(batch["hash"].is_null()))
+        batch = batch.filter(batch["hash"].is_valid())
+        hashes = np.concatenate([hashes, unpack(batch["hash"], np.uint64)[0]])
+        places = pa.concat_batches([*held, _unpacked(batch)])
+        first, later = _earliest(hashes, places)
+        yield places.filter(later)
+        hashes, held = hashes[first], [places.take(first)]
 
 
 def _merge(starts: Column, window: int) -> Column:
     """The maximal intervals that windows with the given ordered starts cover."""
+
     def is_gap(earlier: Column, later: Column) -> Column:
         return F.coalesce(later - earlier > window, F.lit(True))
 

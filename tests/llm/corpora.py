@@ -27,6 +27,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "score size key row count value component removed dropped spans words start ids part copies"
     " target share epochs seed label metadata edits item_ids hood lines node vector block _salt a.b"
+    " split hash"
 ).split()
 
 

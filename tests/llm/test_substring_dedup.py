@@ -3,9 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from hiringlake.llm import substring_dedup
-from hiringlake.llm.arrays import by_bucket
 from hiringlake.llm.substring_dedup import remove_repeats
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
@@ -50,12 +50,25 @@ def test_touching_windows_merge_and_other_spacing_stays(spark):
 
 def test_an_earlier_place_may_arrive_in_a_later_batch():
     def batch(doc_id):
-        places = {"doc_ids": np.array([doc_id]), "starts": np.array([4], np.int32)}
-        return by_bucket(np.array([0]), **places, hashes=np.array([99], np.uint64))
+        places = {"doc_id": [doc_id], "part": [0], "start": np.array([4], np.int32)}
+        hashes = np.array([99], np.uint64)
+        return substring_dedup._packed(np.array([0]), pa.record_batch(places), hash=hashes)
 
     repeats = substring_dedup._repeats(map(batch, [5, 7, 2, 2]))
     assert sorted(row["doc_id"] for part in repeats for row in part.to_pylist()) == [5, 7]
 
 
+def test_texts_that_share_an_id_are_cut_on_their_own(spark, either_size):
+    rows = [(1, "a b"), (2, "p q r a b"), (2, "p q r a b"), (2, "s t u v w"), (2, "x"), (2, None)]
+    rows += [(3, "k l one"), (3, "k l two"), (4, "v w z")]
+    found = remove_repeats(documents(spark, rows), window=2).select("doc_id", "text").collect()
+    kept = [(1, "a b"), (2, "p q r "), (2, "p q r "), (2, "s t u v w"), (2, "x"), (2, ""), (4, "z")]
+    assert_same_rows([row for row in found if row[0] != 3], kept)
+    assert {text for doc_id, text in found if doc_id == 3} in (
+        {"k l one", "two"},
+        {"one", "k l two"},
+    )
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
