@@ -30,7 +30,7 @@ from hiringlake.session import Scratch, write_through
 _LINES_PER_CELL = 4
 _CELLS_PER_SEGMENT = 2**13
 _CELLS_PER_SHARD = 2**19
-_SUSPECTS = "doc_id bigint, line int, key string"
+_SUSPECTS = "doc_id bigint, part bigint, line int, key string"
 
 
 def dropped_lines(
@@ -39,13 +39,14 @@ def dropped_lines(
     min_documents: int = 2,
     keep: Literal["first", "last"] = "first",
 ) -> DataFrame:
-    """``doc_id`` and ``dropped``, its ordered line numbers from 0, for documents that lose lines.
+    """``doc_id``, ``part`` and the ordered numbers, from 0, of the lines ``dropped`` from a text.
 
     A line's key is the line without ASCII white space at its ends and with A to Z lower-cased. A
     key of at least ``min_length`` code points that occurs in at least ``min_documents`` loses its
     lines everywhere but in the document with the least (``first``) or greatest (``last``) id.
+    ``part`` is the text's ``xxhash64``, which tells apart different texts under one id.
     """
-    docs, keeper = texts(docs), {"first": F.min, "last": F.max}[keep]
+    docs, keeper = _parts(docs), {"first": F.min, "last": F.max}[keep]
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     cells = 1 + total(docs, breaks + 1) // _LINES_PER_CELL
     find = _suspects_in_place if 8 * cells <= broadcast_limit(docs) else _suspects_by_shard
@@ -57,7 +58,7 @@ def dropped_lines(
         confirmed = scratch.write(confirmed.where(F.col("documents") >= min_documents))
         dropped = look_up(suspects, confirmed, "key", ["doc_id"]).where("doc_id != keeper")
         numbers = F.sort_array(F.collect_set("line")).alias("dropped")
-        return write_through(dropped.groupBy("doc_id").agg(numbers))
+        return write_through(dropped.groupBy("doc_id", "part").agg(numbers))
 
 
 def remove_repeated_lines(
@@ -69,11 +70,13 @@ def remove_repeated_lines(
     """Every document's ``doc_id``, remaining ``text``, ``n_lines`` before and ``n_dropped``.
 
     Lines end at line feeds only, and an empty text is one empty line. The lines of
-    :func:`dropped_lines` go and the others stay unchanged. A null text is an empty one. Repeated
-    rows count as one document, a row without an id is left out, and other columns are ignored.
+    :func:`dropped_lines` go and the others stay unchanged. A null text is an empty one. Rows with
+    one id count as one document, and each loses only its own lines. A row without an id is left
+    out, and other columns are ignored.
     """
     dropped = broadcast_if_small(dropped_lines(docs, min_length, min_documents, keep))
-    marked = texts(docs).join(dropped, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
+    marked = _parts(docs).join(dropped, ["doc_id", "part"], "left")
+    marked = marked.withColumn("lines", F.split("text", "\n"))
     n_lines = F.size("lines")
     numbers = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
     kept = F.array_join(F.transform(numbers, lambda number: F.get("lines", number)), "\n")
@@ -118,13 +121,18 @@ class _Lines:
         lines = pc.split_pattern(pc.ascii_lower(chunk["text"]), "\n")
         keys, rows = pc.ascii_trim(lines.flatten(), SPACES), pc.list_parent_indices(lines)
         numbers = np.arange(len(keys), dtype=np.int32) - lines.offsets.take(rows).to_numpy()
-        table = {"doc_id": chunk["doc_id"].take(rows), "line": numbers, "key": keys}
+        owners = {name: chunk[name].take(rows) for name in ("doc_id", "part")}
+        table = {**owners, "line": numbers, "key": keys}
         self.rows = pa.record_batch(table).filter(pc.utf8_length(keys).to_numpy() >= min_length)
         self.doc_ids = self.rows["doc_id"].to_numpy()
         keys = self.rows["key"].cast(pa.binary()).to_numpy(zero_copy_only=False)
         self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
+def _parts(docs: DataFrame) -> DataFrame:
+    return texts(docs).withColumn("part", F.xxhash64("text"))
+
+
 def _cells_and_bits(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     places = hashes[:, None] >> np.array([40, 46, 52, 58], np.uint64) & 63
     return scramble(hashes) % cells, np.bitwise_or.reduce(np.uint64(1) << places, axis=1)

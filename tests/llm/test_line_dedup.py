@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hiringlake.llm import line_dedup
-from hiringlake.llm.documents import SPACES, texts
+from hiringlake.llm.documents import SPACES
 from hiringlake.llm.line_dedup import SeenFilters, holds, remove_repeated_lines
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
@@ -54,7 +54,7 @@ def test_equals_brute_force(spark, either_size, rule):
 @pytest.mark.parametrize("find", [line_dedup._suspects_in_place, line_dedup._suspects_by_shard])
 def test_hardly_any_single_line_is_shuffled(spark, find):
     rows = [(n, "\n".join(["same", *(f"{n} {i}" for i in range(400))])) for n in range(100)]
-    suspects = find(texts(documents(spark, rows)), 10_000, 0)
+    suspects = find(line_dedup._parts(documents(spark, rows)), 10_000, 0)
     assert suspects.where("key = 'same'").count() == 100 and suspects.count() < 100 + 400
 
 
@@ -68,5 +68,12 @@ def test_merged_filters_suspect_what_two_tasks_saw_once_each():
     assert suspected[1_900:2_000].all() and suspected.sum() < 130
 
 
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark, either_size):
+    rows = [(1, "menu"), (2, "a\nmenu\nmenu"), (2, "b\nc"), (2, None), (3, "own"), (3, "own\nd")]
+    kept = [(1, "menu", 1, 0), (2, "a", 3, 2), (2, "b\nc", 2, 0), (2, "", 1, 0)]
+    kept += [(3, "own", 1, 0), (3, "own\nd", 2, 0)]
+    assert_same_rows(remove_repeated_lines(documents(spark, rows), min_length=1).collect(), kept)
+
+
 def test_empty_table(spark, either_size):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
