@@ -4,8 +4,10 @@ Unless an operator says otherwise, it treats its documents like this:
 
 - It reads ``doc_id`` and ``text``. Other columns may have any name and do not disturb it.
 - A row without a ``doc_id`` is no document and is left out. A null text is an empty text.
-- Rows that share a ``doc_id`` are copies of one document. They are not duplicates of each other,
-  and each gets that document's result.
+- Rows that share a ``doc_id`` and a text are copies of one document. They are not duplicates of
+  each other, and each gets that document's result.
+- Different texts under one ``doc_id`` are parts of one document. Each is scored, cut and encoded as
+  a row of its own, but the filters for near copies, leaks and mixing keep or drop them together.
 - Texts are read whole, however long they are, and an empty table gives an empty result.
 """
 

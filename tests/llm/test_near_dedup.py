@@ -95,3 +95,9 @@ def test_pages_that_only_share_a_template_are_not_compared_across_blocks(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_texts_that_share_an_id_stay_or_go_together(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (2, "d e f"), (3, "g h"), (3, "i j"), (3, None)]
+    kept = keep_one_per_group(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(kept.collect(), [row for row in rows if row[0] != 2])
