@@ -114,7 +114,7 @@ def employer_groups(posts: DataFrame, max_employers: int = MAX_EMPLOYERS_PER_AUT
     """
     postings = materialize(named_posts(posts).groupBy("company", "author").count())
     signed = postings.dropna(subset="author")
-    in_house = (
+    in_house = materialize(
         signed.groupBy("author")
         .agg(F.min("company").alias("least"), F.count("*").alias("companies"))
         .where(F.col("companies").between(2, max_employers))
@@ -129,6 +129,6 @@ def employer_groups(posts: DataFrame, max_employers: int = MAX_EMPLOYERS_PER_AUT
     totals = members.groupBy("group_name").agg(
         F.count("*").alias("group_companies"), F.sum("posts").alias("group_posts")
     )
-    return look_up(members, totals, "group_name", spread_by=["company"]).select(
+    return look_up(members, materialize(totals), "group_name", spread_by=["company"]).select(
         "company", "group_name", "group_companies", "group_posts"
     )

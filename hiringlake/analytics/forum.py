@@ -47,7 +47,7 @@ def reply_trees(hits: DataFrame) -> DataFrame:
     )
     comments = materialize(last_per_key(sightings, ["node"], ["seen_at"]).drop("seen_at"))
     placed = find_roots(comments)
-    sizes = placed.groupBy("root").agg(F.count("*").alias("tree_size"))
+    sizes = materialize(placed.groupBy("root").agg(F.count("*").alias("tree_size")))
     return comments.join(look_up(placed, sizes, "root", ["node"]), "node", "left").select(
         F.col("node").alias("object_id"), F.col("root").alias("root_id"), "depth", "tree_size"
     )
@@ -60,7 +60,7 @@ def repost_families(records: DataFrame) -> DataFrame:
     """
     versions = _identifiable(records).select("id", digest("text").alias("text"))
     versions = materialize(versions.distinct())
-    shared = (
+    shared = materialize(
         versions.groupBy("text")
         .agg(F.min("id").alias("least"), F.count("*").alias("ids"))
         .where(F.col("ids") > 1)
