@@ -195,8 +195,8 @@ class BronzeTable:
         self._records = with_run_date(records.select(*_COLUMNS))
 
     def dates(self) -> list[date | None]:
-        """The landing dates of the records."""
-        return distinct_dates(self._records)
+        """The landing dates of the records, parsed once for each batch name."""
+        return distinct_dates(with_run_date(self._records.select("file_name").distinct()))
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The records landed on ``dates``, or all, with ``run_date``."""
