@@ -1,7 +1,7 @@
 import json
 import random
 
-from hiringlake.functions.strict_json import parse_object, parse_records
+from hiringlake.functions.strict_json import MISMATCH, parse_object, parse_records
 from tests.samples import evaluate
 
 
@@ -45,3 +45,15 @@ def test_arrays_of_objects_give_all_their_records_or_none(spark):
     records = evaluate(spark, lambda text: parse_records(text, "a string"), texts)
     sizes = [None if found is None else len(found) for found in records]
     assert dict(zip(texts, sizes)) == {text: size(text) for text in texts}
+
+
+def test_a_value_of_the_wrong_type_costs_only_its_field(spark):
+    texts = ['{"n": 1, "a": "x"}', '{"n": "one", "a": "x"}', '{"n": "one", "a": "x"} and more']
+    fields = "n int, a string"
+    fitting, unfitting, broken = evaluate(spark, lambda text: parse_object(text, fields), texts)
+    assert fitting.asDict() == {"n": 1, "a": "x", MISMATCH: None}
+    assert unfitting.asDict() == {"n": None, "a": "x", MISMATCH: texts[1]}
+    assert broken is None
+    arrays = [f"[{text}]" for text in texts]
+    records = evaluate(spark, lambda text: parse_records(text, fields), arrays)
+    assert records == [[(1, "x")], [(None, "x")], None]
