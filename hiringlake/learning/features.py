@@ -1,7 +1,6 @@
 """The terms that describe a post to a model, and their vectors."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +35,26 @@ def profile_terms() -> Column:
     )
 
 
-def fit_vectorizer(examples: DataFrame) -> PipelineModel:
-    """Turns ``terms`` into ``features`` of zeros and ones.
+def with_slots(posts: DataFrame, terms: Column) -> DataFrame:
+    """Add ``terms`` and ``used_slots``, the distinct slots that they are hashed to."""
+    hashing = HashingTF(inputCol="terms", outputCol="used_slots", numFeatures=SLOTS)
+    slots = F.unwrap_udt("used_slots")["indices"].cast("array<string>")
+    return hashing.transform(posts.withColumn("terms", terms)).withColumn("used_slots", slots)
 
-    A slot that no example uses could not get a weight, so the solver is spared those. Beside one
-    example without terms, they are the only slots that do not vary.
+
+def fit_vectorizer(examples: DataFrame, min_examples: float = 1) -> CountVectorizerModel:
+    """Turns ``used_slots`` into ``features`` of zeros and ones.
+
+    The solver is spared the slots that cannot get a weight: those that fewer than ``min_examples``
+    use. Each of a post's slots is looked up, so its cost does not grow with the vocabulary.
     """
-    hashing = HashingTF(inputCol="terms", outputCol="slots", binary=True, numFeatures=SLOTS)
-    used = VarianceThresholdSelector(featuresCol="slots", outputCol="features")
-    blank = examples.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"))
-    return Pipeline(stages=[hashing, used]).fit(examples.select("terms").union(blank))
+    return CountVectorizer(
+        inputCol="used_slots",
+        outputCol="features",
+        binary=True,
+        vocabSize=SLOTS,
+        minDF=max(1, min_examples),
+    ).fit(examples)
 
 
 def _terms(**lists: Column) -> Column:

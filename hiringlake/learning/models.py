@@ -12,18 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.learning import features
-from hiringlake.session import materialize
+from hiringlake.session import Scratch
 
 log = logging.getLogger(__name__)
 
 _MIN_POSTS_PER_TASK = 1_500
 
+_LABEL_PENALTY = 0.03
+_L1_PART = 0.5
+_L1_PENALTY = _LABEL_PENALTY * _L1_PART
+
 
 class PostModel(ABC):
     """Learns ``target`` and adds ``predicted``. Without training posts it predicts null."""
 
     value_type: str
     measure_name: str
+    # A slot in a smaller share of the training posts is certain to have no weight in the best fit.
+    weightless_below = 0.0
 
     def __init__(self, stages: PipelineModel | None):
         self._stages = stages
@@ -31,14 +37,17 @@ class PostModel(ABC):
     @classmethod
     def train(cls, posts: DataFrame) -> Self:
         """Fit on posts that all have a ``target``."""
-        examples = materialize(posts.select("target", cls.terms().alias("terms")))
-        count = examples.count()
-        if not count:
-            return cls(None)
-        # Every step of a solver is a job, which nearly empty tasks would only slow down.
-        examples = examples.coalesce(1 + count // _MIN_POSTS_PER_TASK)
-        vectors = features.fit_vectorizer(examples)
-        return cls(PipelineModel([*vectors.stages, *cls.fit(vectors.transform(examples))]))
+        with Scratch() as scratch:
+            hashed = features.with_slots(posts, cls.terms())
+            examples = scratch.write(hashed.select("target", "used_slots"))
+            count = examples.count()
+            if not count:
+                return cls(None)
+            # In every step of a solver each task sends a whole gradient, however few posts it has.
+            cores = posts.sparkSession.sparkContext.defaultParallelism
+            examples = examples.coalesce(min(cores, 1 + count // _MIN_POSTS_PER_TASK))
+            vectors = features.fit_vectorizer(examples, count * cls.weightless_below)
+            return cls(PipelineModel([vectors, *cls.fit(vectors.transform(examples))]))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -58,7 +67,7 @@ class PostModel(ABC):
         """Add ``predicted`` to posts."""
         if not self.is_trained:
             return posts.withColumn("predicted", F.lit(None).cast(self.value_type))
-        scored = self._stages.transform(posts.withColumn("terms", self.terms()))
+        scored = self._stages.transform(features.with_slots(posts, self.terms()))
         return scored.select(*posts.columns, "predicted")
 
     @staticmethod
@@ -87,10 +96,16 @@ class LabelModel(PostModel):
 
     Most words of an advert say nothing about the label, and hand labels have mistakes, so part of
     the penalty is L1, which gives those words no weight at all.
+
+    A weight leaves zero only where the slope of the loss exceeds the L1 penalty. Features are
+    standardized and no post's error exceeds 1, so for a slot in a share p of the posts that slope
+    is at most sqrt(p / (1 - p)). Leaving out the slots too rare to reach the penalty keeps the best
+    fit as it is, and keeps the solver's vectors from growing with every new name or typo.
     """
 
     value_type = "string"
     measure_name = "accuracy"
+    weightless_below = _L1_PENALTY**2 / (1 + _L1_PENALTY**2)
     terms = staticmethod(features.text_terms)
 
     @staticmethod
@@ -98,8 +113,8 @@ class LabelModel(PostModel):
         classes = StringIndexer(inputCol="target", outputCol="class").fit(examples)
         regression = LogisticRegression(
             labelCol="class",
-            regParam=0.03,
-            elasticNetParam=0.5,
+            regParam=_LABEL_PENALTY,
+            elasticNetParam=_L1_PART,
             tol=1e-3,
             maxIter=features.UNTIL_CONVERGED,
         ).fit(classes.transform(examples))

@@ -17,7 +17,7 @@ from hiringlake.functions.expressions import let
 from hiringlake.learning.models import LabelModel, PayModel, PostModel
 from hiringlake.learning.segments import segment_summary, with_segment
 from hiringlake.learning.splits import TEST, TRAIN, only, with_split
-from hiringlake.session import materialize
+from hiringlake.session import materialize, write_through
 from hiringlake.sources.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def segment_market(posts: DataFrame, reports: Folder) -> DataFrame:
 
 
 def _train(kind: type[PostModel], posts: DataFrame, test_from: date, folder: Folder) -> Training:
-    posts = materialize(with_split(posts, "target", test_from))
+    posts = write_through(with_split(posts, "target", test_from))
     model = kind.train(only(posts, TRAIN))
     train_posts, guess = only(posts, TRAIN).agg(F.count("*"), kind.constant_guess()).first()
     tested = model.score(only(posts, TEST)).agg(

@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from hiringlake.learning.models import LabelModel, PayModel
 from hiringlake.operators.silver import enrich
@@ -22,6 +24,18 @@ def labels(spark, modes: dict):
     return table(spark, "post_labels", rows)
 
 
+def named_examples(spark, count: int, classes: int, partitions: int = 4):
+    """Posts made up for the test. One word tells the target, and one is each post's own."""
+    target = F.format_string("kind%d", F.col("id") % classes)
+    text = F.format_string("Hiring\n%s at firm%d", target, "id")
+    return spark.range(0, count, 1, partitions).select(target.alias("target"), text.alias("text"))
+
+
+def regression_of(model, folder):
+    model.save(folder.path)
+    return PipelineModel.load(folder.path).stages[-2]
+
+
 def by_split(result) -> dict[str, list]:
     rows = defaultdict(list)
     for row in result.collect():
@@ -95,6 +109,13 @@ def test_one_training_post_or_none(spark, folder, day, predicted):
     assert values_of(result.scored, "predicted") == [predicted] * 2
 
 
+def test_words_of_single_posts_do_not_widen_the_classifier(spark, folder):
+    posts = named_examples(spark, 30_000, classes=3)
+    model = LabelModel.train(posts)
+    assert regression_of(model, folder / "model").numFeatures == 7
+    assert model.score(posts).where("predicted = target").count() == 30_000
+
+
 def test_pay_from_a_single_post(spark, folder):
     posts = silver(spark, record(1, "$100k-120k", EARLY), record(2, "€10k-20k", EARLY))
     scored = training.learn_pay(posts, "$", TEST_FROM, folder).scored
