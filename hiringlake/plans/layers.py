@@ -20,11 +20,20 @@ from hiringlake.operators.silver import (
     changed_stacks,
     deduplicate,
     enrich,
+    with_text,
 )
 from hiringlake.plans.scans import read_delivery
 from hiringlake.session import EVEN_SCANS, Scratch, materialize, scoped_settings, unless_set
 from hiringlake.sources.bronze import Bronze, BronzeFolder
-from hiringlake.sources.dated import DatedTable, Dates, by_date, distinct_dates, sorted_dates
+from hiringlake.sources.dated import (
+    DatedTable,
+    Dates,
+    by_date,
+    distinct_dates,
+    large_dates,
+    on_dates,
+    sorted_dates,
+)
 from hiringlake.sources.folder import Folder
 from hiringlake.sources.versioned import VersionedTable
 
@@ -38,7 +47,7 @@ def publish_dictionary(entries: DataFrame, alias_map: VersionedTable) -> None:
 
 def import_records(records: DataFrame, bronze: BronzeFolder, label: str = "import") -> None:
     """Land bronze records from elsewhere, unchanged and each on its own ``run_date``."""
-    bronze.land_by_date(records.select("run_date", *schemas.BRONZE_FIELDS), label)
+    bronze.land_by_date(records.select("run_date", *schemas.BRONZE_FIELDS), label, gzip=True)
 
 
 def build_silver(
@@ -65,8 +74,14 @@ def build_silver_dates(
 def replace_silver_dates(
     records: DataFrame, dictionary: Dictionary, silver: DatedTable, dates: list[date | None]
 ) -> list[date | None]:
-    """Make ``dates`` of silver what the daily job makes of all their ``records``."""
-    return _write_silver(deduplicate(records, WITHIN_DATE), dictionary, silver, dates)
+    """Make ``dates`` of silver what the daily job makes of all their ``records``.
+
+    The records are read more than once, so costly ones should be stored first.
+    """
+    if len(dates) < 2 or dictionary.needs_shuffle:
+        return _write_silver(deduplicate(records, WITHIN_DATE), dictionary, silver, dates)
+    silver.replace(enrich(_deduplicate_by_date(records), dictionary), dates)
+    return _report("silver", dates)
 
 
 def backfill_silver(
@@ -154,6 +169,21 @@ def enrich_by_date(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     return enrich(by_date(posts), dictionary)
 
 
+def _deduplicate_by_date(records: DataFrame) -> DataFrame:
+    """The daily job's posts, with each date's rows together for writing.
+
+    A date that fits a task is moved there once and loses its repeats in place. Only a larger one is
+    spread by id, then by text and then for writing, which moves its texts three times.
+    """
+    records = with_text(records)
+    large = large_dates(records)
+    gathered = records.where(~on_dates(large)).repartition("run_date")
+    posts = deduplicate(gathered, WITHIN_DATE)
+    if not large:
+        return posts
+    return posts.unionByName(by_date(deduplicate(records.where(on_dates(large)), WITHIN_DATE)))
+
+
 def _write_silver(
     posts: DataFrame, dictionary: Dictionary, silver: DatedTable, dates: list[date | None]
 ) -> list[date | None]:

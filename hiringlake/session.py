@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,13 @@ _SQL_DEFAULTS = {
 # Once a table is written, nothing reads the shuffles behind it again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_TEXT_WRITES = {
+    # Posts take about half the space that they do with the default codec.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # With one open file, a task first sorts all its rows by folder and spills them to do so.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+
 _START_SETTINGS = {
     # Loops and streams repeat the same stages; the default of 100 classes cannot hold one cycle.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -69,6 +76,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def writing_text(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that writes whole posts, each task to a few folders."""
+    return scoped_settings(spark, unless_set(spark, _TEXT_WRITES))
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which so reach no query running beside it."""
     session = spark.newSession()

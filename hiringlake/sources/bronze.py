@@ -2,6 +2,7 @@
 
 A batch that this library lands is a folder ``file_name=<batch>`` of JSON Lines, which any number
 of tasks can write and read. Collectors may also drop single JSON array files beside those folders.
+Imports and erasures can write a whole history at once, so they compress their lines with gzip.
 """
 
 import re
@@ -16,7 +17,7 @@ from hiringlake import schemas
 from hiringlake.functions.times import as_utc, landing_date
 from hiringlake.operators.frames import empty
 from hiringlake.operators.silver import with_run_date
-from hiringlake.session import Scratch
+from hiringlake.session import Scratch, writing_text
 from hiringlake.sources import array_files
 from hiringlake.sources.dated import Dates, by_date, distinct_dates, on_dates, sorted_dates
 from hiringlake.sources.folder import Folder
@@ -33,6 +34,7 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def batch_name(moment: datetime) -> str:
@@ -93,14 +95,15 @@ class BronzeFolder:
         """Write posts as one batch, in place of an earlier batch of that name."""
         self.land_named(posts.withColumn("file_name", F.lit(name)))
 
-    def land_by_date(self, posts: DataFrame, label: str | Column) -> None:
+    def land_by_date(self, posts: DataFrame, label: str | Column, gzip: bool = False) -> None:
         """Write one batch per ``run_date``, each in place of an earlier one with this label."""
         named = by_date(posts).withColumn("file_name", dated_batch_name(F.col("run_date"), label))
-        self.land_named(named.drop("run_date"))
+        self.land_named(named.drop("run_date"), gzip)
 
-    def land_named(self, posts: DataFrame) -> None:
+    def land_named(self, posts: DataFrame, gzip: bool = False) -> None:
         """Write each post to the batch in its ``file_name``, replacing those batches only."""
-        writer = posts.write.partitionBy("file_name").options(**_WRITE_OPTIONS)
+        options = _WRITE_OPTIONS | _GZIP if gzip else _WRITE_OPTIONS
+        writer = posts.write.partitionBy("file_name").options(**options)
         writer.json(self.folder.path, mode="overwrite")
 
     def rewrite(self, records: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
@@ -159,9 +162,9 @@ class BronzeFolder:
         return with_run_date(records)
 
     def _replace_lines(self, lines: DataFrame, batches: dict[str, str]) -> None:
-        with Scratch() as scratch:
+        with writing_text(lines.sparkSession), Scratch() as scratch:
             lines = scratch.write(lines.select("json", "file_name"))
-            writer = lines.write.partitionBy("file_name").mode("overwrite")
+            writer = lines.write.partitionBy("file_name").options(**_GZIP).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").text(self.folder.path)
             written = {name for (name,) in lines.select("file_name").distinct().collect()}
         for entry in (entry for entry, name in batches.items() if name not in written):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hiringlake import schemas
 from hiringlake.operators.frames import empty
+from hiringlake.operators.joins import size_in_bytes
+from hiringlake.session import writing_text
 from hiringlake.sources.folder import Folder
 
 # Dates of a table. None stands for the rows without one.
@@ -15,6 +17,9 @@ Dates = Collection[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_MIN_TASK_BYTES = 1024 * 1024
+_MAX_TASK_BYTES = 128 * 1024 * 1024
+
 
 def sorted_dates(dates: Iterable[date | None]) -> list[date | None]:
     """Distinct dates in order, with None last."""
@@ -39,6 +44,14 @@ def on_dates(dates: Dates) -> Column:
     return F.when(F.col("run_date").isNull(), None in dates).otherwise(is_listed)
 
 
+def large_dates(rows: DataFrame) -> list[date | None]:
+    """The dates with more bytes than one task should take, or than one core's share of the rows."""
+    sizes = dict(rows.groupBy("run_date").agg(size_in_bytes(rows)).collect())
+    share = sum(sizes.values()) / rows.sparkSession.sparkContext.defaultParallelism
+    limit = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    return sorted_dates(day for day, size in sizes.items() if size > limit)
+
+
 def by_date(posts: DataFrame) -> DataFrame:
     """Cut posts into tasks of equal size along ``run_date``, for writing.
 
@@ -91,7 +104,8 @@ class DatedTable:
         old_files = {day: self._partition(day).any_entry() for day in self._stored(dates)}
         self.folder.create()
         writer = rows.select(*self._columns).write.partitionBy(self._date_column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
+        with writing_text(rows.sparkSession):
+            writer.options(partitionOverwriteMode="dynamic").parquet(self.folder.path, "overwrite")
         # Spark leaves a date alone when it has no new rows, which shows in an old file surviving.
         for day, old_file in old_files.items():
             if old_file and old_file.exists():

@@ -45,8 +45,9 @@ def threads_to_gold(
         if dates:
             posts = log.read(dates).where("thread_id IS NOT NULL")
             newest = history(posts).groupBy("id").agg(F.max("seen_at").alias("seen_at"))
-            current = posts.join(newest, ["id", "seen_at"], "left_semi")
-            replace_silver_dates(current, dictionary, lake.silver, dates)
+            with Scratch() as scratch:
+                current = scratch.write(posts.join(newest, ["id", "seen_at"], "left_semi"))
+                replace_silver_dates(current, dictionary, lake.silver, dates)
             build_derived(lake.silver, lake.gold, lake.gold_pairs, dates)
 
     lake.silver.folder.create()

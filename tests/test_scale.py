@@ -1,20 +1,27 @@
 """The properties of plans that decide whether a job holds up on large, skewed data."""
 
 import re
+from collections import Counter
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from hiringlake.operators.joins import BROADCAST_BYTES, fits_broadcast, look_up
 from hiringlake.operators.ranking import number_rows
+from hiringlake.operators.silver import WITHIN_DATE, deduplicate, enrich
+from hiringlake.plans import layers
+from hiringlake.plans.erasure import erase_accounts
 from hiringlake.queries.catalog import QUERIES
 from hiringlake.queries.inputs import Inputs
 from hiringlake.session import scoped_settings
-from hiringlake.sources.dated import by_date
-from tests.samples import table
+from hiringlake.sources.dated import by_date, large_dates
+from tests.plans import executed_plans
+from tests.samples import dated_records, dictionary, record, rows_of, table
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+DAYS = [date(2026, 1, 5), date(2026, 1, 6)]
 
 
 @pytest.fixture
@@ -34,6 +41,54 @@ def plan_of(spark, data_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def text_steps(spark, event_log, request):
+    """Runs a job and counts its executed steps of each kind that take in the text of posts."""
+
+    def count(job) -> Counter:
+        spark.sparkContext.addJobTag(request.node.name)
+        try:
+            job()
+        finally:
+            spark.sparkContext.removeJobTag(request.node.name)
+        step = r"\(\d+\) (\w+).*\nInput .*\b(?:text|text_clean|description|json)#"
+        plans = executed_plans(spark, event_log, request.node.name)
+        return Counter(name for _, plan in plans for name in re.findall(step, plan))
+
+    return count
+
+
+def test_erasure_shuffles_texts_once_and_stores_them_compressed(spark, lake, text_steps):
+    records = dated_records(spark, *(record(n, f"Go {n}", DAYS[n % 2]) for n in range(1, 7)))
+    layers.import_records(records.withColumn("author", F.col("id")), lake.bronze)
+    assert all(file.endswith(".gz") for file in lake.bronze.read().inputFiles())
+    layers.build_silver_dates(lake.bronze, dictionary(spark), lake.silver)
+    layers.build_gold(lake.silver, lake.gold)
+    steps = text_steps(lambda: erase_accounts(["1", "2"], lake, dictionary(spark)))
+    assert steps["Exchange"] == 1
+    for layer, codec in ((lake.bronze, ".gz"), (lake.silver, ".zstd"), (lake.gold, ".zstd")):
+        assert [codec in file for file in layer.read().inputFiles()] == [True, True]
+        assert layer.read().count() == 4
+
+
+def test_gold_is_written_without_sorting_its_copies_of_the_text(spark, lake, text_steps):
+    records = dated_records(spark, *(record(1, "Go, React", day) for day in DAYS))
+    layers.replace_silver_dates(records, dictionary(spark), lake.silver, DAYS)
+    steps = text_steps(lambda: layers.build_gold(lake.silver, lake.gold))
+    assert (steps["WriteFiles"], steps["Sort"]) == (1, 0)
+
+
+def test_a_date_too_large_for_a_task_gives_the_same_silver(spark, lake):
+    crowded = [record(n % 150 + 1, f"Go {n % 70}", DAYS[0], str(n % 7)) for n in range(300)]
+    quiet = [record(*pair, DAYS[1]) for pair in ((1, "Go 1"), (1, "b"), (2, "Go 1"), (None, "c"))]
+    records = dated_records(spark, *crowded, *quiet)
+    with mock.patch("hiringlake.sources.dated._MAX_TASK_BYTES", 2_000):
+        assert large_dates(records) == DAYS[:1]
+        layers.replace_silver_dates(records, dictionary(spark), lake.silver, DAYS)
+    expected = enrich(deduplicate(records, WITHIN_DATE), dictionary(spark))
+    assert rows_of(lake.silver.read()) == rows_of(expected)
+
+
 def test_silver_shuffles_only_to_deduplicate_and_reduces_first(inputs, plan_of):
     plan = plan_of(inputs.daily_posts(tagged=True))
     assert plan.count("Exchange") == plan.count("partial_min") == 2
