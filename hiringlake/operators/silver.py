@@ -70,10 +70,14 @@ def enrich(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     return dictionary.tag(with_fields(posts)).select(*schemas.column_names(schemas.SILVER))
 
 
-def changed_stacks(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """The silver posts that ``dictionary`` tags differently, with what it adds and removes."""
+def with_new_stacks(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Silver posts as ``dictionary`` tags them, with their earlier tags in ``old_stack``."""
+    return dictionary.tag(posts.withColumnRenamed("tech_stack", "old_stack"))
+
+
+def changed_stacks(retagged: DataFrame) -> DataFrame:
+    """The posts of :func:`with_new_stacks` whose tags differ, with what is added and removed."""
     old, new = or_empty("old_stack"), F.col("tech_stack")
-    retagged = dictionary.tag(posts.withColumnRenamed("tech_stack", "old_stack"))
     added, removed = F.array_except(new, old), F.array_except(old, new)
     return retagged.where(new != old).select(
         "run_date", "id", "tech_stack", added.alias("added"), removed.alias("removed")

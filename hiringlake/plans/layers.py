@@ -8,22 +8,28 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hiringlake import schemas
 from hiringlake.operators.dictionary import Dictionary, build_alias_map
 from hiringlake.operators.gold import pair_by_position, pair_each_role
-from hiringlake.operators.joins import fits_broadcast
 from hiringlake.operators.silver import (
     ACROSS_DATES,
     WITHIN_DATE,
     changed_stacks,
     deduplicate,
     enrich,
+    with_new_stacks,
     with_text,
 )
 from hiringlake.plans.scans import read_delivery
-from hiringlake.session import EVEN_SCANS, Scratch, materialize, scoped_settings, unless_set
+from hiringlake.session import (
+    EVEN_SCANS,
+    Scratch,
+    materialize,
+    scoped_settings,
+    unless_set,
+    writing_text,
+)
 from hiringlake.sources.bronze import Bronze, BronzeFolder
 from hiringlake.sources.dated import (
     DatedTable,
@@ -147,12 +153,16 @@ def retag(
 
     Each post is searched once, and only dates with an affected post are rewritten. Silver goes
     last: as long as it has the old tags, a rerun after a stop finds the same work again.
+
+    The new tags are stored with their posts, since joining them back would shuffle every text.
     """
     spark = silver.folder.spark
     with scoped_settings(spark, unless_set(spark, EVEN_SCANS)), Scratch() as scratch:
-        changes = materialize(changed_stacks(silver.read(), dictionary))
+        with writing_text(spark):
+            retagged = scratch.write(with_new_stacks(silver.read(), dictionary))
+        changes = materialize(changed_stacks(retagged))
         if dates := distinct_dates(changes):
-            posts = _with_new_stacks(silver.read(dates), changes, scratch)
+            posts = retagged.where(on_dates(dates))
             gold.replace(pair_by_position(posts), dates)
             if gold_pairs and gold_pairs.folder.exists():
                 gold_pairs.replace(pair_each_role(posts), dates)
@@ -192,16 +202,6 @@ def _write_silver(
     return _report("silver", dates)
 
 
-def _with_new_stacks(posts: DataFrame, changes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Patch in the changes. If that takes a shuffle, it is done once for all the layers."""
-    patches = changes.select(F.struct("run_date", "id"), "tech_stack").toDF("post", "new_stack")
-    is_small = fits_broadcast(patches)
-    keyed = posts.withColumn("post", F.struct("run_date", "id"))
-    patched = keyed.join(F.broadcast(patches) if is_small else patches, "post", "left")
-    patched = patched.withColumn("tech_stack", F.coalesce("new_stack", "tech_stack"))
-    return patched if is_small else scratch.write(by_date(patched.select(*posts.columns)))
-
-
 def _report(table: str, dates: list[date | None]) -> list[date | None]:
     log.info("Wrote %d dates of %s: %s", len(dates), table, ", ".join(map(str, dates)))
     return dates

@@ -18,7 +18,7 @@ from hiringlake.queries.inputs import Inputs
 from hiringlake.session import scoped_settings
 from hiringlake.sources.dated import by_date, large_dates
 from tests.plans import executed_plans
-from tests.samples import dated_records, dictionary, record, rows_of, table
+from tests.samples import ALIASES, dated_records, dictionary, record, rows_of, table
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 DAYS = [date(2026, 1, 5), date(2026, 1, 6)]
@@ -78,6 +78,17 @@ def test_gold_is_written_without_sorting_its_copies_of_the_text(spark, lake, tex
     assert (steps["WriteFiles"], steps["Sort"]) == (1, 0)
 
 
+def test_retagging_shuffles_no_text_however_many_posts_change(spark, lake, text_steps):
+    records = dated_records(spark, *(record(1, "Go, Rust", day) for day in DAYS))
+    layers.replace_silver_dates(records, dictionary(spark), lake.silver, DAYS)
+    wider = dictionary(spark, ALIASES | {"rust": "Rust"})
+    no_broadcast = {BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, no_broadcast):
+        steps = text_steps(lambda: layers.retag(wider, lake.silver, lake.gold))
+    assert (steps["WriteFiles"], steps["Exchange"], steps["Sort"]) == (3, 0, 0)
+    assert rows_of(lake.silver.read(), "tech_stack") == [(["Go", "Rust"],)] * 2
+
+
 def test_a_date_too_large_for_a_task_gives_the_same_silver(spark, lake):
     crowded = [record(n % 150 + 1, f"Go {n % 70}", DAYS[0], str(n % 7)) for n in range(300)]
     quiet = [record(*pair, DAYS[1]) for pair in ((1, "Go 1"), (1, "b"), (2, "Go 1"), (None, "c"))]
