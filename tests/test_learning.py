@@ -1,6 +1,7 @@
 import statistics
 from collections import Counter, defaultdict
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -10,6 +11,7 @@ from hiringlake.learning.models import LabelModel, PayModel
 from hiringlake.operators.silver import enrich
 from hiringlake.plans import training
 from hiringlake.queries import learning
+from hiringlake.session import scoped_settings
 from tests.samples import dated_records, dictionary, record, rows_of, table, values_of
 
 EARLY, TEST_FROM = date(2025, 9, 30), date(2025, 10, 1)
@@ -116,6 +118,15 @@ def test_words_of_single_posts_do_not_widen_the_classifier(spark, folder):
     assert model.score(posts).where("predicted = target").count() == 30_000
 
 
+def test_the_solver_runs_on_at_most_one_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    posts = named_examples(spark, 3_000 * cores, classes=8, partitions=4 * cores)
+    small_scans = scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"})
+    with small_scans, mock.patch.object(LabelModel, "fit", return_value=[]) as fit:
+        LabelModel.train(posts)
+        assert fit.call_args.args[0].rdd.getNumPartitions() == cores
+
+
 def test_pay_from_a_single_post(spark, folder):
     posts = silver(spark, record(1, "$100k-120k", EARLY), record(2, "€10k-20k", EARLY))
     scored = training.learn_pay(posts, "$", TEST_FROM, folder).scored
