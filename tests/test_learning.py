@@ -127,6 +127,21 @@ def test_the_solver_runs_on_at_most_one_task_per_core(spark):
         assert fit.call_args.args[0].rdd.getNumPartitions() == cores
 
 
+def test_the_solver_is_spared_only_words_that_get_no_weight(spark, folder):
+    def weights_by_slot(name: str) -> dict:
+        LabelModel.train(named_examples(spark, 28_000, classes=7)).save((folder / name).path)
+        vectors, regression, _ = PipelineModel.load((folder / name).path).stages
+        return dict(zip(vectors.vocabulary, regression.coefficientMatrix.toArray().T))
+
+    narrow = weights_by_slot("narrow")
+    with mock.patch.object(LabelModel, "weightless_below", 0.0):
+        wide = weights_by_slot("wide")
+    assert len(narrow) == 11 and len(wide) > 25_000
+    assert not any(wide[slot].any() for slot in wide.keys() - narrow.keys())
+    for slot, weights in narrow.items():
+        assert weights == pytest.approx(wide[slot], abs=0.05)
+
+
 def test_pay_from_a_single_post(spark, folder):
     posts = silver(spark, record(1, "$100k-120k", EARLY), record(2, "€10k-20k", EARLY))
     scored = training.learn_pay(posts, "$", TEST_FROM, folder).scored
