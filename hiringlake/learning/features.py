@@ -1,6 +1,6 @@
 """The terms that describe a post to a model, and their vectors."""
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +9,8 @@ from hiringlake.functions.text import before, tokens
 
 # Every term is hashed to one of these, which bounds a model's size without dropping any term.
 SLOTS = 2**18
+# The column with the distinct slots of a post's terms.
+HASHED = "_slots"
 # Solvers get this as their most steps, so that only their tolerance ends a fit.
 UNTIL_CONVERGED = 2**31 - 1
 # Every post has this term, so that even the smallest training set has a feature.
@@ -18,7 +20,7 @@ _ANY_POST = "*"
 def text_terms() -> Column:
     """The words of the whole ``text``, and those of its header line once more as such."""
     header = before(F.col("text"), "\n")
-    return F.concat(_terms(header=tokens(F.lower(header))), or_empty(tokens(F.lower("text"))))
+    return F.concat(_terms(header=_lower_tokens(header)), or_empty(_lower_tokens(F.col("text"))))
 
 
 def profile_terms() -> Column:
@@ -36,25 +38,36 @@ def profile_terms() -> Column:
 
 
 def with_slots(posts: DataFrame, terms: Column) -> DataFrame:
-    """Add ``terms`` and ``used_slots``, the distinct slots that they are hashed to."""
-    hashing = HashingTF(inputCol="terms", outputCol="used_slots", numFeatures=SLOTS)
-    slots = F.unwrap_udt("used_slots")["indices"].cast("array<string>")
-    return hashing.transform(posts.withColumn("terms", terms)).withColumn("used_slots", slots)
+    """Add ``HASHED``, the distinct slots that ``terms`` are hashed to."""
+    hashing = HashingTF(inputCol="_terms", outputCol=HASHED, numFeatures=SLOTS)
+    hashed = hashing.transform(posts.withColumn("_terms", terms)).drop("_terms")
+    return hashed.withColumn(HASHED, F.unwrap_udt(HASHED)["indices"])
+
+
+def with_used_slots(hashed: DataFrame, among: list[int] | None = None) -> DataFrame:
+    """Add the vectorizer's input ``used_slots``: all of a post's slots, or those ``among`` some."""
+    slots = F.col(HASHED) if among is None else F.filter(HASHED, lambda slot: slot.isin(among))
+    return hashed.withColumn("used_slots", slots.cast("array<string>"))
 
 
 def fit_vectorizer(examples: DataFrame, min_examples: float = 1) -> CountVectorizerModel:
     """Turns ``used_slots`` into ``features`` of zeros and ones.
 
     The solver is spared the slots that cannot get a weight: those that fewer than ``min_examples``
-    use. Each of a post's slots is looked up, so its cost does not grow with the vocabulary.
+    use. Each of a post's slots is looked up, so its cost does not grow with the vocabulary, which
+    never has more than ``SLOTS`` entries.
     """
-    return CountVectorizer(
-        inputCol="used_slots",
-        outputCol="features",
-        binary=True,
-        vocabSize=SLOTS,
-        minDF=max(1, min_examples),
-    ).fit(examples)
+    counts = examples.select(F.explode(HASHED).alias("slot")).groupBy("slot").count()
+    kept = counts.where(F.col("count") >= min_examples).select(-F.col("count"), "slot").collect()
+    vocabulary = [str(slot) for _, slot in sorted(kept)]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "used_slots", "features", binary=True)
+
+
+def _lower_tokens(text: Column) -> Column:
+    """The lower-cased tokens. In ASCII text a plain pattern finds the same ones faster."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    plain = F.regexp_extract_all(F.lower(text), F.lit(r"\w+"), 0)
+    return F.when(is_ascii, plain).otherwise(tokens(F.lower(text)))
 
 
 def _terms(**lists: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
+from itertools import compress
 from typing import Self
 
 from pyspark.ml import PipelineModel, Transformer
@@ -34,12 +35,18 @@ class PostModel(ABC):
     def __init__(self, stages: PipelineModel | None):
         self._stages = stages
 
+    @classmethod
+    def with_slots(cls, posts: DataFrame) -> DataFrame:
+        """Posts with their hashed terms. Stored so, they train and score without hashing again."""
+        if features.HASHED in posts.columns:
+            return posts
+        return features.with_slots(posts, cls.terms())
+
     @classmethod
     def train(cls, posts: DataFrame) -> Self:
         """Fit on posts that all have a ``target``."""
         with Scratch() as scratch:
-            hashed = features.with_slots(posts, cls.terms())
-            examples = scratch.write(hashed.select("target", "used_slots"))
+            examples = scratch.write(cls.with_slots(posts).select("target", features.HASHED))
             count = examples.count()
             if not count:
                 return cls(None)
@@ -47,7 +54,13 @@ class PostModel(ABC):
             cores = posts.sparkSession.sparkContext.defaultParallelism
             examples = examples.coalesce(min(cores, 1 + count // _MIN_POSTS_PER_TASK))
             vectors = features.fit_vectorizer(examples, count * cls.weightless_below)
-            return cls(PipelineModel([vectors, *cls.fit(vectors.transform(examples))]))
+            examples = vectors.transform(features.with_used_slots(examples))
+            # A solver reads its input more than once before it keeps a copy of its own.
+            examples = examples.select("target", "features").persist()
+            try:
+                return cls(PipelineModel([vectors, *cls.fit(examples)]))
+            finally:
+                examples.unpersist()
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -67,8 +80,12 @@ class PostModel(ABC):
         """Add ``predicted`` to posts."""
         if not self.is_trained:
             return posts.withColumn("predicted", F.lit(None).cast(self.value_type))
-        scored = self._stages.transform(features.with_slots(posts, self.terms()))
-        return scored.select(*posts.columns, "predicted")
+        used = features.with_used_slots(self.with_slots(posts), self.weighted_slots())
+        return self._stages.transform(used).select(*posts.columns, "predicted")
+
+    def weighted_slots(self) -> list[int] | None:
+        """The only slots that bear on a trained model's predictions, or None if all may."""
+        return None
 
     @staticmethod
     @abstractmethod
@@ -108,6 +125,11 @@ class LabelModel(PostModel):
     weightless_below = _L1_PENALTY**2 / (1 + _L1_PENALTY**2)
     terms = staticmethod(features.text_terms)
 
+    def weighted_slots(self) -> list[int]:
+        vectors, regression, _ = self._stages.stages
+        has_weight = regression.coefficientMatrix.toArray().any(axis=0)
+        return [int(slot) for slot in compress(vectors.vocabulary, has_weight)]
+
     @staticmethod
     def fit(examples: DataFrame) -> list[Transformer]:
         classes = StringIndexer(inputCol="target", outputCol="class").fit(examples)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hiringlake.functions import fields
 from hiringlake.functions.expressions import let
+from hiringlake.learning.features import HASHED
 from hiringlake.learning.models import LabelModel, PayModel, PostModel
 from hiringlake.learning.segments import segment_summary, with_segment
 from hiringlake.learning.splits import TEST, TRAIN, only, with_split
@@ -69,7 +70,7 @@ def segment_market(posts: DataFrame, reports: Folder) -> DataFrame:
 
 
 def _train(kind: type[PostModel], posts: DataFrame, test_from: date, folder: Folder) -> Training:
-    posts = write_through(with_split(posts, "target", test_from))
+    posts = write_through(kind.with_slots(with_split(posts, "target", test_from)))
     model = kind.train(only(posts, TRAIN))
     train_posts, guess = only(posts, TRAIN).agg(F.count("*"), kind.constant_guess()).first()
     tested = model.score(only(posts, TEST)).agg(
@@ -84,4 +85,4 @@ def _train(kind: type[PostModel], posts: DataFrame, test_from: date, folder: Fol
         version = folder / f"{number:06d}"
         model.save((version / "model").path)
         version.remember(_METRICS, json.dumps(metrics))
-    return Training(model.score(posts), metrics)
+    return Training(model.score(posts).drop(HASHED), metrics)

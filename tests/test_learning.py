@@ -7,11 +7,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from hiringlake.functions.text import tokens
+from hiringlake.learning import features
 from hiringlake.learning.models import LabelModel, PayModel
 from hiringlake.operators.silver import enrich
 from hiringlake.plans import training
 from hiringlake.queries import learning
 from hiringlake.session import scoped_settings
+from tests.plans import executed_plans
 from tests.samples import dated_records, dictionary, record, rows_of, table, values_of
 
 EARLY, TEST_FROM = date(2025, 9, 30), date(2025, 10, 1)
@@ -142,6 +145,42 @@ def test_the_solver_is_spared_only_words_that_get_no_weight(spark, folder):
         assert weights == pytest.approx(wide[slot], abs=0.05)
 
 
+def test_training_testing_and_scoring_split_each_text_only_once(spark, folder, event_log):
+    rows = [("1", EARLY, "sofa"), ("2", EARLY, "desk"), ("3", TEST_FROM, "sofa")]
+    posts = table(spark, "id string, run_date date, text string", rows)
+    known = labels(spark, {1: "Remote", 2: "Onsite", 3: "Remote"})
+    spark.sparkContext.addJobTag("one training")
+    try:
+        result = training.learn_label(posts.repartition(2), known, "work_mode", TEST_FROM, folder)
+        predicted = rows_of(result.scored, "id", "predicted")
+    finally:
+        spark.sparkContext.removeJobTag("one training")
+    assert predicted == [("1", "Remote"), ("2", "Onsite"), ("3", "Remote")]
+    assert result.scored.columns == [*posts.columns, "target", "split", "predicted"]
+    plans = executed_plans(spark, event_log, "one training")
+    assert sum("regexp_extract_all" in plan for _, plan in plans) == 1
+
+
+@pytest.mark.parametrize("classes", [2, 12])
+def test_scoring_by_the_weighted_words_equals_scoring_by_all(spark, classes):
+    posts = named_examples(spark, 6_000, classes)
+    model = LabelModel.train(posts)
+    assert len(model.weighted_slots()) == classes
+    odd = [(None, text) for text in (None, "", "unseen", "Hiring\nkind1 kind0 kind7")]
+    posts = posts.union(table(spark, "target string, text string", odd))
+    predicted = Counter(model.score(posts).collect())
+    with mock.patch.object(LabelModel, "weighted_slots", return_value=None):
+        assert predicted == Counter(model.score(posts).collect())
+
+
+def test_terms_are_the_tokens_of_ascii_and_other_text(spark):
+    every_ascii = "X".join(map(chr, range(128)))
+    texts = [(f"\n{text}",) for text in (every_ascii, f"{every_ascii} Café ½ 東京 €5", "")]
+    posts = table(spark, "text string", texts)
+    for terms, words in posts.select(features.text_terms(), tokens(F.lower("text"))).collect():
+        assert terms[1:] == words
+
+
 def test_pay_from_a_single_post(spark, folder):
     posts = silver(spark, record(1, "$100k-120k", EARLY), record(2, "€10k-20k", EARLY))
     scored = training.learn_pay(posts, "$", TEST_FROM, folder).scored
