@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiringlake.functions.expressions import first_match
 from hiringlake.operators.dictionary import Dictionary
-from hiringlake.operators.joins import broadcast_if_small
+from hiringlake.operators.joins import broadcast_if_small, size_in_bytes
 from hiringlake.plans.layers import build_derived, replace_silver_dates
-from hiringlake.session import Scratch, materialize
+from hiringlake.session import Scratch, counting_rows, materialize
 from hiringlake.sources.dated import Dates, distinct_dates, on_dates
 from hiringlake.sources.lake import Lake
 
@@ -26,46 +27,75 @@ def erase_accounts(authors: Sequence[str], lake: Lake, dictionary: Dictionary) -
     themselves are not searched.
     """
     is_theirs = F.coalesce(F.col("author").isin(list(authors)), F.lit(False))
+    keys = "file_name", "run_date", "id", "author", F.octet_length("text").alias("text_bytes")
     with Scratch() as scratch:
-        records = scratch.write(lake.bronze.read().select("file_name", "run_date", "id", "author"))
-        theirs = records.where(is_theirs)
-        ids = broadcast_if_small(scratch.write(theirs.select("id").dropna().distinct()))
-        namesakes = records.where(~is_theirs).join(ids, "id", "left_semi")
-        dates = distinct_dates(theirs.unionByName(namesakes))
-        before = materialize(_row_counts(lake, records))
+        records = scratch.write(lake.bronze.read().select(*keys))
+        ids = records.where(is_theirs).select(F.col("id").alias("their_id")).dropna().distinct()
+        ids = broadcast_if_small(scratch.write(ids))
+        tally = _tally_batches(records, ids, is_theirs)
+        kept = tally.where("kind = 'kept'")
+        dates = distinct_dates(tally.where("kind != 'kept'"))
+        with counting_rows(lake.root.spark):
+            before = materialize(_row_counts(lake, tally))
+
+        has_their_id = F.col("id") == F.col("their_id")
+
+        def without_namesakes(rows: DataFrame) -> DataFrame:
+            return rows.join(ids, has_their_id & ~is_theirs, "left_anti")
 
         def remaining(rows: DataFrame) -> DataFrame:
-            return rows.where(~is_theirs).join(ids, "id", "left_anti")
+            return rows.where(~is_theirs).join(ids, has_their_id, "left_anti")
 
         if lake.replies.folder.exists():
             lake.replies.erase(ids)
         if built := [day for day in lake.silver.dates() if day in dates]:
-            replace_silver_dates(remaining(lake.bronze.read(built)), dictionary, lake.silver, built)
+            sizes = dict(kept.where(on_dates(built)).groupBy("run_date").sum("bytes").collect())
+            left = remaining(lake.bronze.read(built))
+            replace_silver_dates(left, dictionary, lake.silver, built, sizes)
             build_derived(lake.silver, lake.gold, lake.gold_pairs, built)
-        lake.bronze.rewrite(
-            namesakes, lambda rows: remaining(rows).unionByName(rows.where(is_theirs))
-        )
-        lake.bronze.rewrite(theirs, remaining)
+        lake.bronze.rewrite(tally.where("kind = 'namesake'"), without_namesakes)
+        lake.bronze.rewrite(tally.where("kind = 'theirs'"), remaining)
 
     untouched = before.where((F.col("layer") != "replies") & ~on_dates(dates))
-    after = untouched.union(_row_counts(lake, lake.bronze.read(dates), dates))
-    both = before.withColumnRenamed("count", "earlier").unionByName(after, True)
-    return materialize(
-        both.groupBy("layer", "run_date").agg(
-            F.zeroifnull(F.sum("earlier")).alias("rows_before"),
-            F.zeroifnull(F.sum("count")).alias("rows_after"),
+    with counting_rows(lake.root.spark):
+        after = untouched.union(_row_counts(lake, kept.where(on_dates(dates)), dates))
+        both = before.withColumnRenamed("count", "earlier").unionByName(after, True)
+        return materialize(
+            both.groupBy("layer", "run_date").agg(
+                F.zeroifnull(F.sum("earlier")).alias("rows_before"),
+                F.zeroifnull(F.sum("count")).alias("rows_after"),
+            )
         )
+
+
+def _tally_batches(records: DataFrame, ids: DataFrame, is_theirs: Column) -> DataFrame:
+    """The ``count`` and ``bytes`` of each batch's records by ``kind``: theirs, namesake or kept.
+
+    A namesake has one of their ids but not their name. Three rows per batch are few enough for one
+    task, which saves a shuffle whenever the tally is used.
+    """
+    kind = first_match([(is_theirs, "theirs"), (F.col("their_id").isNotNull(), "namesake")], "kept")
+    size = size_in_bytes(records) + F.zeroifnull(F.sum("text_bytes"))
+    tally = (
+        records.join(ids, F.col("id") == F.col("their_id"), "left")
+        .groupBy("file_name", "run_date", kind.alias("kind"))
+        .agg(F.count("*").alias("count"), size.alias("bytes"))
     )
+    return materialize(tally).coalesce(1)
 
 
-def _row_counts(lake: Lake, records: DataFrame, dates: Dates | None = None) -> DataFrame:
-    """The rows per date of bronze ``records``, of those ``dates`` of the layers, and of replies."""
+def _row_counts(lake: Lake, tally: DataFrame, dates: Dates | None = None) -> DataFrame:
+    """Dated row counts of a bronze ``tally``, of those ``dates`` of the layers, and of replies."""
     stored = {"silver": lake.silver, "gold": lake.gold, "gold_pairs": lake.gold_pairs}
-    layers = {name: table.read(dates) for name, table in stored.items() if table.folder.exists()}
+    counts = {"bronze": tally}
+    for name, table in stored.items():
+        if table.folder.exists():
+            counts[name] = table.read(dates).groupBy("run_date").count()
     if lake.replies.folder.exists():
-        layers["replies"] = lake.replies.read().withColumn("run_date", F.lit(None).cast("date"))
-    dated = (
-        rows.select(F.lit(name).alias("layer"), "run_date")
-        for name, rows in {"bronze": records, **layers}.items()
+        total = lake.replies.read().groupBy().count()
+        counts["replies"] = total.withColumn("run_date", F.lit(None).cast("date"))
+    named = (
+        rows.select(F.lit(name).alias("layer"), "run_date", "count")
+        for name, rows in counts.items()
     )
-    return reduce(DataFrame.union, dated).groupBy("layer", "run_date").count()
+    return reduce(DataFrame.union, named).where(F.col("count") > 0)

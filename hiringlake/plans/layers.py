@@ -34,6 +34,7 @@ from hiringlake.sources.bronze import Bronze, BronzeFolder
 from hiringlake.sources.dated import (
     DatedTable,
     Dates,
+    DateSizes,
     by_date,
     distinct_dates,
     large_dates,
@@ -78,15 +79,20 @@ def build_silver_dates(
 
 
 def replace_silver_dates(
-    records: DataFrame, dictionary: Dictionary, silver: DatedTable, dates: list[date | None]
+    records: DataFrame,
+    dictionary: Dictionary,
+    silver: DatedTable,
+    dates: list[date | None],
+    sizes: DateSizes | None = None,
 ) -> list[date | None]:
     """Make ``dates`` of silver what the daily job makes of all their ``records``.
 
-    The records are read more than once, so costly ones should be stored first.
+    The records can be read more than once, so costly ones should be stored first. A caller that
+    knows their ``sizes`` saves the pass that measures them.
     """
     if len(dates) < 2 or dictionary.needs_shuffle:
         return _write_silver(deduplicate(records, WITHIN_DATE), dictionary, silver, dates)
-    silver.replace(enrich(_deduplicate_by_date(records), dictionary), dates)
+    silver.replace(enrich(_deduplicate_by_date(records, sizes), dictionary), dates)
     return _report("silver", dates)
 
 
@@ -179,14 +185,14 @@ def enrich_by_date(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     return enrich(by_date(posts), dictionary)
 
 
-def _deduplicate_by_date(records: DataFrame) -> DataFrame:
+def _deduplicate_by_date(records: DataFrame, sizes: DateSizes | None) -> DataFrame:
     """The daily job's posts, with each date's rows together for writing.
 
     A date that fits a task is moved there once and loses its repeats in place. Only a larger one is
     spread by id, then by text and then for writing, which moves its texts three times.
     """
     records = with_text(records)
-    large = large_dates(records)
+    large = large_dates(records, sizes)
     gathered = records.where(~on_dates(large)).repartition("run_date")
     posts = deduplicate(gathered, WITHIN_DATE)
     if not large:

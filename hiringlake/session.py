@@ -30,6 +30,13 @@ _TEXT_WRITES = {
     "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
+_FOOTER_COUNTS = {
+    **EVEN_SCANS,
+    "spark.sql.parquet.aggregatePushdown": "true",
+    # Spark's default without Parquet, whose first reader cannot take over an aggregate.
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+}
+
 _START_SETTINGS = {
     # Loops and streams repeat the same stages; the default of 100 classes cannot hold one cycle.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -81,6 +88,11 @@ def writing_text(spark: SparkSession) -> AbstractContextManager[None]:
     return scoped_settings(spark, unless_set(spark, _TEXT_WRITES))
 
 
+def counting_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that opens Parquet tables and counts them from their files' footers."""
+    return scoped_settings(spark, unless_set(spark, _FOOTER_COUNTS))
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which so reach no query running beside it."""
     session = spark.newSession()

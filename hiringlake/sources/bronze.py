@@ -113,12 +113,12 @@ class BronzeFolder:
         keys that this library does not know survive.
         """
         names = {name for (name,) in records.select("file_name").distinct().collect()}
-        entries = {entry: name for entry, name in self._batches().items() if name in names}
+        entries = [entry for entry, name in self._batches().items() if name in names]
         fields = F.from_json("json", "id string, author string")
         keys = {name: fields[name] for name in ("id", "author")}
-        if landed := {e: name for e, name in entries.items() if e.startswith(_BATCH_FOLDER)}:
+        if landed := [entry for entry in entries if entry.startswith(_BATCH_FOLDER)]:
             reader = self.folder.spark.read.format("text").schema("json string, file_name string")
-            lines = self.folder.load(reader, list(landed))
+            lines = self.folder.load(reader, landed)
             self._replace_lines(keep(lines.withColumns(keys)), landed)
         if dropped := [entry for entry in entries if entry not in landed]:
             elements = array_files.raw_records(array_files.read_files(self.folder, dropped))
@@ -161,15 +161,17 @@ class BronzeFolder:
             records = records.unionByName(delivered, allowMissingColumns=True)
         return with_run_date(records)
 
-    def _replace_lines(self, lines: DataFrame, batches: dict[str, str]) -> None:
-        with writing_text(lines.sparkSession), Scratch() as scratch:
-            lines = scratch.write(lines.select("json", "file_name"))
-            writer = lines.write.partitionBy("file_name").options(**_GZIP).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").text(self.folder.path)
-            written = {name for (name,) in lines.select("file_name").distinct().collect()}
-        for entry in (entry for entry, name in batches.items() if name not in written):
-            nothing = empty(self.folder.spark, schemas.BRONZE_RECORD)
-            nothing.write.json((self.folder / entry).path, mode="overwrite")
+    def _replace_lines(self, lines: DataFrame, entries: list[str]) -> None:
+        """The lines may come from these batches: Spark swaps them only when all are written."""
+        old_files = {entry: (self.folder / entry).any_entry() for entry in entries}
+        writer = lines.select("json", "file_name").write.partitionBy("file_name").mode("overwrite")
+        with writing_text(lines.sparkSession):
+            writer.options(partitionOverwriteMode="dynamic", **_GZIP).text(self.folder.path)
+        # Spark leaves a batch alone when it has no lines left, which shows in a file surviving.
+        for entry, old_file in old_files.items():
+            if old_file and old_file.exists():
+                nothing = empty(self.folder.spark, schemas.BRONZE_RECORD)
+                nothing.write.json((self.folder / entry).path, mode="overwrite")
 
     def _replace_arrays(self, elements: DataFrame, names: list[str]) -> None:
         """Spark cannot write a single named file, so these pass through this process one by one."""

@@ -1,6 +1,6 @@
 """Parquet tables with one folder per date, rebuilt a date at a time."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ from hiringlake.sources.folder import Folder
 # Dates of a table. None stands for the rows without one.
 Dates = Collection[date | None]
 
+# About how many bytes the rows of each date take, uncompressed.
+DateSizes = Mapping[date | None, int]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MIN_TASK_BYTES = 1024 * 1024
@@ -44,9 +47,17 @@ def on_dates(dates: Dates) -> Column:
     return F.when(F.col("run_date").isNull(), None in dates).otherwise(is_listed)
 
 
-def large_dates(rows: DataFrame) -> list[date | None]:
-    """The dates with more bytes than one task should take, or than one core's share of the rows."""
-    sizes = dict(rows.groupBy("run_date").agg(size_in_bytes(rows)).collect())
+def date_sizes(rows: DataFrame) -> DateSizes:
+    """Measure the rows of each ``run_date``."""
+    return dict(rows.groupBy("run_date").agg(size_in_bytes(rows)).collect())
+
+
+def large_dates(rows: DataFrame, sizes: DateSizes | None = None) -> list[date | None]:
+    """The dates with more bytes than one task should take, or than one core's share of the rows.
+
+    The rows are only read if their ``sizes`` are not given.
+    """
+    sizes = date_sizes(rows) if sizes is None else sizes
     share = sum(sizes.values()) / rows.sparkSession.sparkContext.defaultParallelism
     limit = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
     return sorted_dates(day for day, size in sizes.items() if size > limit)
@@ -99,7 +110,8 @@ class DatedTable:
         """Replace the dates that occur in ``rows``, and empty the rest of ``dates``.
 
         Each task writes one file per date that it holds, so rows that do not come straight from
-        another dated table should pass through :func:`by_date` first.
+        another dated table should pass through :func:`by_date` first. They may come from this
+        table: Spark swaps the new files in only when all are written.
         """
         old_files = {day: self._partition(day).any_entry() for day in self._stored(dates)}
         self.folder.create()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hiringlake import schemas
 from hiringlake.functions.times import utc_date
 from hiringlake.operators.joins import broadcast_if_small
-from hiringlake.session import Scratch
 from hiringlake.sources.dated import DatedTable, Dates, on_dates
 from hiringlake.sources.folder import Folder
 
@@ -57,6 +56,5 @@ class ReplyStore:
         post_ids = broadcast_if_small(post_ids.toDF("post_id"))
         affected = self._months.read().join(post_ids, "post_id", "left_semi").select("month")
         if months := [month for (month,) in affected.distinct().collect()]:
-            with Scratch() as scratch:
-                remaining = self._months.read(months).join(post_ids, "post_id", "left_anti")
-                self._months.replace(scratch.write(remaining), months)
+            remaining = self._months.read(months).join(post_ids, "post_id", "left_anti")
+            self._months.replace(remaining, months)

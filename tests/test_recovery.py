@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 from hiringlake.plans import layers
 from hiringlake.plans.erasure import erase_accounts
 from hiringlake.plans.model_extraction import work_off_backlog
+from hiringlake.sources.lake import Lake
 from hiringlake.sources.model import LiveModel
 from hiringlake.streaming.refresh import refresh_on_arrival, unreadable_files
 from hiringlake.streaming.uploads import Uploads
@@ -139,3 +141,36 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_copy(spark, lake, layer, s
     assert values_of(lake.replies.read(), "request_id") == [2, 3]
     assert values_of(report.where("layer = 'bronze'"), "rows_after")[-2:] == [1, 2]
     assert untouched == [stored.read([FRIDAY]).inputFiles() for stored in (lake.bronze, lake.gold)]
+
+
+def test_an_erasure_reports_the_rows_that_are_stored(spark, folder, either_size):
+    def stored() -> Counter:
+        names = ("bronze", "silver", "gold", "gold_pairs")
+        days = {name: values_of(getattr(lake, name).read(), "run_date") for name in names}
+        days["replies"] = [None] * lake.replies.read().count()
+        return Counter((name, day) for name in days for day in days[name])
+
+    lake, aliases = Lake(spark, (folder / "odd [name] 100%").path), dictionary(spark)
+    batches = {
+        f"jobs_{MONDAY}T10:00.json": [("1", "gone", "Go"), ("2", "ann", "Go, R")] * 2,
+        f"jobs_{MONDAY}-b.json": [(None, "gone", None), (None, None, "R"), ("1", "ann", "")],
+        f"jobs_{TUESDAY}.json": [("1", None, "Go edited")],
+        f"jobs_{FRIDAY}.json": [("3", "Gone", None), ("4", "ann", "Go")],
+        "undated.json": [("5", "gone", "C"), ("6", "ann", "C")],
+    }
+    records = [(*record, name) for name, batch in batches.items() for record in batch]
+    schema = "id string, author string, text string, file_name string"
+    lake.bronze.land_named(table(spark, schema, records))
+    layers.backfill_silver(lake.bronze, aliases, lake.silver)
+    lake.gold_pairs.folder.create()
+    layers.build_derived(lake.silver, lake.gold, lake.gold_pairs)
+    lake.replies.append(table(spark, "model_replies", [(1, "1", None, "", None)] * 2))
+
+    for _ in range(2):
+        before = stored()
+        report = erase_accounts(["gone"], lake, aliases)
+        after = stored()
+        expected = [(*key, before[key], after[key]) for key in before | after]
+        assert rows_of(report) == sorted(expected, key=repr)
+    assert before == after and lake.replies.read().isEmpty()
+    assert values_of(lake.bronze.read(), "id") == ["2", "2", "3", "4", "6", None]

@@ -42,22 +42,47 @@ def plan_of(spark, data_dir, capsys):
 
 
 @pytest.fixture
-def text_steps(spark, event_log, request):
-    """Runs a job and counts its executed steps of each kind that take in the text of posts."""
+def plans_run_by(spark, event_log, request):
+    """Runs a job and returns the plans that it executed."""
 
-    def count(job) -> Counter:
+    def run(job) -> list[str]:
         spark.sparkContext.addJobTag(request.node.name)
         try:
             job()
         finally:
             spark.sparkContext.removeJobTag(request.node.name)
+        return [plan for _, plan in executed_plans(spark, event_log, request.node.name)]
+
+    return run
+
+
+@pytest.fixture
+def text_steps(plans_run_by):
+    """Runs a job and counts its executed steps of each kind that take in the text of posts."""
+
+    def count(job) -> Counter:
         step = r"\(\d+\) (\w+).*\nInput .*\b(?:text|text_clean|description|json)#"
-        plans = executed_plans(spark, event_log, request.node.name)
-        return Counter(name for _, plan in plans for name in re.findall(step, plan))
+        return Counter(name for plan in plans_run_by(job) for name in re.findall(step, plan))
 
     return count
 
 
+def scans_in(plans: list[str]) -> Counter:
+    return Counter(source for plan in plans for source in re.findall(r"\(\d+\) Scan (\w+)", plan))
+
+
+def test_erasure_reads_no_layer_just_to_count_or_measure_it(spark, lake, plans_run_by):
+    records = dated_records(spark, *(record(n, f"Go {n}", DAYS[n % 2]) for n in range(1, 7)))
+    layers.import_records(records.withColumn("author", F.col("id")), lake.bronze)
+    layers.build_silver_dates(lake.bronze, dictionary(spark), lake.silver)
+    layers.build_gold(lake.silver, lake.gold)
+    plans = plans_run_by(lambda: erase_accounts(["1", "2"], lake, dictionary(spark)))
+    assert (scans_in(plans)["json"], scans_in(plans)["text"]) == (2, 1)
+    (rewrite,) = (plan for plan in plans if "Scan text" in plan)
+    assert f"Arguments: file:{lake.bronze.folder.path}," in rewrite
+    assert sum(plan.count("PushedAggregation: [COUNT(*)]") for plan in plans) == 4
+
+
 def test_erasure_shuffles_texts_once_and_stores_them_compressed(spark, lake, text_steps):
     records = dated_records(spark, *(record(n, f"Go {n}", DAYS[n % 2]) for n in range(1, 7)))
     layers.import_records(records.withColumn("author", F.col("id")), lake.bronze)
