@@ -1,5 +1,8 @@
 """The whole chain as one stream: from stories and hits to silver and gold."""
 
+from collections import Counter
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +13,7 @@ from hiringlake.operators.job_posts import POST_VERSIONS, newest_versions, post_
 from hiringlake.operators.joins import broadcast_if_small
 from hiringlake.plans.layers import build_derived, replace_silver_dates
 from hiringlake.session import Scratch
-from hiringlake.sources.dated import distinct_dates
+from hiringlake.sources.dated import date_sizes, distinct_dates, sorted_dates
 from hiringlake.sources.lake import Lake
 from hiringlake.sources.logs import DatedLog
 from hiringlake.streaming.threads import follow_threads
@@ -26,30 +29,53 @@ def threads_to_gold(
     """Keep the lake's silver and gold equal to the current version of every job post.
 
     A post is dated by when its current version was seen, so an edit moves it and a deletion removes
-    it. Versions are appended to a log, and each date on which a comment of the batch is or was a
-    post is rebuilt from that log. A stop at any stage is therefore mended by the replay. Texts are
-    read only for those dates; of the others, only ids and times.
+    it. Each date on which a comment of the batch is or was a post is rebuilt from the batch and a
+    log of earlier versions, to which the batch is then appended. A stop at any stage is therefore
+    mended by the replay. Texts are read only for those dates; of the others, only ids and times.
     """
     folder = lake.streams / "live"
     log = DatedLog(folder / "versions", f"run_date date, {POST_VERSIONS}")
 
-    def history(comments: DataFrame) -> DataFrame:
-        return log.read().join(broadcast_if_small(comments.select("id")), "id", "left_semi")
+    def history(versions: DataFrame, comments: DataFrame) -> DataFrame:
+        return versions.join(broadcast_if_small(comments.select("id")), "id", "left_semi")
 
     def rebuild(batch: DataFrame, threads: DataFrame, _batch_id: int) -> None:
-        versions = newest_versions(post_versions(batch, threads))
+        versions, logged = newest_versions(post_versions(batch, threads)), log.read()
         with Scratch() as scratch:
             versions = scratch.write(versions.withColumn("run_date", utc_date("seen_at")))
+            known = logged if logged.isEmpty() else history(logged, versions)
+            known = scratch.write(known.select("run_date", "id", "thread_id"))
+            sizes = Counter(date_sizes(_posts(versions)))
+            if dates := sorted_dates([*sizes, *distinct_dates(_posts(known))]):
+                stored = _posts(log.read(dates))
+                sizes.update(date_sizes(stored))
+                # The batch has one version per comment, so only logged comments can have two.
+                contested = stored.select("id").union(known.select("id"))
+                recent = logged.where(F.col("run_date") >= (dates[0] or date.max).isoformat())
+                edits = scratch.write(_last_edits(history(recent.unionByName(versions), contested)))
+                current = _not_superseded(stored.unionByName(_posts(versions)), edits)
+                replace_silver_dates(current, dictionary, lake.silver, dates, sizes)
+                build_derived(lake.silver, lake.gold, lake.gold_pairs, dates)
             log.append(versions)
-            dates = distinct_dates(history(versions).where("thread_id IS NOT NULL"))
-        if dates:
-            posts = log.read(dates).where("thread_id IS NOT NULL")
-            newest = history(posts).groupBy("id").agg(F.max("seen_at").alias("seen_at"))
-            with Scratch() as scratch:
-                current = scratch.write(posts.join(newest, ["id", "seen_at"], "left_semi"))
-                replace_silver_dates(current, dictionary, lake.silver, dates)
-            build_derived(lake.silver, lake.gold, lake.gold_pairs, dates)
 
     lake.silver.folder.create()
     lake.gold.folder.create()
     return follow_threads(stories, hits, rebuild, folder, interval)
+
+
+def _posts(versions: DataFrame) -> DataFrame:
+    """The versions that are job posts and have an id to follow them by."""
+    return versions.where("thread_id IS NOT NULL AND id IS NOT NULL")
+
+
+def _last_edits(versions: DataFrame) -> DataFrame:
+    """``edited_id`` and latest ``edited_at`` of the comments seen at more than one time."""
+    times = F.min("seen_at").alias("first_seen_at"), F.max("seen_at").alias("edited_at")
+    spans = versions.groupBy(F.col("id").alias("edited_id")).agg(*times)
+    return spans.where("first_seen_at < edited_at").drop("first_seen_at")
+
+
+def _not_superseded(posts: DataFrame, edits: DataFrame) -> DataFrame:
+    """The dated posts without a later edit. While the edits fit a broadcast, no text is moved."""
+    is_older = (F.col("id") == F.col("edited_id")) & (F.col("seen_at") < F.col("edited_at"))
+    return posts.where("seen_at IS NOT NULL").join(broadcast_if_small(edits), is_older, "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hiringlake.operators.job_posts import is_top_level, story_number
-from hiringlake.operators.joins import look_up
+from hiringlake.operators.joins import fits_broadcast, look_up
 from hiringlake.operators.threads import is_hiring_thread
 from hiringlake.session import materialize
 from hiringlake.sources.folder import Folder
@@ -39,22 +39,33 @@ def follow_threads(
     waiting = folder / "waiting"
 
     def take(batch: DataFrame, batch_id: int) -> None:
+        story_id = story_number(F.col("object_id")).alias("story_id")
+        opened_in = F.when(is_hiring_thread(), batch_id).cast("bigint").alias("opened_in")
         if stories.isStreaming:
-            listed = batch.where("story IS NOT NULL").select("story.*")
+            # Finding the stories reads every hit, so that pass also notes the stories answered.
+            answered = F.when(is_top_level(), F.col("story_id")).alias("answered")
+            listed = batch.select("story.*", answered).select(story_id, opened_in, "answered")
+            listed = materialize(listed.distinct())
             batch = batch.where("story IS NULL").drop("story")
         else:
-            listed = stories
-        story_id = story_number(F.col("object_id")).alias("story_id")
-        opened_in = F.when(is_hiring_thread(), batch_id).cast("bigint").alias("opened_in")
-        seen_stories.apply(listed.select(story_id, opened_in).dropna(subset="story_id"), batch_id)
+            listed = stories.select(story_id, opened_in)
+        seen_stories.apply(listed.dropna(subset="story_id"), batch_id)
         known = materialize(seen_stories.read())
 
         marked = known.select("story_id", F.lit(True).alias("is_known"))
-        early = look_up(batch.where(is_top_level()), marked, "story_id", ["object_id"], "left")
-        early = early.where("is_known IS NULL").select(*hits.columns)
+        is_small = fits_broadcast(marked)
+
+        def of_unknown_stories(rows: DataFrame, spread_by: str) -> DataFrame:
+            found = look_up(rows, marked, "story_id", [spread_by], "left", is_small)
+            return found.where("is_known IS NULL").select(*rows.columns)
+
+        awaited = early = of_unknown_stories(batch.where(is_top_level()), "object_id")
+        if stories.isStreaming:
+            answered_stories = listed.select(F.col("answered").alias("story_id")).dropna()
+            awaited = of_unknown_stories(answered_stories, "story_id")
         opened = known.where(F.col("opened_in") == batch_id).select("story_id")
         earlier = [name for name in waiting.names() if name != str(batch_id)]
-        if not early.isEmpty():
+        if not awaited.isEmpty():
             early.write.parquet((waiting / str(batch_id)).path, mode="overwrite")
         if earlier and not opened.isEmpty():
             reader = folder.spark.read.schema(hits.schema)

@@ -6,6 +6,7 @@ Stories arrive in pieces too, so many hits come before their thread.
 import json
 import os
 import random
+import re
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from hiringlake.plans.layers import import_records
 from hiringlake.queries import streams_sql
 from hiringlake.queries.inputs import Inputs
 from hiringlake.session import scoped_settings
+from hiringlake.sources.logs import DatedLog
 from hiringlake.sources.versioned import MergedTable
 from hiringlake.streaming.hits import VERSION_KEYS, ThreadProgress, ingest_hits
 from hiringlake.streaming.live import threads_to_gold
@@ -26,6 +28,7 @@ from hiringlake.streaming.tech_windows import TechWindows
 from tests import samples
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
+from tests.plans import executed_plans
 from tests.samples import dated_records, dictionary, hit, record, rows_of, story, values_of
 
 TABLES = samples.odd_tables()
@@ -137,6 +140,45 @@ def test_a_running_chain_takes_up_a_thread_and_moves_an_edited_post(spark, lake,
     assert lake.gold.read([date(2026, 1, 3)]).inputFiles() == untouched
 
 
+def test_the_chain_finds_current_posts_without_shuffling_or_copying_texts(
+    spark, lake, arrive, tmp_path, event_log
+):
+    def run(name, *rows):
+        pq.write_table(samples.arrow_table("comment_hits", rows), hit_files / name)
+        threads_to_gold(stories, hits, aliases, lake)
+
+    def seen(number, day, body="Go"):
+        return hit(number, 9, "2026-01-01", f"2026-01-0{day}", body and f"{body} {number}")
+
+    stories, hits, aliases = arrive("story_hits"), arrive("comment_hits"), dictionary(spark)
+    story_files, hit_files = tmp_path / "story_hits.parquet", tmp_path / "comment_hits.parquet"
+    pq.write_table(samples.arrow_table("story_hits", [story(9, None)]), story_files / "first")
+    run("first", seen(1, 2), seen(2, 2), seen(3, 3), seen(4, 8, None), seen(5, 1))
+    repeats = [seen(1, 2)] * 2
+    edit, deletion, outdated = seen(2, 4), seen(3, 4, None), seen(4, 2)
+    no_id, no_time = (None, *seen(6, 1)[1:]), (*seen(7, 2)[:-1], None)
+    untouched = lake.gold.read([date(2026, 1, 1)]).inputFiles()
+    spark.sparkContext.addJobTag("second-batch")
+    try:
+        with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            run("second", *repeats, edit, deletion, outdated, no_id, no_time)
+    finally:
+        spark.sparkContext.removeJobTag("second-batch")
+    with stopped_at(DatedLog, "append", after=True):
+        run("third", seen(8, 2))
+    run("fourth")
+
+    gold = [(job, day.day) for job, day in rows_of(lake.gold.read(), "job_id", "run_date")]
+    assert gold == [("1", 2), ("2", 4), ("5", 1), ("8", 2)]
+    assert lake.gold.read([date(2026, 1, 1)]).inputFiles() == untouched
+    plans = [plan for _, plan in executed_plans(spark, event_log, "second-batch")]
+    assert not any("SortMergeJoin" in plan for plan in plans)
+    stores_texts = re.compile(r"Arguments: file:\S*/step-.*\btext\b")
+    assert sum(bool(stores_texts.search(plan)) for plan in plans) == 1
+    reads_hits = re.compile(r"Scan ExistingRDD.*\n.*comment_text#")
+    assert sum(bool(reads_hits.search(plan)) for plan in plans) == 2
+
+
 def test_distinct_texts(lake, arrive, whole):
     texts = DistinctTexts(lake.streams)
     with stopped_at(MergedTable, "apply", after=True):
