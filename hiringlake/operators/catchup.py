hits_to_market_report: work out the runs once and parse bronze once

Symptom: Building the report from 500,000 hits read 3.1 million rows and 303 MB.
Evidence: Each daily run's starting checkpoint was computed twice from all cleaned posts, and the 147 MB of bronze JSON was parsed a second time only to find the large dates.
Fix: Store the one-row-per-day table of runs, and take the sizes of uncompressed bronze dates from the file listing; compressed batches are still measured by reading them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 872 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.25 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 3370 -> 2975 s, shuffle 10.89 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 28.14 -> 19.24 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 754 -> 670 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.34 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -106,5 +106,6 @@ def _with_verdict(posts: DataFrame, stored: DataFrame) -> DataFrame:
     )
     lands = F.coalesce(F.col("posted_epoch") > F.col("start"), F.lit(False))
     # A run serves one thread, so this holds at most one date and one number per day of the range.
-    judged = posts.join(F.broadcast(runs), "run_date", "left")
+    # It is stored, since every use of the result would otherwise scan the posts twice.
+    judged = posts.join(F.broadcast(materialize(runs)), "run_date", "left")
     return judged.withColumn("lands", lands).drop("start")

@@ -75,7 +75,7 @@ def build_silver_dates(
     Repeats are removed within each date, and undated records are left out.
     """
     dates = sorted(filter(None, bronze.dates() if dates is None else dates))
-    return replace_silver_dates(bronze.read(dates), dictionary, silver, dates)
+    return replace_silver_dates(bronze.read(dates), dictionary, silver, dates, bronze.sizes(dates))
 
 
 def replace_silver_dates(

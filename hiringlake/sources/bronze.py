@@ -6,6 +6,7 @@ Imports and erasures can write a whole history at once, so they compress their l
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from datetime import date, datetime
 from urllib.parse import unquote
@@ -19,7 +20,14 @@ from hiringlake.operators.frames import empty
 from hiringlake.operators.silver import with_run_date
 from hiringlake.session import Scratch, writing_text
 from hiringlake.sources import array_files
-from hiringlake.sources.dated import Dates, by_date, distinct_dates, on_dates, sorted_dates
+from hiringlake.sources.dated import (
+    Dates,
+    DateSizes,
+    by_date,
+    distinct_dates,
+    on_dates,
+    sorted_dates,
+)
 from hiringlake.sources.folder import Folder
 from hiringlake.sources.tables import file_stream_options
 
@@ -78,6 +86,17 @@ class BronzeFolder:
         """
         return self._read_entries(self._entries(dates), extra)
 
+    def sizes(self, dates: Dates) -> DateSizes | None:
+        """The bytes landed on ``dates``, from the listing alone. None if a file is compressed."""
+        wanted, sizes = set(dates), Counter()
+        for entry, batch in self._batches().items():
+            if (day := batch_date(batch)) in wanted:
+                for name, size in (self.folder / entry).visible_files():
+                    if not name.endswith(".json"):
+                        return None
+                    sizes[day] += size
+        return sizes
+
     def has_dropped_files(self, dates: Dates) -> bool:
         """Whether a collector has dropped an array file for one of ``dates``."""
         return any(not entry.startswith(_BATCH_FOLDER) for entry in self._entries(dates))
@@ -215,5 +234,8 @@ class BronzeTable:
             records = records.where(name.between(first, last) | name.startswith(last))
         return records.where(on_dates(dates))
 
+    def sizes(self, dates: Dates) -> None:
+        """None, since a table does not tell the bytes of its dates without being read."""
+
 
 Bronze = BronzeFolder | BronzeTable

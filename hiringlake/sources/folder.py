@@ -51,6 +51,12 @@ class Folder:
         """The bytes of each file at or under the path, listed only as far as they are asked for."""
         return (file.getLen() for file in self._files(self._hadoop_path()))
 
+    def visible_files(self) -> Iterator[tuple[str, int]]:
+        """The name and bytes of each file at or under the path that Spark would read."""
+        for file in self._files(self._hadoop_path()):
+            if not (name := file.getPath().getName()).startswith(_HIDDEN):
+                yield name, file.getLen()
+
     def empty_files(self) -> Iterator[tuple[str, int]]:
         """The address and time in milliseconds of each visible file of length zero in the path."""
         for file in self._files(self._hadoop_path()):

@@ -12,13 +12,14 @@ from hiringlake.operators.joins import BROADCAST_BYTES, fits_broadcast, look_up
 from hiringlake.operators.ranking import number_rows
 from hiringlake.operators.silver import WITHIN_DATE, deduplicate, enrich
 from hiringlake.plans import layers
+from hiringlake.plans.dashboard import hits_to_report
 from hiringlake.plans.erasure import erase_accounts
 from hiringlake.queries.catalog import QUERIES
 from hiringlake.queries.inputs import Inputs
 from hiringlake.session import scoped_settings
 from hiringlake.sources.dated import by_date, large_dates
 from tests.plans import executed_plans
-from tests.samples import ALIASES, dated_records, dictionary, record, rows_of, table
+from tests.samples import ALIASES, dated_records, dictionary, hit, record, rows_of, story, table
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 DAYS = [date(2026, 1, 5), date(2026, 1, 6)]
@@ -96,6 +97,29 @@ def test_erasure_shuffles_texts_once_and_stores_them_compressed(spark, lake, tex
         assert layer.read().count() == 4
 
 
+def test_the_whole_chain_works_out_its_runs_once_and_parses_bronze_once(spark, lake, plans_run_by):
+    stories = table(spark, "story_hits", [story(1, "2026-01-02T16:00:00Z")])
+    posts = [hit(day, 1, f"2026-01-0{day}T10:00:00", body="Go") for day in (4, 5)]
+    odd = [hit(6, 1, "2026-01-04T11:00:00", body=None), (None, *posts[1][1:])]
+    hits = table(spark, "comment_hits", [*posts, *posts, *odd])
+    plans = plans_run_by(lambda: hits_to_report(stories, hits, dictionary(spark), lake, *DAYS))
+    assert lake.bronze.read().count() == 5
+    assert rows_of(lake.gold.read(), "job_id", "run_date") == [("4", DAYS[0]), ("5", DAYS[1])]
+    assert (sum("max(posted_epoch" in plan for plan in plans), scans_in(plans)["json"]) == (1, 1)
+
+
+def test_a_large_date_shows_in_the_listing_unless_it_is_compressed(spark, lake):
+    crowded = [record(n, f"Go {n}", DAYS[0]) for n in range(1, 100)]
+    records = dated_records(spark, *crowded, record(None, None, DAYS[1]))
+    assert lake.bronze.sizes(DAYS) == {}
+    lake.bronze.land_by_date(records, "plain")
+    with mock.patch("hiringlake.sources.dated._MAX_TASK_BYTES", 2_000):
+        assert large_dates(records, lake.bronze.sizes(DAYS)) == DAYS[:1]
+    layers.import_records(dated_records(spark, *crowded), lake.bronze)
+    assert lake.bronze.sizes(DAYS) is None
+    assert list(lake.bronze.sizes(DAYS[1:])) == DAYS[1:]
+
+
 def test_gold_is_written_without_sorting_its_copies_of_the_text(spark, lake, text_steps):
     records = dated_records(spark, *(record(1, "Go, React", day) for day in DAYS))
     layers.replace_silver_dates(records, dictionary(spark), lake.silver, DAYS)
